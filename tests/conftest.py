@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.odd_tables import odd_rows, write_tables
 from tickbell.operators.skew import BROADCAST_LIMIT_SETTING
 from tickbell.session import build_session
 
@@ -11,8 +12,11 @@ from tickbell.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -22,9 +26,20 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir():
+    """Enough rows to judge estimates and models by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan small inputs like large ones: nothing broadcast by size, and no partitions merged."""

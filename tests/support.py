@@ -40,15 +40,17 @@ def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(statement)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the statement's column names, types and rows."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """The result has the statement's column names, types and rows. Returns how many rows."""
     expected = run_sql(statement, data_dir)
     columns = [
         (name, str(kind).lower().replace("varchar", "string"))
         for name, kind, *_ in expected.description
     ]
     assert result.dtypes == columns
-    assert_same_rows(result.collect(), expected.fetchall())
+    rows = result.collect()
+    assert_same_rows(rows, expected.fetchall())
+    return len(rows)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

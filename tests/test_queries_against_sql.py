@@ -40,6 +40,7 @@ STATEMENTS = {
     feeds.top_movers: feeds_sql.TOP_MOVERS,
     feeds.feed_health: feeds_sql.FEED_HEALTH,
     portfolios.holding_admission: portfolios_sql.ADMITTED_HOLDINGS,
+    portfolios.holding_repricings: portfolios_sql.REPRICINGS,
     portfolios.portfolio_values: portfolios_sql.PORTFOLIO_VALUES,
     portfolios.portfolio_values_legacy: portfolios_sql.LEGACY_VALUES,
     portfolios.portfolio_drawdown: portfolios_sql.DRAWDOWNS,
@@ -47,9 +48,12 @@ STATEMENTS = {
     portfolios.portfolio_month_end_values: portfolios_sql.MONTH_END_VALUES,
     portfolios.portfolio_value_at_risk: portfolios_sql.VALUE_AT_RISK,
     alerts.rule_registry: alerts_sql.RULE_REGISTRY,
+    alerts.instrument_ticks: alerts_sql.INSTRUMENT_TICKS,
     alerts.security_alerts: alerts_sql.SECURITY_ALERTS,
     alerts.alert_replay: alerts_sql.SESSION_ALERTS,
     alerts.alerts_latest_tick: alerts_sql.LATEST_TICK_ALERTS,
+    alerts.alert_replay_legacy: alerts_sql.LEGACY_ALERT_OUTCOMES,
+    alerts.fired_alert_export: alerts_sql.FIRED_ALERT_LINES,
     alerts.holdoff_alerts: alerts_sql.HELD_OFF_ALERTS,
     alerts.rule_states: alerts_sql.RULE_STATES,
     alerts.alert_episodes: alerts_sql.ALERT_EPISODES,
@@ -76,6 +80,7 @@ STATEMENTS = {
     live.stream_quote_board: live_sql.QUOTE_BOARD,
     live.stream_tick_dedup: live_sql.CLEAN_TICKS,
     live.stream_intraday_bars: live_sql.INTRADAY_BARS,
+    live.stream_tick_preview: feeds_sql.TICK_PREVIEW,
     live.stream_silent_symbols: live_sql.SILENCE_WARNINGS,
     live.stream_volume_surges: live_sql.VOLUME_SURGES,
 }
@@ -86,3 +91,8 @@ every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: que
 @every_query
 def test_on_stored_tables(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+@every_query
+def test_on_odd_tables_with_large_scale_plans(spark, odd_dir, as_if_large, query):
+    assert assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir) > 0

@@ -20,8 +20,8 @@ from tickbell.functions.clock import BATCH_MS
 from tickbell.functions.thresholds import holds, tested_number
 from tickbell.operators import portfolios as valuation
 from tickbell.operators.rules import RULE_KEY, RULE_TERMS, registry
-from tickbell.operators.skew import Size, fan_out_join
-from tickbell.operators.ticks import Pick, final_batch, pick_per_batch
+from tickbell.operators.skew import fan_out_join, row_bytes
+from tickbell.operators.ticks import Pick, pick_per_batch
 
 FIRING_COLUMNS = [*RULE_KEY, "batch_no", *RULE_TERMS, "observed"]
 FIRING_SCHEMA = (
@@ -35,14 +35,14 @@ class TradingSession:
     """A session reduced to what decides its alerts.
 
     ``picked`` has one tick per symbol and batch, ``rules`` the rules in force and ``lots`` the
-    portfolios' additions. ``size`` bounds the rules and the lots, where that is known beforehand.
+    portfolios' additions. ``n_bytes`` bounds the size of the rules and of the lots, if known.
     """
 
     picked: DataFrame
     rules: DataFrame
     lots: DataFrame
     last_batch: int
-    size: Size | None = None
+    n_bytes: int | None = None
 
     @classmethod
     def of(
@@ -57,12 +57,28 @@ class TradingSession:
         """Reduce a session's three tables; see ``pick_per_batch`` and ``admitted_lots``."""
         picked = pick_per_batch(ticks, pick)
         lots = valuation.admitted_lots(valuation.lots(portfolios), picked, unpriced, late_holders)
-        last_batch = final_batch(ticks, rule_entries, portfolios)
-        return cls(picked, registry(rule_entries), lots, last_batch)
+        positions = valuation.positions(portfolios)
+        last_batch, n_bytes = (
+            ticks.selectExpr("batch_no", "0L AS n_bytes")
+            .union(portfolios.selectExpr("batch_no", "0L"))
+            .union(positions.selectExpr("batch_no", row_bytes(positions)))
+            .union(rule_entries.selectExpr("batch_no", row_bytes(rule_entries)))
+            .selectExpr("coalesce(max(batch_no), 0)", "coalesce(sum(n_bytes), 0)")
+            .first()
+        )
+        return cls(picked, registry(rule_entries), lots, last_batch, n_bytes)
+
+    def prices(self) -> DataFrame:
+        """The ticks that holdings are marked to."""
+        return self.picked
 
     def lot_moves(self) -> DataFrame:
         """How the worth of every lot changes through the session."""
-        return valuation.lot_moves(self.lots, self.picked, self.last_batch, self.size)
+        return valuation.lot_moves(self.lots, self.prices(), self.last_batch, self.n_bytes)
+
+    def value_steps(self) -> DataFrame:
+        """Each portfolio's value whenever something in it changes."""
+        return valuation.value_steps(self.lots, self.prices(), self.last_batch, self.n_bytes)
 
     def observations(self) -> DataFrame:
         """Securities and portfolios in one name space. A valued portfolio hides a namesake."""
@@ -97,7 +113,7 @@ class TradingSession:
 
     def tests(self) -> DataFrame:
         """Every rule's result at every observation it sees; see :func:`run_tests`."""
-        return run_tests(self.rules, self.observations(), self.size)
+        return run_tests(self.rules, self.observations(), self.n_bytes)
 
 
 def security_observations(picked: DataFrame) -> DataFrame:
@@ -105,7 +121,7 @@ def security_observations(picked: DataFrame) -> DataFrame:
     return _with_previous(picked.selectExpr("*", "batch_no AS until"))
 
 
-def run_tests(rules: DataFrame, observations: DataFrame, size: Size | None = None) -> DataFrame:
+def run_tests(rules: DataFrame, observations: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Test each rule at the observations of its symbol, from the rule's own batch on.
 
     ``observed`` is the number tested, ``holds`` the result and ``held`` the rule's previous result,
@@ -114,7 +130,7 @@ def run_tests(rules: DataFrame, observations: DataFrame, size: Size | None = Non
     """
     members = rules.selectExpr(*RULE_KEY, "batch_no AS since", *RULE_TERMS)
     return (
-        fan_out_join(members, observations, "symbol", "batch_no", size)
+        fan_out_join(members, observations, "symbol", "batch_no", n_bytes)
         .where("until >= since")
         .withColumns(
             {
@@ -169,6 +185,20 @@ def held_off_firings(tests: DataFrame, earlier: DataFrame | None = None) -> Data
     )
 
 
+def compare_firings(full: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Every firing of either replay, and whether the legacy one ``kept``, ``lost`` or ``invented`` it."""
+    key = [*RULE_KEY, "batch_no"]
+    return (
+        full.select(*key, "observed")
+        .join(legacy.selectExpr(*key, "observed AS legacy_observed"), key, "full")
+        .selectExpr(
+            "*",
+            """CASE WHEN legacy_observed IS NULL THEN 'lost' WHEN observed IS NULL THEN 'invented'
+                ELSE 'kept' END AS outcome""",
+        )
+    )
+
+
 def tally(rules: DataFrame, tests: DataFrame) -> DataFrame:
     """One row per rule, tested or not: what it saw, how often it fired and how it ended."""
     per_rule = tests.groupBy(*RULE_KEY).agg(

@@ -15,8 +15,9 @@ from tickbell.functions.thresholds import holds, is_testable, tested_number, upw
 from tickbell.operators import alerts
 from tickbell.operators.ordering import aggregate_earlier
 from tickbell.operators.rules import RULE_KEY
-from tickbell.operators.skew import fan_out_join
+from tickbell.operators.skew import fan_out_join, lookup_join
 from tickbell.operators.ticks import is_complete
+from tickbell.sources.scratch import materialize
 
 # One kind of test on the ticks of one symbol in one batch.
 _SWEEP = ["symbol", "batch_no", "field", "op"]
@@ -112,13 +113,21 @@ def _first_touches(ticks: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy(*RULE_KEY, "field", "op", upward("threshold").alias("level"))
         .agg(F.min("batch_no").alias("batch_no"))
     )
-    lowest = thresholds.groupBy(*_SWEEP).agg(F.min("level").alias("lowest"))
+    thresholds = materialize(thresholds, "touched-thresholds")
+    # For each symbol and batch, the lowest threshold under each of the four tests that has one.
+    wanted = (
+        thresholds.groupBy(*_SWEEP)
+        .agg(F.min("level").alias("lowest"))
+        .groupBy(F.struct("symbol", "batch_no").alias("slot"))
+        .agg(F.expr("collect_list(struct(field, op, lowest)) AS tests"))
+    )
     levels = (
-        complete.selectExpr("*", _EVERY_TEST)
+        lookup_join(complete.withColumn("slot", F.struct("symbol", "batch_no")), wanted, "slot")
+        .selectExpr("*", "inline(tests)")
         .withColumn("level", _level("price", "volume"))
-        .join(lowest, _SWEEP)
         .where("level > lowest")
-        .select(*_SWEEP, "level", F.struct("tick_time", "tick_id").alias("tick"))
+        .groupBy(*_SWEEP, "level")
+        .agg(F.expr("min(struct(tick_time, tick_id)) AS tick"))
     )
     swept = aggregate_earlier(
         levels.unionByName(thresholds, allowMissingColumns=True),

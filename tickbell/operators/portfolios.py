@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbell.operators.ordering import expand_range
-from tickbell.operators.skew import Size, fan_out_join, lookup_join
+from tickbell.operators.skew import fan_out_join, lookup_join
 from tickbell.operators.ticks import last_picked, stands_until
 
 Unpriced = Literal["wait", "drop"]
@@ -122,8 +122,30 @@ def admission(portfolios: DataFrame, picked: DataFrame) -> DataFrame:
     )
 
 
+def repricings(held: DataFrame, picked: DataFrame, last_batch: int) -> DataFrame:
+    """Each price that a lot is marked to: the one standing when it arrives, then every new one."""
+    before = F.lag("price").over(Window.partitionBy("symbol").orderBy("batch_no"))
+    prices = (
+        picked.select("symbol", "batch_no", "price", before.alias("before"))
+        .where("price IS DISTINCT FROM before")
+        .withColumn("until", stands_until("symbol", last_batch))
+    )
+    return (
+        fan_out_join(held.withColumnRenamed("batch_no", "since_batch"), prices, "symbol", "batch_no")
+        .where("until >= since_batch")
+        .selectExpr(
+            "portfolio",
+            "symbol",
+            "since_batch",
+            "greatest(batch_no, since_batch) AS batch_no",
+            "bigint(shares) AS shares",
+            "price",
+        )
+    )
+
+
 def lot_moves(
-    held: DataFrame, picked: DataFrame, last_batch: int, size: Size | None = None
+    held: DataFrame, picked: DataFrame, last_batch: int, n_bytes: int | None = None
 ) -> DataFrame:
     """How the worth of each lot changes, from the batch in which it is first priced.
 
@@ -133,7 +155,7 @@ def lot_moves(
     """
     steps = _price_steps(picked, last_batch)
     return (
-        fan_out_join(held.withColumnRenamed("batch_no", "since"), steps, "symbol", "batch_no", size)
+        fan_out_join(held.withColumnRenamed("batch_no", "since"), steps, "symbol", "batch_no", n_bytes)
         .where("until >= since")
         .withColumn("opens", F.expr("batch_no <= since OR old_price IS NULL"))
         .selectExpr(
@@ -164,13 +186,13 @@ def running_value(window: str) -> Column:
 
 
 def value_steps(
-    held: DataFrame, picked: DataFrame, last_batch: int, size: Size | None = None
+    held: DataFrame, picked: DataFrame, last_batch: int, n_bytes: int | None = None
 ) -> DataFrame:
     """Each portfolio's value whenever something in it changes, and the batch it lasts ``until``."""
     arrivals = held.select("portfolio", "batch_no", "n_positions")
     so_far = "(PARTITION BY portfolio ORDER BY batch_no ROWS UNBOUNDED PRECEDING)"
     return (
-        lot_moves(held, picked, last_batch, size)
+        lot_moves(held, picked, last_batch, n_bytes)
         .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("portfolio", "batch_no")
         .agg(*(F.sum(c).alias(c) for c in ("move", "wild_worth", "n_positions", "newly_priced")))

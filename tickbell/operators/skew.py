@@ -9,33 +9,14 @@ rows calls for, and only its partners are copied.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.tickbell.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 LANES_PER_PARTITION = 4
-
-
-class Size(NamedTuple):
-    """How much a table holds, or an upper bound on it."""
-
-    rows: int
-    bytes: int
-
-
-def row_bytes(rows: DataFrame) -> Column:
-    """The memory that a row of scalar columns takes."""
-    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
-    return F.expr(" + ".join([f"bigint({16 * len(rows.columns)})", *texts]))
-
-
-def measure(rows: DataFrame) -> Size:
-    """Count the rows and bytes of a table of scalar columns."""
-    count, total = rows.agg(F.count("*"), F.sum(row_bytes(rows))).first()
-    return Size(count, total or 0)
+# The most that a field takes in a row, besides the bytes of its text.
+FIELD_BYTES = 24
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -43,51 +24,51 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for an upper bound on the memory that a row of scalar columns takes."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
+    return " + ".join([f"{FIELD_BYTES * len(rows.columns)}L", *texts])
+
+
 def fan_out_join(
-    members: DataFrame, series: DataFrame, key: str, time: str, size: Size | None = None
+    members: DataFrame, series: DataFrame, key: str, time: str, n_bytes: int | None = None
 ) -> DataFrame:
     """Give each member (a rule, a holding) every row of its key's series along ``time``.
 
     Members that are measured to be small are broadcast, and the series is dealt evenly over the
-    tasks. Otherwise crowded keys are salted. A caller that knows the members' ``size`` saves a
-    pass over them.
+    tasks. Otherwise crowded keys are salted. A caller that has a bound on the members' size passes
+    it as ``n_bytes``, which saves measuring them.
     """
-    size = size or measure(members)
+    if n_bytes is None:
+        n_bytes = members.selectExpr(f"coalesce(sum({row_bytes(members)}), 0)").first()[0]
     partitions = shuffle_partitions(members)
     limit = members.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if size.bytes <= int(limit):
+    if n_bytes <= int(limit):
         return series.repartition(partitions, key, time).join(F.broadcast(members), key)
     members, series = (
-        side.repartition(partitions, key, "lane")
-        for side in _in_lanes(members, series, key, size.rows)
+        side.repartition(partitions, key, "lane") for side in _in_lanes(members, series, key)
     )
     return members.join(series.hint("merge"), [key, "lane"]).drop("lane")
 
 
 def lookup_join(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Left-join ``rows`` to ``facts``, which has few rows per key, salting crowded keys."""
-    rows, facts = _in_lanes(rows, facts, key, rows.count())
+    """Left-join ``rows`` to ``facts``, which has one row per key, salting crowded keys."""
+    rows, facts = _in_lanes(rows, facts, key)
     return rows.join(facts, [key, "lane"], "left").drop("lane")
 
 
-def _in_lanes(
-    crowd: DataFrame, partners: DataFrame, key: str, n_rows: int
-) -> tuple[DataFrame, DataFrame]:
+def _in_lanes(crowd: DataFrame, partners: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Add ``lane`` to both sides so that equal keys still meet exactly once."""
     n_lanes = LANES_PER_PARTITION * shuffle_partitions(crowd)
-    lane_rows = n_rows // n_lanes + 1
-    # Fewer than n_lanes keys can each hold more than lane_rows rows, which bounds the broadcast.
-    crowded = F.broadcast(
-        crowd.groupBy(key)
-        .count()
-        .where(F.col("count") > lane_rows)
-        .select(key, F.ceil(F.col("count") / lane_rows).alias("lanes"))
-    )
+    counts = crowd.groupBy(key).count()
+    share = F.col("count") / counts.selectExpr("sum(count)").scalar()
+    # Fewer than n_lanes keys can each hold more than one lane's share, which bounds the broadcast.
+    crowded = F.broadcast(counts.select(key, F.ceil(share * n_lanes).alias("lanes")).where("lanes > 1"))
     # Null keys match nothing, but an outer join would still send them all to one task.
-    lanes = F.expr(f"IF({key} IS NULL, {n_lanes}, coalesce(lanes, 1))")
-    own_lane = F.pmod(F.xxhash64(*crowd.columns), lanes)
-    every_lane = F.expr("explode(sequence(0L, coalesce(lanes, 1) - 1))")
+    lanes = f"IF({key} IS NULL, {n_lanes}, coalesce(lanes, 1))"
+    own_lane = f"pmod(xxhash64({', '.join(crowd.columns)}), {lanes}) AS lane"
+    every_lane = "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane"
     return (
-        crowd.join(crowded, key, "left").withColumn("lane", own_lane).drop("lanes"),
-        partners.join(crowded, key, "left").withColumn("lane", every_lane).drop("lanes"),
+        crowd.join(crowded, key, "left").selectExpr(*crowd.columns, own_lane),
+        partners.join(crowded, key, "left").selectExpr(*partners.columns, every_lane),
     )

@@ -14,6 +14,8 @@ from tickbell.sources.scratch import materialize
 from tickbell.sources.tables import BAR_VALUES_SCHEMA, folder_writer, store
 from tickbell.sources.text import read_lines, write_lines
 
+_BAR_SCHEMA = f"symbol STRING, trade_date DATE, {BAR_VALUES_SCHEMA}"
+
 
 def build_symbol_master(listing_lines: DataFrame, folder: str) -> DataFrame:
     """Store the listings as ``symbol|company`` lines in their own order, and read those back."""
@@ -49,9 +51,9 @@ def backfill(
 
 def read_bar_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested bars with their date windows. A filter on the window skips the other folders."""
-    schema = ", ".join([*(f"{name} STRING" for name in BAR_LAYOUT), *(f"{name} DATE" for name in WINDOW)])
-    fields = spark.read.csv(folder, schema, quote="")
-    return fields.select(*WINDOW, *(read(F.col(name)).alias(name) for name, read in BAR_LAYOUT.items()))
+    return spark.read.csv(folder, f"{_BAR_SCHEMA}, start_date DATE, end_date DATE", quote="").select(
+        *WINDOW, *BAR_LAYOUT
+    )
 
 
 def load_bar_lines(bar_lines: DataFrame, folder: str) -> DataFrame:
@@ -64,8 +66,7 @@ def load_bar_lines(bar_lines: DataFrame, folder: str) -> DataFrame:
 
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored history: one bar per symbol and day, with the ``outcome`` that put it there."""
-    schema = f"symbol STRING, trade_date DATE, {BAR_VALUES_SCHEMA}, outcome STRING"
-    return KeyedTable(spark, folder, schema, bars.BAR_KEY)
+    return KeyedTable(spark, folder, f"{_BAR_SCHEMA}, outcome STRING", bars.BAR_KEY)
 
 
 def start_history(daily_bars: DataFrame, folder: str) -> KeyedTable:

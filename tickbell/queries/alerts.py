@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbell.operators import alerts, bars, crossings, feed_quality, risk, rule_insight
-from tickbell.operators.alerts import TradingSession
+from tickbell.operators.ordering import expand_range
 from tickbell.operators.portfolios import net_holdings
 from tickbell.operators.rules import registry
 from tickbell.operators.upsample import upsample
 from tickbell.plans import replay
+from tickbell.plans.replay import SESSION_TABLES, read_session
 from tickbell.queries.feeds import UPSAMPLED_TICKS_PER_BAR_LINE, batch_ticks
 from tickbell.sources.scratch import new_folder
 from tickbell.sources.tables import read_table
 
-SESSION_TABLES = ("ticks", "alert_rules", "portfolios")
 ALERT_COLUMNS = ["symbol", "rule_id", "batch_no", "email", "op", "field", "threshold", "observed"]
 HELD_OFF_COLUMNS = ["symbol", "rule_id", "batch_no", "email", "delay_ms", "observed"]
 
@@ -24,6 +24,12 @@ def rule_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry(read_table(spark, data_dir, "alert_rules"))
 
 
+def instrument_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what rules are tested against in each batch: security ticks and portfolio values."""
+    per_batch = expand_range(read_session(spark, data_dir).observations(), "batch_no", "until", "batch_no")
+    return per_batch.select("symbol", "batch_no", "price", "volume", "is_portfolio")
+
+
 def security_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the price and volume rules that fired on securities, and when."""
     tests = alerts.security_tests(*_ticks_and_rules(spark, data_dir))
@@ -33,32 +39,45 @@ def security_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a session and store every alert on securities and portfolios, a folder per batch."""
     folder = f"{new_folder(spark, 'replay')}/firings"
-    return replay.write_firings(_session(spark, data_dir), folder).select(ALERT_COLUMNS)
+    return replay.write_firings(read_session(spark, data_dir), folder).select(ALERT_COLUMNS)
 
 
 def alerts_latest_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a session on each batch's newest tick instead of its earliest."""
-    return alerts.firings(_session(spark, data_dir, pick="latest").tests()).select(ALERT_COLUMNS)
+    return alerts.firings(read_session(spark, data_dir, pick="latest").tests()).select(ALERT_COLUMNS)
+
+
+def alert_replay_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which alerts the legacy service kept, lost or invented by losing holdings."""
+    full = read_session(spark, data_dir)
+    legacy = read_session(spark, data_dir, unpriced="drop", late_holders="ignore")
+    return alerts.compare_firings(alerts.firings(full.tests()), alerts.firings(legacy.tests()))
+
+
+def fired_alert_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a session's alerts as the bracketed text lines that the line mailer consumes."""
+    folder = f"{new_folder(spark, 'export')}/fired"
+    return replay.write_fired_lines(read_session(spark, data_dir), folder, start_ms=0)
 
 
 def holdoff_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a session with each rule's delay honoured, so a flickering price fires it less."""
-    return alerts.held_off_firings(_session(spark, data_dir).tests()).select(HELD_OFF_COLUMNS)
+    return alerts.held_off_firings(read_session(spark, data_dir).tests()).select(HELD_OFF_COLUMNS)
 
 
 def rule_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each rule's state at the end of the session: active or not, and when it last fired."""
-    return alerts.final_states(_session(spark, data_dir))
+    return alerts.final_states(read_session(spark, data_dir))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long each alert stayed true and how far its number went."""
-    return alerts.episodes(_session(spark, data_dir).tests())
+    return alerts.episodes(read_session(spark, data_dir).tests())
 
 
 def recipient_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle each recipient's alerts into one digest per half minute, in an outbox table."""
-    return replay.write_digests(_session(spark, data_dir), f"{new_folder(spark, 'digests')}/outbox")
+    return replay.write_digests(read_session(spark, data_dir), f"{new_folder(spark, 'digests')}/outbox")
 
 
 def dead_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +87,7 @@ def dead_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_alert_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each alert on a portfolio's value by the holding that moved most."""
-    return rule_insight.largest_moves(_session(spark, data_dir))
+    return rule_insight.largest_moves(read_session(spark, data_dir))
 
 
 def symbol_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +134,5 @@ def upsampled_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _session(spark: SparkSession, data_dir: str, **options: str) -> TradingSession:
-    tables = (read_table(spark, data_dir, name) for name in SESSION_TABLES)
-    return TradingSession.of(*tables, **options)
-
-
 def _ticks_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "ticks"), rule_registry(spark, data_dir)

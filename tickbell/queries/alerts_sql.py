@@ -4,9 +4,11 @@ Here every rule is simply paired with everything it observes and followed in ord
 """
 
 from tickbell.queries.feeds_sql import CLOSING_TICKS, COMPLETE_TICKS, EARLIEST_TICKS, LATEST_TICKS
+from tickbell.queries.fields_sql import shortest_decimal
 from tickbell.queries.history_sql import STANDING_BARS
 from tickbell.queries.portfolios_sql import (
     HOLDINGS,
+    LEGACY_POSITIONS,
     PORTFOLIO_VALUES,
     POSITIONS,
     priced_positions,
@@ -24,8 +26,13 @@ _LAST_BATCH = """greatest((SELECT max(batch_no) FROM ticks), (SELECT max(batch_n
     (SELECT max(batch_no) FROM portfolios))"""
 
 
+def _is_nan(number: str) -> str:
+    # DuckDB can fold isnan() to false on the strength of Parquet statistics, which leave NaN out.
+    return f"contains({number}::VARCHAR, 'nan')"
+
+
 def _holds(number: str) -> str:
-    return f"""coalesce(NOT isnan({number}) AND NOT isnan(threshold)
+    return f"""coalesce(NOT {_is_nan(number)} AND NOT {_is_nan("threshold")}
         AND (op = '>' AND {number} > threshold OR op = '<' AND {number} < threshold), false)"""
 
 
@@ -58,16 +65,34 @@ def _alerts(tests: str) -> str:
     """
 
 
-_SECURITY_TESTS = _tests(EARLIEST_TICKS)
+SECURITY_TESTS = _tests(EARLIEST_TICKS)
 _SESSION_TESTS = _tests(_observations())
 _TICK_TESTS = _tests(COMPLETE_TICKS, order="batch_no, tick_time, tick_id")
 
-SECURITY_ALERTS = _alerts(_SECURITY_TESTS)
+INSTRUMENT_TICKS = _observations()
+
+SECURITY_ALERTS = _alerts(SECURITY_TESTS)
 
 SESSION_ALERTS = _alerts(_SESSION_TESTS)
 
 LATEST_TICK_ALERTS = _alerts(_tests(_observations(LATEST_TICKS)))
 
+LEGACY_ALERT_OUTCOMES = f"""
+SELECT symbol, rule_id, batch_no, f.observed, l.observed AS legacy_observed,
+    CASE WHEN l.email IS NULL THEN 'lost' WHEN f.email IS NULL THEN 'invented' ELSE 'kept' END
+        AS outcome
+FROM ({SESSION_ALERTS}) f
+FULL JOIN ({_alerts(_tests(_observations(positions=LEGACY_POSITIONS)))}) l
+USING (symbol, rule_id, batch_no)
+"""
+
+FIRED_ALERT_LINES = f"""
+SELECT symbol, rule_id, batch_no, '(' || concat_ws(',', rule_id, email, symbol, true, delay_ms,
+    strftime(epoch_ms(2000 * batch_no), '%Y-%m-%dT%H:%M:%S.%gZ'), op, field,
+    {shortest_decimal("threshold")}) || ')' AS line
+FROM ({_SESSION_TESTS}) WHERE fires
+"""
+
 HELD_OFF_ALERTS = f"""
 WITH RECURSIVE tests AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY symbol, rule_id ORDER BY batch_no) AS n
@@ -121,7 +146,8 @@ SELECT * FROM (
         WHEN entry_id NOT IN (SELECT entry_id FROM alert_rules WHERE COLUMNS(*) IS NOT NULL)
             THEN 'incomplete'
         WHEN entry_id NOT IN (SELECT entry_id FROM ({RULE_REGISTRY})) THEN 'superseded'
-        WHEN op NOT IN ('<', '>') OR field NOT IN ('P', 'V') OR isnan(threshold) THEN 'bad_test'
+        WHEN op NOT IN ('<', '>') OR field NOT IN ('P', 'V') OR {_is_nan("threshold")}
+            THEN 'bad_test'
         WHEN NOT EXISTS (SELECT 1 FROM ticks t WHERE t.symbol = r.symbol)
             AND NOT EXISTS (SELECT 1 FROM portfolios p WHERE p.portfolio = r.symbol)
             THEN 'unknown_symbol'
@@ -187,7 +213,7 @@ WITH medians AS (
     SELECT symbol, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price
     FROM ({COMPLETE_TICKS}) WHERE isfinite(price) AND price > 0 GROUP BY symbol
 ), fired AS (
-    SELECT tick_id, count(*) AS n FROM ({_SECURITY_TESTS}) WHERE fires AND field = 'P' GROUP BY 1
+    SELECT tick_id, count(*) AS n FROM ({SECURITY_TESTS}) WHERE fires AND field = 'P' GROUP BY 1
 )
 SELECT tick_id, symbol, batch_no, price, median_price, coalesce(n, 0) AS n_firings
 FROM ({COMPLETE_TICKS}) LEFT JOIN medians USING (symbol) LEFT JOIN fired USING (tick_id)

@@ -1,4 +1,4 @@
-"""DuckDB SQL for reading text fields, shared by the other ``*_sql`` modules."""
+"""DuckDB SQL for reading and writing text fields, shared by the other ``*_sql`` modules."""
 
 
 def text(field: str) -> str:
@@ -22,5 +22,17 @@ def date(field: str) -> str:
     return _cast_if(field, "[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")
 
 
+def shortest_decimal(value: str) -> str:
+    """A double in the fewest digits that identify it."""
+    return rf"""CASE
+        WHEN contains({value}::VARCHAR, 'inf') THEN replace({value}::VARCHAR, 'inf', 'Infinity')
+        WHEN {value} = 0 OR abs({value}) >= 0.001 AND abs({value}) < 1e7 THEN {value}::VARCHAR
+        ELSE regexp_replace(
+            [s FOR s IN [printf('%.' || n || 'E', {value}) FOR n IN range(1, 17)]
+                IF s::DOUBLE = {value}][1],
+            'E[+]?(-?)0*', 'E\1')
+    END"""
+
+
 def _cast_if(field: str, pattern: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, '{pattern}') THEN try_cast({field} AS {kind}) END"

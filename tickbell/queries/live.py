@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbell.functions.clock import BATCH_MS
 from tickbell.operators.feeds import FEEDS, as_events
 from tickbell.operators.signals import usual_volumes
-from tickbell.plans import feeds as publishing
-from tickbell.queries.alerts import ALERT_COLUMNS, HELD_OFF_COLUMNS, SESSION_TABLES
 from tickbell.operators.ticks import final_batch
+from tickbell.plans import feeds as publishing
+from tickbell.plans.replay import SESSION_TABLES
+from tickbell.queries.alerts import ALERT_COLUMNS, HELD_OFF_COLUMNS
 from tickbell.sources.scratch import materialize, new_folder
 from tickbell.sources.tables import read_table
 from tickbell.streaming import alerts, mailer, market, monitors, portfolios
@@ -98,7 +99,8 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     written_at = "coalesce(try_cast(regexp_substr(folder, '[0-9]+') AS BIGINT), 0)"
     folder, playback, (lines,) = _play_tables(spark, data_dir, "firing_lines", arrival=written_at)
     for _ in playback.waves():
-        mailer.start_line_mailer(lines, folder, interval=None).awaitTermination()
+        for job in mailer.start_line_mailer(lines, folder, interval=None):
+            job.awaitTermination()
     return mailer.read_line_outbox(spark, folder)
 
 
@@ -156,6 +158,14 @@ def stream_seed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.read_snapshot(spark, folder)
 
 
+def stream_tick_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first ten ticks of every batch as the batches arrive."""
+    folder, playback, (ticks,) = _play_tables(spark, data_dir, "ticks")
+    for _ in playback.waves():
+        monitors.start_tick_preview(ticks, folder, interval=None).awaitTermination()
+    return monitors.read_tick_preview(spark, folder)
+
+
 def stream_silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn when a symbol has not ticked for ten seconds and its price has gone stale."""
     folder, playback, (ticks,) = _play_tables(spark, data_dir, "ticks")

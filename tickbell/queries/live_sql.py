@@ -3,6 +3,7 @@
 from tickbell.queries import feeds_sql
 from tickbell.queries.alerts_sql import SESSION_ALERTS
 from tickbell.queries.feeds_sql import CLOSING_TICKS, COMPLETE_TICKS, EARLIEST_TICKS
+from tickbell.queries.fields_sql import shortest_decimal
 from tickbell.queries.history_sql import STANDING_BARS
 from tickbell.queries.portfolios_sql import PORTFOLIO_VALUES, POSITIONS
 
@@ -20,15 +21,9 @@ SELECT *, if(batch_no <= (SELECT floor(max(batch_no) / 2) FROM ticks), 1, 2)::BI
 FROM ({SESSION_ALERTS})
 """
 
-_MAIL = r"""
-email AS recipient, 'Alert triggered!' AS subject, symbol || op || CASE
-    WHEN isinf(threshold) THEN replace(threshold::VARCHAR, 'inf', 'Infinity')
-    WHEN threshold = 0 OR abs(threshold) >= 0.001 AND abs(threshold) < 1e7 THEN threshold::VARCHAR
-    ELSE regexp_replace(
-        [s FOR s IN [printf('%.' || n || 'E', threshold) FOR n IN range(1, 17)]
-            IF s::DOUBLE = threshold][1],
-        'E[+]?(-?)0*', 'E\1')
-    END AS body
+_MAIL = f"""
+email AS recipient, 'Alert triggered!' AS subject,
+symbol || op || {shortest_decimal("threshold")} AS body
 """
 
 FEED_MAILS = f"SELECT symbol, rule_id, batch_no, {_MAIL} FROM ({FEED_ALERTS})"

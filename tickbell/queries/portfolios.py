@@ -16,6 +16,11 @@ def holding_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.admission(entries, batch_ticks(spark, data_dir))
 
 
+def holding_repricings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every price that each holding is marked to during the session."""
+    return portfolios.repricings(*_valuation_inputs(spark, data_dir))
+
+
 def portfolio_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every portfolio in every batch at standing prices."""
     return portfolios.values(*_valuation_inputs(spark, data_dir))

@@ -31,7 +31,7 @@ def priced_positions(
     """Every position in every batch since it arrived, with its price and exact worth."""
     return f"""
     SELECT g.*, price,
-        shares * if(isfinite(price), price, 0)::VARCHAR::DECIMAL(19, 6) AS worth
+        shares * if(isfinite(price), price, 0)::VARCHAR::DECIMAL(38, 6) AS worth
     FROM (
         SELECT portfolio, symbol, shares, unnest(range(batch_no, {last_batch} + 1)) AS batch_no
         FROM ({positions})
@@ -64,6 +64,18 @@ SELECT h.*, price, p.batch_no AS price_batch, if(p.batch_no IS NULL,
 FROM ({POSITIONS}) h ASOF LEFT JOIN picked p ON h.symbol = p.symbol AND h.batch_no >= p.batch_no
 """
 
+REPRICINGS = f"""
+SELECT g.*, price
+FROM (
+    SELECT portfolio, symbol, batch_no AS since_batch,
+        unnest(range(batch_no, {_LAST_BATCH} + 1)) AS batch_no, shares
+    FROM (SELECT portfolio, symbol, batch_no, sum(shares)::BIGINT AS shares FROM ({POSITIONS})
+        GROUP BY ALL)
+) g ASOF JOIN ({EARLIEST_TICKS}) p ON g.symbol = p.symbol AND g.batch_no >= p.batch_no
+QUALIFY price IS DISTINCT FROM
+    lag(price) OVER (PARTITION BY portfolio, g.symbol, since_batch ORDER BY g.batch_no)
+"""
+
 DRAWDOWNS = f"""
 WITH valued AS (
     SELECT *, max(total_value) OVER (PARTITION BY portfolio ORDER BY batch_no) AS peak

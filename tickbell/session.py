@@ -1,18 +1,24 @@
-"""The Spark session that the command line runs on."""
+"""Start a Spark session, and run independent jobs on it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Settings that Spark reads once, at start-up. The live job builds a plan in every trigger, and
-# recording a Python call site for each column expression would take a good part of its interval.
+T = TypeVar("T")
+
+# The live job plans and compiles in every trigger, so what that costs comes out of its interval:
+# no Python call site is recorded per expression, and all queries share one large code cache.
 STARTUP_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -24,3 +30,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run Spark actions at the same time, under the caller's job group, and return their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -2,7 +2,8 @@
 
 A version is a folder that appears whole or not at all, and only once, so a trigger that runs again
 after a crash changes nothing twice. Writing a version costs as much as its changes. Every so often
-the versions are folded into one, which keeps reading cheap too.
+the versions are folded into one, which keeps reading cheap too. Obsolete folders are removed by
+the object that wrote them; the few that an earlier run leaves behind are never touched.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tickbell.sources import folders
 
+MAX_PARTS = 16
+
 
 class ChangeLog:
     """A table made of its versions' rows. ``fold`` drops those that later rows make obsolete."""
@@ -23,15 +26,14 @@ class ChangeLog:
         spark: SparkSession,
         folder: str,
         schema: str,
-        fold: Callable[[DataFrame], DataFrame],
-        fold_every: int = 16,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._fold = fold
-        self._fold_every = fold_every
         self._own_parts: set[str] = set()
+        self._last_read: tuple[list[str], DataFrame] | None = None
 
     def last_version(self) -> int | None:
         """The greatest version written, if there is one."""
@@ -39,33 +41,40 @@ class ChangeLog:
 
     def rows(self, through: int | None = None) -> DataFrame:
         """The rows of all versions, or of those up to and including ``through``."""
-        return self._read(self._parts(through))
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that the latest ``version`` added."""
-        return self._read([_part_name(version, "changes")])
+        parts = self._parts(through)
+        # Parts never change, so the files of the same parts need not be listed again.
+        if self._last_read is None or self._last_read[0] != parts:
+            self._last_read = parts, self._read(parts)
+        return self._last_read[1]
 
     def append(self, rows: DataFrame, version: int) -> bool:
-        """Store ``rows`` as ``version`` unless it exists, and tell whether this call did."""
+        """Add ``rows`` as ``version`` unless it exists, and tell whether this call did."""
         written = self._write(rows, _part_name(version, "changes"))
-        parts = self._parts(version)
-        if len(parts) > self._fold_every:
-            self._write(self._fold(self._read(parts)), _part_name(version, "folded"))
-            # The parts just folded stay for now, since a reader may still be using them.
-            self._remove_own_parts(before=parts[0])
+        if len(self._parts(version)) > MAX_PARTS:
+            self.replace(self._fold(self.rows(version)), version)
         return written
 
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table as of ``version``, unless that was done before."""
+        superseded = self._parts(version - 1)
+        self._write(rows, _part_name(version, "whole"))
+        # The parts just superseded stay for now: a reader, or a repeat of this version, needs them.
+        for part in [part for part in self._own_parts if superseded and part < superseded[0]]:
+            folders.remove(self._spark, f"{self._folder}/{part}")
+            self._own_parts.remove(part)
+
     def _parts(self, through: int | None = None) -> list[str]:
-        """The newest fold and the changes after it, in order."""
+        """The newest whole version and the changes after it, in order."""
         names = folders.children(self._spark, self._folder)
         names = [name for name in names if through is None or _version_of(name) <= through]
-        last_fold = max((name for name in names if name.endswith("-folded")), default="")
-        return [name for name in names if name >= last_fold]
+        last_whole = max((name for name in names if name.endswith("-whole")), default="")
+        return [name for name in names if name >= last_whole]
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self._folder}/{part}" for part in parts]
         if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            nothing = f"SELECT CAST(NULL AS STRUCT<{self._schema}>) AS fields WHERE false"
+            return self._spark.sql(nothing).select("fields.*")
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, part: str) -> bool:
@@ -75,12 +84,6 @@ class ChangeLog:
             self._own_parts.add(part)
         return written
 
-    def _remove_own_parts(self, before: str) -> None:
-        """Free the space of obsolete parts that this object wrote. Earlier runs' parts stay."""
-        for part in sorted(part for part in self._own_parts if part < before):
-            folders.remove(self._spark, f"{self._folder}/{part}")
-            self._own_parts.remove(part)
-
 
 class KeyedTable:
     """A stored table with one row per key, changed by upserts."""

@@ -1,4 +1,4 @@
-"""Live monitors of the tick feed: silent symbols, volume surges and the symbols that dominate it."""
+"""Live monitors of the tick feed: a preview, silent symbols, volume surges and hot symbols."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickbell.functions.clock import BATCH_MS, batch_start_ms, event_time
-from tickbell.operators.ticks import is_complete
+from tickbell.operators.ticks import is_complete, preview
 from tickbell.sources.change_log import KeyedTable
 from tickbell.streaming import triggers
 from tickbell.streaming.triggers import DEFAULT_INTERVAL
@@ -28,12 +28,32 @@ HOT_BUCKETS = 64
 HOT_SHARE = 0.01
 
 _ARROW_BATCHES_PER_SUM = 50
+_PREVIEW_SCHEMA = (
+    "batch_no BIGINT, place BIGINT, tick_id BIGINT, tick_time BIGINT, symbol STRING, "
+    "price DOUBLE, volume BIGINT, has_more BOOLEAN"
+)
 _WARNING_SCHEMA = "symbol STRING, last_batch BIGINT, warned_batch BIGINT, stale_price DOUBLE"
 _SURGE_SCHEMA = "symbol STRING, batch_no BIGINT, session_volume BIGINT, usual_volume DOUBLE"
 _COUNTERS_SCHEMA = "n_ticks BIGINT, symbols ARRAY<STRING>, counts ARRAY<BIGINT>"
 _SUMMARY_SCHEMA = f"bucket BIGINT, {_COUNTERS_SCHEMA}"
 
 
+def start_tick_preview(
+    ticks: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Append the first ten ticks of every batch, for operators to see what is coming in."""
+
+    def append(arrived: DataFrame, trigger_no: int) -> bool:
+        return triggers.append_once(preview(arrived), f"{folder}/preview", trigger_no)
+
+    return triggers.for_each_update(ticks, append, f"{folder}/checkpoint", interval)
+
+
+def read_tick_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The previews of all batches so far."""
+    return triggers.read_appended(spark, f"{folder}/preview", _PREVIEW_SCHEMA)
+
+
 def start_silence_warnings(
     ticks: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbell.operators import portfolios
 from tickbell.sources.change_log import KeyedTable
 from tickbell.streaming import triggers
-from tickbell.streaming.session_state import SessionState
+from tickbell.streaming.session_state import Step, for_each_step
 from tickbell.streaming.triggers import DEFAULT_INTERVAL
 
 _TICK_SCHEMA = "symbol STRING, batch_no BIGINT, tick_time BIGINT, price DOUBLE, volume BIGINT"
@@ -22,15 +22,12 @@ def start_portfolio_ticks(
     events: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append a tick for a portfolio in every batch in which its value changes."""
-    state = SessionState(events.sparkSession, folder)
 
-    def handle(arrived: DataFrame, trigger_no: int) -> None:
-        step = state.advance(arrived, trigger_no)
-        session = step.abridged()
-        values = portfolios.value_steps(session.lots, session.picked, session.last_batch, session.size)
-        triggers.append_once(step.new(portfolios.as_ticks(values)), f"{folder}/ticks", trigger_no)
+    def handle(step: Step, trigger_no: int) -> None:
+        changes = step.new(portfolios.as_ticks(step.value_steps()))
+        triggers.append_once(changes, f"{folder}/ticks", trigger_no)
 
-    return triggers.for_each_trigger(events, handle, f"{folder}/checkpoint/progress", interval)
+    return for_each_step(events, handle, folder, interval)
 
 
 def read_portfolio_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,15 +39,13 @@ def start_priced_holdings(
     events: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep a table of holdings at standing prices, rewriting only new and repriced ones."""
-    state = SessionState(events.sparkSession, folder)
     holdings = _holdings(events.sparkSession, folder)
 
-    def handle(arrived: DataFrame, trigger_no: int) -> None:
-        step = state.advance(arrived, trigger_no)
-        marked = portfolios.marked_holdings(step.session.lots, step.session.picked)
+    def handle(step: Step, trigger_no: int) -> None:
+        marked = portfolios.marked_holdings(step.lots, step.picked)
         holdings.upsert(step.new(marked, "changed_batch").drop("changed_batch"), trigger_no)
 
-    return triggers.for_each_trigger(events, handle, f"{folder}/checkpoint/progress", interval)
+    return for_each_step(events, handle, folder, interval)
 
 
 def read_priced_holdings(spark: SparkSession, folder: str) -> DataFrame:

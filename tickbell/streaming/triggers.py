@@ -21,6 +21,33 @@ _STATE_STORE_SETTINGS = {
 }
 
 
+class TriggerTuning:
+    """Fit a streaming query's private session to the amount of work in each trigger.
+
+    A trigger of a few thousand rows spends its time on scheduling tasks and planning again between
+    stages, so it gets few tasks and a fixed plan. Larger ones keep the session's own settings.
+    """
+
+    SMALL_ROWS = 100_000
+    _WHEN_SMALL = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.shuffle.partitions": "1",
+    }
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._conf = spark.conf
+        self._as_given = {name: self._conf.get(name) for name in self._WHEN_SMALL}
+
+    def expect(self, n_rows: int) -> bool:
+        """Prepare for a trigger whose steps handle at most ``n_rows``; tell if that is small."""
+        small = n_rows <= self.SMALL_ROWS
+        for name, value in (self._WHEN_SMALL if small else self._as_given).items():
+            self._conf.set(name, value)
+        return small
+
+
 def for_each_trigger(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -46,7 +73,7 @@ def for_each_update(
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand ``store`` the rows that a stateful stream changed in each trigger.
+    """Hand ``store`` the rows that a stream added or changed in each trigger.
 
     ``store`` returns false if it had stored that trigger before a crash. Spark's state advances
     only as the rows are computed, so they are then computed here.
