@@ -1,8 +1,9 @@
 """Compare rules with every single tick, to see what testing one tick per batch loses.
 
 The busiest symbol has both the most ticks and the most rules, so pairing them is out of the
-question. Instead ticks and thresholds are sorted together by *level*, the tested number turned so
-that a rule holds above its threshold, and one running aggregate answers all the rules at once.
+question. Rules first meet a summary of each batch, which settles most cases. For the rest, ticks
+and thresholds are sorted together by *level*, the tested number turned so that a rule holds above
+its threshold, and one running aggregate answers all the rules at once.
 """
 
 from __future__ import annotations
@@ -12,117 +13,156 @@ from pyspark.sql import functions as F
 
 from tickbell.functions.clock import BATCH_MS
 from tickbell.functions.thresholds import holds, is_testable, tested_number, upward
-from tickbell.operators import alerts
 from tickbell.operators.ordering import aggregate_earlier
 from tickbell.operators.rules import RULE_KEY
 from tickbell.operators.skew import fan_out_join, lookup_join
 from tickbell.operators.ticks import is_complete
 from tickbell.sources.scratch import materialize
 
+_SLOT = ["symbol", "batch_no"]
 # One kind of test on the ticks of one symbol in one batch.
-_SWEEP = ["symbol", "batch_no", "field", "op"]
-_EVERY_TEST = "stack(4, 'P', '>', 'P', '<', 'V', '>', 'V', '<') AS (field, op)"
+_SWEEP = [*_SLOT, "field", "op"]
 
 
 def missed_crossings(ticks: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: its firings on one tick per batch, on every tick, and the difference."""
-    per_batch = alerts.firings(alerts.security_tests(ticks, rules))
-    counts = (
-        rules.selectExpr(*RULE_KEY, "0L AS by_batch", "0L AS by_tick")
-        .union(per_batch.selectExpr(*RULE_KEY, "1L", "0L"))
-        .union(_tick_firings(ticks, rules).selectExpr(*RULE_KEY, "0L", "n_firings"))
+    complete = ticks.where(is_complete())
+    outcomes = _visits(complete, rules).select(
+        *_SWEEP,
+        "rule_id",
+        upward("threshold").alias("level"),
+        (holds("first") & ~holds("previous_first")).alias("by_batch"),
+        (holds("first") & ~holds("previous_last")).alias("on_entry"),
+        # Inside a batch a rule can only turn true if some ticks satisfy it and some do not.
+        (holds("best") & ~holds("worst")).alias("undecided"),
     )
-    return counts.groupBy(*RULE_KEY).agg(
-        F.expr("sum(by_batch) AS n_batch_firings"),
-        F.expr("sum(by_tick) AS n_tick_firings"),
-        F.expr("sum(by_tick - by_batch) AS n_missed"),
+    outcomes = materialize(outcomes.where("by_batch OR on_entry OR undecided"), "batch-outcomes")
+    inside = _firings_inside(complete, outcomes.where("undecided"))
+    return (
+        rules.selectExpr(*RULE_KEY, "0L AS by_batch", "0L AS by_tick")
+        .union(outcomes.selectExpr(*RULE_KEY, "bigint(by_batch)", "bigint(on_entry)"))
+        .union(inside.selectExpr(*RULE_KEY, "0L", "n_firings"))
+        .groupBy(*RULE_KEY)
+        .agg(
+            F.expr("sum(by_batch) AS n_batch_firings"),
+            F.expr("sum(by_tick) AS n_tick_firings"),
+            F.expr("sum(by_tick - by_batch) AS n_missed"),
+        )
     )
 
 
 def detection_lag(ticks: DataFrame, rules: DataFrame) -> DataFrame:
     """The first tick that satisfied each rule, and how long its first alert took to follow."""
-    fired = (
-        alerts.firings(alerts.security_tests(ticks, rules))
-        .groupBy(*RULE_KEY)
-        .agg(F.min("batch_no").alias("fired_batch"))
+    complete = ticks.where(is_complete())
+    touches = materialize(
+        _visits(complete, rules)
+        .where(holds("best"))
+        .groupBy(*RULE_KEY, "field", "op", upward("threshold").alias("level"))
+        .agg(
+            F.min("batch_no").alias("touch_batch"),
+            F.min_by("first_id", "batch_no").alias("first_id"),
+            F.min(F.when(holds("first"), F.col("batch_no"))).alias("fired_batch"),
+        ),
+        "touches",
     )
-    return (
-        _first_touches(ticks, rules)
-        .join(fired, RULE_KEY, "left")
-        .withColumn("lag_ms", (F.col("fired_batch") - F.col("touch_batch")) * BATCH_MS)
+    # A rule that fired in the batch of its first touch was touched by that batch's first tick.
+    unfired = touches.where("touch_batch IS DISTINCT FROM fired_batch")
+    inside = _touches_inside(complete, unfired.withColumnRenamed("touch_batch", "batch_no"))
+    return touches.join(inside, RULE_KEY, "left").selectExpr(
+        *RULE_KEY,
+        "coalesce(tick_id, first_id) AS tick_id",
+        "touch_batch",
+        "fired_batch",
+        f"(fired_batch - touch_batch) * {BATCH_MS} AS lag_ms",
     )
 
 
-def _level(price: str, volume: str) -> Column:
-    """A tick's level under a row's test. A missing tick or a NaN lies below every threshold."""
-    lowest = F.lit(float("-inf"))
-    number = tested_number(f"IF(op = '<', 0 - {price}, {price})", f"IF(op = '<', 0D - {volume}, {volume})")
-    return F.coalesce(F.nanvl(number, lowest), lowest)
+def _visits(complete: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each testable rule with a summary of every batch it sees, as the numbers it would test.
+
+    ``first`` is from the batch's first tick, and ``best`` and ``worst`` are the most and the least
+    likely to satisfy the rule. The ``previous_`` numbers are from the batch it saw before, if any.
+    """
+    tick = "struct(tick_time, tick_id, price, volume)"
+    batches = (
+        complete.groupBy(*_SLOT)
+        .agg(
+            F.expr(f"min({tick}) AS head"),
+            F.expr(f"max({tick}) AS tail"),
+            F.expr("min(price) AS low"),
+            F.expr("max(nanvl(price, NULL)) AS high"),
+            F.expr("bool_or(isnan(price)) AS has_nan"),
+            F.expr("min(volume) AS thin"),
+            F.expr("max(volume) AS heavy"),
+        )
+        .selectExpr(
+            "*",
+            "lag(struct(batch_no, head, tail)) OVER (PARTITION BY symbol ORDER BY batch_no) AS old",
+        )
+    )
+    members = rules.where(is_testable()).selectExpr(
+        *RULE_KEY, "batch_no AS since", "op", "field", "threshold"
+    )
+    seen = F.expr("old.batch_no >= since")
+    numbers = {
+        "first_id": F.col("head.tick_id"),
+        "first": tested_number("head.price", "head.volume"),
+        "best": tested_number("IF(op = '>', high, low)", "IF(op = '>', heavy, thin)"),
+        "worst": tested_number(
+            "IF(has_nan, NULL, IF(op = '>', low, high))", "IF(op = '>', thin, heavy)"
+        ),
+        "previous_first": F.when(seen, tested_number("old.head.price", "old.head.volume")),
+        "previous_last": F.when(seen, tested_number("old.tail.price", "old.tail.volume")),
+    }
+    visits = fan_out_join(members, batches, "symbol", "batch_no")
+    return visits.where("batch_no >= since").withColumns(numbers)
 
 
-def _tick_firings(ticks: DataFrame, rules: DataFrame) -> DataFrame:
-    """How often each rule would fire in each batch if it saw every tick.
+def _firings_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """How often each threshold is crossed from one tick to the next within its batch.
 
-    A rise from one tick to the next fires the rules whose threshold is at or above the old level
-    and below the new one. Counting +1 at the old level and -1 at the new, the sum up to a
-    threshold is the number of rises that span it. The first tick of a batch is tested directly,
-    because a rule that starts in that batch has not seen the tick before.
+    A rise fires the rules whose threshold is at or above the old level and below the new one.
+    Counting +1 at the old level and -1 at the new, the sum up to a threshold is the number of rises
+    that span it.
     """
     order = ["tick_time", "tick_id"]
-    tick = F.struct(*order, "price", "volume")
-    complete = ticks.where(is_complete())
+    # The greatest of the earlier ticks is the one just before.
     rises = (
-        aggregate_earlier(complete, ["symbol", "batch_no"], order, "max", tick, "before")
-        .where("before IS NOT NULL")
-        .selectExpr("*", _EVERY_TEST)
-        .withColumns({"old": _level("before.price", "before.volume"), "new": _level("price", "volume")})
+        aggregate_earlier(complete, _SLOT, order, "max", F.struct(*order, "price", "volume"), "was")
+        .where("was IS NOT NULL")
+        .selectExpr("*", "stack(4, 'P', '>', 'P', '<', 'V', '>', 'V', '<') AS (field, op)")
+        .withColumns({"old": _level("was.price", "was.volume"), "new": _level("price", "volume")})
         .where("old < new")
         .selectExpr(*_SWEEP, "stack(2, old, 1, new, -1) AS (level, change)")
         .groupBy(*_SWEEP, "level")
         .agg(F.sum("change").alias("change"))
         .where("change != 0")
     )
-    visits = _visits(complete, rules)
-    on_entry = visits.where(holds("opening") & ~holds("IF(before_batch >= since, before, NULL)"))
-    # Inside a batch a rule can only turn true if some tick satisfies it.
-    thresholds = visits.where(holds("best")).where("n_ticks > 1").select(
-        *_SWEEP, "rule_id", upward("threshold").alias("level")
-    )
     swept = aggregate_earlier(
-        rises.unionByName(thresholds, allowMissingColumns=True),
-        _SWEEP,
-        ["level", F.asc_nulls_first("rule_id")],
-        "sum",
-        "change",
-        "n_firings",
+        rises.unionByName(thresholds.select(*_SWEEP, "level", "rule_id"), allowMissingColumns=True),
+        within=_SWEEP,
+        order=["level", F.asc_nulls_first("rule_id")],
+        how="sum",
+        value="change",
+        name="n_firings",
     )
-    inside = swept.where("rule_id IS NOT NULL").select(*RULE_KEY, "n_firings")
-    return inside.union(on_entry.selectExpr(*RULE_KEY, "1L"))
+    return swept.where("rule_id IS NOT NULL")
 
 
-def _first_touches(ticks: DataFrame, rules: DataFrame) -> DataFrame:
-    """The first tick that satisfies each rule.
+def _touches_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The first tick beyond each threshold within its batch.
 
-    Batch extremes give the batch. Within it, going down the levels, the earliest tick met before
-    a threshold is the first that lies beyond it.
+    Going down the levels, that is the earliest tick met before the threshold itself.
     """
-    complete = ticks.where(is_complete())
-    thresholds = (
-        _visits(complete, rules)
-        .where(holds("best"))
-        .groupBy(*RULE_KEY, "field", "op", upward("threshold").alias("level"))
-        .agg(F.min("batch_no").alias("batch_no"))
-    )
-    thresholds = materialize(thresholds, "touched-thresholds")
     # For each symbol and batch, the lowest threshold under each of the four tests that has one.
     wanted = (
         thresholds.groupBy(*_SWEEP)
         .agg(F.min("level").alias("lowest"))
-        .groupBy(F.struct("symbol", "batch_no").alias("slot"))
+        .groupBy(*_SLOT)
         .agg(F.expr("collect_list(struct(field, op, lowest)) AS tests"))
     )
     levels = (
-        lookup_join(complete.withColumn("slot", F.struct("symbol", "batch_no")), wanted, "slot")
+        lookup_join(complete, wanted, *_SLOT)
         .selectExpr("*", "inline(tests)")
         .withColumn("level", _level("price", "volume"))
         .where("level > lowest")
@@ -130,48 +170,17 @@ def _first_touches(ticks: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(tick_time, tick_id)) AS tick"))
     )
     swept = aggregate_earlier(
-        levels.unionByName(thresholds, allowMissingColumns=True),
-        _SWEEP,
-        [F.desc("level"), F.asc_nulls_last("rule_id")],
-        "min",
-        "tick",
-        "first",
+        levels.unionByName(thresholds.select(*_SWEEP, "level", "rule_id"), allowMissingColumns=True),
+        within=_SWEEP,
+        order=[F.desc("level"), F.asc_nulls_last("rule_id")],
+        how="min",
+        value="tick",
+        name="earliest",
     )
-    return swept.where("rule_id IS NOT NULL").selectExpr(
-        *RULE_KEY, "first.tick_id", "batch_no AS touch_batch"
-    )
-
+    return swept.where("rule_id IS NOT NULL").select(*RULE_KEY, "earliest.tick_id")
 
-def _visits(complete: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each testable rule with a summary of every batch it sees.
 
-    ``opening`` is the number it would test at the batch's first tick, ``before`` that at the last
-    tick of the batch before, and ``best`` the one in this batch most likely to satisfy it.
-    """
-    tick = "struct(tick_time, tick_id, price, volume)"
-    by_batch = "OVER (PARTITION BY symbol ORDER BY batch_no)"
-    batches = (
-        complete.groupBy("symbol", "batch_no")
-        .agg(
-            F.expr("count(*) AS n_ticks"),
-            F.expr(f"min({tick}) AS head"),
-            F.expr(f"max({tick}) AS tail"),
-            F.expr("min(price) AS low"),
-            F.expr("max(nanvl(price, NULL)) AS high"),
-            F.expr("min(volume) AS thinnest"),
-            F.expr("max(volume) AS heaviest"),
-        )
-        .withColumns(
-            {"tail": F.expr(f"lag(tail) {by_batch}"), "before_batch": F.expr(f"lag(batch_no) {by_batch}")}
-        )
-    )
-    members = rules.where(is_testable()).selectExpr(
-        *RULE_KEY, "batch_no AS since", "op", "field", "threshold"
-    )
-    numbers = {
-        "opening": tested_number("head.price", "head.volume"),
-        "before": tested_number("tail.price", "tail.volume"),
-        "best": tested_number("IF(op = '>', high, low)", "IF(op = '>', heaviest, thinnest)"),
-    }
-    visits = fan_out_join(members, batches, "symbol", "batch_no")
-    return visits.where("batch_no >= since").withColumns(numbers)
+def _level(price: str, volume: str) -> Column:
+    """A tick's level under a row's test. NaN lies below every threshold."""
+    sign = F.expr("IF(op = '<', -1, 1)")
+    return F.nanvl(sign * tested_number(price, volume), F.lit(float("-inf")))

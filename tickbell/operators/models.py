@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -22,6 +21,7 @@ from tickbell.operators.rules import RULE_KEY
 from tickbell.operators.signals import log_returns
 from tickbell.operators.skew import shuffle_partitions
 from tickbell.operators.ticks import pick_per_batch
+from tickbell.session import cached, run_together
 from tickbell.sources.scratch import materialize
 
 # Distributed sums differ in their last bits from run to run; rounding keeps results the same.
@@ -55,10 +55,9 @@ def cluster_symbols(
     points = profiles.withColumn("raw", _vector(_CLUSTER_FEATURES))
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points)
     points = scaler.transform(points)
-    with _training_set(points, ["symbol"]) as training, ThreadPoolExecutor(n_starts) as pool:
-        runs = pool.map(
-            lambda seed: KMeans(k=n_clusters, seed=seed, tol=0.01).fit(training), range(n_starts)
-        )
+    with cached(_in_fixed_order(points, ["symbol"])) as training:
+        learners = (KMeans(k=n_clusters, seed=seed, tol=0.01) for seed in range(n_starts))
+        runs = run_together(training.sparkSession, [partial(each.fit, training) for each in learners])
         best = min(runs, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
     return best.transform(points).selectExpr(*profiles.columns, "bigint(prediction) AS cluster_no")
 
@@ -104,7 +103,7 @@ def firing_chances(ticks: DataFrame, rules: DataFrame, daily_bars: DataFrame) ->
     labelled = examples.where("NOT held_out").withColumns(
         {"features": _vector(features), "label": F.col("fired").cast("double")}
     )
-    with _training_set(labelled, RULE_KEY) as training:
+    with cached(_in_fixed_order(labelled, RULE_KEY)) as training:
         n_rules, n_fired = training.agg(F.count("*"), F.count_if("fired")).first()
         if 0 < n_fired < n_rules:
             model = LogisticRegression(regParam=1e-3, maxIter=25).fit(training)
@@ -166,12 +165,6 @@ def _linear_score(model, names: Sequence[str]) -> Column:
     return score
 
 
-@contextmanager
-def _training_set(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
-    """Cache rows for an iterative learner, in an order that does not depend on the input files."""
-    cached = rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+def _in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Lay rows out for a seeded learner, in a way that does not depend on the input files."""
+    return rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key)

@@ -106,10 +106,9 @@ def admission(portfolios: DataFrame, picked: DataFrame) -> DataFrame:
             }
         )
         .where("quote IS NULL")
-        .selectExpr("struct(symbol, batch_no) AS arrival", "standing.*", "first_tick")
+        .select("symbol", "batch_no", "standing.*", "first_tick")
     )
-    keyed = held.withColumn("arrival", F.struct("symbol", "batch_no"))
-    return lookup_join(keyed, standing, "arrival").selectExpr(
+    return lookup_join(held, standing, "symbol", "batch_no").selectExpr(
         "entry_id",
         "position_no",
         "portfolio",

@@ -83,15 +83,16 @@ def value_at_risk(holdings: DataFrame, daily_bars: DataFrame) -> DataFrame:
         F.max_by("adj_close", "trade_date").over(Window.partitionBy("symbol")).alias("price"),
     ).withColumn("trade_date", F.expr("IF(change IS NULL, NULL, trade_date)"))
     members = holdings.selectExpr("portfolio", "symbol", "double(shares) AS shares")
-    portfolio = Window.partitionBy("portfolio")
+    worst_first = Window.partitionBy("portfolio").orderBy(F.desc_nulls_last("loss"))
+    all_days = worst_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         fan_out_join(members, days, "symbol", "trade_date")
         .groupBy("portfolio", "trade_date")
         .agg(F.expr("sum(shares * price) AS worth"), F.expr("0 - sum(shares * price * change) AS loss"))
         .withColumns(
             {
-                "place": F.row_number().over(portfolio.orderBy(F.desc_nulls_last("loss"))),
-                "n_worst": F.ceil(F.count("loss").over(portfolio) / 20),
+                "place": F.row_number().over(worst_first),
+                "n_worst": F.ceil(F.count("loss").over(all_days) / 20),
             }
         )
         .groupBy("portfolio")

@@ -113,19 +113,3 @@ def market_beta(daily_bars: DataFrame, min_returns: int = 20) -> DataFrame:
         .where(f"n_returns >= {min_returns} AND market_moved")
         .drop("market_moved")
     )
-
-
-def usual_volumes(daily_bars: DataFrame, n_bars: int = 20) -> DataFrame:
-    """Each symbol's ``recent_volume``, summed exactly over its latest ``recent_days`` of trading."""
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-    return (
-        standing_bars(daily_bars)
-        .where("volume > 0")
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= n_bars)
-        .groupBy("symbol")
-        .agg(
-            F.expr("sum(CAST(volume AS DECIMAL(19, 0))) AS recent_volume"),
-            F.expr("count(*) AS recent_days"),
-        )
-    )

@@ -51,24 +51,26 @@ def fan_out_join(
     return members.join(series.hint("merge"), [key, "lane"]).drop("lane")
 
 
-def lookup_join(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+def lookup_join(rows: DataFrame, facts: DataFrame, *key: str) -> DataFrame:
     """Left-join ``rows`` to ``facts``, which has one row per key, salting crowded keys."""
-    rows, facts = _in_lanes(rows, facts, key)
-    return rows.join(facts, [key, "lane"], "left").drop("lane")
+    rows, facts = _in_lanes(rows, facts, *key)
+    return rows.join(facts, [*key, "lane"], "left").drop("lane")
 
 
-def _in_lanes(crowd: DataFrame, partners: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def _in_lanes(crowd: DataFrame, partners: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
     """Add ``lane`` to both sides so that equal keys still meet exactly once."""
     n_lanes = LANES_PER_PARTITION * shuffle_partitions(crowd)
-    counts = crowd.groupBy(key).count()
+    counts = crowd.groupBy(*key).count()
     share = F.col("count") / counts.selectExpr("sum(count)").scalar()
+    lanes = counts.select(*key, F.ceil(share * n_lanes).alias("lanes"))
     # Fewer than n_lanes keys can each hold more than one lane's share, which bounds the broadcast.
-    crowded = F.broadcast(counts.select(key, F.ceil(share * n_lanes).alias("lanes")).where("lanes > 1"))
+    crowded = F.broadcast(lanes.where("lanes > 1"))
     # Null keys match nothing, but an outer join would still send them all to one task.
-    lanes = f"IF({key} IS NULL, {n_lanes}, coalesce(lanes, 1))"
-    own_lane = f"pmod(xxhash64({', '.join(crowd.columns)}), {lanes}) AS lane"
+    keyless = " OR ".join(f"{name} IS NULL" for name in key)
+    width = f"IF({keyless}, {n_lanes}, coalesce(lanes, 1))"
+    own_lane = f"pmod(xxhash64({', '.join(crowd.columns)}), {width}) AS lane"
     every_lane = "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane"
     return (
-        crowd.join(crowded, key, "left").selectExpr(*crowd.columns, own_lane),
-        partners.join(crowded, key, "left").selectExpr(*partners.columns, every_lane),
+        crowd.join(crowded, list(key), "left").selectExpr(*crowd.columns, own_lane),
+        partners.join(crowded, list(key), "left").selectExpr(*partners.columns, every_lane),
     )

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbell.functions.clock import BATCH_MS
 from tickbell.operators.feeds import FEEDS, as_events
-from tickbell.operators.signals import usual_volumes
 from tickbell.operators.ticks import final_batch
+from tickbell.operators.volumes import usual_volumes
 from tickbell.plans import feeds as publishing
 from tickbell.plans.replay import SESSION_TABLES
 from tickbell.queries.alerts import ALERT_COLUMNS, HELD_OFF_COLUMNS

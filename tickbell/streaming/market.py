@@ -12,6 +12,7 @@ from tickbell.functions.numbers import floor_div
 from tickbell.operators import bars, quotes
 from tickbell.operators.ordering import newest
 from tickbell.operators.ticks import is_complete, trades
+from tickbell.session import cached
 from tickbell.sources.change_log import KeyedTable
 from tickbell.sources.tables import SCHEMAS
 from tickbell.streaming import triggers
@@ -156,7 +157,6 @@ def start_snapshot_refresh(
     snapshot.upsert(_best_openings(stored), 0)
 
     def handle(checked: DataFrame, trigger_no: int) -> None:
-        triggers.append_once(quotes.rejected_responses(checked), f"{folder}/rejected", trigger_no)
         fetched = quotes.fetched_bars(checked).selectExpr(
             "*", "true AS fetched", "response_id AS source_id"
         )
@@ -165,7 +165,10 @@ def start_snapshot_refresh(
         )
         newer = F.isnull("standing") | (F.struct(*_SNAPSHOT_ORDER) > F.col("standing"))
         winners = _best_openings(fetched).join(standing, "symbol", "left").where(newer)
-        snapshot.upsert(winners.drop("standing"), trigger_no + 1)
+        rejected = quotes.rejected_responses(checked)
+        with cached(checked):
+            triggers.append_once(rejected, f"{folder}/rejected", trigger_no)
+            snapshot.upsert(winners.drop("standing"), trigger_no + 1)
 
     checked = quotes.without_good_bodies(quotes.check_responses(responses))
     return triggers.for_each_trigger(checked, handle, f"{folder}/checkpoint", interval)

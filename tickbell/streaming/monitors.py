@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import islice
 
 import pandas as pd
@@ -15,24 +14,24 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickbell.functions.clock import BATCH_MS, batch_start_ms, event_time
 from tickbell.operators.ticks import is_complete, preview
-from tickbell.sources.change_log import KeyedTable
+from tickbell.operators.volumes import running_volumes, volume_surges
+from tickbell.sources.change_log import ChangeLog, KeyedTable
 from tickbell.streaming import triggers
 from tickbell.streaming.triggers import DEFAULT_INTERVAL
 
 SILENT_BATCHES = 5
-# A surge is more than one part in this many of the usual daily volume.
-SURGE_PARTS = 10
 # With this many counters, no count is short by more than 1/401 of all ticks.
 HOT_COUNTERS = 400
 HOT_BUCKETS = 64
 HOT_SHARE = 0.01
 
-_ARROW_BATCHES_PER_SUM = 50
+_ARROW_BATCHES_PER_COUNT = 50
 _PREVIEW_SCHEMA = (
     "batch_no BIGINT, place BIGINT, tick_id BIGINT, tick_time BIGINT, symbol STRING, "
     "price DOUBLE, volume BIGINT, has_more BOOLEAN"
 )
 _WARNING_SCHEMA = "symbol STRING, last_batch BIGINT, warned_batch BIGINT, stale_price DOUBLE"
+_TOTAL_SCHEMA = "symbol STRING, batch_no BIGINT, before DECIMAL(38, 0), total DECIMAL(38, 0)"
 _SURGE_SCHEMA = "symbol STRING, batch_no BIGINT, session_volume BIGINT, usual_volume DOUBLE"
 _COUNTERS_SCHEMA = "n_ticks BIGINT, symbols ARRAY<STRING>, counts ARRAY<BIGINT>"
 _SUMMARY_SCHEMA = f"bucket BIGINT, {_COUNTERS_SCHEMA}"
@@ -43,10 +42,10 @@ def start_tick_preview(
 ) -> StreamingQuery:
     """Append the first ten ticks of every batch, for operators to see what is coming in."""
 
-    def append(arrived: DataFrame, trigger_no: int) -> bool:
-        return triggers.append_once(preview(arrived), f"{folder}/preview", trigger_no)
+    def append(arrived: DataFrame, trigger_no: int) -> None:
+        triggers.append_once(preview(arrived), f"{folder}/preview", trigger_no)
 
-    return triggers.for_each_update(ticks, append, f"{folder}/checkpoint", interval)
+    return triggers.for_each_trigger(ticks, append, f"{folder}/checkpoint", interval)
 
 
 def read_tick_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,30 +90,29 @@ def start_volume_surges(
     ticks: DataFrame, usual_volumes: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append one alert when a symbol's session volume passes a tenth of its usual day's."""
-    traded = ticks.where(is_complete()).where("tick_time >= 0 AND volume > 0")
-    surges = (
-        _sum_within_tasks(traded, ["symbol", "batch_no"], "volume")
-        .join(usual_volumes, "symbol")
-        .groupBy("symbol", "recent_volume", "recent_days")
-        .applyInPandasWithState(
-            _watch_volume, _SURGE_SCHEMA, "total BIGINT", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    return triggers.append_to_table(surges, f"{folder}/surges", f"{folder}/checkpoint", interval)
+    totals = ChangeLog(ticks.sparkSession, f"{folder}/checkpoint/totals", _TOTAL_SCHEMA)
+
+    def handle(traded: DataFrame, trigger_no: int) -> None:
+        totals.replace(running_volumes(traded, totals.rows(trigger_no - 1)), trigger_no)
+        surges = volume_surges(totals.rows(trigger_no), usual_volumes)
+        triggers.append_once(surges, f"{folder}/surges", trigger_no)
+
+    return triggers.for_each_trigger(ticks, handle, f"{folder}/checkpoint/progress", interval)
 
 
 def read_volume_surges(spark: SparkSession, folder: str) -> DataFrame:
     """All surge alerts so far."""
-    return spark.read.schema(_SURGE_SCHEMA).parquet(f"{folder}/surges")
+    return triggers.read_appended(spark, f"{folder}/surges", _SURGE_SCHEMA)
 
 
 def start_hot_symbols(
     ticks: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep a Misra-Gries summary of tick counts: a fixed number of counters per hash bucket."""
-    counted = ticks.where("symbol IS NOT NULL").selectExpr("symbol", "1L AS n")
     summaries = (
-        _sum_within_tasks(counted, ["symbol"], "n")
+        ticks.select("symbol")
+        .where("symbol IS NOT NULL")
+        .mapInArrow(_count_within_task, "symbol STRING, n BIGINT")
         .withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(HOT_BUCKETS)))
         .groupBy("bucket")
         .applyInPandasWithState(
@@ -139,44 +137,14 @@ def _summaries(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/summaries", _SUMMARY_SCHEMA, ["bucket"])
 
 
-def _sum_within_tasks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add up ``value`` per key inside each task, so a busy symbol reaches its state as a few rows.
+def _count_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count symbols before the shuffle, so that a busy one reaches its summary as a few rows.
 
-    Spark does this for its own aggregates, but shuffles every row to a custom state function.
+    Spark does this for its own aggregates, but sends every row to a custom state function.
     """
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while several := list(islice(batches, _ARROW_BATCHES_PER_SUM)):
-            groups = pa.Table.from_batches(several).group_by(keys, use_threads=False)
-            sums = groups.aggregate([(value, "sum")]).select([*keys, f"{value}_sum"])
-            yield from sums.rename_columns([*keys, value]).to_batches()
-
-    narrow = rows.select(*keys, value)
-    return narrow.mapInArrow(add_up, narrow.schema)
-
-
-def _watch_volume(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    symbol, recent_volume, recent_days = key[0], int(key[1]), int(key[2])
-    # Totals are whole numbers, so rounding the limit down keeps the comparison exact.
-    limit = recent_volume // (recent_days * SURGE_PARTS)
-    (total,) = state.get if state.exists else (0,)
-    volumes: Counter[int] = Counter()
-    for frame in frames:
-        for batch_no, volume in zip(frame["batch_no"].tolist(), frame["volume"].tolist()):
-            volumes[batch_no] += volume
-    if total > limit:
-        return
-    for batch_no in sorted(volumes):
-        total += volumes[batch_no]
-        if total > limit:
-            yield pd.DataFrame(
-                [(symbol, batch_no, total, recent_volume / recent_days)],
-                columns=["symbol", "batch_no", "session_volume", "usual_volume"],
-            )
-            break
-    state.update((total,))
+    while several := list(islice(batches, _ARROW_BATCHES_PER_COUNT)):
+        counts = pa.Table.from_batches(several)["symbol"].value_counts()
+        yield pa.record_batch(counts.flatten(), names=["symbol", "n"])
 
 
 def _count_frequent(

@@ -54,16 +54,8 @@ def for_each_trigger(
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each trigger's rows, cached, and number. A crash repeats the call."""
-
-    def on_cached(rows: DataFrame, trigger_no: int) -> None:
-        rows.persist()
-        try:
-            handle(rows, trigger_no)
-        finally:
-            rows.unpersist()
-
-    writer = stream.writeStream.foreachBatch(on_cached)
+    """Call ``handle`` with each trigger's rows and number. After a crash a call is repeated."""
+    writer = stream.writeStream.foreachBatch(handle)
     return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
@@ -73,7 +65,7 @@ def for_each_update(
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand ``store`` the rows that a stream added or changed in each trigger.
+    """Hand ``store`` the rows that a stateful stream changed in each trigger.
 
     ``store`` returns false if it had stored that trigger before a crash. Spark's state advances
     only as the rows are computed, so they are then computed here.
