@@ -20,7 +20,21 @@ SECURITIES = ["HOT"] * 5 + ["AAA", "BBB", "CCC", "aaa", "AAA ", "ÉTÉ", "_TWIN"
 PORTFOLIOS = ["_BIG"] * 3 + ["_A", "_B", "_C", "_D", "_TWIN", "CCC", "_𝔘"]
 ADDRESSES = ["a@example.com", " A@Example.com ", "b@example.com", "Ünï@example.com"]
 BATCHES = [0, 0, 1, 2, 3, 4, 5, 6, 7, 9, 10, 15, 16, 17, 23, 24]
-BAD_FIELDS = ["", " 7", "+7", "7.0", "1e2", " .5 ", "5.", "NaN", "-Infinity", "nan", "1d", "٣", "9" * 19]
+BAD_FIELDS = [
+    "",
+    " 7",
+    "+7",
+    "7.0",
+    "1e2",
+    " .5 ",
+    "5.",
+    "NaN",
+    "-Infinity",
+    "nan",
+    "1d",
+    "٣",
+    "9" * 19,
+]
 
 
 def odd_rows(seed: int) -> dict[str, list[tuple]]:
@@ -59,7 +73,9 @@ class _Maker(random.Random):
         return self.choice(odd if self.random() < 0.08 else usual)
 
     def price(self):
-        return self.mostly([9.0, 9.9, 10.0, 10.1, 11.0], None, NAN, INF, -INF, 0.0, -2.0, 5e-7, 99.0, 3e15)
+        return self.mostly(
+            [9.0, 9.9, 10.0, 10.1, 11.0], None, NAN, INF, -INF, 0.0, -2.0, 5e-7, 99.0, 3e15
+        )
 
     def volume(self):
         return self.mostly([1, 10, 100, 1000], None, 0, -5, 2**40)
@@ -79,12 +95,16 @@ class _Maker(random.Random):
             self.mostly([0, 1999, 2000, 4000, 5000, 12000], None, -1, 2**63 - 1),
             self.mostly(["<", ">"], None, ">="),
             self.mostly(["P", "P", "V"], None, "p"),
-            self.mostly([9.5, 10.0, 10.1, 100.0, 190.0, 400.0], None, NAN, INF, -INF, 0.0, 2e23, 1e-4),
+            self.mostly(
+                [9.5, 10.0, 10.1, 100.0, 190.0, 400.0], None, NAN, INF, -INF, 0.0, 2e23, 1e-4
+            ),
         )
 
     def portfolio(self) -> tuple:
         positions = [self.mostly([self.position()], None) for _ in range(self.randint(1, 3))]
-        entry = self.mostly([(self.choice(PORTFOLIOS), positions)], (None, positions), ("_EMPTY", []), ("_A", None))
+        entry = self.mostly(
+            [(self.choice(PORTFOLIOS), positions)], (None, positions), ("_EMPTY", []), ("_A", None)
+        )
         return self.mostly(BATCHES, 8, 30), *entry
 
     def position(self) -> dict:
@@ -102,16 +122,25 @@ class _Maker(random.Random):
         spelled = {"nan": "NaN", "inf": "Infinity", "None": ""}
         fields = [spelled.get(str(value), str(value)) for value in values]
         if self.random() < 0.15:
-            fields[self.randrange(len(fields))] = self.choice([*BAD_FIELDS, "2015-02-30", "2015-2-3"])
+            fields[self.randrange(len(fields))] = self.choice(
+                [*BAD_FIELDS, "2015-02-30", "2015-2-3"]
+            )
         line = ",".join(fields)
-        return self.mostly([line], None, "", ",,,", line + ",,", line + ",x\t%0A", line[:9], ";".join(fields))
+        return self.mostly(
+            [line], None, "", ",,,", line + ",,", line + ",x\t%0A", line[:9], ";".join(fields)
+        )
 
     def feed_line(self) -> tuple:
         feed = self.mostly(["ticks"] * 10 + ["rules"] * 7 + ["portfolios"], "Ticks")
         batch, *values = self.rule() if feed == "rules" else self.tick()
         if feed == "portfolios":
-            items = ["{symbol}:{shares}".format(**self.position()) for _ in range(self.randint(0, 3))]
-            values = [self.choice(PORTFOLIOS), *(self.mostly([item], item + ":x", ":1") for item in items)]
+            items = [
+                "{symbol}:{shares}".format(**self.position()) for _ in range(self.randint(0, 3))
+            ]
+            values = [
+                self.choice(PORTFOLIOS),
+                *(self.mostly([item], item + ":x", ":1") for item in items),
+            ]
         return feed, batch, self.line(values)
 
     def submission(self) -> tuple:
@@ -145,7 +174,16 @@ class _Maker(random.Random):
         good = f'<?xml version="1.0"?><query>{notes}<results>{quotes}</results></query>'
         twice = f"<query>{notes}<results>{quotes}</results><results>{quotes}</results></query>"
         at_limit = f"<query>{' ' * self.choice([85, 86])}</query>"
-        bad = [None, "", "INVALID,AAA", "INVALID" + good, good[:-3], good + "timed out", twice * 2, "y" * 200]
+        bad = [
+            None,
+            "",
+            "INVALID,AAA",
+            "INVALID" + good,
+            good[:-3],
+            good + "timed out",
+            twice * 2,
+            "y" * 200,
+        ]
         start = self.choice([date(2014, 12, 22), date(2015, 1, 5)])
         asked = [self.mostly([f"S{n}" for n in range(150)], None, "", "ｚ", "𝔘") for _ in range(8)]
         body = self.choice([good] * 6 + [twice, at_limit, *bad])

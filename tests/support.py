@@ -70,6 +70,8 @@ def _same(got, wanted) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in doubles rarely changes the order."""
-    exact = [(1, value) if value is not None and not isinstance(value, float) else (0,) for value in row]
+    exact = [
+        (1, value) if value is not None and not isinstance(value, float) else (0,) for value in row
+    ]
     doubles = [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
     return exact, doubles

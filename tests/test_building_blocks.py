@@ -54,10 +54,14 @@ def test_rows_are_numbered_across_ranges(spark, as_if_large):
     assert rows_of(ordering.number_rows(rows, ["x"], "n")) == [(n, n) for n in range(1000)]
 
 
-@pytest.mark.parametrize(("how", "step", "first"), [("sum", None, 0), ("min", min, None), ("max", max, None)])
+@pytest.mark.parametrize(
+    ("how", "step", "first"), [("sum", None, 0), ("min", min, None), ("max", max, None)]
+)
 def test_running_aggregates_carry_over_ranges(spark, as_if_large, how, step, first):
     pick = random.Random(0)
-    groups = {name: [pick.randint(-999, 999) for _ in range(n)] for name, n in zip("abc", (3, 400, 1))}
+    groups = {
+        name: [pick.randint(-999, 999) for _ in range(n)] for name, n in zip("abc", (3, 400, 1))
+    }
     rows = [(name, n, value) for name, values in groups.items() for n, value in enumerate(values)]
     frame = spark.createDataFrame(pick.sample(rows, len(rows)), "name STRING, n INT, value INT")
     result = ordering.aggregate_earlier(frame, ["name"], ["n"], how, "value", "earlier")
@@ -84,7 +88,9 @@ def test_smoothing_has_no_cut_off_in_a_long_history(spark):
         for n, close in enumerate(closes)
     ]
     squares = [math.log(new / old) ** 2 for old, new in zip(closes, closes[1:])]
-    expected = [math.sqrt(v) for v in accumulate(squares, lambda v, square: 0.94 * v + 0.06 * square)]
+    expected = [
+        math.sqrt(v) for v in accumulate(squares, lambda v, square: 0.94 * v + 0.06 * square)
+    ]
     result = signals.smoothed_volatility(table(spark, "daily_bars", bars)).orderBy("trade_date")
     assert [row.volatility for row in result.collect()] == pytest.approx(expected, rel=1e-11)
 
@@ -118,9 +124,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 @pytest.mark.parametrize(
     ("read", "good", "bad"),
     [
-        (fields.integer, {"+007": 7, str(-(2**63)): -(2**63)}, [" 1", "1\n", "1.0", "٣", str(2**63)]),
-        (fields.number, {" 1e2 ": 100.0, ".5": 0.5, "-Infinity": -INF}, ["1d", "inf", "\t1", ".", "0x1p3"]),
-        (fields.date, {"2016-02-29": date(2016, 2, 29)}, ["2015-02-29", "2015-2-3", "2015", "2015-02-03 "]),
+        (
+            fields.integer,
+            {"+007": 7, str(-(2**63)): -(2**63)},
+            [" 1", "1\n", "1.0", "٣", str(2**63)],
+        ),
+        (
+            fields.number,
+            {" 1e2 ": 100.0, ".5": 0.5, "-Infinity": -INF},
+            ["1d", "inf", "\t1", ".", "0x1p3"],
+        ),
+        (
+            fields.date,
+            {"2016-02-29": date(2016, 2, 29)},
+            ["2015-02-29", "2015-2-3", "2015", "2015-02-03 "],
+        ),
     ],
 )
 def test_fields_are_read_strictly(spark, read, good, bad):
@@ -134,7 +152,13 @@ def test_percent_encoding_spares_only_letters_digits_hyphens_and_parentheses(spa
 
 
 def test_thresholds_are_spelled_in_the_fewest_digits(spark):
-    cases = {100.0: "100.0", 12_500_000.0: "1.25E7", 0.001: "0.001", -0.0001: "-1.0E-4", 2e23: "2.0E23"}
+    cases = {
+        100.0: "100.0",
+        12_500_000.0: "1.25E7",
+        0.001: "0.001",
+        -0.0001: "-1.0E-4",
+        2e23: "2.0E23",
+    }
     assert evaluate(spark, "DOUBLE", cases, shortest_decimal("x")) == list(cases.values())
 
     pick = random.Random(0)
@@ -145,4 +169,6 @@ def test_thresholds_are_spelled_in_the_fewest_digits(spark):
     def digits(text):
         return len(text.lower().partition("e")[0].replace(".", "").strip("-0"))
 
-    assert_same_rows([(float(s), digits(s)) for s in spelled], [(x, digits(repr(x))) for x in values])
+    assert_same_rows(
+        [(float(s), digits(s)) for s in spelled], [(x, digits(repr(x))) for x in values]
+    )

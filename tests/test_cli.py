@@ -13,7 +13,9 @@ FILES = {
     "main.txt": "AAA|Alpha Inc|Q\nAAA.W|Alpha warrant|Q\n",
     "other.txt": "BBB|Beta Ltd|N\n",
     "2014-01-01.xml": ANSWER.format(day="2014-06-30", high=12),
-    "rules.txt": "a@example.com,AAA,0,>,P,12\nb@example.com,_MIX,0,<,P,50\nc@example.com,BBB,0,>,V,300\n",
+    "rules.txt": (
+        "a@example.com,AAA,0,>,P,12\nb@example.com,_MIX,0,<,P,50\nc@example.com,BBB,0,>,V,300\n"
+    ),
     "portfolios.txt": "_MIX,AAA,2,BBB,3\n",
 }
 

@@ -1,6 +1,5 @@
 """Sketches and models, measured against exact answers and held-out rows."""
 
-import bisect
 import math
 from collections import defaultdict
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
+from tickbell.functions.fields import RULE_LAYOUT
 from tickbell.operators import models
 from tickbell.queries import alerts, alerts_sql, feeds, signals
 from tickbell.queries.feeds_sql import COMPLETE_TICKS
@@ -30,12 +30,14 @@ def test_quantiles_are_real_values_close_to_their_rank(spark, tables):
         WHERE tick_time >= 0 AND isfinite(price) AND price > 0 AND volume > 0 GROUP BY symbol"""
     exact = {symbol: rest for symbol, *rest in run_sql(statement, tables).fetchall()}
     rows = signals.threshold_quantiles(spark, tables).collect()
-    assert {row.symbol: row.n_ticks for row in rows} == {name: len(v[0]) for name, v in exact.items()}
+    assert sorted(row.symbol for row in rows) == sorted(exact)
     for symbol, n, *estimates in rows:
         prices, volumes = exact[symbol]
-        for share, values, estimate in zip([0.05, 0.5, 0.95, 0.99], [prices] * 3 + [volumes], estimates):
-            places = range(bisect.bisect_left(values, estimate), bisect.bisect_right(values, estimate))
-            assert any(abs(place + 1 - share * n) <= 0.005 * n + 1 for place in places)
+        assert n == len(prices)
+        wanted = [(0.05, prices), (0.5, prices), (0.95, prices), (0.99, volumes)]
+        for (share, values), estimate in zip(wanted, estimates):
+            places = [place for place, value in enumerate(values, 1) if value == estimate]
+            assert any(abs(place - share * n) <= 0.005 * n + 1 for place in places)
 
 
 def test_audience_counts_rules_exactly_and_recipients_closely(spark, tables):
@@ -43,7 +45,8 @@ def test_audience_counts_rules_exactly_and_recipients_closely(spark, tables):
         WITH rules AS ({alerts_sql.RULE_REGISTRY})
         SELECT symbol, count(*), count(DISTINCT lower(trim(email))) FROM (
             SELECT symbol, entry_id, email FROM rules
-            UNION SELECT h.symbol, entry_id, email FROM rules r JOIN ({HOLDINGS}) h ON portfolio = r.symbol
+            UNION SELECT h.symbol, entry_id, email FROM rules r
+            JOIN ({HOLDINGS}) h ON portfolio = r.symbol
         ) GROUP BY symbol ORDER BY symbol"""
     exact = run_sql(statement, tables).fetchall()
     rows = rows_of(alerts.symbol_audience(spark, tables))
@@ -55,20 +58,25 @@ def test_upsampled_backtest_is_a_replay_of_the_upsampled_ticks(spark, odd_dir, t
     upsampled = feeds.intraday_tick_upsample(spark, odd_dir).selectExpr(
         "tick_time AS tick_id", "tick_time div 1000", "tick_time", "symbol", "price", "volume"
     )
-    rules = alerts.rule_registry(spark, odd_dir).select(read_table(spark, odd_dir, "alert_rules").columns)
+    rules = alerts.rule_registry(spark, odd_dir).selectExpr("entry_id", "0", *RULE_LAYOUT)
+    portfolios = read_table(spark, odd_dir, "portfolios").withColumn("batch_no", F.lit(0))
     session = {
         "ticks": upsampled.collect(),
-        "alert_rules": rules.withColumn("batch_no", F.lit(0)).collect(),
-        "portfolios": read_table(spark, odd_dir, "portfolios").withColumn("batch_no", F.lit(0)).collect(),
+        "alert_rules": rules.collect(),
+        "portfolios": portfolios.collect(),
     }
     columns = ["symbol", "rule_id", "n_observations", "n_firings", "active", "last_fired_batch"]
     statement = f"SELECT {', '.join(columns)} FROM ({alerts_sql.RULE_STATES})"
     expected = run_sql(statement, write_tables(spark, tmp_path, session)).fetchall()
-    assert_same_rows(alerts.upsampled_rule_backtest(spark, odd_dir).select(columns).collect(), expected)
+    assert_same_rows(
+        alerts.upsampled_rule_backtest(spark, odd_dir).select(columns).collect(), expected
+    )
 
 
 def spread(points, groups):
-    return sum(((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in set(groups))
+    return sum(
+        ((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in set(groups)
+    )
 
 
 def lloyd(points, seed):
@@ -82,7 +90,8 @@ def lloyd(points, seed):
 def test_clusters_are_nearly_as_tight_as_the_best_of_many_runs(spark, tables):
     statement = f"""
         SELECT symbol, avg(ln(adj_close)), avg(ln(volume)), stddev_samp(change) FROM (
-            SELECT *, ln(adj_close / lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date)) AS change
+            SELECT *, ln(adj_close / lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date))
+                AS change
             FROM ({STANDING_BARS}) WHERE isfinite(adj_close) AND adj_close > 0 AND volume > 0
         ) GROUP BY symbol HAVING count(*) >= 20"""
     rows = rows_of(signals.symbol_clusters(spark, tables))
@@ -94,13 +103,16 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_many_runs(spark, tables):
     assert spread(points, groups) <= 1.2 * min(spread(points, lloyd(points, n)) for n in range(50))
 
     shuffled = read_table(spark, tables, "daily_bars").repartition(7)
-    assert rows_of(models.cluster_symbols(shuffled), "symbol", "cluster_no") == [row[::4] for row in rows]
+    assert rows_of(models.cluster_symbols(shuffled), "symbol", "cluster_no") == [
+        row[::4] for row in rows
+    ]
 
 
 def test_volume_forecast_beats_repeating_the_day_before(spark, tables):
     statement = f"""
         SELECT symbol, trade_date, ln(volume), lag(ln(volume)) OVER w
-        FROM ({STANDING_BARS}) WHERE volume > 0 WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+        FROM ({STANDING_BARS}) WHERE volume > 0
+        WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
         QUALIFY row_number() OVER w > 5 AND dense_rank() OVER (ORDER BY trade_date DESC) <= 20"""
     rows = signals.volume_forecast(spark, tables).collect()
     assert_same_rows([row[:4] for row in rows], run_sql(statement, tables).fetchall())

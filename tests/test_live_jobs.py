@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +11,12 @@ from tests.sessions import session_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 from tickbell.operators.feeds import FEEDS, as_events
 from tickbell.plans.replay import SESSION_TABLES
-from tickbell.queries import alerts_sql, live_sql
+from tickbell.queries import alerts_sql, feeds, live, live_sql
 from tickbell.sources import folders
 from tickbell.sources.tables import read_table
 from tickbell.streaming import alerts, mailer, market, monitors, triggers
 from tickbell.streaming.playback import Playback
+from tickbell.streaming.triggers import catch_up
 
 
 @pytest.fixture
@@ -46,7 +48,7 @@ def text_job(spark, tmp_path):
             if folder.name in lines:
                 name = f"{len(list(folder.iterdir()))}.txt"
                 (folder / name).write_text("\n".join(lines[folder.name]))
-        alerts.start_alerts(events, f"{tmp_path}/job", interval=None).awaitTermination()
+        catch_up(alerts.start_alerts, events, f"{tmp_path}/job")
         firings = alerts.read_firings(spark, f"{tmp_path}/job")
         return rows_of(firings, "run_no", "batch_no", "rule_id", "observed")
 
@@ -56,7 +58,11 @@ def text_job(spark, tmp_path):
 def test_plain_files_form_one_batch_per_trigger(spark, text_job, tmp_path):
     settings = spark.conf.getAll
     # The address and the damaged line are made up.
-    rules = ["0,a@example.com,AAA,0,>,P,100", "0,a@example.com,AAA,0,<,P,100", "1,a@example.com,_P,0,>,P,300"]
+    rules = [
+        "0,a@example.com,AAA,0,>,P,100",
+        "0,a@example.com,AAA,0,<,P,100",
+        "1,a@example.com,_P,0,>,P,300",
+    ]
     first = [(1, 0, 0, 101.0)]
     assert text_job(rules=rules, ticks=["1,AAA,101,1", "1,AAA,99,1", "2,AAA,x,1"]) == first
     assert text_job() == first
@@ -73,6 +79,20 @@ def test_plain_files_form_one_batch_per_trigger(spark, text_job, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_free_running_job_stamps_true_firings_with_the_time_of_day(spark, data_dir):
+    began = datetime.now()
+    firings = live.live_alerts_free_running(spark, data_dir).orderBy("batch_no").collect()
+    rules = set(rows_of(feeds.rule_feed_parse(spark, data_dir), "symbol", "rule_id", "threshold"))
+
+    assert len({row[:3] for row in firings}) == len(firings) > 0
+    for row in firings:
+        assert (row.symbol, row.rule_id, row.threshold) in rules
+        assert row.observed > row.threshold if row.op == ">" else row.observed < row.threshold
+    times = [began, *(row.fired_at for row in firings), datetime.now()]
+    assert times == sorted(times)
+    assert spark.streams.active == []
+
+
 @pytest.mark.parametrize("small_rows", [0, 10**6], ids=["large triggers", "small triggers"])
 def test_alert_job_survives_crashes_between_its_writes(
     spark, odd_dir, tmp_path, crash_once_after, monkeypatch, small_rows
@@ -80,13 +100,15 @@ def test_alert_job_survives_crashes_between_its_writes(
     monkeypatch.setattr(triggers.TriggerTuning, "SMALL_ROWS", small_rows)
     folder = str(tmp_path)
     playback = Playback(spark, folder, cuts=[1, 4])
-    events = as_events(*(playback.table(name, read_table(spark, odd_dir, name)) for name in SESSION_TABLES))
+    events = as_events(
+        *(playback.table(name, read_table(spark, odd_dir, name)) for name in SESSION_TABLES)
+    )
     crashes = ["rules/000000000000-changes", "firings/trigger=1", "last-fired/000000000002-changes"]
     for wave in playback.waves():
         crash_once_after(crashes[wave])
         with pytest.raises(StreamingQueryException, match="planned crash"):
-            alerts.start_alerts(events, folder, interval=None, hold_off=True).awaitTermination()
-        alerts.start_alerts(events, folder, interval=None, hold_off=True).awaitTermination()
+            catch_up(alerts.start_alerts, events, folder, hold_off=True)
+        catch_up(alerts.start_alerts, events, folder, hold_off=True)
     firings = alerts.read_firings(spark, folder)
     result = firings.select("symbol", "rule_id", "batch_no", "email", "delay_ms", "observed")
     assert_matches_sql(result, alerts_sql.HELD_OFF_ALERTS, odd_dir)
@@ -99,8 +121,8 @@ def test_quote_board_counts_no_tick_twice_after_a_crash(spark, odd_dir, tmp_path
     for wave in playback.waves():
         crash_once_after(f"{wave}-changes")
         with pytest.raises(StreamingQueryException, match="planned crash"):
-            market.start_quote_board(ticks, folder, interval=None).awaitTermination()
-        market.start_quote_board(ticks, folder, interval=None).awaitTermination()
+            catch_up(market.start_quote_board, ticks, folder)
+        catch_up(market.start_quote_board, ticks, folder)
     assert_matches_sql(market.read_quote_board(spark, folder), live_sql.QUOTE_BOARD, odd_dir)
 
 
@@ -114,7 +136,9 @@ def test_tick_cleaning_forgets_trades_that_can_no_longer_be_copied(spark, tmp_pa
         cleaning.awaitTermination()
         quarantine.awaitTermination()
 
-    assert rows_of(market.read_clean_ticks(spark, str(tmp_path)), "tick_id") == [(n,) for n in range(100)]
+    assert rows_of(market.read_clean_ticks(spark, str(tmp_path)), "tick_id") == [
+        (n,) for n in range(100)
+    ]
     set_aside = spark.read.parquet(f"{tmp_path}/quarantine")
     assert rows_of(set_aside, "tick_id", "reason") == [(101, "too_late"), (102, "incomplete")]
     assert cleaning.lastProgress.stateOperators[0].numRowsTotal <= 17
@@ -123,14 +147,20 @@ def test_tick_cleaning_forgets_trades_that_can_no_longer_be_copied(spark, tmp_pa
 def test_line_mailer_ignores_a_copy_that_comes_after_a_restart(spark, tmp_path):
     # The address and the cut-off line are made up.
     line = "(7,a@example.com,AAA,true,0,2015-01-01T00:00:00.000Z,>,P,1.0E7)"
-    rows = [(1, "0", line), (2, "0", line[:20]), (1, "1", line), (2, "1", line[:20]), (3, "1", line)]
+    rows = [
+        (1, "0", line),
+        (2, "0", line[:20]),
+        (1, "1", line),
+        (2, "1", line[:20]),
+        (3, "1", line),
+    ]
     playback = Playback(spark, str(tmp_path), cuts=[0], arrival="int(folder)")
     lines = playback.table("fired", table(spark, "firing_lines", rows))
-    for _ in playback.waves():
-        for job in mailer.start_line_mailer(lines, str(tmp_path), interval=None):
-            job.awaitTermination()
+    playback.run(mailer.start_line_mailer, lines, str(tmp_path))
     mail = ("a@example.com", "Alert triggered!", "AAA>1.0E7")
-    assert_same_rows(mailer.read_line_outbox(spark, str(tmp_path)).collect(), [(1, *mail), (3, *mail)])
+    assert_same_rows(
+        mailer.read_line_outbox(spark, str(tmp_path)).collect(), [(1, *mail), (3, *mail)]
+    )
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "line_id") == [(2,)]
 
 
@@ -142,11 +172,13 @@ def test_hot_symbols_stay_within_their_bounds_when_counters_run_out(spark, tmp_p
     rows = [(n % 3, None, symbol, None, None) for n, symbol in enumerate([*symbols, None])]
     playback = Playback(spark, str(tmp_path), cuts=[0, 1])
     ticks = playback.table("ticks", session_tables(spark, rows)[0])
-    for _ in playback.waves():
-        monitors.start_hot_symbols(ticks, str(tmp_path), interval=None).awaitTermination()
+    playback.run(monitors.start_hot_symbols, ticks, str(tmp_path))
 
     reported = rows_of(monitors.read_hot_symbols(spark, str(tmp_path)))
-    assert [(symbol, total) for symbol, _, total in reported] == [("HOT", 20_000), ("ONE_PERCENT", 20_000)]
+    assert [(symbol, total) for symbol, _, total in reported] == [
+        ("HOT", 20_000),
+        ("ONE_PERCENT", 20_000),
+    ]
     assert all(0 < counts[symbol] - estimate <= 50 for symbol, estimate, _ in reported)
     summaries = spark.read.parquet(f"{tmp_path}/summaries", recursiveFileLookup=True)
     assert max(len(row.symbols) for row in summaries.collect()) <= monitors.HOT_COUNTERS

@@ -55,8 +55,14 @@ def test_on_a_tangle_with_circles(spark, tmp_path):
     pick = random.Random(3)
     holdings = {"_0": [("AAA", 4), ("BBB", 1), ("NONE", 1)]}
     for n in range(1, 25):
-        holdings[f"_{n}"] = [(pick.choice(["AAA", *holdings]), pick.randint(-2, 3)) for _ in range(3)]
-    holdings |= {"_SELF": [("_SELF", 0)], "_X": [("_Y", 1), ("_1", 1)], "_Y": [("_X", 1), ("_SELF", 1)]}
+        holdings[f"_{n}"] = [
+            (pick.choice(["AAA", *holdings]), pick.randint(-2, 3)) for _ in range(3)
+        ]
+    holdings |= {
+        "_SELF": [("_SELF", 0)],
+        "_X": [("_Y", 1), ("_1", 1)],
+        "_Y": [("_X", 1), ("_SELF", 1)],
+    }
     check(spark, tmp_path, holdings | {"_ABOVE": [("_X", 1), ("_X", -1), ("AAA", 1)]})
 
 

@@ -40,7 +40,8 @@ def test_symbol_master_keeps_listing_order_and_is_never_overwritten(spark, tmp_p
     listings = table(spark, "listing_lines", [(n, "main", line) for n, line in enumerate(lines)])
     master = history.build_symbol_master(listings, f"{tmp_path}/master")
     assert lines_in(tmp_path) == ["ZZZ|Last", "DDD|", "|Name", "E.W|Warrant", "ZZZ|Again"]
-    assert [row.symbol for row in master.orderBy("line_id").collect()] == ["ZZZ", "DDD", "", "E.W", "ZZZ"]
+    read_back = [f"{row.symbol}|{row.company}" for row in master.orderBy("line_id").collect()]
+    assert read_back == lines_in(tmp_path)
     with pytest.raises(AnalysisException, match="already exists"):
         history.build_symbol_master(listings, f"{tmp_path}/master")
 
@@ -116,9 +117,8 @@ def test_upsampled_ticks_follow_the_walk_step_by_step(bar_lines, tmp_path, as_if
 
 
 def test_upsampling_depends_on_the_seed_alone(spark, monkeypatch):
-    bars = spark.createDataFrame(
-        [(f"S{n}", 10.0 + n, 1000) for n in range(9)], "symbol STRING, high_price DOUBLE, volume BIGINT"
-    )
+    rows = [(f"S{n}", 10.0 + n, 1000) for n in range(9)]
+    bars = spark.createDataFrame(rows, "symbol STRING, high_price DOUBLE, volume BIGINT")
     expected = rows_of(upsample.upsample(bars, 200))
     assert rows_of(upsample.upsample(bars, 200, seed=1)) != expected
     monkeypatch.setattr(upsample, "_ROWS_PER_BLOCK", 7)

@@ -56,7 +56,10 @@ def read_body(body):
     except ExpatError:
         return "malformed", []
     bars = [
-        (quote.getAttribute("Symbol").strip() or None, *(child_value(quote, tag) for tag in READERS))
+        (
+            quote.getAttribute("Symbol").strip() or None,
+            *(child_value(quote, tag) for tag in READERS),
+        )
         for results in children(root, "results")
         for quote in children(results, "quote")
     ]
@@ -83,7 +86,9 @@ def test_failure_report_counts_each_status(spark, tables):
     for row, status, _ in responses(spark, tables):
         counts[row.start_date, row.end_date][status] += 1
     statuses = ["failed", "short", "malformed", "no_quotes", "good"]
-    expected = [(*window, n.total(), *(n[name] for name in statuses)) for window, n in counts.items()]
+    expected = [
+        (*window, n.total(), *(n[name] for name in statuses)) for window, n in counts.items()
+    ]
     assert_same_rows(history.fetch_failure_report(spark, tables).collect(), expected)
 
 

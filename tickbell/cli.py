@@ -37,7 +37,7 @@ def _symbol_master(spark: SparkSession, args: Args) -> None:
 
 def _backfill(spark: SparkSession, args: Args) -> None:
     """Fetch and store the daily bars of every symbol in the master."""
-    windows = requests.half_years(args.years, overlap=False) if args.years else requests.STANDARD_WINDOWS
+    windows = requests.half_years(args.years, overlap=False) or requests.STANDARD_WINDOWS
     plan = requests.plan_backfill(history.read_symbol_master(spark, args.master), windows)
     history.backfill(plan, url_fetcher(args.url), args.out, args.connections)
 
@@ -68,7 +68,9 @@ def _upsample(spark: SparkSession, args: Args) -> None:
 def _publish_ticks(spark: SparkSession, args: Args) -> None:
     """Cut the readable tick lines into files and land them in the watched tick folder."""
     lines = read_lines(spark, args.ticks).selectExpr("*", "'ticks' AS feed", "0L AS batch_no")
-    feeds.publish_tick_files(accepted_ticks(parse_lines(lines)), args.out, args.file_size, args.pause)
+    feeds.publish_tick_files(
+        accepted_ticks(parse_lines(lines)), args.out, args.file_size, args.pause
+    )
 
 
 def _submit_rules(spark: SparkSession, args: Args) -> None:
@@ -84,7 +86,9 @@ def _submit_portfolios(spark: SparkSession, args: Args) -> None:
 def _alerts(spark: SparkSession, args: Args) -> None:
     """Watch the tick, rule and portfolio folders and write alerts."""
     events = alerts.watch_feeds(spark, args.ticks, args.rules, args.portfolios, args.recorded)
-    alerts.start_alerts(events, args.out, args.interval, args.pick, args.hold_off).awaitTermination()
+    alerts.start_alerts(
+        events, args.out, args.interval, args.pick, args.hold_off
+    ).awaitTermination()
 
 
 def _mailer(spark: SparkSession, args: Args) -> None:
@@ -132,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     master.add_argument("listings", nargs="+")
 
     backfill = command("backfill", _backfill, "master", out=new_folder)
-    backfill.add_argument("--years", type=int, nargs="+", help="default: the standard windows")
+    backfill.add_argument(
+        "--years", type=int, nargs="+", default=[], help="default: 2005 to 2014 and half of 2016"
+    )
     for sub in (backfill, command("refetch", _refetch, "earlier", out=new_folder)):
         sub.add_argument("--url", required=True, help="the service's URL, with {request} in it")
         sub.add_argument("--connections", type=int, help="most calls at a time")

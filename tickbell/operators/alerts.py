@@ -21,7 +21,7 @@ from tickbell.functions.thresholds import holds, tested_number
 from tickbell.operators import portfolios as valuation
 from tickbell.operators.rules import RULE_KEY, RULE_TERMS, registry
 from tickbell.operators.skew import fan_out_join, row_bytes
-from tickbell.operators.ticks import Pick, pick_per_batch
+from tickbell.operators.ticks import Pick, pick_per_batch, stands_until
 
 FIRING_COLUMNS = [*RULE_KEY, "batch_no", *RULE_TERMS, "observed"]
 FIRING_SCHEMA = (
@@ -91,7 +91,6 @@ class TradingSession:
         securities = self.picked.selectExpr(
             "symbol", "batch_no", "false AS is_portfolio", "price", "volume"
         )
-        following = "lead(batch_no) OVER (PARTITION BY symbol ORDER BY batch_no)"
         return _with_previous(
             portfolios.unionByName(securities, allowMissingColumns=True)
             .withColumns(
@@ -101,10 +100,11 @@ class TradingSession:
                 }
             )
             .where("is_portfolio OR NOT valued")
+            .withColumn("lasts", stands_until("symbol", self.last_batch))
             .selectExpr(
                 "symbol",
                 "batch_no",
-                f"IF(is_portfolio, coalesce({following} - 1, {self.last_batch}L), batch_no) AS until",
+                "IF(is_portfolio, lasts, batch_no) AS until",
                 "is_portfolio",
                 "IF(is_portfolio, value, price) AS price",
                 "IF(is_portfolio, 1L, volume) AS volume",
@@ -179,14 +179,16 @@ def held_off_firings(tests: DataFrame, earlier: DataFrame | None = None) -> Data
             fired))"""
     return (
         edges.groupBy(*RULE_KEY, *RULE_TERMS)
-        .agg(F.expr("sort_array(collect_list(struct(batch_no, previous_until, observed))) AS edges"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(batch_no, previous_until, observed))) AS edges")
+        )
         .selectExpr("*", f"inline({kept})")
         .selectExpr(*FIRING_COLUMNS)
     )
 
 
 def compare_firings(full: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Every firing of either replay, and whether the legacy one ``kept``, ``lost`` or ``invented`` it."""
+    """Every firing of either replay, and whether the legacy one kept, lost or invented it."""
     key = [*RULE_KEY, "batch_no"]
     return (
         full.select(*key, "observed")

@@ -123,17 +123,10 @@ def history_gaps(daily_bars: DataFrame) -> DataFrame:
     A trading day is a day on which any symbol has a bar.
     """
     days = daily_bars.where(HAS_KEY).select(*BAR_KEY)
-    in_order = Window.orderBy("trade_date")
     # At most one row per calendar day, whatever the size of the history.
-    calendar = (
-        days.select("trade_date")
-        .distinct()
-        .select(
-            "trade_date",
-            F.row_number().over(in_order).alias("day_no"),
-            F.lag("trade_date").over(in_order).alias("day_before"),
-            F.lead("trade_date").over(in_order).alias("day_after"),
-        )
+    calendar = days.selectExpr("sort_array(collect_set(trade_date)) AS days").selectExpr(
+        """inline(transform(days, (day, n) -> struct(day, n, get(days, n - 1), get(days, n + 1))))
+            AS (trade_date, day_no, day_before, day_after)"""
     )
     return (
         days.distinct()

@@ -22,6 +22,7 @@ from tickbell.sources.scratch import materialize
 _SLOT = ["symbol", "batch_no"]
 # One kind of test on the ticks of one symbol in one batch.
 _SWEEP = [*_SLOT, "field", "op"]
+_THRESHOLD = [*_SWEEP, "level", "rule_id"]
 
 
 def missed_crossings(ticks: DataFrame, rules: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def _firings_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
         .where("change != 0")
     )
     swept = aggregate_earlier(
-        rises.unionByName(thresholds.select(*_SWEEP, "level", "rule_id"), allowMissingColumns=True),
+        rises.unionByName(thresholds.select(_THRESHOLD), allowMissingColumns=True),
         within=_SWEEP,
         order=["level", F.asc_nulls_first("rule_id")],
         how="sum",
@@ -170,7 +171,7 @@ def _touches_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(tick_time, tick_id)) AS tick"))
     )
     swept = aggregate_earlier(
-        levels.unionByName(thresholds.select(*_SWEEP, "level", "rule_id"), allowMissingColumns=True),
+        levels.unionByName(thresholds.select(_THRESHOLD), allowMissingColumns=True),
         within=_SWEEP,
         order=[F.desc("level"), F.asc_nulls_last("rule_id")],
         how="min",

@@ -61,9 +61,8 @@ def top_movers(picked: DataFrame, size: int = 10) -> DataFrame:
         .where("change_ratio != 0")
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= size)
-        .selectExpr(
-            "batch_no", "bigint(place) AS place", "symbol", "price", "previous_price", "change_ratio"
-        )
+        .withColumn("place", F.col("place").cast("bigint"))
+        .select("batch_no", "place", "symbol", "price", "previous_price", "change_ratio")
     )
 
 
@@ -84,8 +83,9 @@ def median_prices(ticks: DataFrame) -> DataFrame:
 
 
 def bad_prints(ticks: DataFrame, rules: DataFrame) -> DataFrame:
-    """Ticks priced outside half to twice their symbol's median, with the price alerts they fired."""
-    plausible = is_valid_price("price") & F.expr("price BETWEEN median_price / 2 AND median_price * 2")
+    """Ticks priced outside half to twice their symbol's median, and the price alerts they fired."""
+    near_median = F.expr("price BETWEEN median_price / 2 AND median_price * 2")
+    plausible = is_valid_price("price") & near_median
     prints = ticks.where(is_complete()).select("tick_id", "symbol", "batch_no", "price")
     wrong = lookup_join(prints, median_prices(ticks), "symbol").where(~plausible)
     observations = alerts.security_observations(pick_per_batch(ticks))

@@ -1,4 +1,4 @@
-"""Models that suggest alert settings: groups of symbols, next-day volume, and reachable thresholds."""
+"""Models that suggest alert settings: symbol groups, next-day volume and reachable thresholds."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ _CLUSTER_FEATURES = ["log_price", "log_volume", "volatility"]
 
 
 def cluster_symbols(
-    daily_bars: DataFrame, n_clusters: int = 4, n_starts: int = 4, min_bars: int = 20
+    daily_bars: DataFrame, n_clusters: int = 4, n_starts: int = 8, min_bars: int = 20
 ) -> DataFrame:
     """Group symbols by price, liquidity and volatility with the best of several k-means runs."""
     log_close = F.log("adj_close")
@@ -56,8 +56,9 @@ def cluster_symbols(
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points)
     points = scaler.transform(points)
     with cached(_in_fixed_order(points, ["symbol"])) as training:
-        learners = (KMeans(k=n_clusters, seed=seed, tol=0.01) for seed in range(n_starts))
-        runs = run_together(training.sparkSession, [partial(each.fit, training) for each in learners])
+        learners = (KMeans(k=n_clusters, seed=seed, tol=0.02) for seed in range(n_starts))
+        fits = [partial(learner.fit, training) for learner in learners]
+        runs = run_together(training.sparkSession, fits)
         best = min(runs, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
     return best.transform(points).selectExpr(*profiles.columns, "bigint(prediction) AS cluster_no")
 
@@ -78,7 +79,8 @@ def forecast_volume(daily_bars: DataFrame, n_test_days: int = 20) -> DataFrame:
         .withColumns({**history, "is_example": F.row_number().over(by_date()) > 5}),
         "volume-history",
     )
-    test_days = bars.select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(n_test_days)
+    days = bars.select("trade_date").distinct()
+    test_days = days.orderBy(F.desc("trade_date")).limit(n_test_days)
     is_test = F.col("trade_date") >= F.lit(test_days.agg(F.min("trade_date")).first()[0])
     examples = bars.where("is_example")
 

@@ -22,7 +22,9 @@ def nested_values(holdings: DataFrame, picked: DataFrame) -> DataFrame:
     equations = _equations(terms)
     flat = equations.where("n_open = 0")
     # A portfolio that neither holds nor is held by another takes no part in the passes.
-    linked = terms.where("child IS NOT NULL").selectExpr("explode(array(portfolio, child)) AS portfolio")
+    linked = terms.where("child IS NOT NULL").selectExpr(
+        "explode(array(portfolio, child)) AS portfolio"
+    )
     terms = terms.join(linked.distinct(), "portfolio", "left_semi")
 
     n_unsolved = _count_unsolved(terms)

@@ -41,7 +41,7 @@ def fired_alert_line(fired_at: Column) -> Column:
 
 
 def mails_from_lines(firing_lines: DataFrame) -> DataFrame:
-    """Add the mail for each fired-alert line, its fields as written, and whether it is ``usable``."""
+    """Add each fired-alert line's mail, its fields as written, and whether it is ``usable``."""
     fields = "split(trim(TRAILING ')' FROM trim(LEADING '(' FROM line)), ',')"
     return firing_lines.withColumn("fields", F.expr(fields)).selectExpr(
         *firing_lines.columns,

@@ -129,15 +129,16 @@ def repricings(held: DataFrame, picked: DataFrame, last_batch: int) -> DataFrame
         .where("price IS DISTINCT FROM before")
         .withColumn("until", stands_until("symbol", last_batch))
     )
+    members = held.withColumnRenamed("batch_no", "since_batch")
     return (
-        fan_out_join(held.withColumnRenamed("batch_no", "since_batch"), prices, "symbol", "batch_no")
+        fan_out_join(members, prices, "symbol", "batch_no")
         .where("until >= since_batch")
         .selectExpr(
             "portfolio",
             "symbol",
             "since_batch",
             "greatest(batch_no, since_batch) AS batch_no",
-            "bigint(shares) AS shares",
+            "try_cast(shares AS BIGINT) AS shares",
             "price",
         )
     )
@@ -152,9 +153,9 @@ def lot_moves(
     price. While the price is wild, ``wild_worth`` is the lot's whole worth; ``wild_move`` is the
     change in that, counting NaN as 0.
     """
-    steps = _price_steps(picked, last_batch)
+    members = held.withColumnRenamed("batch_no", "since")
     return (
-        fan_out_join(held.withColumnRenamed("batch_no", "since"), steps, "symbol", "batch_no", n_bytes)
+        fan_out_join(members, _price_steps(picked, last_batch), "symbol", "batch_no", n_bytes)
         .where("until >= since")
         .withColumn("opens", F.expr("batch_no <= since OR old_price IS NULL"))
         .selectExpr(
@@ -254,7 +255,7 @@ def as_ticks(steps: DataFrame) -> DataFrame:
 def marked_holdings(held: DataFrame, picked: DataFrame) -> DataFrame:
     """Net holdings at their symbols' last prices, with the batch in which each last changed."""
     holdings = held.groupBy("portfolio", "symbol").agg(
-        F.expr("bigint(sum(shares)) AS shares"),
+        F.expr("sum(shares) AS net_shares"),
         F.expr("min(batch_no) AS since_batch"),
         F.expr("max(batch_no) AS added_batch"),
     )
@@ -262,11 +263,11 @@ def marked_holdings(held: DataFrame, picked: DataFrame) -> DataFrame:
     return lookup_join(holdings, prices, "symbol").selectExpr(
         "portfolio",
         "symbol",
-        "shares",
+        "try_cast(net_shares AS BIGINT) AS shares",
         "since_batch",
         "price",
         "price_batch",
-        "shares * price AS market_value",
+        "net_shares * price AS market_value",
         "greatest(added_batch, price_batch) AS changed_batch",
     )
 

@@ -88,7 +88,10 @@ def value_at_risk(holdings: DataFrame, daily_bars: DataFrame) -> DataFrame:
     return (
         fan_out_join(members, days, "symbol", "trade_date")
         .groupBy("portfolio", "trade_date")
-        .agg(F.expr("sum(shares * price) AS worth"), F.expr("0 - sum(shares * price * change) AS loss"))
+        .agg(
+            F.expr("sum(shares * price) AS worth"),
+            F.expr("0 - sum(shares * price * change) AS loss"),
+        )
         .withColumns(
             {
                 "place": F.row_number().over(worst_first),

@@ -22,7 +22,7 @@ def log_returns(daily_bars: DataFrame) -> DataFrame:
 
 
 def split_events(daily_bars: DataFrame, above: float = 1.25, below: float = 0.8) -> DataFrame:
-    """The days on which the ratio of close to adjusted close jumps by more than a dividend would."""
+    """The days on which close over adjusted close jumps by more than a dividend could explain."""
     factor = F.col("close_price") / F.col("adj_close")
     return (
         standing_bars(daily_bars)

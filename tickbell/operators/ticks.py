@@ -80,7 +80,9 @@ def stands_until(key: str, last_batch: int) -> Column:
 
 def state_history(picked: DataFrame, last_batch: int) -> DataFrame:
     """Every symbol's standing tick in every batch since its first, with its age in batches."""
-    spans = picked.withColumns({"set_in": F.col("batch_no"), "until": stands_until("symbol", last_batch)})
+    spans = picked.withColumns(
+        {"set_in": F.col("batch_no"), "until": stands_until("symbol", last_batch)}
+    )
     return expand_range(spans, "set_in", "until", "batch_no").selectExpr(
         "symbol", "batch_no", "tick_time", "price", "volume", "batch_no - set_in AS age"
     )
@@ -110,7 +112,7 @@ def preview(ticks: DataFrame, size: int = 10) -> DataFrame:
 
 
 def cut_into_files(ticks: DataFrame, file_size: int = TICKS_PER_FILE) -> DataFrame:
-    """Give complete ticks a ``file_no`` and ``line_no`` in time order; the last file may be short."""
+    """Give complete ticks a ``file_no`` and ``line_no`` by time; the last file may be short."""
     numbered = number_rows(ticks.where(is_complete()), ["tick_time", "tick_id"], "place")
     return numbered.withColumns(
         {"file_no": F.expr(f"place div {file_size}"), "line_no": F.col("place") % file_size}

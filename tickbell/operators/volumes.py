@@ -12,7 +12,7 @@ _EXACT_SUM = "sum(CAST(volume AS DECIMAL(28, 0)))"
 
 
 def usual_volumes(daily_bars: DataFrame, n_bars: int = 20) -> DataFrame:
-    """Each symbol's ``recent_volume``, summed exactly over its latest ``recent_days`` of trading."""
+    """Each symbol's ``recent_volume``: the exact sum over its last ``recent_days`` of trading."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
     return (
         standing_bars(daily_bars)

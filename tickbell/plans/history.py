@@ -51,9 +51,8 @@ def backfill(
 
 def read_bar_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested bars with their date windows. A filter on the window skips the other folders."""
-    return spark.read.csv(folder, f"{_BAR_SCHEMA}, start_date DATE, end_date DATE", quote="").select(
-        *WINDOW, *BAR_LAYOUT
-    )
+    stored = spark.read.csv(folder, f"{_BAR_SCHEMA}, start_date DATE, end_date DATE", quote="")
+    return stored.select(*WINDOW, *BAR_LAYOUT)
 
 
 def load_bar_lines(bar_lines: DataFrame, folder: str) -> DataFrame:

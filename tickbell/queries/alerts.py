@@ -26,7 +26,8 @@ def rule_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instrument_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what rules are tested against in each batch: security ticks and portfolio values."""
-    per_batch = expand_range(read_session(spark, data_dir).observations(), "batch_no", "until", "batch_no")
+    observations = read_session(spark, data_dir).observations()
+    per_batch = expand_range(observations, "batch_no", "until", "batch_no")
     return per_batch.select("symbol", "batch_no", "price", "volume", "is_portfolio")
 
 
@@ -44,7 +45,8 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_latest_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a session on each batch's newest tick instead of its earliest."""
-    return alerts.firings(read_session(spark, data_dir, pick="latest").tests()).select(ALERT_COLUMNS)
+    session = read_session(spark, data_dir, pick="latest")
+    return alerts.firings(session.tests()).select(ALERT_COLUMNS)
 
 
 def alert_replay_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +79,14 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipient_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle each recipient's alerts into one digest per half minute, in an outbox table."""
-    return replay.write_digests(read_session(spark, data_dir), f"{new_folder(spark, 'digests')}/outbox")
+    outbox = f"{new_folder(spark, 'digests')}/outbox"
+    return replay.write_digests(read_session(spark, data_dir), outbox)
 
 
 def dead_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which rule entries can never fire, and why."""
-    return rule_insight.dead_entries(*(read_table(spark, data_dir, name) for name in SESSION_TABLES))
+    tables = (read_table(spark, data_dir, name) for name in SESSION_TABLES)
+    return rule_insight.dead_entries(*tables)
 
 
 def portfolio_alert_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ FROM (SELECT * FROM alert_rules WHERE COLUMNS(*) IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY symbol, rule_id ORDER BY batch_no, entry_id) = 1
 """
 
-_LAST_BATCH = """greatest((SELECT max(batch_no) FROM ticks), (SELECT max(batch_no) FROM alert_rules),
+_LAST_BATCH = """greatest(
+    (SELECT max(batch_no) FROM ticks),
+    (SELECT max(batch_no) FROM alert_rules),
     (SELECT max(batch_no) FROM portfolios))"""
 
 
@@ -39,16 +41,20 @@ def _holds(number: str) -> str:
 def _observations(picked: str = EARLIEST_TICKS, positions: str = POSITIONS) -> str:
     return f"""
     SELECT * FROM (
-        SELECT portfolio AS symbol, batch_no, total_value AS price, 1 AS volume, true AS is_portfolio
+        SELECT portfolio AS symbol, batch_no, total_value AS price, 1 AS volume,
+            true AS is_portfolio
         FROM ({values_of(priced_positions(positions, picked, _LAST_BATCH))})
         UNION ALL SELECT symbol, batch_no, price, volume, false FROM ({picked})
     ) QUALIFY row_number() OVER (PARTITION BY symbol, batch_no ORDER BY is_portfolio DESC) = 1
     """
 
 
-def _tests(observations: str, order: str = "batch_no", seen: str = "o.batch_no >= r.batch_no") -> str:
+def _tests(
+    observations: str, order: str = "batch_no", seen: str = "o.batch_no >= r.batch_no"
+) -> str:
     return f"""
-    SELECT *, holds AND NOT lag(holds, 1, false) OVER (PARTITION BY symbol, rule_id ORDER BY {order})
+    SELECT *,
+        holds AND NOT lag(holds, 1, false) OVER (PARTITION BY symbol, rule_id ORDER BY {order})
         AS fires
     FROM (
         SELECT o.*, rule_id, email, delay_ms, op, field, threshold,
@@ -61,7 +67,8 @@ def _tests(observations: str, order: str = "batch_no", seen: str = "o.batch_no >
 
 def _alerts(tests: str) -> str:
     return f"""
-    SELECT symbol, rule_id, batch_no, email, op, field, threshold, observed FROM ({tests}) WHERE fires
+    SELECT symbol, rule_id, batch_no, email, op, field, threshold, observed FROM ({tests})
+    WHERE fires
     """
 
 
@@ -115,7 +122,8 @@ SELECT symbol, rule_id, count(holds) AS n_observations, count(*) FILTER (fires)
     coalesce(arg_max(holds, t.batch_no), false) AS active,
     max(t.batch_no) FILTER (fires) AS last_fired_batch,
     coalesce(bool_or(fires AND t.batch_no = {_LAST_BATCH}), false) AS just_fired
-FROM ({RULE_REGISTRY}) LEFT JOIN ({_SESSION_TESTS}) t USING (symbol, rule_id) GROUP BY symbol, rule_id
+FROM ({RULE_REGISTRY}) LEFT JOIN ({_SESSION_TESTS}) t USING (symbol, rule_id)
+GROUP BY symbol, rule_id
 """
 
 ALERT_EPISODES = f"""
@@ -183,7 +191,8 @@ closing AS (
     FROM prices WHERE symbol NOT IN (SELECT portfolio FROM closing)
     UNION ALL
     SELECT symbol, portfolio, total, total - shares::DOUBLE * price / 10
-    FROM ({HOLDINGS}) JOIN prices USING (symbol) JOIN closing USING (portfolio) WHERE isfinite(total)
+    FROM ({HOLDINGS}) JOIN prices USING (symbol) JOIN closing USING (portfolio)
+    WHERE isfinite(total)
 )
 SELECT shocked_symbol, symbol, rule_id, old_level, new_level
 FROM shocks JOIN ({RULE_REGISTRY}) USING (symbol)
@@ -202,8 +211,11 @@ LEFT JOIN by_batch b USING (symbol, rule_id) LEFT JOIN by_tick t USING (symbol,
 DETECTION_LAG = f"""
 WITH touches AS (
     SELECT symbol, rule_id, tick_id, batch_no AS touch_batch FROM ({_TICK_TESTS}) WHERE holds
-    QUALIFY row_number() OVER (PARTITION BY symbol, rule_id ORDER BY batch_no, tick_time, tick_id) = 1
-), fired AS (SELECT symbol, rule_id, min(batch_no) AS fired_batch FROM ({SECURITY_ALERTS}) GROUP BY ALL)
+    QUALIFY row_number()
+        OVER (PARTITION BY symbol, rule_id ORDER BY batch_no, tick_time, tick_id) = 1
+), fired AS (
+    SELECT symbol, rule_id, min(batch_no) AS fired_batch FROM ({SECURITY_ALERTS}) GROUP BY ALL
+)
 SELECT *, 2000 * (fired_batch - touch_batch) AS lag_ms
 FROM touches LEFT JOIN fired USING (symbol, rule_id)
 """

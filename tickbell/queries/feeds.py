@@ -23,12 +23,16 @@ def intraday_tick_upsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the latest daily bars into one ordered stream of intraday ticks."""
     bar_lines = read_table(spark, data_dir, "bar_lines")
     total = UPSAMPLED_TICKS_PER_BAR_LINE * bar_lines.count()
-    return publishing.write_upsampled_ticks(bar_lines, total, f"{new_folder(spark, 'upsample')}/ticks")
+    return publishing.write_upsampled_ticks(
+        bar_lines, total, f"{new_folder(spark, 'upsample')}/ticks"
+    )
 
 
 def tick_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut stored ticks into ordered files of 1,000 and land them in a watched folder."""
-    return publishing.publish_tick_files(read_table(spark, data_dir, "ticks"), new_folder(spark, "feed"))
+    return publishing.publish_tick_files(
+        read_table(spark, data_dir, "ticks"), new_folder(spark, "feed")
+    )
 
 
 def rule_submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:

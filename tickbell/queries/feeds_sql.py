@@ -38,7 +38,8 @@ SUBMITTED_RULES_FROM_ZERO = _numbered_rules("0")
 SUBMITTED_PORTFOLIOS = """
 SELECT submission_id, f[1] AS portfolio, (len(f) - 1) // 2 AS n_positions,
     array_to_string([f[1]] || [f[i] || ':' || f[i + 1] FOR i IN range(2, len(f), 2)], ',') AS line
-FROM (SELECT *, string_split(line, ',') AS f FROM submissions WHERE kind = 'portfolio' AND line != '')
+FROM (SELECT *, string_split(line, ',') AS f FROM submissions)
+WHERE kind = 'portfolio' AND line != ''
 """
 
 PARSED_TICKS = f"""

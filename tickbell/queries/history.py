@@ -56,7 +56,9 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load daily-bar text into a typed table, and quarantine lines without symbol or date."""
-    return history.load_bar_lines(read_table(spark, data_dir, "bar_lines"), new_folder(spark, "bars"))
+    return history.load_bar_lines(
+        read_table(spark, data_dir, "bar_lines"), new_folder(spark, "bars")
+    )
 
 
 def bar_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

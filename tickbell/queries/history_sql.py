@@ -12,7 +12,9 @@ SYMBOL_MASTER = f"SELECT symbol, company FROM ({_LISTED})"
 
 SYMBOL_COVERAGE = f"""
 WITH listed AS ({_LISTED}),
-seen AS (SELECT symbol FROM listed UNION SELECT symbol FROM daily_bars UNION SELECT symbol FROM ticks)
+seen AS (
+    SELECT symbol FROM listed UNION SELECT symbol FROM daily_bars UNION SELECT symbol FROM ticks
+)
 SELECT symbol,
     (SELECT count(*) FROM listed l WHERE l.symbol = s.symbol) AS n_listings,
     (SELECT arg_min(company, line_id) FROM listed l WHERE l.symbol = s.symbol) AS company,
@@ -36,7 +38,8 @@ WITH plain AS (
     SELECT make_date(y, 6, 30), make_date(y, 12, 31) FROM range(2005, 2015) t(y)
 )
 SELECT chunk_no, start_date, end_date, symbols, '(' || url_encode(any_symbol) || ')'
-    || url_encode(' and startDate="' || start_date || '" and endDate="' || end_date || '"') AS request
+    || url_encode(' and startDate="' || start_date || '" and endDate="' || end_date || '"')
+        AS request
 FROM chunks, windows
 """
 

@@ -8,24 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbell.functions.clock import BATCH_MS
 from tickbell.operators.feeds import FEEDS, as_events
 from tickbell.operators.ticks import final_batch
 from tickbell.operators.volumes import usual_volumes
 from tickbell.plans import feeds as publishing
 from tickbell.plans.replay import SESSION_TABLES
 from tickbell.queries.alerts import ALERT_COLUMNS, HELD_OFF_COLUMNS
+from tickbell.session import run_together
 from tickbell.sources.scratch import materialize, new_folder
 from tickbell.sources.tables import read_table
 from tickbell.streaming import alerts, mailer, market, monitors, portfolios
 from tickbell.streaming.playback import Playback
+from tickbell.streaming.triggers import catch_up
 
 
 def live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the three text feeds, value portfolios, and write an alert when a rule turns true."""
     folder, playback, events = _play_text_feeds(spark, data_dir)
-    for _ in playback.waves():
-        alerts.start_alerts(events, folder, interval=None).awaitTermination()
+    playback.run(alerts.start_alerts, events, folder)
     return alerts.read_firings(spark, folder).select(ALERT_COLUMNS)
 
 
@@ -37,7 +37,7 @@ def live_alerts_free_running(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, playback, events = _play_text_feeds(spark, data_dir, recorded=False)
     job = alerts.start_alerts(events, folder)
     try:
-        playback.trickle(seconds_per_wave=BATCH_MS / 1000)
+        playback.trickle(pause_s=1)
         job.processAllAvailable()
     finally:
         job.stop()
@@ -47,22 +47,19 @@ def live_alerts_free_running(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the alert job in mid-session and resume it, without losing or repeating an alert."""
     folder = new_folder(spark, "live")
-    halfway = final_batch(read_table(spark, data_dir, "ticks")) // 2
-    playback = Playback(spark, folder, cuts=[halfway])
-    events = as_events(*(playback.table(name, read_table(spark, data_dir, name)) for name in SESSION_TABLES))
-    for _ in playback.waves():
-        alerts.start_alerts(events, folder, interval=None).awaitTermination()
+    tables = {name: read_table(spark, data_dir, name) for name in SESSION_TABLES}
+    playback = Playback(spark, folder, cuts=[final_batch(tables["ticks"]) // 2])
+    events = as_events(*(playback.table(name, rows) for name, rows in tables.items()))
+    playback.run(alerts.start_alerts, events, folder)
     # One more start finds no new input and must add nothing.
-    alerts.start_alerts(events, folder, interval=None).awaitTermination()
+    catch_up(alerts.start_alerts, events, folder)
     return alerts.read_firings(spark, folder).select(*ALERT_COLUMNS, "run_no")
 
 
 def stream_holdoff_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run live alerts with each rule's delay honoured."""
     folder, playback, streams = _play_tables(spark, data_dir, *SESSION_TABLES)
-    events = as_events(*streams)
-    for _ in playback.waves():
-        alerts.start_alerts(events, folder, interval=None, hold_off=True).awaitTermination()
+    playback.run(alerts.start_alerts, as_events(*streams), folder, hold_off=True)
     return alerts.read_firings(spark, folder).select(HELD_OFF_COLUMNS)
 
 
@@ -71,8 +68,8 @@ def live_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, playback, events = _play_text_feeds(spark, data_dir)
     firings = alerts.watch_firings(spark, folder)
     for _ in playback.waves():
-        alerts.start_alerts(events, folder, interval=None).awaitTermination()
-        mailer.start_mailer(firings, f"{folder}/mailer", interval=None).awaitTermination()
+        catch_up(alerts.start_alerts, events, folder)
+        catch_up(mailer.start_mailer, firings, f"{folder}/mailer")
     return mailer.read_outbox(spark, f"{folder}/mailer").drop("observed")
 
 
@@ -82,14 +79,16 @@ def opening_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     tick_folder, rule_folder, portfolio_folder = (f"{folder}/watched/{feed}" for feed in FEEDS)
     submitted = read_table(spark, data_dir, "submissions")
     bar_lines = read_table(spark, data_dir, "bar_lines")
-    publishing.take_in_rules(submitted, rule_folder, f"{folder}/rule-ids")
-    publishing.snapshot_opening_ticks(bar_lines, tick_folder, f"{folder}/unusable-bars")
-    publishing.take_in_portfolios(submitted, portfolio_folder)
+    publications = [
+        lambda: publishing.take_in_rules(submitted, rule_folder, f"{folder}/rule-ids"),
+        lambda: publishing.snapshot_opening_ticks(bar_lines, tick_folder, f"{folder}/bad-bars"),
+        lambda: publishing.take_in_portfolios(submitted, portfolio_folder),
+    ]
+    run_together(spark, publications)
 
     events = alerts.watch_feeds(spark, tick_folder, rule_folder, portfolio_folder)
-    alerts.start_alerts(events, folder, interval=None).awaitTermination()
-    firings = alerts.watch_firings(spark, folder)
-    mailer.start_mailer(firings, f"{folder}/mailer", interval=None).awaitTermination()
+    catch_up(alerts.start_alerts, events, folder)
+    catch_up(mailer.start_mailer, alerts.watch_firings(spark, folder), f"{folder}/mailer")
     outbox = mailer.read_outbox(spark, f"{folder}/mailer")
     return outbox.select("rule_id", "recipient", "subject", "body", "observed")
 
@@ -98,52 +97,42 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume fired-alert lines as they appear and put exactly one mail for each in an outbox."""
     written_at = "coalesce(try_cast(regexp_substr(folder, '[0-9]+') AS BIGINT), 0)"
     folder, playback, (lines,) = _play_tables(spark, data_dir, "firing_lines", arrival=written_at)
-    for _ in playback.waves():
-        for job in mailer.start_line_mailer(lines, folder, interval=None):
-            job.awaitTermination()
+    playback.run(mailer.start_line_mailer, lines, folder)
     return mailer.read_line_outbox(spark, folder)
 
 
 def stream_portfolio_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each portfolio as a live instrument that ticks whenever its value changes."""
     folder, playback, (ticks, entries) = _play_tables(spark, data_dir, "ticks", "portfolios")
-    events = as_events(ticks, portfolios=entries)
-    for _ in playback.waves():
-        portfolios.start_portfolio_ticks(events, folder, interval=None).awaitTermination()
+    playback.run(portfolios.start_portfolio_ticks, as_events(ticks, portfolios=entries), folder)
     return portfolios.read_portfolio_ticks(spark, folder)
 
 
 def stream_priced_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every holding marked to its security's standing price."""
     folder, playback, (ticks, entries) = _play_tables(spark, data_dir, "ticks", "portfolios")
-    events = as_events(ticks, portfolios=entries)
-    for _ in playback.waves():
-        portfolios.start_priced_holdings(events, folder, interval=None).awaitTermination()
+    playback.run(portfolios.start_priced_holdings, as_events(ticks, portfolios=entries), folder)
     return portfolios.read_priced_holdings(spark, folder)
 
 
 def stream_quote_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of every symbol's standing tick."""
     folder, playback, (ticks,) = _play_tables(spark, data_dir, "ticks")
-    for _ in playback.waves():
-        market.start_quote_board(ticks, folder, interval=None).awaitTermination()
+    playback.run(market.start_quote_board, ticks, folder)
     return market.read_quote_board(spark, folder)
 
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the live tick feed of resent, incomplete and very late ticks."""
     folder, playback, (ticks,) = _play_tables(spark, data_dir, "ticks")
-    for _ in playback.waves():
-        for job in market.start_tick_cleaning(ticks, folder, interval=None):
-            job.awaitTermination()
+    playback.run(market.start_tick_cleaning, ticks, folder)
     return market.read_clean_ticks(spark, folder)
 
 
 def stream_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll live ticks up into ten-second bars, correcting a bar when a late tick comes."""
     folder, playback, (ticks,) = _play_tables(spark, data_dir, "ticks")
-    for _ in playback.waves():
-        market.start_intraday_bars(ticks, folder, interval=None).awaitTermination()
+    playback.run(market.start_intraday_bars, ticks, folder)
     return market.read_intraday_bars(spark, folder)
 
 
@@ -153,24 +142,21 @@ def stream_seed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "quote_responses", arrival="unix_millis(fetched_at)"
     )
     daily_bars = read_table(spark, data_dir, "daily_bars")
-    for _ in playback.waves():
-        market.start_snapshot_refresh(responses, daily_bars, folder, interval=None).awaitTermination()
+    playback.run(market.start_snapshot_refresh, responses, daily_bars, folder)
     return market.read_snapshot(spark, folder)
 
 
 def stream_tick_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten ticks of every batch as the batches arrive."""
     folder, playback, (ticks,) = _play_tables(spark, data_dir, "ticks")
-    for _ in playback.waves():
-        monitors.start_tick_preview(ticks, folder, interval=None).awaitTermination()
+    playback.run(monitors.start_tick_preview, ticks, folder)
     return monitors.read_tick_preview(spark, folder)
 
 
 def stream_silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn when a symbol has not ticked for ten seconds and its price has gone stale."""
     folder, playback, (ticks,) = _play_tables(spark, data_dir, "ticks")
-    for _ in playback.waves():
-        monitors.start_silence_warnings(ticks, folder, interval=None).awaitTermination()
+    playback.run(monitors.start_silence_warnings, ticks, folder)
     return monitors.read_silence_warnings(spark, folder)
 
 
@@ -178,16 +164,14 @@ def stream_volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once when a symbol's live volume passes a tenth of its usual daily volume."""
     folder, playback, (ticks,) = _play_tables(spark, data_dir, "ticks")
     usual = materialize(usual_volumes(read_table(spark, data_dir, "daily_bars")), "usual-volumes")
-    for _ in playback.waves():
-        monitors.start_volume_surges(ticks, usual, folder, interval=None).awaitTermination()
+    playback.run(monitors.start_volume_surges, ticks, usual, folder)
     return monitors.read_volume_surges(spark, folder)
 
 
 def stream_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the symbols that dominate the tick feed, in a summary of fixed size."""
     folder, playback, (ticks,) = _play_tables(spark, data_dir, "ticks")
-    for _ in playback.waves():
-        monitors.start_hot_symbols(ticks, folder, interval=None).awaitTermination()
+    playback.run(monitors.start_hot_symbols, ticks, folder)
     return monitors.read_hot_symbols(spark, folder)
 
 

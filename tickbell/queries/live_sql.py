@@ -41,15 +41,18 @@ SELECT rule_id, {_MAIL}, observed FROM ({FEED_ALERTS})
 """
 
 LINE_MAILS = """
-SELECT DISTINCT line_id, f[2] AS recipient, 'Alert triggered!' AS subject, f[3] || f[7] || f[9] AS body
+SELECT DISTINCT line_id, f[2] AS recipient, 'Alert triggered!' AS subject,
+    f[3] || f[7] || f[9] AS body
 FROM (SELECT line_id, string_split(rtrim(ltrim(line, '('), ')'), ',') AS f FROM firing_lines)
 WHERE len(f) >= 9 AND f[2] != ''
 """
 
 PORTFOLIO_TICKS = f"""
-SELECT portfolio AS symbol, batch_no, 0::BIGINT AS tick_time, total_value AS price, 1::BIGINT AS volume
+SELECT portfolio AS symbol, batch_no, 0::BIGINT AS tick_time, total_value AS price,
+    1::BIGINT AS volume
 FROM ({PORTFOLIO_VALUES})
-QUALIFY total_value IS DISTINCT FROM lag(total_value) OVER (PARTITION BY portfolio ORDER BY batch_no)
+QUALIFY total_value IS DISTINCT FROM
+    lag(total_value) OVER (PARTITION BY portfolio ORDER BY batch_no)
 """
 
 PRICED_HOLDINGS = f"""
@@ -67,14 +70,16 @@ FROM ({EARLIEST_TICKS}) QUALIFY batch_no = max(batch_no) OVER (PARTITION BY symb
 
 CLEAN_TICKS = f"""
 SELECT * FROM ({COMPLETE_TICKS}) WHERE tick_time >= 2000 * batch_no - 30000
-QUALIFY row_number() OVER (PARTITION BY tick_time, symbol, price, volume ORDER BY batch_no, tick_id) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY tick_time, symbol, price, volume ORDER BY batch_no, tick_id) = 1
 """
 
 INTRADAY_BARS = f"""
 SELECT symbol, tick_time // 10000 * 10000 AS bar_start,
     first(price ORDER BY tick_time, tick_id) AS open_price, max(price) AS high_price,
     min(price) AS low_price, last(price ORDER BY tick_time, tick_id) AS close_price,
-    sum(volume)::BIGINT AS volume, sum(price * volume) / sum(volume) AS mean_price, count(*) AS n_ticks
+    sum(volume)::BIGINT AS volume, sum(price * volume) / sum(volume) AS mean_price,
+        count(*) AS n_ticks
 FROM ({COMPLETE_TICKS}) WHERE tick_time >= 0 AND isfinite(price) AND price > 0 AND volume > 0
 GROUP BY symbol, bar_start
 """

@@ -82,7 +82,8 @@ WITH valued AS (
     FROM ({PORTFOLIO_VALUES}) WHERE NOT isnan(total_value)
 ), troughs AS (
     SELECT portfolio, peak - total_value AS max_fall, batch_no AS trough_batch, peak AS peak_value
-    FROM valued QUALIFY row_number() OVER (PARTITION BY portfolio ORDER BY max_fall DESC, batch_no) = 1
+    FROM valued
+    QUALIFY row_number() OVER (PARTITION BY portfolio ORDER BY max_fall DESC, batch_no) = 1
 )
 SELECT t.*, min(batch_no) AS peak_batch
 FROM troughs t JOIN valued v ON v.portfolio = t.portfolio AND total_value = peak_value GROUP BY ALL
@@ -96,7 +97,9 @@ FROM ({HOLDINGS}) LEFT JOIN ({CLOSING_TICKS}) USING (symbol) GROUP BY symbol, pr
 
 MONTH_END_VALUES = f"""
 WITH closes AS ({ADJUSTED_CLOSES}),
-grid AS (SELECT * FROM ({POSITIONS}), (SELECT DISTINCT last_day(trade_date) AS month_end FROM closes))
+grid AS (
+    SELECT * FROM ({POSITIONS}), (SELECT DISTINCT last_day(trade_date) AS month_end FROM closes)
+)
 SELECT portfolio, month_end, count(*) AS n_positions, count(adj_close) AS n_priced,
     sum(shares * adj_close) AS total_value
 FROM grid g ASOF LEFT JOIN closes c ON g.symbol = c.symbol AND month_end >= trade_date
@@ -107,7 +110,8 @@ VALUE_AT_RISK = f"""
 WITH closes AS ({ADJUSTED_CLOSES}), worths AS (
     SELECT portfolio, symbol, shares * price AS worth
     FROM ({POSITIONS})
-    JOIN (SELECT symbol, arg_max(adj_close, trade_date) AS price FROM closes GROUP BY 1) USING (symbol)
+    JOIN (SELECT symbol, arg_max(adj_close, trade_date) AS price FROM closes GROUP BY 1)
+        USING (symbol)
 ), losses AS (
     SELECT portfolio, -sum(worth * (growth - 1)) AS loss
     FROM worths JOIN closes USING (symbol) WHERE growth IS NOT NULL GROUP BY portfolio, trade_date
@@ -116,5 +120,6 @@ WITH closes AS ({ADJUSTED_CLOSES}), worths AS (
     FROM losses GROUP BY portfolio
 )
 SELECT portfolio, total_value, worst[-1] AS loss_95, list_avg(worst) AS tail_loss
-FROM (SELECT portfolio, sum(worth) AS total_value FROM worths GROUP BY 1) LEFT JOIN tails USING (portfolio)
+FROM (SELECT portfolio, sum(worth) AS total_value FROM worths GROUP BY 1) LEFT
+JOIN tails USING (portfolio)
 """

@@ -33,7 +33,8 @@ QUALIFY above != lag(above, 1, false) OVER (PARTITION BY symbol ORDER BY trade_d
 SMOOTHED_VOLATILITY = f"""
 WITH RECURSIVE closes AS MATERIALIZED (SELECT *, ln(growth) AS r FROM ({ADJUSTED_CLOSES})),
 smoothed AS (
-    SELECT symbol, trade_date, n, r, r * r AS variance, NULL::DOUBLE AS earlier FROM closes WHERE n = 2
+    SELECT symbol, trade_date, n, r, r * r AS variance, NULL::DOUBLE AS earlier FROM closes
+    WHERE n = 2
     UNION ALL
     SELECT c.symbol, c.trade_date, c.n, c.r, 0.94 * s.variance + 0.06 * c.r * c.r, s.variance
     FROM smoothed s JOIN closes c ON c.symbol = s.symbol AND c.n = s.n + 1

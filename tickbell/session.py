@@ -34,7 +34,7 @@ def build_session(
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Run Spark actions at the same time, under the caller's job group, and return their results."""
+    """Run Spark actions side by side in the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

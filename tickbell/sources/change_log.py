@@ -32,7 +32,7 @@ class ChangeLog:
         self._folder = folder
         self._schema = schema
         self._fold = fold
-        self._own_parts: set[str] = set()
+        self._publisher = folders.Publisher(spark, folder)
         self._last_read: tuple[list[str], DataFrame] | None = None
 
     def last_version(self) -> int | None:
@@ -59,9 +59,7 @@ class ChangeLog:
         superseded = self._parts(version - 1)
         self._write(rows, _part_name(version, "whole"))
         # The parts just superseded stay for now: a reader, or a repeat of this version, needs them.
-        for part in [part for part in self._own_parts if superseded and part < superseded[0]]:
-            folders.remove(self._spark, f"{self._folder}/{part}")
-            self._own_parts.remove(part)
+        self._publisher.withdraw_before(min(superseded, default=""))
 
     def _parts(self, through: int | None = None) -> list[str]:
         """The newest whole version and the changes after it, in order."""
@@ -78,11 +76,7 @@ class ChangeLog:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, part: str) -> bool:
-        path = f"{self._folder}/{part}"
-        written = folders.publish(self._spark, rows.write.format("parquet"), path)
-        if written:
-            self._own_parts.add(part)
-        return written
+        return self._publisher.publish(rows.write.format("parquet"), part)
 
 
 class KeyedTable:

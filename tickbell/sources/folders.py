@@ -66,7 +66,24 @@ def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> bool:
     return True
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder. Only for folders that the caller itself created in this run."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+class Publisher:
+    """Publishes subfolders of ``folder``, and can withdraw those it wrote itself, but no others."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._written: set[str] = set()
+
+    def publish(self, writer: DataFrameWriter, name: str) -> bool:
+        """As :func:`publish`, remembering the subfolder if this call wrote it."""
+        written = publish(self._spark, writer, f"{self._folder}/{name}")
+        if written:
+            self._written.add(name)
+        return written
+
+    def withdraw_before(self, name: str) -> None:
+        """Remove the subfolders that this object wrote and whose names sort before ``name``."""
+        for own in [own for own in self._written if own < name]:
+            file_system, location = _locate(self._spark, f"{self._folder}/{own}")
+            file_system.delete(location, True)
+            self._written.remove(own)

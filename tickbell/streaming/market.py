@@ -152,7 +152,11 @@ def start_snapshot_refresh(
     """
     snapshot = _snapshot(responses.sparkSession, folder)
     stored = daily_bars.selectExpr(
-        "*", "false AS fetched", "timestamp(NULL) AS fetched_at", "bar_id AS source_id", "0 AS quote_no"
+        "*",
+        "false AS fetched",
+        "timestamp(NULL) AS fetched_at",
+        "bar_id AS source_id",
+        "0 AS quote_no",
     )
     snapshot.upsert(_best_openings(stored), 0)
 

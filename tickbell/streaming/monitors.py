@@ -78,7 +78,9 @@ def start_silence_warnings(
             "last.price AS stale_price",
         )
     )
-    return triggers.append_to_table(warnings, f"{folder}/warnings", f"{folder}/checkpoint", interval)
+    return triggers.append_to_table(
+        warnings, f"{folder}/warnings", f"{folder}/checkpoint", interval
+    )
 
 
 def read_silence_warnings(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +118,11 @@ def start_hot_symbols(
         .withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(HOT_BUCKETS)))
         .groupBy("bucket")
         .applyInPandasWithState(
-            _count_frequent, _SUMMARY_SCHEMA, _COUNTERS_SCHEMA, "update", GroupStateTimeout.NoTimeout
+            _count_frequent,
+            outputStructType=_SUMMARY_SCHEMA,
+            stateStructType=_COUNTERS_SCHEMA,
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
     table = _summaries(ticks.sparkSession, folder)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbell.operators.feeds import FEEDS
 from tickbell.sources import folders
 from tickbell.sources.text import recorded_line
-from tickbell.streaming.triggers import watch_table
+from tickbell.streaming.triggers import catch_up, watch_table
 
 
 class Playback:
@@ -48,7 +48,7 @@ class Playback:
 
     def text_feeds(self, feed_lines: DataFrame, recorded: bool = True) -> list[str]:
         """Stage raw feed lines and return the tick, rule and portfolio folders they will fill."""
-        line: Column = recorded_line() if recorded else F.col("line")
+        line = recorded_line() if recorded else F.col("line")
         rows = feed_lines.where(F.col("feed").isin(*FEEDS)).withColumn("line", line)
         self._stage(rows, "feeds", "text", columns=["feed", "line"], folders_by=["feed"])
         names = [f"feeds/feed={feed}" for feed in FEEDS]
@@ -62,12 +62,17 @@ class Playback:
                 self._deliver(name, wave)
             yield wave
 
-    def trickle(self, seconds_per_wave: float) -> None:
-        """Deliver everything against the clock, each input at a moment of its own."""
+    def run(self, start: Callable, *args, **options) -> None:
+        """Deliver the waves one by one, and let a ``start_*`` job catch up after each."""
+        for _ in self.waves():
+            catch_up(start, *args, **options)
+
+    def trickle(self, pause_s: float) -> None:
+        """Deliver everything against the clock, one input's wave at a time."""
         for wave in range(self._n_waves):
             for name in self._inputs:
                 self._deliver(name, wave)
-                time.sleep(seconds_per_wave / len(self._inputs))
+                time.sleep(pause_s)
 
     def _stage(
         self,

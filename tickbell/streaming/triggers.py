@@ -87,6 +87,18 @@ def append_to_table(
     return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
+def catch_up(start: Callable[..., StreamingQuery | list[StreamingQuery]], *args, **options) -> None:
+    """Run a ``start_*`` job over whatever has arrived, and wait until it has stopped."""
+    started = start(*args, interval=None, **options)
+    queries = started if isinstance(started, list) else [started]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def trigger_folder(folder: str, trigger_no: int) -> str:
     """Where :func:`append_once` puts the rows of a trigger."""
     return f"{folder}/trigger={trigger_no}"
