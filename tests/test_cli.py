@@ -10,7 +10,7 @@ ANSWER = """<query><results>
 <quote Symbol="BBB"><Date>{day}</Date><High>6</High><Low>4</Low><Volume>300</Volume></quote>
 </results></query>"""
 FILES = {
-    "main.txt": "AAA|Alpha Inc|Q\nAAA.W|Alpha warrant|Q\n",
+    "main.txt": "Symbol|Name|Market\nAAA|Alpha Inc|Q\nAAA.W|Alpha warrant|Q\n",
     "other.txt": "BBB|Beta Ltd|N\n",
     "2014-01-01.xml": ANSWER.format(day="2014-06-30", high=12),
     "rules.txt": (
@@ -27,7 +27,8 @@ def test_from_listings_to_mails(spark, tmp_path):
     for name, content in FILES.items():
         (tmp_path / name).write_text(content)
 
-    run("symbol-master $/main.txt $/other.txt --out $/master")
+    run("symbol-master $/main.txt $/other.txt --header Symbol --out $/master")
+    assert [line.split("|")[0] for line in lines_in(tmp_path / "master")] == ["AAA", "AAA.W", "BBB"]
     run("backfill $/master --years 2014 --url file://$/{start_date}.xml --out $/fetched/first")
     assert len(lines_in(tmp_path / "fetched/first/bars")) == 2
     (tmp_path / "2014-07-01.xml").write_text(ANSWER.format(day="2014-12-31", high=20))

@@ -164,8 +164,7 @@ def test_line_mailer_ignores_a_copy_that_comes_after_a_restart(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "line_id") == [(2,)]
 
 
-def test_hot_symbols_stay_within_their_bounds_when_counters_run_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(monitors, "HOT_BUCKETS", 2)
+def test_hot_symbols_stay_within_their_bounds_when_counters_run_out(spark, tmp_path):
     counts = Counter({"HOT": 6000, "ONE_PERCENT": 200, "UNDER_HALF": 99})
     counts.update(f"S{n % 9000}" for n in range(20_000 - counts.total()))
     symbols = random.Random(0).sample(list(counts.elements()), 20_000)

@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _symbol_master(spark: SparkSession, args: Args) -> None:
     """Merge exchange listing files into the symbol master."""
-    history.build_symbol_master(read_lines(spark, *args.listings), args.out)
+    history.build_symbol_master(read_lines(spark, *args.listings), args.out, args.header)
 
 
 def _backfill(spark: SparkSession, args: Args) -> None:
@@ -85,10 +85,9 @@ def _submit_portfolios(spark: SparkSession, args: Args) -> None:
 
 def _alerts(spark: SparkSession, args: Args) -> None:
     """Watch the tick, rule and portfolio folders and write alerts."""
-    events = alerts.watch_feeds(spark, args.ticks, args.rules, args.portfolios, args.recorded)
-    alerts.start_alerts(
-        events, args.out, args.interval, args.pick, args.hold_off
-    ).awaitTermination()
+    folders = args.ticks, args.rules, args.portfolios, args.out
+    options = args.interval, args.pick, args.hold_off, args.recorded
+    alerts.start_feed_alerts(spark, *folders, *options).awaitTermination()
 
 
 def _mailer(spark: SparkSession, args: Args) -> None:
@@ -134,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     new_folder = "a folder that does not exist yet"
     master = command("symbol-master", _symbol_master, out=new_folder)
     master.add_argument("listings", nargs="+")
+    master.add_argument(
+        "--header", action="append", default=[], help="skip the lines with this first field"
+    )
 
     backfill = command("backfill", _backfill, "master", out=new_folder)
     backfill.add_argument(

@@ -25,7 +25,8 @@ from tickbell.session import cached, run_together
 from tickbell.sources.scratch import materialize
 
 # Distributed sums differ in their last bits from run to run; rounding keeps results the same.
-_STABLE_DIGITS = 8
+_STABLE_DIGITS = 7
+_MIN_EXAMPLES_PER_FEATURE = 20
 _CLUSTER_FEATURES = ["log_price", "log_volume", "volatility"]
 
 
@@ -56,15 +57,19 @@ def cluster_symbols(
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points)
     points = scaler.transform(points)
     with cached(_in_fixed_order(points, ["symbol"])) as training:
-        learners = (KMeans(k=n_clusters, seed=seed, tol=0.02) for seed in range(n_starts))
-        fits = [partial(learner.fit, training) for learner in learners]
+        # The block solver fails when there are fewer distinct points than clusters.
+        learner = partial(KMeans, k=n_clusters, tol=0.02, solver="row")
+        fits = [partial(learner(seed=seed).fit, training) for seed in range(n_starts)]
         runs = run_together(training.sparkSession, fits)
-        best = min(runs, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
+        best = min(runs, key=lambda model: _stable(model.summary.trainingCost))
     return best.transform(points).selectExpr(*profiles.columns, "bigint(prediction) AS cluster_no")
 
 
 def forecast_volume(daily_bars: DataFrame, n_test_days: int = 20) -> DataFrame:
-    """Predict log volume on the latest days, by a regression on each symbol's earlier volumes."""
+    """Predict log volume on the latest days, by a regression on each symbol's earlier volumes.
+
+    With too little history to learn from, the prediction is the mean over the last 20 bars.
+    """
     history = {
         "baseline": F.lag("log_volume").over(by_date()),
         "two_back": F.lag("log_volume", 2).over(by_date()),
@@ -85,7 +90,7 @@ def forecast_volume(daily_bars: DataFrame, n_test_days: int = 20) -> DataFrame:
     examples = bars.where("is_example")
 
     training = examples.where(~is_test).withColumn("features", _vector(list(history)))
-    if training.isEmpty():
+    if training.count() < _MIN_EXAMPLES_PER_FEATURE * len(history):
         predicted = F.col("month")
     else:
         learner = LinearRegression(labelCol="log_volume", solver="normal", regParam=1e-4)
@@ -155,15 +160,19 @@ def _rule_examples(ticks: DataFrame, rules: DataFrame, daily_bars: DataFrame) ->
     )
 
 
+def _stable(value: float) -> float:
+    return float(f"{value:.{_STABLE_DIGITS}g}")
+
+
 def _vector(names: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(F.round(name, _STABLE_DIGITS) for name in names)))
 
 
 def _linear_score(model, names: Sequence[str]) -> Column:
     """A fitted linear model as a plain column expression."""
-    score = F.lit(round(model.intercept, _STABLE_DIGITS))
+    score = F.lit(_stable(model.intercept))
     for name, weight in zip(names, model.coefficients.toArray()):
-        score += F.col(name) * round(float(weight), _STABLE_DIGITS)
+        score += F.col(name) * _stable(weight)
     return score
 
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def symbol_master(listing_lines: DataFrame) -> DataFrame:
-    """``line_id``, ``symbol`` and ``company`` of each listing line that has both fields."""
+def symbol_master(listing_lines: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
+    """``line_id``, ``symbol`` and ``company`` of each listing line that has both fields.
+
+    Header lines can recur anywhere, so they are known only by a first field in ``headers``.
+    """
     return (
         listing_lines.withColumn("fields", F.expr("split(trim(TRAILING '|' FROM line), '[|]', 3)"))
         .where("size(fields) >= 2")
         .selectExpr("line_id", "fields[0] AS symbol", "fields[1] AS company")
+        .where(~F.col("symbol").isin(list(headers)))
     )
 
 

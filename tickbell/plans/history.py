@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbell.functions.fields import BAR_LAYOUT, join_fields
 from tickbell.operators import bars, quotes, symbols
 from tickbell.operators.quotes import WINDOW
+from tickbell.session import run_together
 from tickbell.sources.change_log import KeyedTable
 from tickbell.sources.quote_service import Fetcher, fetch
 from tickbell.sources.scratch import materialize
@@ -17,9 +20,11 @@ from tickbell.sources.text import read_lines, write_lines
 _BAR_SCHEMA = f"symbol STRING, trade_date DATE, {BAR_VALUES_SCHEMA}"
 
 
-def build_symbol_master(listing_lines: DataFrame, folder: str) -> DataFrame:
+def build_symbol_master(
+    listing_lines: DataFrame, folder: str, headers: Sequence[str] = ()
+) -> DataFrame:
     """Store the listings as ``symbol|company`` lines in their own order, and read those back."""
-    master = symbols.symbol_master(listing_lines).orderBy("line_id")
+    master = symbols.symbol_master(listing_lines, headers).orderBy("line_id")
     write_lines(master, join_fields(["symbol", "company"], "|"), folder)
     return read_symbol_master(listing_lines.sparkSession, folder)
 
@@ -36,8 +41,12 @@ def ingest_responses(responses: DataFrame, folder: str) -> DataFrame:
     """
     checked = _check_once(responses)
     fetched = quotes.fetched_bars(checked)
-    write_lines(fetched, join_fields(BAR_LAYOUT), f"{folder}/bars", WINDOW)
-    folder_writer(quotes.rejected_responses(checked), WINDOW).save(f"{folder}/rejected")
+    rejected = folder_writer(quotes.rejected_responses(checked), WINDOW)
+    writes = [
+        lambda: write_lines(fetched, join_fields(BAR_LAYOUT), f"{folder}/bars", WINDOW),
+        lambda: rejected.save(f"{folder}/rejected"),
+    ]
+    run_together(responses.sparkSession, writes)
     return fetched
 
 

@@ -24,8 +24,8 @@ from tickbell.streaming.triggers import catch_up
 
 def live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the three text feeds, value portfolios, and write an alert when a rule turns true."""
-    folder, playback, events = _play_text_feeds(spark, data_dir)
-    playback.run(alerts.start_alerts, events, folder)
+    folder, playback, watched = _play_text_feeds(spark, data_dir)
+    playback.run(alerts.start_feed_alerts, spark, *watched, folder, recorded=True)
     return alerts.read_firings(spark, folder).select(ALERT_COLUMNS)
 
 
@@ -34,8 +34,8 @@ def live_alerts_free_running(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A batch is whatever a trigger finds, so the firings differ from run to run.
     """
-    folder, playback, events = _play_text_feeds(spark, data_dir, recorded=False)
-    job = alerts.start_alerts(events, folder)
+    folder, playback, watched = _play_text_feeds(spark, data_dir, recorded=False)
+    job = alerts.start_feed_alerts(spark, *watched, folder)
     try:
         playback.trickle(pause_s=1)
         job.processAllAvailable()
@@ -65,10 +65,10 @@ def stream_holdoff_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the alert job and the mailer, from the three text feeds to mails in an outbox."""
-    folder, playback, events = _play_text_feeds(spark, data_dir)
+    folder, playback, watched = _play_text_feeds(spark, data_dir)
     firings = alerts.watch_firings(spark, folder)
     for _ in playback.waves():
-        catch_up(alerts.start_alerts, events, folder)
+        catch_up(alerts.start_feed_alerts, spark, *watched, folder, recorded=True)
         catch_up(mailer.start_mailer, firings, f"{folder}/mailer")
     return mailer.read_outbox(spark, f"{folder}/mailer").drop("observed")
 
@@ -86,8 +86,7 @@ def opening_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     run_together(spark, publications)
 
-    events = alerts.watch_feeds(spark, tick_folder, rule_folder, portfolio_folder)
-    catch_up(alerts.start_alerts, events, folder)
+    catch_up(alerts.start_feed_alerts, spark, tick_folder, rule_folder, portfolio_folder, folder)
     catch_up(mailer.start_mailer, alerts.watch_firings(spark, folder), f"{folder}/mailer")
     outbox = mailer.read_outbox(spark, f"{folder}/mailer")
     return outbox.select("rule_id", "recipient", "subject", "body", "observed")
@@ -187,10 +186,9 @@ def _play_tables(
 
 def _play_text_feeds(
     spark: SparkSession, data_dir: str, recorded: bool = True
-) -> tuple[str, Playback, DataFrame]:
-    """A fresh job folder, a playback of the raw feeds, and their stream of events."""
+) -> tuple[str, Playback, list[str]]:
+    """A fresh job folder, a playback of the raw feeds, and the three folders that it fills."""
     folder = new_folder(spark, "live")
     lines = read_table(spark, data_dir, "feed_lines")
     playback = Playback.spanning(lines, folder)
-    events = alerts.watch_feeds(spark, *playback.text_feeds(lines, recorded), recorded)
-    return folder, playback, events
+    return folder, playback, playback.text_feeds(lines, recorded)

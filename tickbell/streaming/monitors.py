@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,10 +20,9 @@ from tickbell.streaming.triggers import DEFAULT_INTERVAL
 SILENT_BATCHES = 5
 # With this many counters, no count is short by more than 1/401 of all ticks.
 HOT_COUNTERS = 400
-HOT_BUCKETS = 64
+HOT_BUCKETS = 4
 HOT_SHARE = 0.01
 
-_ARROW_BATCHES_PER_COUNT = 50
 _PREVIEW_SCHEMA = (
     "batch_no BIGINT, place BIGINT, tick_id BIGINT, tick_time BIGINT, symbol STRING, "
     "price DOUBLE, volume BIGINT, has_more BOOLEAN"
@@ -114,11 +111,11 @@ def start_hot_symbols(
     summaries = (
         ticks.select("symbol")
         .where("symbol IS NOT NULL")
-        .mapInArrow(_count_within_task, "symbol STRING, n BIGINT")
+        .mapInPandas(_summarize_task, "symbol STRING, n BIGINT")
         .withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(HOT_BUCKETS)))
         .groupBy("bucket")
         .applyInPandasWithState(
-            _count_frequent,
+            _update_summary,
             outputStructType=_SUMMARY_SCHEMA,
             stateStructType=_COUNTERS_SCHEMA,
             outputMode="update",
@@ -143,27 +140,37 @@ def _summaries(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/summaries", _SUMMARY_SCHEMA, ["bucket"])
 
 
-def _count_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count symbols before the shuffle, so that a busy one reaches its summary as a few rows.
+def _summarize_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce a task's ticks to one summary, with those it has let go of under a null symbol.
 
-    Spark does this for its own aggregates, but sends every row to a custom state function.
+    Spark pre-aggregates for its own functions, but sends every row to a custom state function.
     """
-    while several := list(islice(batches, _ARROW_BATCHES_PER_COUNT)):
-        counts = pa.Table.from_batches(several)["symbol"].value_counts()
-        yield pa.record_batch(counts.flatten(), names=["symbol", "n"])
+    n_ticks, counters = 0, pd.Series(dtype="int64")
+    for frame in frames:
+        n_ticks += len(frame)
+        counters = _merge_counters(counters, frame["symbol"].value_counts())
+    yield pd.DataFrame(
+        {"symbol": [*counters.index, None], "n": [*counters, n_ticks - counters.sum()]}
+    )
 
 
-def _count_frequent(
+def _update_summary(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     n_ticks, symbols, counts = state.get if state.exists else (0, [], [])
     counters = pd.Series(counts, index=symbols, dtype="int64")
     for frame in frames:
         n_ticks += int(frame["n"].sum())
-        counters = pd.concat([counters, frame.set_index("symbol")["n"]]).groupby(level=0).sum()
-        if len(counters) > HOT_COUNTERS:
-            floor = counters.nlargest(HOT_COUNTERS + 1).iloc[-1]
-            counters = counters[counters > floor] - floor
+        counters = _merge_counters(counters, frame.dropna().set_index("symbol")["n"])
     summary = (n_ticks, counters.index.tolist(), counters.tolist())
     state.update(summary)
     yield pd.DataFrame([(*key, *summary)], columns=["bucket", "n_ticks", "symbols", "counts"])
+
+
+def _merge_counters(counters: pd.Series, more: pd.Series) -> pd.Series:
+    """Add two summaries, then lower all counts alike until few enough are left."""
+    merged = pd.concat([counters, more]).groupby(level=0).sum()
+    if len(merged) <= HOT_COUNTERS:
+        return merged
+    floor = merged.nlargest(HOT_COUNTERS + 1).iloc[-1]
+    return merged[merged > floor] - floor
