@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests.odd_tables import odd_rows, write_tables
-from tickbell.operators.skew import BROADCAST_LIMIT_SETTING
-from tickbell.session import build_session
+from tests.support import AS_IF_LARGE
+from tickbell.session import build_session, overriding
 
 
 @pytest.fixture(scope="session")
@@ -37,19 +37,10 @@ def larger_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
-    return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs like large ones: nothing broadcast by size, and no partitions merged."""
-    settings = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with overriding(spark, AS_IF_LARGE):
+        yield

@@ -11,9 +11,8 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
 
-from tests.support import INF, NAN, table
+from tests.support import INF, NAN, arrow_table
 from tickbell.sources.tables import SCHEMAS
 
 SECURITIES = ["HOT"] * 5 + ["AAA", "BBB", "CCC", "aaa", "AAA ", "ÉTÉ", "_TWIN"]
@@ -56,10 +55,10 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     }
 
 
-def write_tables(spark: SparkSession, folder: Path, rows: dict[str, list[tuple]]) -> str:
+def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Store all tables in ``folder``; those missing from ``rows`` are empty."""
     for name in SCHEMAS:
-        content = table(spark, name, rows.get(name, [])).toArrow()
+        content = arrow_table(name, rows.get(name, []))
         pq.write_table(content, folder / f"{name}.parquet", write_statistics=False)
     return str(folder)
 

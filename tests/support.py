@@ -7,17 +7,34 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tickbell.operators.skew import BROADCAST_LIMIT_SETTING
 from tickbell.sources.tables import SCHEMAS
 
 NAN = float("nan")
 INF = float("inf")
 
+# Plan small inputs like large ones: nothing broadcast for its size, and no partitions merged.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows with the schema of the stored table ``name``."""
-    return spark.createDataFrame(list(rows), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
+    """As :func:`table`, in memory."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -34,9 +51,8 @@ def lines_in(folder: Path) -> list[str]:
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the tables in ``data_dir``."""
     connection = duckdb.connect()
-    for path in (Path(data_dir, f"{name}.parquet") for name in SCHEMAS):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+    for name in SCHEMAS:
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection.execute(statement)
 
 

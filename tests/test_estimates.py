@@ -67,7 +67,7 @@ def test_upsampled_backtest_is_a_replay_of_the_upsampled_ticks(spark, odd_dir, t
     }
     columns = ["symbol", "rule_id", "n_observations", "n_firings", "active", "last_fired_batch"]
     statement = f"SELECT {', '.join(columns)} FROM ({alerts_sql.RULE_STATES})"
-    expected = run_sql(statement, write_tables(spark, tmp_path, session)).fetchall()
+    expected = run_sql(statement, write_tables(tmp_path, session)).fetchall()
     assert_same_rows(
         alerts.upsampled_rule_backtest(spark, odd_dir).select(columns).collect(), expected
     )

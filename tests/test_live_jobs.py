@@ -41,14 +41,14 @@ def crash_once_after(monkeypatch):
 def text_job(spark, tmp_path):
     """Land plain files of lines, run the alert job over them, and give all firings so far."""
     watched = [tmp_path / feed for feed in FEEDS]
-    events = alerts.watch_feeds(spark, *map(str, watched))
 
     def run(**lines):
         for folder in watched:
             if folder.name in lines:
+                folder.mkdir(exist_ok=True)
                 name = f"{len(list(folder.iterdir()))}.txt"
                 (folder / name).write_text("\n".join(lines[folder.name]))
-        catch_up(alerts.start_alerts, events, f"{tmp_path}/job")
+        catch_up(alerts.start_feed_alerts, spark, *map(str, watched), f"{tmp_path}/job")
         firings = alerts.read_firings(spark, f"{tmp_path}/job")
         return rows_of(firings, "run_no", "batch_no", "rule_id", "observed")
 

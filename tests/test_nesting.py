@@ -41,7 +41,7 @@ def by_recursion(folder):
 
 def check(spark, folder, holdings):
     entries = [(n, 0, name, positions) for n, (name, positions) in enumerate(holdings.items())]
-    data_dir = write_tables(spark, folder, {"ticks": TICKS, "portfolios": entries})
+    data_dir = write_tables(folder, {"ticks": TICKS, "portfolios": entries})
     assert_same_rows(nested_portfolio_values(spark, data_dir).collect(), by_recursion(data_dir))
 
 

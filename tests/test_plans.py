@@ -6,6 +6,7 @@ import pytest
 
 from tests.odd_tables import write_tables
 from tickbell.queries import alerts, feeds, history, live, portfolios, signals
+from tickbell.session import overriding
 
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
@@ -22,9 +23,8 @@ def plan_of(spark, capsys):
         result.explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield explain
-    spark.conf.unset("spark.sql.adaptive.enabled")
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield explain
 
 
 @pytest.mark.parametrize(
@@ -81,4 +81,4 @@ def test_history_jobs_read_only_their_columns(spark, data_dir, plan_of):
     ids=by_name,
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_tables(spark, tmp_path, {})).collect() == []
+    assert query(spark, write_tables(tmp_path, {})).collect() == []

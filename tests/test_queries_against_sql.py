@@ -1,8 +1,13 @@
-"""Each named query gives the rows, names and types of its plain SQL statement."""
+"""Each named query gives the rows, names and types of its plain SQL statement.
+
+It runs on the stored tables, and on the odd ones with the plans that large data would get.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from tickbell.queries import (
     alerts,
     alerts_sql,
@@ -17,6 +22,7 @@ from tickbell.queries import (
     signals,
     signals_sql,
 )
+from tickbell.session import overriding
 
 STATEMENTS = {
     history.symbol_master_build: history_sql.SYMBOL_MASTER,
@@ -85,14 +91,33 @@ STATEMENTS = {
     live.stream_volume_surges: live_sql.VOLUME_SURGES,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+def compare(spark, query, folder, settings):
+    own_session = spark.newSession()
+    with overriding(own_session, settings):
+        return assert_matches_sql(query(own_session, folder), STATEMENTS[query], folder)
 
 
-@every_query
-def test_on_stored_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir):
+    """Start the selected comparisons, a few at a time, since each mostly waits for planning."""
+    inputs = {"stored": (data_dir, {}), "odd": (odd_dir, AS_IF_LARGE)}
+    selected = (
+        item.callspec.params for item in request.session.items if item.parent is request.node
+    )
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, spark, case["query"], *inputs[case["tables"]]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_odd_tables_with_large_scale_plans(spark, odd_dir, as_if_large, query):
-    assert assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir) > 0
+@pytest.mark.parametrize("tables", ["stored", "odd"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(comparisons, query, tables):
+    n_rows = comparisons[query, tables].result()
+    # The odd tables are built so that every query finds something in them.
+    assert n_rows > 0 or tables == "stored"

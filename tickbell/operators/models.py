@@ -19,13 +19,13 @@ from tickbell.operators import alerts
 from tickbell.operators.bars import BAR_KEY, by_date, standing_bars
 from tickbell.operators.rules import RULE_KEY
 from tickbell.operators.signals import log_returns
-from tickbell.operators.skew import shuffle_partitions
 from tickbell.operators.ticks import pick_per_batch
 from tickbell.session import cached, run_together
 from tickbell.sources.scratch import materialize
 
 # Distributed sums differ in their last bits from run to run; rounding keeps results the same.
 _STABLE_DIGITS = 7
+_EXAMPLES_PER_TASK = 250_000
 _MIN_EXAMPLES_PER_FEATURE = 20
 _CLUSTER_FEATURES = ["log_price", "log_volume", "volatility"]
 
@@ -177,5 +177,6 @@ def _linear_score(model, names: Sequence[str]) -> Column:
 
 
 def _in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Lay rows out for a seeded learner, in a way that does not depend on the input files."""
-    return rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key)
+    """Lay rows out for a seeded learner, in a way that depends on nothing but the rows."""
+    partitions = rows.count() // _EXAMPLES_PER_TASK + 1
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)

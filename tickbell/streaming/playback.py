@@ -3,42 +3,61 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbell.operators.feeds import FEEDS
+from tickbell.operators.skew import shuffle_partitions
+from tickbell.session import overriding
 from tickbell.sources import folders
 from tickbell.sources.text import recorded_line
 from tickbell.streaming.triggers import catch_up, watch_table
 
+_ROWS_PER_PARTITION = 250_000
+
 
 class Playback:
     """Deliver rows in a few *waves*, each of which ends at one of ``cuts`` in arrival order.
 
     Rows with equal ``arrival`` (by default the same batch) always share a wave. Inputs are staged
-    as they are added, and a wave is delivered by renaming its folders.
+    as they are added, and a wave is delivered by renaming its folders. ``settings`` apply to the
+    jobs that :meth:`run` starts.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, cuts: Sequence[int], arrival: str = "batch_no"
+        self,
+        spark: SparkSession,
+        folder: str,
+        cuts: Sequence[int],
+        arrival: str = "batch_no",
+        settings: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._n_waves = len(cuts) + 1
         self._wave = sum(((F.expr(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+        self._settings = settings or {}
         self._inputs: list[str] = []
 
     @classmethod
     def spanning(
         cls, rows: DataFrame, folder: str, arrival: str = "batch_no", n_waves: int = 3
     ) -> Playback:
-        """A playback whose waves cut the range of ``arrival`` in ``rows`` into equal parts."""
-        first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
-        steps = range(1, n_waves) if first is not None else ()
-        cuts = sorted({first + (last - first) * step // n_waves for step in steps})
-        return cls(rows.sparkSession, folder, cuts, arrival)
+        """A playback whose waves cut the range of ``arrival`` in ``rows`` into equal parts.
+
+        Spark never merges the partitions of streaming state, so jobs get no more of them than the
+        rows, or else the cores, can use.
+        """
+        spark = rows.sparkSession
+        first, last, count = rows.selectExpr(
+            f"min({arrival})", f"max({arrival})", "count(*)"
+        ).first()
+        cuts = {first + (last - first) * step // n_waves for step in range(1, n_waves) if count}
+        useful = max(count // _ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+        settings = {"spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(rows)))}
+        return cls(spark, folder, sorted(cuts), arrival, settings)
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage a table and return the stream on which it will arrive."""
@@ -64,8 +83,9 @@ class Playback:
 
     def run(self, start: Callable, *args, **options) -> None:
         """Deliver the waves one by one, and let a ``start_*`` job catch up after each."""
-        for _ in self.waves():
-            catch_up(start, *args, **options)
+        with overriding(self._spark, self._settings):
+            for _ in self.waves():
+                catch_up(start, *args, **options)
 
     def trickle(self, pause_s: float) -> None:
         """Deliver everything against the clock, one input's wave at a time."""

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickbell.session import overriding
 from tickbell.sources import folders
 from tickbell.sources.tables import folder_writer
 
@@ -127,12 +128,6 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     clock = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [name for name in _STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    # A query copies the session's settings as it starts, so they can be put back right after.
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_STORE_SETTINGS[name])
+    settings = {name: spark.conf.get(name, ours) for name, ours in _STATE_STORE_SETTINGS.items()}
+    with overriding(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**clock).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
