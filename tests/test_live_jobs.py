@@ -12,7 +12,8 @@ from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 from tickbell.operators.feeds import FEEDS, as_events
 from tickbell.plans.replay import SESSION_TABLES
 from tickbell.queries import alerts_sql, feeds, live, live_sql
-from tickbell.sources import folders
+from tickbell.queries.alerts import ALERT_COLUMNS
+from tickbell.sources import change_log, folders
 from tickbell.sources.tables import read_table
 from tickbell.streaming import alerts, mailer, market, monitors, triggers
 from tickbell.streaming.playback import Playback
@@ -114,6 +115,26 @@ def test_alert_job_survives_crashes_between_its_writes(
     assert_matches_sql(result, alerts_sql.HELD_OFF_ALERTS, odd_dir)
 
 
+def test_a_running_job_folds_its_state_without_changing_an_alert(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(change_log, "MAX_PARTS", 2)
+    folder = str(tmp_path)
+    playback = Playback(spark, folder, cuts=[0, 1, 2, 3, 6, 8, 16])
+    events = as_events(*(read_table(spark, odd_dir, name) for name in SESSION_TABLES))
+    job = alerts.start_alerts(playback.table("events", events), folder, interval="0 seconds")
+    try:
+        for wave in playback.waves():
+            while not (tmp_path / "firings" / f"trigger={wave}").exists():
+                job.processAllAvailable()
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    result = alerts.read_firings(spark, folder).select(ALERT_COLUMNS)
+    assert_matches_sql(result, alerts_sql.SESSION_ALERTS, odd_dir)
+    assert len(folders.children(spark, f"{folder}/checkpoint/ticks")) == 2
+
+
 def test_quote_board_counts_no_tick_twice_after_a_crash(spark, odd_dir, tmp_path, crash_once_after):
     folder = str(tmp_path)
     playback = Playback(spark, folder, cuts=[4])

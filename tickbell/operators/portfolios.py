@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickbell.operators.ordering import expand_range
 from tickbell.operators.skew import fan_out_join, lookup_join
 from tickbell.operators.ticks import last_picked, stands_until
+from tickbell.sources.scratch import materialize
 
 Unpriced = Literal["wait", "drop"]
 LateHolders = Literal["include", "ignore"]
@@ -226,6 +227,7 @@ def closing_values(marked: DataFrame) -> DataFrame:
 
 def legacy_comparison(held: DataFrame, picked: DataFrame, last_batch: int) -> DataFrame:
     """:func:`values` beside what the legacy service, which lost holdings, would have reported."""
+    picked = materialize(picked.select("symbol", "batch_no", "price"), "picked-ticks")
     kept = admitted_lots(held, picked, unpriced="drop", late_holders="ignore")
     legacy = values(kept, picked, last_batch).selectExpr(
         "portfolio", "batch_no", "total_value AS legacy_value", "n_priced AS n_legacy"

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickbell.operators import notifications
 from tickbell.streaming import triggers
+from tickbell.streaming.copies import append_first_copies
 from tickbell.streaming.triggers import DEFAULT_INTERVAL
 
 _MAIL = ["recipient", "subject", "body"]
@@ -41,11 +42,8 @@ def start_line_mailer(
         "quarantine": mails.where("NOT usable").select(firing_lines.columns),
     }
     return [
-        triggers.append_to_table(
-            rows.dropDuplicates(["line_id"]),
-            f"{folder}/{name}",
-            f"{folder}/checkpoint/{name}",
-            interval,
+        append_first_copies(
+            rows, ["line_id"], f"{folder}/{name}", f"{folder}/checkpoint/{name}", interval
         )
         for name, rows in outputs.items()
     ]
@@ -53,4 +51,4 @@ def start_line_mailer(
 
 def read_line_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The mails of :func:`start_line_mailer`."""
-    return spark.read.schema(f"line_id BIGINT, {_MAIL_SCHEMA}").parquet(f"{folder}/outbox")
+    return triggers.read_appended(spark, f"{folder}/outbox", f"line_id BIGINT, {_MAIL_SCHEMA}")

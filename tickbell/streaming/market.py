@@ -16,6 +16,7 @@ from tickbell.session import cached
 from tickbell.sources.change_log import KeyedTable
 from tickbell.sources.tables import SCHEMAS
 from tickbell.streaming import triggers
+from tickbell.streaming.copies import append_first_copies
 from tickbell.streaming.triggers import DEFAULT_INTERVAL
 
 BAR_MS = 10_000
@@ -48,30 +49,19 @@ def start_tick_cleaning(
         F.col("tick_time") < batch_start_ms() - MAX_LATENESS_MS, "too_late"
     )
     judged = ticks.withColumn("reason", reason)
-    fit = judged.where("reason IS NULL").withColumns(
-        {"traded_at": event_time(F.col("tick_time")), "trigger_time": F.current_timestamp()}
+    fit = judged.where("reason IS NULL").select(
+        "batch_no", "tick_id", *TICK_LAYOUT, event_time(F.col("tick_time")).alias("traded_at")
     )
     # A tick stamped after its own batch must not move the watermark past ticks still to come.
     ahead = F.col("tick_time") >= batch_start_ms() + BATCH_MS
     delay = f"{MAX_LATENESS_MS + BATCH_MS} milliseconds"
     watermarked = fit.where(~ahead).withWatermark("traded_at", delay).union(fit.where(ahead))
-    # dropDuplicates would keep any one of the copies within a trigger, not the first.
-    first_copies = (
-        watermarked.groupBy("traded_at", *TICK_LAYOUT)
-        .agg(
-            F.expr("min(struct(batch_no, tick_id)) AS first"),
-            F.expr("min(trigger_time) = max(trigger_time) AS is_new"),
-        )
-        .where("is_new")
-        .select("first.tick_id", "first.batch_no", *TICK_LAYOUT)
-    )
-
-    def append(rows: DataFrame, trigger_no: int) -> bool:
-        return triggers.append_once(rows, f"{folder}/clean", trigger_no)
-
+    trade = ["traded_at", *TICK_LAYOUT]
     unfit = judged.where("reason IS NOT NULL")
     return [
-        triggers.for_each_update(first_copies, append, f"{folder}/checkpoint/clean", interval),
+        append_first_copies(
+            watermarked, trade, f"{folder}/clean", f"{folder}/checkpoint/clean", interval
+        ),
         triggers.append_to_table(
             unfit, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine", interval
         ),
