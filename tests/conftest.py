@@ -31,7 +31,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """Enough rows to judge estimates and models by."""
+    """Enough rows to measure estimates and models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -11,7 +11,7 @@ from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 from tickbell.functions.fields import RULE_LAYOUT
 from tickbell.operators import models
-from tickbell.queries import alerts, alerts_sql, feeds, signals
+from tickbell.queries import alerts, alerts_sql, feeds, live, signals
 from tickbell.queries.feeds_sql import COMPLETE_TICKS
 from tickbell.queries.history_sql import STANDING_BARS
 from tickbell.queries.portfolios_sql import HOLDINGS
@@ -54,6 +54,18 @@ def test_audience_counts_rules_exactly_and_recipients_closely(spark, tables):
     assert [row[2] for row in rows] == pytest.approx([row[2] for row in exact], rel=0.05)
 
 
+def test_hot_symbols_are_those_with_a_large_share_of_the_ticks(spark, larger_dir):
+    statement = "SELECT symbol, count(*) FROM ticks WHERE symbol IS NOT NULL GROUP BY symbol"
+    exact = dict(run_sql(statement, larger_dir).fetchall())
+    total = sum(exact.values())
+    rows = live.stream_hot_symbols(spark, larger_dir).collect()
+    assert {row.symbol for row in rows} >= {name for name, n in exact.items() if n >= total / 100}
+    for symbol, estimate, n_total in rows:
+        assert n_total == total
+        assert exact[symbol] >= total / 200
+        assert abs(exact[symbol] - estimate) <= total / 400
+
+
 def test_upsampled_backtest_is_a_replay_of_the_upsampled_ticks(spark, odd_dir, tmp_path):
     upsampled = feeds.intraday_tick_upsample(spark, odd_dir).selectExpr(
         "tick_time AS tick_id", "tick_time div 1000", "tick_time", "symbol", "price", "volume"

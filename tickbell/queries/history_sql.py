@@ -68,7 +68,7 @@ BAR_QUALITY = """
 WITH bars AS (
     SELECT DISTINCT *, [open_price, high_price, low_price, close_price, adj_close] AS prices
     FROM daily_bars
-), judged AS (
+), checked AS (
     SELECT *,
         trade_date IS NULL OR volume IS NULL
             OR len([p FOR p IN prices IF isfinite(p)]) < 5 AS incomplete,
@@ -81,7 +81,7 @@ SELECT symbol, count(*) AS n_bars, count(DISTINCT trade_date) AS n_days,
     count(*) FILTER (NOT incomplete AND (list_min(prices) <= 0 OR volume < 0
         OR open_price NOT BETWEEN low_price AND high_price
         OR close_price NOT BETWEEN low_price AND high_price)) AS n_impossible
-FROM judged GROUP BY symbol
+FROM checked GROUP BY symbol
 """
 
 HISTORY_GAPS = f"""

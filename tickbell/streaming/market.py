@@ -48,8 +48,8 @@ def start_tick_cleaning(
     reason = F.when(~is_complete(), "incomplete").when(
         F.col("tick_time") < batch_start_ms() - MAX_LATENESS_MS, "too_late"
     )
-    judged = ticks.withColumn("reason", reason)
-    fit = judged.where("reason IS NULL").select(
+    checked = ticks.withColumn("reason", reason)
+    fit = checked.where("reason IS NULL").select(
         "batch_no", "tick_id", *TICK_LAYOUT, event_time(F.col("tick_time")).alias("traded_at")
     )
     # A tick stamped after its own batch must not move the watermark past ticks still to come.
@@ -57,7 +57,7 @@ def start_tick_cleaning(
     delay = f"{MAX_LATENESS_MS + BATCH_MS} milliseconds"
     watermarked = fit.where(~ahead).withWatermark("traded_at", delay).union(fit.where(ahead))
     trade = ["traded_at", *TICK_LAYOUT]
-    unfit = judged.where("reason IS NOT NULL")
+    unfit = checked.where("reason IS NOT NULL")
     return [
         append_first_copies(
             watermarked, trade, f"{folder}/clean", f"{folder}/checkpoint/clean", interval
