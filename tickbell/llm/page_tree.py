@@ -44,6 +44,7 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -85,7 +86,7 @@ def parse_page(html: str) -> tuple[Node, str]:
             end = re.compile(rf"</{tag}\b|\Z", re.I).search(html, at).start()
             if tag == "title" and not title:
                 title = " ".join(unescape(html[at:end]).split())
-            at = at if attributes.endswith("/") else end
+            at = at if _SELF_CLOSING.search(attributes) else end
         elif tag and tag not in _VOID:
             builder.open(tag, attributes.lower())
     builder.add_text(html[at:])
@@ -156,9 +157,9 @@ class _TreeBuilder:
                 node.children.append(Node(tag, names, furniture=furniture))
                 node = node.children[-1]
             self._push(tag, node, shown and not hidden)
-        elif (hidden or furniture or "href" in values or self._n_open[tag]) and not (
-            attributes.endswith(("\"/", "'/", " /"))
-        ):
+        elif _SELF_CLOSING.search(attributes):
+            return
+        elif hidden or furniture or "href" in values or self._n_open[tag]:
             _, node, shown = self._open[-1]
             self._push(tag, node, shown and not hidden and not furniture)
 
