@@ -48,9 +48,9 @@ def components(links: DataFrame, work: Workspace) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges, n_edges = work.store_counting(edges.where("node != root"), F.lit(True))
-    n_tasks, n_moved = n_edges // _EDGES_PER_TASK + 1, n_edges
-    while n_moved:
+    edges, counts = work.store_measuring(edges.where("node != root"), moved=F.count("*"))
+    n_tasks = counts["moved"] // _EDGES_PER_TASK + 1
+    while counts["moved"]:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         parents = work.store(parents.coalesce(n_tasks))
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
@@ -62,7 +62,7 @@ def components(links: DataFrame, work: Workspace) -> DataFrame:
             .groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
             .agg(F.bool_or((near != F.col("node")) | (far != F.col("root"))).alias("moved"))
         )
-        edges, n_moved = work.store_counting(moved.coalesce(n_tasks), F.col("moved"))
+        edges, counts = work.store_measuring(moved.coalesce(n_tasks), moved=F.count_if("moved"))
     return edges.select("node", "root")
 
 

@@ -26,6 +26,8 @@ MIN_SUPPORT = 3.0
 # What an instance keeps of its best pattern's confidence, so that trust fades away from the seeds.
 DECAY = 0.95
 
+# Scores only rise. They have settled when a round adds no more than this to the mean confidence.
+_TOLERANCE = 0.01
 _CONTEXT_CHARS = 48
 _LEAST_IDENTIFIER_CHARS = 6
 # Digits in groups, or letters and digits joined by punctuation with a digit or an @ among them.
@@ -104,7 +106,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None) -> DataF
 
 
 def trusted_patterns(graph: DataFrame, seeds: DataFrame | None, work: Workspace) -> DataFrame:
-    """Each trusted ``pattern`` and its ``confidence``, once a further round trusts no more.
+    """Each trusted ``pattern`` and its ``confidence``, once the scores have settled.
 
     ``graph`` has a row per distinct ``pattern`` and ``value``. Its ``prior`` is 1 for a value known
     to be personal, 0 for one known not to be, and otherwise null.
@@ -112,7 +114,7 @@ def trusted_patterns(graph: DataFrame, seeds: DataFrame | None, work: Workspace)
     known = graph.where("prior = 1").select("value")
     known = known if seeds is None else known.union(seeds)
     known = scores = work.store(known.distinct().withColumn("score", F.lit(1.0)))
-    n_before = 0
+    before = {"count": 0, "total": 0.0}
     while True:
         support = F.sum("score")
         patterns = (
@@ -121,10 +123,12 @@ def trusted_patterns(graph: DataFrame, seeds: DataFrame | None, work: Workspace)
             .agg(support.alias("support"), (support / (F.count("*") + 1)).alias("confidence"))
             .where((F.col("support") >= MIN_SUPPORT) & (F.col("confidence") >= MIN_CONFIDENCE))
         )
-        patterns, n_trusted = work.store_counting(patterns, F.lit(True))
-        if n_trusted <= n_before:
+        total = F.coalesce(F.sum("confidence"), F.lit(0.0))
+        patterns, now = work.store_measuring(patterns, count=F.count("*"), total=total)
+        settled = now["total"] - before["total"] <= _TOLERANCE * now["count"]
+        if settled and now["count"] <= before["count"]:
             return patterns
-        n_before = n_trusted
+        before = now
         inferred = (
             graph.where("prior IS NULL")
             .join(patterns, "pattern")

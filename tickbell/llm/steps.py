@@ -60,11 +60,11 @@ class Workspace:
             self._publisher.publish(rows.write.format("parquet"), name)
         return self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
 
-    def store_counting(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-        """As :meth:`store`, counting on the way the rows that meet ``condition``."""
+    def store_measuring(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+        """As :meth:`store`, with the values of some aggregates that are taken on the way."""
         observation = Observation()
-        table = self.store(rows.observe(observation, F.count_if(condition).alias("count")))
-        return table, observation.get["count"]
+        named = (total.alias(name) for name, total in totals.items())
+        return self.store(rows.observe(observation, *named)), observation.get
 
     def _next_name(self) -> str:
         self._n_tables += 1
