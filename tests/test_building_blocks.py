@@ -95,6 +95,13 @@ def test_smoothing_has_no_cut_off_in_a_long_history(spark):
     assert [row.volatility for row in result.collect()] == pytest.approx(expected, rel=1e-11)
 
 
+def test_a_huge_price_that_equals_its_average_is_not_above_it(spark):
+    days = [date(2014, 1, 1) + timedelta(n) for n in range(21)]
+    prices = [1.1e23 * (1 + n / 7) for n in range(20)]
+    rows = [(0, str(price), day, *[1.0] * 4, 1, price) for price in prices for day in days]
+    assert signals.moving_average_crossings(table(spark, "daily_bars", rows)).collect() == []
+
+
 def test_keyed_table_folds_and_removes_only_its_own_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "MAX_PARTS", 2)
 

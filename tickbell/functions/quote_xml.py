@@ -13,7 +13,7 @@ QUOTE_CHILDREN = ("Date", "Open", "High", "Low", "Close", "Volume", "Adj_Close")
 _XML_SPACE = " \t\r\n"
 
 
-def quote_fields(body: str) -> Column:
+def quote_fields(body: Column) -> Column:
     """Each ``results/quote`` element of a document as the eight text fields of a bar.
 
     The result is null unless the whole document is well-formed. ``from_xml`` cannot tell: it stops

@@ -11,6 +11,7 @@ from tickbell.operators import alerts
 from tickbell.operators.ordering import aggregate_earlier
 from tickbell.operators.skew import lookup_join
 from tickbell.operators.ticks import is_complete, pick_per_batch, trades
+from tickbell.sources.scratch import materialize
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
@@ -100,20 +101,40 @@ def bad_prints(ticks: DataFrame, rules: DataFrame) -> DataFrame:
 
 def trade_quantiles(ticks: DataFrame) -> DataFrame:
     """Approximate price and volume quantiles of each symbol's trades, from mergeable sketches."""
-    return (
+    sketched = materialize(
         trades(ticks)
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_ticks"),
             F.percentile_approx("price", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("prices"),
-            F.percentile_approx("volume", 0.99, QUANTILE_ACCURACY).alias("volume_p99"),
-        )
-        .selectExpr(
-            "symbol",
-            "n_ticks",
-            "prices[0] AS price_p05",
-            "prices[1] AS price_p50",
-            "prices[2] AS price_p95",
-            "volume_p99",
-        )
+            F.percentile_approx("volume", 0.99, QUANTILE_ACCURACY).alias("estimate"),
+        ),
+        "quantiles",
+    )
+    return sketched.join(_volumes_behind(sketched, ticks, 0.99), "symbol", "left").selectExpr(
+        "symbol",
+        "n_ticks",
+        "prices[0] AS price_p05",
+        "prices[1] AS price_p50",
+        "prices[2] AS price_p95",
+        "coalesce(volume, estimate) AS volume_p99",
+    )
+
+
+def _volumes_behind(sketched: DataFrame, ticks: DataFrame, share: float) -> DataFrame:
+    """The traded volume that an estimate stands for, where doubles no longer hold every integer.
+
+    At most 1,025 volumes round to the estimate. Of those, the one nearest the wanted rank is taken.
+    """
+    huge = trades(ticks).where(F.col("volume") >= 2**53).groupBy("symbol", "volume").count()
+    from_the_top = Window.partitionBy("symbol").orderBy(F.desc_nulls_first("volume"))
+    wanted = f"n_ticks - ceil({share} * n_ticks) + 1"
+    return (
+        huge.join(sketched, "symbol")
+        .where("double(volume) >= estimate")
+        .groupBy("symbol", "n_ticks", F.expr("IF(double(volume) = estimate, volume, NULL) AS volume"))
+        .agg(F.sum("count").alias("count"))
+        .withColumn("rank", F.sum("count").over(from_the_top))
+        .groupBy("symbol")
+        .agg(F.expr(f"coalesce(max(IF(rank >= {wanted}, volume, NULL)), min(volume)) AS volume"))
     )

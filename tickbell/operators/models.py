@@ -26,7 +26,6 @@ from tickbell.sources.scratch import materialize
 # Distributed sums differ in their last bits from run to run; rounding keeps results the same.
 _STABLE_DIGITS = 7
 _EXAMPLES_PER_TASK = 250_000
-_MIN_EXAMPLES_PER_FEATURE = 20
 _CLUSTER_FEATURES = ["log_price", "log_volume", "volatility"]
 
 
@@ -68,7 +67,7 @@ def cluster_symbols(
 def forecast_volume(daily_bars: DataFrame, n_test_days: int = 20) -> DataFrame:
     """Predict log volume on the latest days, by a regression on each symbol's earlier volumes.
 
-    With too little history to learn from, the prediction is the mean over the last 20 bars.
+    Without a single example to learn from, the prediction is the mean over the last 20 bars.
     """
     history = {
         "baseline": F.lag("log_volume").over(by_date()),
@@ -90,7 +89,7 @@ def forecast_volume(daily_bars: DataFrame, n_test_days: int = 20) -> DataFrame:
     examples = bars.where("is_example")
 
     training = examples.where(~is_test).withColumn("features", _vector(list(history)))
-    if training.count() < _MIN_EXAMPLES_PER_FEATURE * len(history):
+    if training.isEmpty():
         predicted = F.col("month")
     else:
         learner = LinearRegression(labelCol="log_volume", solver="normal", regParam=1e-4)

@@ -18,16 +18,17 @@ STATUSES = (*REJECTED_STATUSES, "no_quotes", "good")
 
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``status``, one of :data:`STATUSES`, and the text of its ``quotes``."""
-    status = F.expr(
-        f"""CASE
-            WHEN body IS NULL OR startswith(body, '{FAILURE_MARK}') THEN 'failed'
-            WHEN length(body) <= {LONGEST_ERROR_NOTE} THEN 'short'
-            WHEN quotes IS NULL THEN 'malformed'
-            WHEN size(quotes) = 0 THEN 'no_quotes'
-            ELSE 'good'
-        END"""
+    failed = F.isnull("body") | F.col("body").startswith(FAILURE_MARK)
+    short = F.length("body") <= LONGEST_ERROR_NOTE
+    status = (
+        F.when(failed, "failed")
+        .when(short, "short")
+        .when(F.isnull("quotes"), "malformed")
+        .when(F.size("quotes") == 0, "no_quotes")
+        .otherwise("good")
     )
-    return responses.withColumn("quotes", quote_fields("body")).withColumn("status", status)
+    worth_parsing = F.when(~failed & ~short, F.col("body"))
+    return responses.withColumn("quotes", quote_fields(worth_parsing)).withColumn("status", status)
 
 
 def is_rejected() -> Column:

@@ -39,11 +39,10 @@ def split_events(daily_bars: DataFrame, above: float = 1.25, below: float = 0.8)
 def moving_average_crossings(daily_bars: DataFrame, n_bars: int = 20) -> DataFrame:
     """The days on which the adjusted close changes sides of its mean over the bars before."""
     before = by_date().rowsBetween(-n_bars, -1)
-    # Decimals make a tie a tie. Doubles decide only for prices too large for them.
-    exact = F.col("adj_close").try_cast("decimal(28, 6)")
-    above = F.expr(
-        f"coalesce(IF(n_exact = {n_bars}, exact * {n_bars} > total, NULL), adj_close > average)"
-    )
+    # Decimals make a tie a tie. Doubles decide only where the sum of the bars reaches 1e32.
+    exact = F.col("adj_close").try_cast("decimal(38, 6)")
+    exactly_above = f"IF(n_exact = {n_bars}, try_multiply(exact, {n_bars}) > total, NULL)"
+    above = F.expr(f"coalesce({exactly_above}, adj_close > average)")
     return (
         adjusted_closes(daily_bars)
         .withColumn("exact", exact)
@@ -51,7 +50,7 @@ def moving_average_crossings(daily_bars: DataFrame, n_bars: int = 20) -> DataFra
             {
                 "n_before": F.row_number().over(by_date()) - 1,
                 "n_exact": F.count("exact").over(before),
-                "total": F.sum("exact").over(before),
+                "total": F.try_sum("exact").over(before),
                 "average": F.avg("adj_close").over(before),
             }
         )
