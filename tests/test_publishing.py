@@ -53,10 +53,14 @@ def test_snapshot_is_one_file_of_opening_ticks(spark, bar_lines, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/unusable"), "line_id") == [(5,), (6,)]
 
 
-@pytest.mark.parametrize("pause_s", [0, 0.001])
-def test_tick_files_hold_exactly_the_reported_lines(spark, odd_dir, tmp_path, as_if_large, pause_s):
+def test_bar_lines_without_symbol_or_date_are_quarantined(spark, bar_lines, tmp_path):
+    assert history.load_bar_lines(bar_lines, str(tmp_path)).count() == 5
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine")) == [(5, BAR_LINES[5]), (6, None)]
+
+
+def test_tick_files_hold_exactly_the_reported_lines(spark, odd_dir, tmp_path, as_if_large):
     ticks = read_table(spark, odd_dir, "ticks")
-    published = feeds.publish_tick_files(ticks, str(tmp_path), file_size=50, pause_s=pause_s)
+    published = feeds.publish_tick_files(ticks, str(tmp_path), file_size=50)
     files = defaultdict(list)
     for row in published.orderBy("file_no", "line_no").collect():
         files[row.file_no].append(repr(tuple(row[3:])))
@@ -116,6 +120,26 @@ def test_upsampled_ticks_follow_the_walk_step_by_step(bar_lines, tmp_path, as_if
     assert [read_tick(line) for line in lines_in(tmp_path)] == written
 
 
+def test_upsampled_ticks_are_walked_once_and_sorted_once(
+    spark, bar_lines, tmp_path, monkeypatch, capsys
+):
+    n_walked, walks = spark.sparkContext.accumulator(0), upsample._walks
+
+    def counted_walks(batches, **options):
+        for batch in walks(batches, **options):
+            n_walked.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(upsample, "_walks", counted_walks)
+    ticks = feeds.write_upsampled_ticks(bar_lines, 400, f"{tmp_path}/ticks")
+    assert ticks.count() == n_walked.value == 400
+
+    bars = spark.createDataFrame([("A", 1.0, 1)], "symbol STRING, high_price DOUBLE, volume BIGINT")
+    upsample.in_time_order(upsample.upsample(bars, 400), 400).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and "rangepartitioning" not in plan
+
+
 def test_upsampling_depends_on_the_seed_alone(spark, monkeypatch):
     rows = [(f"S{n}", 10.0 + n, 1000) for n in range(9)]
     bars = spark.createDataFrame(rows, "symbol STRING, high_price DOUBLE, volume BIGINT")
