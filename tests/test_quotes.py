@@ -14,6 +14,8 @@ from tickbell.operators import requests, symbols
 from tickbell.plans import history as jobs
 from tickbell.queries import history, live
 from tickbell.sources.tables import read_table
+from tickbell.streaming import market
+from tickbell.streaming.playback import Playback
 
 PRICE = re.compile(r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)", re.ASCII)
 READERS = {
@@ -140,6 +142,60 @@ def test_repeating_a_merge_changes_no_bar(spark, odd_dir, tmp_path):
     assert_same_rows(again, [(*row[:-1], "kept") for row in first])
 
 
+def test_merge_and_snapshot_set_aside_what_they_cannot_use(spark, odd_dir, tmp_path):
+    daily_bars, fetched = (read_table(spark, odd_dir, n) for n in ("daily_bars", "quote_responses"))
+    jobs.merge_responses(jobs.start_history(daily_bars, f"{tmp_path}/bars"), fetched, str(tmp_path))
+    playback = Playback(spark, str(tmp_path), cuts=[])
+    stream = playback.table("responses", fetched)
+    playback.run(market.start_snapshot_refresh, stream, daily_bars, f"{tmp_path}/live")
+
+    read = responses(spark, odd_dir)
+    rejected = [(row[0], row.body, s) for row, s, _ in read if s not in ("good", "no_quotes")]
+    keyless = [(row[0], *bar[:2]) for row, _, bars in read for bar in bars if None in bar[:2]]
+    for folder, columns, expected in [
+        ("rejected", ["body", "status"], rejected),
+        ("live/rejected", ["body", "status"], rejected),
+        ("keyless", ["symbol", "trade_date"], keyless),
+    ]:
+        set_aside = spark.read.parquet(f"{tmp_path}/{folder}").select("response_id", *columns)
+        assert expected
+        assert_same_rows(set_aside.collect(), expected)
+
+
+def test_ingested_folders_owe_only_what_no_retry_has_answered(spark, larger_dir, tmp_path):
+    fetched = read_table(spark, larger_dir, "quote_responses")
+    for half in (0, 1):
+        jobs.ingest_responses(fetched.where(f"response_id % 2 = {half}"), f"{tmp_path}/{half}")
+    owed = jobs.owed_requests(spark, [f"{tmp_path}/0", f"{tmp_path}/1"]).collect()
+    expected = history.refetch_plan(spark, larger_dir).drop("n_symbols").collect()
+    assert_same_rows([(*row[:3], ",".join(row.symbols)) for row in owed], expected)
+
+
+def test_refetched_bars_of_a_later_window_win_and_failures_are_filed(spark, tmp_path):
+    day, first, second, third = (date(2015, 1, n) for n in (9, 1, 2, 3))
+    bars = table(spark, "daily_bars", [(0, symbol, day, *[None] * 4, 1) for symbol in "AZ"])
+    stored = jobs.start_history(bars, f"{tmp_path}/history")
+    plan = spark.createDataFrame(
+        [(0, start, day, ["A", "B"]) for start in (first, second, third)],
+        "chunk_no BIGINT, start_date DATE, end_date DATE, symbols ARRAY<STRING>",
+    )
+
+    def fetcher(request):
+        if request["start_date"] == third:
+            raise TimeoutError
+        bar = f"<Date>{day}</Date><Volume>{request['start_date'].day}</Volume>"
+        quotes = "".join(f'<quote Symbol="{name}">{bar}</quote>' for name in request["symbols"])
+        return f"<query><results>{quotes}</results></query>"
+
+    merged = jobs.refetch_into(stored, plan, fetcher, f"{tmp_path}/first")
+    expected = [("A", 2, "updated"), ("B", 2, "inserted"), ("Z", 1, "kept")]
+    assert rows_of(merged, "symbol", "volume", "outcome") == expected
+    failed = spark.read.parquet(f"{tmp_path}/first/rejected/start_date={third}")
+    assert rows_of(failed, "body") == [("INVALID,A,B",)]
+    again = jobs.refetch_into(stored, plan, fetcher, f"{tmp_path}/again")
+    assert rows_of(again, "outcome") == [("kept",)] * 3
+
+
 def test_backfill_calls_once_and_files_failures_by_window(spark, tmp_path):
     listings = [(n, "main", f"{'ABCDEFGHIJ'[n]}|Company") for n in range(10)]
     master = symbols.symbol_master(table(spark, "listing_lines", listings))

@@ -78,9 +78,12 @@ def as_opening_ticks(bars: DataFrame) -> DataFrame:
     return bars.withColumns(tick).drop("high_price", "low_price")
 
 
-def history_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The fetched bars that alter the stored history, as ``inserted`` or ``updated``."""
-    recency = ["fetched_at", "response_id", "quote_no"]
+def history_changes(stored: DataFrame, fetched: DataFrame, call_order: list[str]) -> DataFrame:
+    """The fetched bars that alter the stored history, as ``inserted`` or ``updated``.
+
+    Of several for one symbol and day, the last quote of the last call in ``call_order`` counts.
+    """
+    recency = [*call_order, "quote_no"]
     incoming = newest(fetched.where(HAS_KEY).select(*BAR_LAYOUT, *recency), BAR_KEY, recency)
     before = stored.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("before"))
     unchanged = " AND ".join(f"{name} <=> before.{name}" for name in BAR_VALUES)

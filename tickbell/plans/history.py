@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickbell.functions.fields import BAR_LAYOUT, join_fields
 from tickbell.operators import bars, quotes, symbols
 from tickbell.operators.quotes import WINDOW
+from tickbell.operators.requests import plan_refetch, with_request_text
 from tickbell.session import run_together
 from tickbell.sources.change_log import KeyedTable
 from tickbell.sources.quote_service import Fetcher, fetch
@@ -18,6 +19,7 @@ from tickbell.sources.tables import BAR_VALUES_SCHEMA, folder_writer, store
 from tickbell.sources.text import read_lines, write_lines
 
 _BAR_SCHEMA = f"symbol STRING, trade_date DATE, {BAR_VALUES_SCHEMA}"
+_CALL_SCHEMA = "start_date DATE, end_date DATE, symbols ARRAY<STRING>, status STRING"
 
 
 def build_symbol_master(
@@ -37,7 +39,8 @@ def read_symbol_master(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_responses(responses: DataFrame, folder: str) -> DataFrame:
     """Write the bars of good responses to ``bars`` and the bad responses to ``rejected``.
 
-    Both get a subfolder for each date window that has rows. Returns the bars, typed.
+    Both get a subfolder for each date window that has rows. ``calls`` records what every response
+    was asked for and its status. Returns the bars, typed.
     """
     checked = _check_once(responses)
     fetched = quotes.fetched_bars(checked)
@@ -45,6 +48,7 @@ def ingest_responses(responses: DataFrame, folder: str) -> DataFrame:
     writes = [
         lambda: write_lines(fetched, join_fields(BAR_LAYOUT), f"{folder}/bars", WINDOW),
         lambda: rejected.save(f"{folder}/rejected"),
+        lambda: checked.select(*WINDOW, "symbols", "status").write.parquet(f"{folder}/calls"),
     ]
     run_together(responses.sparkSession, writes)
     return fetched
@@ -58,6 +62,12 @@ def backfill(
     return read_bar_folders(requests.sparkSession, f"{folder}/bars")
 
 
+def owed_requests(spark: SparkSession, ingested: Sequence[str]) -> DataFrame:
+    """Requests for what none of the calls in the ``ingested`` folders has answered."""
+    calls = spark.read.schema(_CALL_SCHEMA).parquet(*(f"{folder}/calls" for folder in ingested))
+    return with_request_text(plan_refetch(calls))
+
+
 def read_bar_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested bars with their date windows. A filter on the window skips the other folders."""
     stored = spark.read.csv(folder, f"{_BAR_SCHEMA}, start_date DATE, end_date DATE", quote="")
@@ -90,13 +100,35 @@ def merge_responses(history: KeyedTable, responses: DataFrame, set_aside: str) -
     Only bars that differ are written, so merging the same responses again changes nothing.
     Rejected responses and bars without a key go under ``set_aside``.
     """
+    return _merge(history, responses, set_aside, ["fetched_at", "response_id"])
+
+
+def refetch_into(
+    history: KeyedTable,
+    requests: DataFrame,
+    fetcher: Fetcher,
+    set_aside: str,
+    connections: int | None = None,
+) -> DataFrame:
+    """Make each request once and merge the answers as :func:`merge_responses` does.
+
+    Where windows overlap, the answer for the later one counts.
+    """
+    return _merge(history, fetch(requests, fetcher, connections), set_aside, [*WINDOW, "chunk_no"])
+
+
+def _merge(
+    history: KeyedTable, responses: DataFrame, set_aside: str, call_order: list[str]
+) -> DataFrame:
     checked = _check_once(responses)
     fetched = quotes.fetched_bars(checked)
-    quotes.rejected_responses(checked).write.parquet(f"{set_aside}/rejected")
-    fetched.where(f"NOT ({bars.HAS_KEY})").write.parquet(f"{set_aside}/keyless")
-
     version = history.next_version()
-    history.upsert(bars.history_changes(history.read(), fetched), version)
+    writes = [
+        lambda: store(quotes.rejected_responses(checked), f"{set_aside}/rejected", WINDOW),
+        lambda: store(fetched.where(f"NOT ({bars.HAS_KEY})"), f"{set_aside}/keyless"),
+    ]
+    run_together(responses.sparkSession, writes)
+    history.upsert(bars.history_changes(history.read(), fetched, call_order), version)
     outcome = F.expr(f"IF(version = {version}, outcome, 'kept')")
     return history.read().withColumn("outcome", outcome).drop("version")
 
