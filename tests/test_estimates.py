@@ -2,15 +2,20 @@
 
 import math
 from collections import defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.sessions import session_tables
+from tests.support import assert_same_rows, rows_of, run_sql, table
 from tickbell.functions.fields import RULE_LAYOUT
-from tickbell.operators import models
+from tickbell.operators import feed_quality, models
+from tickbell.operators.alerts import TradingSession, tally
+from tickbell.operators.long_sessions import tally_long_session
+from tickbell.plans.replay import SESSION_TABLES
 from tickbell.queries import alerts, alerts_sql, feeds, live, signals
 from tickbell.queries.feeds_sql import COMPLETE_TICKS
 from tickbell.queries.history_sql import STANDING_BARS
@@ -40,6 +45,14 @@ def test_quantiles_are_real_values_close_to_their_rank(spark, tables):
             assert any(abs(place - share * n) <= 0.005 * n + 1 for place in places)
 
 
+def test_a_volume_quantile_is_a_traded_volume_where_doubles_skip_integers(spark):
+    volumes = {"LONE": [2**53 + 1], "TOP": [2**63 - 2], "CLOSE": [2**62 + n for n in range(1000)]}
+    rows = [(0, 0, symbol, 1.0, volume) for symbol in volumes for volume in volumes[symbol]]
+    quantiles = feed_quality.trade_quantiles(session_tables(spark, rows)[0])
+    expected = [("CLOSE", 2**62 + 989), ("LONE", 2**53 + 1), ("TOP", 2**63 - 2)]
+    assert rows_of(quantiles, "symbol", "volume_p99") == expected
+
+
 def test_audience_counts_rules_exactly_and_recipients_closely(spark, tables):
     statement = f"""
         WITH rules AS ({alerts_sql.RULE_REGISTRY})
@@ -85,6 +98,18 @@ def test_upsampled_backtest_is_a_replay_of_the_upsampled_ticks(spark, odd_dir, t
     )
 
 
+def test_a_long_session_is_tallied_as_if_each_rule_met_each_observation(
+    spark, odd_dir, as_if_large
+):
+    ticks, rules, portfolios = (read_table(spark, odd_dir, name) for name in SESSION_TABLES)
+    ticks = ticks.withColumn("batch_no", F.expr("pmod(tick_id, 400)"))
+    session = TradingSession.of(ticks, rules.withColumn("batch_no", F.lit(0)), portfolios)
+    expected = tally(session.rules, session.tests())
+    found = tally_long_session(session)
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found.collect(), expected.collect())
+
+
 def spread(points, groups):
     return sum(
         ((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in set(groups)
@@ -132,6 +157,15 @@ def test_volume_forecast_beats_repeating_the_day_before(spark, tables):
     assert math.dist(actual, predicted) <= 0.95 * math.dist(actual, baseline)
 
 
+@pytest.mark.parametrize("n_examples, most_error", [(1, math.inf), (99, 0.1)])
+def test_volume_forecast_fits_a_model_on_however_few_examples(spark, n_examples, most_error):
+    days = [date(2014, 1, 1) + timedelta(n) for n in range(5 + n_examples + 20)]
+    rows = [(n, "AAA", day, *[1.0] * 4, int(1e6 * 1.05**n)) for n, day in enumerate(days)]
+    forecast = models.forecast_volume(table(spark, "daily_bars", rows)).collect()
+    actual, baseline, predicted = zip(*(row[2:] for row in forecast))
+    assert math.dist(actual, predicted) < most_error * math.dist(actual, baseline)
+
+
 def test_volume_forecast_does_not_see_the_day_it_predicts(spark, data_dir):
     bars = read_table(spark, data_dir, "daily_bars")
     last_day = bars.agg(F.max("trade_date")).first()[0]

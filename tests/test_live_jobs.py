@@ -1,22 +1,28 @@
 """Streaming jobs: crashes, restarts, trigger boundaries and the size of their state."""
 
 import random
+import time
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.odd_tables import write_tables
 from tests.sessions import session_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, rows_of, table
 from tickbell.operators.feeds import FEEDS, as_events
 from tickbell.plans.replay import SESSION_TABLES
-from tickbell.queries import alerts_sql, feeds, live, live_sql
+from tickbell.queries import alerts_sql, feeds_sql, live, live_sql
 from tickbell.queries.alerts import ALERT_COLUMNS
+from tickbell.session import overriding
 from tickbell.sources import change_log, folders
 from tickbell.sources.tables import read_table
-from tickbell.streaming import alerts, mailer, market, monitors, triggers
+from tickbell.streaming import alerts, mailer, market, monitors
 from tickbell.streaming.playback import Playback
+from tickbell.streaming.session_state import read_arrivals
 from tickbell.streaming.triggers import catch_up
 
 
@@ -26,8 +32,8 @@ def crash_once_after(monkeypatch):
     publish = folders.publish
     endings = []
 
-    def publish_then_crash(spark, writer, path):
-        written = publish(spark, writer, path)
+    def publish_then_crash(spark, writer, path, *options):
+        written = publish(spark, writer, path, *options)
         for ending in endings:
             if path.endswith(ending):
                 endings.remove(ending)
@@ -56,7 +62,7 @@ def text_job(spark, tmp_path):
     return run
 
 
-def test_plain_files_form_one_batch_per_trigger(spark, text_job, tmp_path):
+def test_state_carries_over_from_one_start_to_the_next(spark, text_job, tmp_path):
     settings = spark.conf.getAll
     # The address and the damaged line are made up.
     rules = [
@@ -80,35 +86,79 @@ def test_plain_files_form_one_batch_per_trigger(spark, text_job, tmp_path):
     assert spark.conf.getAll == settings
 
 
-def test_free_running_job_stamps_true_firings_with_the_time_of_day(spark, data_dir):
+def test_each_file_of_a_backlog_is_a_batch_in_the_order_of_its_number(text_job, tmp_path):
+    (tmp_path / "ticks").mkdir()
+    for n in reversed(range(12)):
+        (tmp_path / "ticks" / f"{n}.txt").write_text(f"0,AAA,{101 + n if n % 2 else 99},1")
+    # The address is made up.
+    firings = text_job(rules=["0,a@example.com,AAA,0,>,P,100"])
+    assert firings == [(1, n, 0, 101.0 + n) for n in range(1, 12, 2)]
+
+
+def test_a_trigger_writes_no_state_for_idle_symbols_and_portfolios(spark, text_job, tmp_path):
+    # The address is made up.
+    rules = ["0,a@example.com,_BOTH,0,>,P,25", "1,a@example.com,_IDLE,0,>,P,25"]
+    portfolios = ["_BOTH,AAA:1,ZZZ:1", "_IDLE,ZZZ:2"]
+    assert text_job(rules=rules, portfolios=portfolios, ticks=["0,AAA,10,1", "0,ZZZ,10,1"]) == []
+    assert text_job(ticks=["1,AAA,17,1"]) == [(2, 1, 0, 27.0)]
+
+    def written(state):
+        return spark.read.parquet(f"{tmp_path}/job/checkpoint/{state}/000000000001-changes")
+
+    assert rows_of(written("ticks"), "symbol") == [("AAA",)]
+    assert rows_of(written("values"), "portfolio", "move") == [("_BOTH", 7)]
+
+
+def test_free_running_job_equals_a_replay_of_the_batches_it_recorded(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    folder = f"{tmp_path}/job"
+    monkeypatch.setattr(live, "new_folder", lambda *_: folder)
     began = datetime.now()
-    firings = live.live_alerts_free_running(spark, data_dir).orderBy("batch_no").collect()
-    rules = set(rows_of(feeds.rule_feed_parse(spark, data_dir), "symbol", "rule_id", "threshold"))
-
-    assert len({row[:3] for row in firings}) == len(firings) > 0
-    for row in firings:
-        assert (row.symbol, row.rule_id, row.threshold) in rules
-        assert row.observed > row.threshold if row.op == ">" else row.observed < row.threshold
-    times = [began, *(row.fired_at for row in firings), datetime.now()]
+    firings = live.live_alerts_free_running(spark, data_dir)
+    stamps = [row.fired_at for row in firings.orderBy("batch_no").collect()]
+    times = [began, *stamps, datetime.now()]
     assert times == sorted(times)
+
+    lines = []
+    for uri, batch_no in read_arrivals(spark, folder).collect():
+        file = Path(urlparse(uri).path)
+        sent_in = int(file.parent.name.partition("=")[2])
+        content = file.read_text().splitlines()
+        lines += [((sent_in << 32) + n, file.parts[-3], batch_no, x) for n, x in enumerate(content)]
+    sent = read_table(spark, data_dir, "feed_lines")
+    tick_batches = {batch_no for _, feed, batch_no, _ in lines if feed == "ticks"}
+    assert len(lines) == sent.count()
+    assert len(tick_batches) == sent.where("feed = 'ticks'").select("batch_no").distinct().count()
+    replayed = write_tables(tmp_path, {"feed_lines": lines})
+    assert assert_matches_sql(firings.drop("fired_at"), live_sql.FEED_ALERTS, replayed) > 0
     assert spark.streams.active == []
 
 
-@pytest.mark.parametrize("small_rows", [0, 10**6], ids=["large triggers", "small triggers"])
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["broadcast joins", "salted joins"])
+def either_join(spark, request):
+    with overriding(spark, request.param):
+        yield
+
+
 def test_alert_job_survives_crashes_between_its_writes(
-    spark, odd_dir, tmp_path, crash_once_after, monkeypatch, small_rows
+    spark, odd_dir, tmp_path, crash_once_after, either_join
 ):
-    monkeypatch.setattr(triggers.TriggerTuning, "SMALL_ROWS", small_rows)
     folder = str(tmp_path)
     playback = Playback(spark, folder, cuts=[1, 4])
     events = as_events(
         *(playback.table(name, read_table(spark, odd_dir, name)) for name in SESSION_TABLES)
     )
-    crashes = ["rules/000000000000-changes", "firings/trigger=1", "last-fired/000000000002-changes"]
+    crashes = [
+        ["rules/000000000000-changes"],
+        ["values/000000000001-changes", "firings/trigger=1"],
+        ["last-fired/000000000002-changes"],
+    ]
     for wave in playback.waves():
-        crash_once_after(crashes[wave])
-        with pytest.raises(StreamingQueryException, match="planned crash"):
-            catch_up(alerts.start_alerts, events, folder, hold_off=True)
+        for path in crashes[wave]:
+            crash_once_after(path)
+            with pytest.raises(StreamingQueryException, match="planned crash"):
+                catch_up(alerts.start_alerts, events, folder, hold_off=True)
         catch_up(alerts.start_alerts, events, folder, hold_off=True)
     firings = alerts.read_firings(spark, folder)
     result = firings.select("symbol", "rule_id", "batch_no", "email", "delay_ms", "observed")
@@ -132,7 +182,9 @@ def test_a_running_job_folds_its_state_without_changing_an_alert(
         job.stop()
     result = alerts.read_firings(spark, folder).select(ALERT_COLUMNS)
     assert_matches_sql(result, alerts_sql.SESSION_ALERTS, odd_dir)
-    assert len(folders.children(spark, f"{folder}/checkpoint/ticks")) == 2
+    for state in ("ticks", "values"):
+        parts = folders.children(spark, f"{folder}/checkpoint/{state}")
+        assert sum(part.endswith("-whole") for part in parts) == 2 and parts[0].endswith("-whole")
 
 
 def test_quote_board_counts_no_tick_twice_after_a_crash(spark, odd_dir, tmp_path, crash_once_after):
@@ -185,6 +237,49 @@ def test_line_mailer_ignores_a_copy_that_comes_after_a_restart(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "line_id") == [(2,)]
 
 
+def test_line_mailer_refuses_lines_without_ids(spark, tmp_path):
+    playback = Playback(spark, str(tmp_path), cuts=[])
+    lines = playback.table("fired", table(spark, "firing_lines", [(None, "0", "a line")]))
+    with pytest.raises(StreamingQueryException, match="has no line_id"):
+        playback.run(mailer.start_line_mailer, lines, str(tmp_path))
+
+
+def test_file_mailer_mails_equal_lines_once_each_and_archives_their_files(
+    spark, tmp_path, crash_once_after
+):
+    # The address and the cut-off line are made up.
+    line = "(7,a@example.com,AAA,true,0,2015-01-01T00:00:00.000Z,>,P,100.0)"
+    job = spark, f"{tmp_path}/fired", f"{tmp_path}/job"
+
+    def mail(**files):
+        for name, lines in files.items():
+            (tmp_path / "fired" / name).mkdir(parents=True)
+            (tmp_path / "fired" / name / "part-0").write_text("\n".join(lines))
+            (tmp_path / "fired" / name / "notes.txt").write_text(line)
+        catch_up(mailer.start_file_mailer, *job, archive=f"{tmp_path}/archive")
+        return [run_no for (run_no,) in rows_of(mailer.read_file_outbox(spark, job[2]), "run_no")]
+
+    assert mail(a=[line, line, line[:20]], b=[line]) == mail() == [1, 1, 1]
+    crash_once_after("outbox/trigger=1")
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        mail(c=[line])
+    assert mail() == [1, 1, 1, 3]
+    assert rows_of(spark.read.parquet(f"{job[2]}/quarantine"), "line") == [(line[:20],)]
+    assert [path.name for path in tmp_path.glob("job/quarantine/*")] == ["trigger=0"]
+    deadline = time.monotonic() + 10
+    while list(tmp_path.glob("fired/[ab]/part-0")) and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert {path.parent.name for path in tmp_path.glob("archive/**/part-0")} >= {"a", "b"}
+
+
+def test_a_preview_is_the_same_when_batches_are_split_between_triggers(spark, odd_dir, tmp_path):
+    playback = Playback(spark, str(tmp_path), cuts=[0, 1], arrival="pmod(tick_id, 3)")
+    ticks = playback.table("ticks", read_table(spark, odd_dir, "ticks"))
+    playback.run(monitors.start_tick_preview, ticks, str(tmp_path))
+    shown = monitors.read_tick_preview(spark, str(tmp_path))
+    assert_matches_sql(shown, feeds_sql.TICK_PREVIEW, odd_dir)
+
+
 def test_hot_symbols_stay_within_their_bounds_when_counters_run_out(spark, tmp_path):
     counts = Counter({"HOT": 6000, "ONE_PERCENT": 200, "UNDER_HALF": 99})
     counts.update(f"S{n % 9000}" for n in range(20_000 - counts.total()))

@@ -77,6 +77,8 @@ STATEMENTS = {
     signals.market_beta: signals_sql.MARKET_BETA,
     live.live_alerts: live_sql.FEED_ALERTS,
     live.live_alerts_restart: live_sql.RESTARTED_ALERTS,
+    live.published_tick_alerts: live_sql.PUBLISHED_FILE_ALERTS,
+    live.fired_file_mails: live_sql.FILE_MAILS,
     live.stream_holdoff_alerts: alerts_sql.HELD_OFF_ALERTS,
     live.live_notifications: live_sql.FEED_MAILS,
     live.opening_notifications: live_sql.OPENING_MAILS,

@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbell.operators import quotes, requests
+from tickbell.operators import requests
 from tickbell.operators.feeds import accepted_ticks, parse_lines
 from tickbell.operators.ticks import TICKS_PER_FILE
 from tickbell.operators.upsample import DEFAULT_SEED
@@ -43,9 +44,8 @@ def _backfill(spark: SparkSession, args: Args) -> None:
 
 
 def _refetch(spark: SparkSession, args: Args) -> None:
-    """Ask again for what a backfill or an ingest had to reject."""
-    rejected = spark.read.schema(SCHEMAS["quote_responses"]).parquet(f"{args.earlier}/rejected")
-    plan = requests.with_request_text(requests.plan_refetch(quotes.check_responses(rejected)))
+    """Ask again for what earlier backfills, ingests and refetches have left unanswered."""
+    plan = history.owed_requests(spark, args.earlier)
     history.backfill(plan, url_fetcher(args.url), args.out, args.connections)
 
 
@@ -68,9 +68,7 @@ def _upsample(spark: SparkSession, args: Args) -> None:
 def _publish_ticks(spark: SparkSession, args: Args) -> None:
     """Cut the readable tick lines into files and land them in the watched tick folder."""
     lines = read_lines(spark, args.ticks).selectExpr("*", "'ticks' AS feed", "0L AS batch_no")
-    feeds.publish_tick_files(
-        accepted_ticks(parse_lines(lines)), args.out, args.file_size, args.pause
-    )
+    feeds.publish_tick_files(accepted_ticks(parse_lines(lines)), args.out, args.file_size)
 
 
 def _submit_rules(spark: SparkSession, args: Args) -> None:
@@ -86,7 +84,7 @@ def _submit_portfolios(spark: SparkSession, args: Args) -> None:
 def _alerts(spark: SparkSession, args: Args) -> None:
     """Watch the tick, rule and portfolio folders and write alerts."""
     folders = args.ticks, args.rules, args.portfolios, args.out
-    options = args.interval, args.pick, args.hold_off, args.recorded
+    options = args.interval, args.pick, args.hold_off, args.recorded, args.archive
     alerts.start_feed_alerts(spark, *folders, *options).awaitTermination()
 
 
@@ -96,6 +94,19 @@ def _mailer(spark: SparkSession, args: Args) -> None:
     mailer.start_mailer(firings, args.out, args.interval).awaitTermination()
 
 
+def _mail_files(spark: SparkSession, args: Args) -> None:
+    """Watch a folder of fired-alert text files and put a mail per line in an outbox table."""
+    options = args.fired, args.out, args.interval, args.archive
+    mailer.start_file_mailer(spark, *options).awaitTermination()
+
+
+def _export_alerts(spark: SparkSession, args: Args) -> None:
+    """Write every alert of a stored session as fired-alert text files."""
+    start = args.start if args.start.tzinfo else args.start.replace(tzinfo=timezone.utc)
+    session = replay.read_session(spark, args.data_dir)
+    replay.write_fired_lines(session, args.out, round(1000 * start.timestamp()))
+
+
 def _replay(spark: SparkSession, args: Args) -> None:
     """Write every alert of a stored session."""
     session = replay.read_session(spark, args.data_dir, pick=args.pick)
@@ -141,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument(
         "--years", type=int, nargs="+", default=[], help="default: 2005 to 2014 and half of 2016"
     )
-    for sub in (backfill, command("refetch", _refetch, "earlier", out=new_folder)):
+    refetch = command("refetch", _refetch, out=new_folder)
+    refetch.add_argument("earlier", nargs="+", help="the output folders of those runs")
+    for sub in (backfill, refetch):
         sub.add_argument("--url", required=True, help="the service's URL, with {request} in it")
         sub.add_argument("--connections", type=int, help="most calls at a time")
     command("ingest", _ingest, "responses", out=new_folder)
@@ -153,7 +166,6 @@ def _parser() -> argparse.ArgumentParser:
     upsample.add_argument("--seed", type=int, default=DEFAULT_SEED)
     publish = command("publish-ticks", _publish_ticks, "ticks", out="the watched tick folder")
     publish.add_argument("--file-size", type=int, default=TICKS_PER_FILE)
-    publish.add_argument("--pause", type=float, default=0, help="seconds between files")
     rules = command("submit-rules", _submit_rules, "file", out="the watched rule folder")
     rules.add_argument("--ids", required=True, help="the folder that keeps the next free rule id")
     command("submit-portfolios", _submit_portfolios, "file", out="the watched portfolio folder")
@@ -161,7 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     job_folder = "the job's folder; a second start on it resumes"
     live = command("alerts", _alerts, "ticks", "rules", "portfolios", out=job_folder)
     live.add_argument("--recorded", action="store_true", help="lines carry their batch and id")
-    for sub in (live, command("mailer", _mailer, "alerts", out=job_folder)):
+    mail_files = command("mail-files", _mail_files, "fired", out=job_folder)
+    for sub in (live, mail_files):
+        sub.add_argument("--archive", metavar="FOLDER", help="move consumed files there")
+    for sub in (live, mail_files, command("mailer", _mailer, "alerts", out=job_folder)):
         sub.add_argument("--interval", default=DEFAULT_INTERVAL)
         sub.add_argument(
             "--once", dest="interval", action="store_const", help="handle what has arrived and stop"
@@ -170,6 +185,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--pick", choices=["earliest", "latest"], default="earliest")
         sub.add_argument("--hold-off", action="store_true", help="honour each rule's delay")
 
+    export = command("export-alerts", _export_alerts, "data_dir", out=new_folder)
+    export.add_argument(
+        "--start", type=datetime.fromisoformat, required=True, help="when the session began (UTC)"
+    )
     query = command("query", _query, out=new_folder)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")

@@ -29,3 +29,9 @@ def holds(number: str) -> Column:
 def upward(number: str) -> Column:
     """``number``, negated for ``<`` rules, so that every test reads "is it greater?"."""
     return F.expr(f"IF(op = '<', 0 - {number}, {number})")
+
+
+def level_of(price: str = "price", volume: str = "volume") -> Column:
+    """The tested number, turned as by :func:`upward`. NaN lies below every threshold."""
+    sign = F.expr("IF(op = '<', -1, 1)")
+    return F.nanvl(sign * tested_number(price, volume), F.lit(float("-inf")))

@@ -20,7 +20,7 @@ from tickbell.functions.clock import BATCH_MS
 from tickbell.functions.thresholds import holds, tested_number
 from tickbell.operators import portfolios as valuation
 from tickbell.operators.rules import RULE_KEY, RULE_TERMS, registry
-from tickbell.operators.skew import fan_out_join, row_bytes
+from tickbell.operators.skew import Sizes, fan_out_join, row_bytes
 from tickbell.operators.ticks import Pick, pick_per_batch, stands_until
 
 FIRING_COLUMNS = [*RULE_KEY, "batch_no", *RULE_TERMS, "observed"]
@@ -35,14 +35,14 @@ class TradingSession:
     """A session reduced to what decides its alerts.
 
     ``picked`` has one tick per symbol and batch, ``rules`` the rules in force and ``lots`` the
-    portfolios' additions. ``n_bytes`` bounds the size of the rules and of the lots, if known.
+    portfolios' additions. ``sizes`` bounds the size of the rules and of the lots, if known.
     """
 
     picked: DataFrame
     rules: DataFrame
     lots: DataFrame
     last_batch: int
-    n_bytes: int | None = None
+    sizes: Sizes = Sizes()
 
     @classmethod
     def of(
@@ -66,54 +66,55 @@ class TradingSession:
             .selectExpr("coalesce(max(batch_no), 0)", "coalesce(sum(n_bytes), 0)")
             .first()
         )
-        return cls(picked, registry(rule_entries), lots, last_batch, n_bytes)
-
-    def prices(self) -> DataFrame:
-        """The ticks that holdings are marked to."""
-        return self.picked
+        return cls(picked, registry(rule_entries), lots, last_batch, Sizes(members=n_bytes))
 
     def lot_moves(self) -> DataFrame:
         """How the worth of every lot changes through the session."""
-        return valuation.lot_moves(self.lots, self.prices(), self.last_batch, self.n_bytes)
+        steps = valuation.price_steps(self.picked, self.last_batch)
+        return valuation.lot_moves(self.lots, steps, self.sizes)
 
     def value_steps(self) -> DataFrame:
         """Each portfolio's value whenever something in it changes."""
-        return valuation.value_steps(self.lots, self.prices(), self.last_batch, self.n_bytes)
+        return valuation.value_steps(self.lots, self.picked, self.last_batch, self.sizes)
 
     def observations(self) -> DataFrame:
-        """Securities and portfolios in one name space. A valued portfolio hides a namesake."""
-        so_far = (
-            "(PARTITION BY symbol ORDER BY batch_no, is_portfolio DESC ROWS UNBOUNDED PRECEDING)"
-        )
-        portfolios = valuation.value_changes(self.lot_moves()).selectExpr(
-            "portfolio AS symbol", "batch_no", "true AS is_portfolio", "move", "wild_worth"
-        )
-        securities = self.picked.selectExpr(
-            "symbol", "batch_no", "false AS is_portfolio", "price", "volume"
-        )
-        return _with_previous(
-            portfolios.unionByName(securities, allowMissingColumns=True)
-            .withColumns(
-                {
-                    "value": valuation.running_value(so_far),
-                    "valued": F.expr(f"max(is_portfolio) OVER {so_far}"),
-                }
-            )
-            .where("is_portfolio OR NOT valued")
-            .withColumn("lasts", stands_until("symbol", self.last_batch))
-            .selectExpr(
-                "symbol",
-                "batch_no",
-                "IF(is_portfolio, lasts, batch_no) AS until",
-                "is_portfolio",
-                "IF(is_portfolio, value, price) AS price",
-                "IF(is_portfolio, 1L, volume) AS volume",
-            )
-        )
+        """What the rules see; see :func:`instrument_observations`."""
+        changes = valuation.value_changes(self.lot_moves())
+        return instrument_observations(self.picked, changes, self.last_batch)
 
     def tests(self) -> DataFrame:
         """Every rule's result at every observation it sees; see :func:`run_tests`."""
-        return run_tests(self.rules, self.observations(), self.n_bytes)
+        return run_tests(self.rules, self.observations(), self.sizes)
+
+
+def instrument_observations(picked: DataFrame, changes: DataFrame, last_batch: int) -> DataFrame:
+    """Securities and portfolios in one name space. A valued portfolio hides a namesake."""
+    so_far = "(PARTITION BY symbol ORDER BY batch_no, is_portfolio DESC ROWS UNBOUNDED PRECEDING)"
+    portfolios = changes.selectExpr(
+        "portfolio AS symbol", "batch_no", "true AS is_portfolio", "move", "wild_worth"
+    )
+    securities = picked.selectExpr(
+        "symbol", "batch_no", "false AS is_portfolio", "0 AS move", "price", "volume"
+    )
+    return _with_previous(
+        portfolios.unionByName(securities, allowMissingColumns=True)
+        .withColumns(
+            {
+                "value": valuation.running_value(so_far),
+                "valued": F.expr(f"max(is_portfolio) OVER {so_far}"),
+            }
+        )
+        .where("is_portfolio OR NOT valued")
+        .withColumn("lasts", stands_until("symbol", last_batch))
+        .selectExpr(
+            "symbol",
+            "batch_no",
+            "IF(is_portfolio, lasts, batch_no) AS until",
+            "is_portfolio",
+            "IF(is_portfolio, value, price) AS price",
+            "IF(is_portfolio, 1L, volume) AS volume",
+        )
+    )
 
 
 def security_observations(picked: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def security_observations(picked: DataFrame) -> DataFrame:
     return _with_previous(picked.selectExpr("*", "batch_no AS until"))
 
 
-def run_tests(rules: DataFrame, observations: DataFrame, n_bytes: int | None = None) -> DataFrame:
+def run_tests(rules: DataFrame, observations: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     """Test each rule at the observations of its symbol, from the rule's own batch on.
 
     ``observed`` is the number tested, ``holds`` the result and ``held`` the rule's previous result,
@@ -130,7 +131,7 @@ def run_tests(rules: DataFrame, observations: DataFrame, n_bytes: int | None = N
     """
     members = rules.selectExpr(*RULE_KEY, "batch_no AS since", *RULE_TERMS)
     return (
-        fan_out_join(members, observations, "symbol", "batch_no", n_bytes)
+        fan_out_join(members, observations, "symbol", "batch_no", sizes)
         .where("until >= since")
         .withColumns(
             {

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbell.functions.clock import BATCH_MS
-from tickbell.functions.thresholds import holds, is_testable, tested_number, upward
+from tickbell.functions.thresholds import holds, is_testable, level_of, tested_number, upward
 from tickbell.operators.ordering import aggregate_earlier
 from tickbell.operators.rules import RULE_KEY
 from tickbell.operators.skew import fan_out_join, lookup_join
@@ -127,13 +127,14 @@ def _firings_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
     that span it.
     """
     order = ["tick_time", "tick_id"]
+    ticks = _ticks_with_tests(complete, thresholds)
     # The greatest of the earlier ticks is the one just before.
     rises = (
-        aggregate_earlier(complete, _SLOT, order, "max", F.struct(*order, "price", "volume"), "was")
+        aggregate_earlier(ticks, _SLOT, order, "max", F.struct(*order, "price", "volume"), "was")
         .where("was IS NOT NULL")
-        .selectExpr("*", "stack(4, 'P', '>', 'P', '<', 'V', '>', 'V', '<') AS (field, op)")
-        .withColumns({"old": _level("was.price", "was.volume"), "new": _level("price", "volume")})
-        .where("old < new")
+        .selectExpr("*", "inline(tests)")
+        .withColumns({"old": level_of("was.price", "was.volume"), "new": level_of()})
+        .where("old < new AND new > lowest")
         .selectExpr(*_SWEEP, "stack(2, old, 1, new, -1) AS (level, change)")
         .groupBy(*_SWEEP, "level")
         .agg(F.sum("change").alias("change"))
@@ -155,17 +156,10 @@ def _touches_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
 
     Going down the levels, that is the earliest tick met before the threshold itself.
     """
-    # For each symbol and batch, the lowest threshold under each of the four tests that has one.
-    wanted = (
-        thresholds.groupBy(*_SWEEP)
-        .agg(F.min("level").alias("lowest"))
-        .groupBy(*_SLOT)
-        .agg(F.expr("collect_list(struct(field, op, lowest)) AS tests"))
-    )
     levels = (
-        lookup_join(complete, wanted, *_SLOT)
+        _ticks_with_tests(complete, thresholds)
         .selectExpr("*", "inline(tests)")
-        .withColumn("level", _level("price", "volume"))
+        .withColumn("level", level_of())
         .where("level > lowest")
         .groupBy(*_SWEEP, "level")
         .agg(F.expr("min(struct(tick_time, tick_id)) AS tick"))
@@ -181,7 +175,12 @@ def _touches_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
     return swept.where("rule_id IS NOT NULL").select(*RULE_KEY, "earliest.tick_id")
 
 
-def _level(price: str, volume: str) -> Column:
-    """A tick's level under a row's test. NaN lies below every threshold."""
-    sign = F.expr("IF(op = '<', -1, 1)")
-    return F.nanvl(sign * tested_number(price, volume), F.lit(float("-inf")))
+def _ticks_with_tests(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The ticks of the slots that have thresholds, with the lowest under each of the four tests."""
+    wanted = (
+        thresholds.groupBy(*_SWEEP)
+        .agg(F.min("level").alias("lowest"))
+        .groupBy(*_SLOT)
+        .agg(F.expr("collect_list(struct(field, op, lowest)) AS tests"))
+    )
+    return lookup_join(complete, wanted, *_SLOT).where("tests IS NOT NULL")

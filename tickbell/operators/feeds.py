@@ -2,7 +2,7 @@
 
 Feeds travel together as *events*: rows of ``line_id``, ``batch_no`` and one of the structs
 ``tick``, ``rule`` or ``portfolio``. An event read from text also has ``feed``, ``line`` and
-``reason``, which is null unless the line was refused.
+``reason``, which is null unless the line was refused. One from a watched folder names its ``file``.
 """
 
 from __future__ import annotations
@@ -40,14 +40,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # into every filter that looks at them.
     return (
         lines.withColumn("fields", F.expr("split(trim(TRAILING ',' FROM line), ',')"))
-        .select("line_id", "feed", "batch_no", "line", "fields", F.inline(F.array(records)))
+        .select("*", F.inline(F.array(records)))
         .withColumn("reason", _refusal())
         .drop("fields")
     )
 
 
 def as_events(
-    ticks: DataFrame, rules: DataFrame | None = None, portfolios: DataFrame | None = None
+    ticks: DataFrame | None, rules: DataFrame | None = None, portfolios: DataFrame | None = None
 ) -> DataFrame:
     """Merge typed tables or streams into events."""
     inputs = [
@@ -63,7 +63,8 @@ def as_events(
         for rows, row_id, name, columns in inputs
         if rows is not None
     )
-    return reduce(DataFrame.unionByName, parts).withColumn("reason", F.lit(None).cast("string"))
+    no_text = dict.fromkeys(["feed", "file", "line", "reason"], F.lit(None).cast("string"))
+    return reduce(DataFrame.unionByName, parts).withColumns(no_text)
 
 
 def accepted_ticks(events: DataFrame) -> DataFrame:

@@ -4,6 +4,11 @@ A portfolio is valued only in the batches in which one of its prices or position
 change is worth shares times the move in price, and a running sum of those gives the value. The sum
 is an exact decimal, so it neither drifts nor depends on the order in which Spark adds it up, and a
 strict threshold always gives the same answer.
+
+Prices are rounded to six decimals, and worths are exact wherever a DECIMAL(38, 6) holds them, which
+is below 1e32. A greater worth is *wild*: it is added in floating point on top of the exact sum, and
+a price that is not finite makes the value NaN. If the exact sum itself overflows, the value is NaN
+from then on.
 """
 
 from __future__ import annotations
@@ -14,20 +19,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbell.operators.ordering import expand_range
-from tickbell.operators.skew import fan_out_join, lookup_join
+from tickbell.operators.skew import Sizes, fan_out_join, lookup_join
 from tickbell.operators.ticks import last_picked, stands_until
 from tickbell.sources.scratch import materialize
 
 Unpriced = Literal["wait", "drop"]
 LateHolders = Literal["include", "ignore"]
 
-# Prices are rounded to six decimals. Those that a DECIMAL(18, 6) cannot hold are "wild" and are
-# added in floating point on top of the exact sum; any that is not finite makes the value NaN.
-_EXACT_PRICE = "CAST(IF(abs(price) < 1e12, price, 0) AS DECIMAL(18, 6))"
-_WILD_PRICE = (
-    "CASE WHEN abs(price) >= double('Infinity') THEN double('NaN') "
-    "WHEN abs(price) >= 1e12 THEN price END"
-)
+# Only such a price can make the worth of fewer than 1e20 shares wild.
+IS_EXTREME = "abs(price) >= 1e12"
+_EXACT_PRICE = "try_cast(price AS DECIMAL(38, 6))"
+_ROUGH_PRICE = "IF(abs(price) < double('Infinity'), price, double('NaN'))"
 _NET_SHARES = "sum(CAST(shares AS DECIMAL(19, 0))) AS shares"
 
 
@@ -145,58 +147,116 @@ def repricings(held: DataFrame, picked: DataFrame, last_batch: int) -> DataFrame
     )
 
 
-def lot_moves(
-    held: DataFrame, picked: DataFrame, last_batch: int, n_bytes: int | None = None
-) -> DataFrame:
-    """How the worth of each lot changes, from the batch in which it is first priced.
+def price_steps(picked: DataFrame, last_batch: int, after: int | None = None) -> DataFrame:
+    """Each price that stands ``after`` some batch, with the one before it and its last batch.
+
+    A wild worth cannot go into a running sum, so an extreme price is restated in every batch.
+    """
+    by_batch = "OVER (PARTITION BY symbol ORDER BY batch_no)"
+    steps = picked.selectExpr(
+        "symbol",
+        "batch_no",
+        f"{IS_EXTREME} AS restated",
+        f"{_EXACT_PRICE} AS exact",
+        f"{_ROUGH_PRICE} AS rough",
+    ).withColumns(
+        {
+            "until": stands_until("symbol", last_batch),
+            "old_exact": F.expr(f"lag(exact) {by_batch}"),
+            "old_rough": F.expr(f"lag(rough) {by_batch}"),
+        }
+    )
+    first = "batch_no"
+    if after is not None:
+        steps, first = steps.where(f"until > {after}L"), f"greatest(batch_no, {after}L)"
+    stated_in = f"explode(sequence({first}, IF(restated, until, {first}))) AS stated_in"
+    return steps.selectExpr("*", stated_in).selectExpr(
+        "symbol",
+        "stated_in AS batch_no",
+        "IF(restated, stated_in, until) AS until",
+        "exact",
+        "rough",
+        "IF(stated_in = batch_no, old_exact, exact) AS old_exact",
+        "IF(stated_in = batch_no, old_rough, rough) AS old_rough",
+    )
+
+
+def lot_moves(held: DataFrame, steps: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
+    """How the worth of each lot changes along :func:`price_steps`, from its first price on.
 
     ``move`` is the exact change and ``newly_priced`` the number of positions that got their first
-    price. While the price is wild, ``wild_worth`` is the lot's whole worth; ``wild_move`` is the
-    change in that, counting NaN as 0.
+    price. While the worth is wild, it is all in ``wild_worth``; ``wild_move`` is the change in
+    that, counting NaN as 0.
     """
     members = held.withColumnRenamed("batch_no", "since")
     return (
-        fan_out_join(members, _price_steps(picked, last_batch), "symbol", "batch_no", n_bytes)
+        fan_out_join(members, steps, "symbol", "batch_no", sizes)
         .where("until >= since")
-        .withColumn("opens", F.expr("batch_no <= since OR old_price IS NULL"))
+        .selectExpr(
+            "*",
+            "batch_no <= since OR old_rough IS NULL AS opens",
+            "try_multiply(shares, exact) AS worth",
+            "IF(opens, 0, try_multiply(shares, old_exact)) AS old_worth",
+        )
         .selectExpr(
             "portfolio",
             "symbol",
             "greatest(batch_no, since) AS batch_no",
-            "shares * IF(opens, price, price - old_price) AS move",
+            "try_subtract(coalesce(worth, 0), coalesce(old_worth, 0)) AS move",
             "IF(opens, n_positions, 0) AS newly_priced",
-            "wild_price * shares AS wild_worth",
-            "shares * (coalesce(nanvl(wild_price, 0), 0)"
-            " - IF(opens, 0, coalesce(nanvl(old_wild_price, 0), 0))) AS wild_move",
+            "IF(worth IS NULL, shares * rough, NULL) AS wild_worth",
+            "IF(worth IS NULL, nanvl(shares * rough, 0), 0)"
+            " - IF(old_worth IS NULL, nanvl(shares * old_rough, 0), 0) AS wild_move",
         )
     )
 
 
+def total_move(over: str = "") -> str:
+    """SQL for the sum of ``move``, which is null if it or any of its terms has overflowed."""
+    return f"IF(bool_or(move IS NULL) {over}, NULL, try_sum(move) {over})"
+
+
 def value_changes(moves: DataFrame) -> DataFrame:
     """Add up :func:`lot_moves` per portfolio and batch."""
     return moves.groupBy("portfolio", "batch_no").agg(
-        F.expr("sum(move) AS move"),
-        F.expr("sum(newly_priced) AS newly_priced"),
-        F.expr("sum(wild_worth) AS wild_worth"),
+        F.expr(f"{total_move()} AS move"), F.expr("sum(wild_worth) AS wild_worth")
+    )
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Each portfolio's :func:`value_changes` as a single one, in the batch of the last."""
+    net = changes.groupBy("portfolio").agg(
+        F.expr("max(batch_no) AS last_batch"),
+        F.expr(f"{total_move()} AS move"),
+        F.expr("max_by(wild_worth, batch_no) AS wild_worth"),
     )
+    return net.withColumnRenamed("last_batch", "batch_no")
+
+
+def value_of(exact: str, wild: str = "wild_worth") -> Column:
+    """A portfolio's value from SQL for its exact and its wild part."""
+    return F.expr(f"coalesce(double({exact}), double('NaN')) + coalesce({wild}, 0)")
 
 
 def running_value(window: str) -> Column:
     """A portfolio's value from its :func:`value_changes`, over a running SQL ``window``."""
-    return F.expr(f"double(sum(move) OVER {window}) + coalesce(wild_worth, 0)")
+    return value_of(total_move(f"OVER {window}"))
 
 
 def value_steps(
-    held: DataFrame, picked: DataFrame, last_batch: int, n_bytes: int | None = None
+    held: DataFrame, picked: DataFrame, last_batch: int, sizes: Sizes = Sizes()
 ) -> DataFrame:
     """Each portfolio's value whenever something in it changes, and the batch it lasts ``until``."""
-    arrivals = held.select("portfolio", "batch_no", "n_positions")
+    arrivals = held.selectExpr("portfolio", "batch_no", "n_positions", "0 AS move")
     so_far = "(PARTITION BY portfolio ORDER BY batch_no ROWS UNBOUNDED PRECEDING)"
     return (
-        lot_moves(held, picked, last_batch, n_bytes)
+        lot_moves(held, price_steps(picked, last_batch), sizes)
         .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("portfolio", "batch_no")
-        .agg(*(F.sum(c).alias(c) for c in ("move", "wild_worth", "n_positions", "newly_priced")))
+        .agg(
+            F.expr(f"{total_move()} AS move"),
+            *(F.sum(name).alias(name) for name in ("wild_worth", "n_positions", "newly_priced")),
+        )
         .select(
             "portfolio",
             "batch_no",
@@ -217,11 +277,16 @@ def values(held: DataFrame, picked: DataFrame, last_batch: int) -> DataFrame:
 
 def closing_values(marked: DataFrame) -> DataFrame:
     """The ``total_value`` of each portfolio that has a holding with a ``price``."""
-    exact, wild = f"sum(shares * {_EXACT_PRICE})", f"sum(shares * {_WILD_PRICE})"
+    value = value_of("try_sum(coalesce(worth, 0))", "sum(IF(worth IS NULL, rough_worth, 0))")
     return (
         marked.where("price IS NOT NULL")
+        .selectExpr(
+            "portfolio",
+            f"try_multiply(shares, {_EXACT_PRICE}) AS worth",
+            f"shares * {_ROUGH_PRICE} AS rough_worth",
+        )
         .groupBy("portfolio")
-        .agg(F.expr(f"double({exact}) + coalesce({wild}, 0) AS total_value"))
+        .agg(value.alias("total_value"))
     )
 
 
@@ -272,32 +337,3 @@ def marked_holdings(held: DataFrame, picked: DataFrame) -> DataFrame:
         "net_shares * price AS market_value",
         "greatest(added_batch, price_batch) AS changed_batch",
     )
-
-
-def _price_steps(picked: DataFrame, last_batch: int) -> DataFrame:
-    """Each price with the one before it and the batch it stands until.
-
-    A wild price cannot go into a running sum, so it is restated in every batch while it stands.
-    """
-    by_batch = "OVER (PARTITION BY symbol ORDER BY batch_no)"
-    return (
-        picked.select(
-            "symbol",
-            F.expr("batch_no AS set_in"),
-            stands_until("symbol", last_batch).alias("until"),
-            F.expr(f"{_EXACT_PRICE} AS exact"),
-            F.expr(f"{_WILD_PRICE} AS wild"),
-            F.expr(f"lag({_EXACT_PRICE}) {by_batch} AS old_exact"),
-            F.expr(f"lag({_WILD_PRICE}) {by_batch} AS old_wild"),
-        )
-        .selectExpr("*", "explode(sequence(set_in, IF(wild IS NULL, set_in, until))) AS batch_no")
-        .selectExpr(
-            "symbol",
-            "batch_no",
-            "IF(wild IS NULL, until, batch_no) AS until",
-            "exact AS price",
-            "wild AS wild_price",
-            "IF(batch_no = set_in, old_exact, exact) AS old_price",
-            "IF(batch_no = set_in, old_wild, wild) AS old_wild_price",
-        )
-    )

@@ -9,6 +9,8 @@ rows calls for, and only its partners are copied.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ LANES_PER_PARTITION = 4
 FIELD_BYTES = 24
 
 
+class Sizes(NamedTuple):
+    """Upper bounds on the bytes of the two sides of a :func:`fan_out_join`, where known."""
+
+    members: int | None = None
+    series: int | None = None
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -30,20 +39,27 @@ def row_bytes(rows: DataFrame) -> str:
     return " + ".join([f"{FIELD_BYTES * len(rows.columns)}L", *texts])
 
 
+def fits_broadcast(rows: DataFrame, n_bytes: int | None) -> bool:
+    """Whether rows known to take at most ``n_bytes`` may be sent to every executor."""
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return n_bytes is not None and n_bytes <= int(limit)
+
+
 def fan_out_join(
-    members: DataFrame, series: DataFrame, key: str, time: str, n_bytes: int | None = None
+    members: DataFrame, series: DataFrame, key: str, time: str, sizes: Sizes = Sizes()
 ) -> DataFrame:
     """Give each member (a rule, a holding) every row of its key's series along ``time``.
 
-    Members that are measured to be small are broadcast, and the series is dealt evenly over the
-    tasks. Otherwise crowded keys are salted. A caller that has a bound on the members' size passes
-    it as ``n_bytes``, which saves measuring them.
+    A series known to be small is broadcast, so that the members stay where they are. Small members
+    are broadcast, and the series is dealt evenly over the tasks. Otherwise crowded keys are salted.
+    If neither size is known, the members are measured.
     """
-    if n_bytes is None:
-        n_bytes = members.selectExpr(f"coalesce(sum({row_bytes(members)}), 0)").first()[0]
+    if fits_broadcast(series, sizes.series):
+        return members.join(F.broadcast(series), key)
+    if sizes == Sizes():
+        sizes = Sizes(members.selectExpr(f"coalesce(sum({row_bytes(members)}), 0)").first()[0])
     partitions = shuffle_partitions(members)
-    limit = members.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if n_bytes <= int(limit):
+    if fits_broadcast(members, sizes.members):
         return series.repartition(partitions, key, time).join(F.broadcast(members), key)
     members, series = (
         side.repartition(partitions, key, "lane") for side in _in_lanes(members, series, key)

@@ -111,6 +111,22 @@ def preview(ticks: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
+def extend_preview(shown: DataFrame, ticks: DataFrame, size: int = 10) -> DataFrame:
+    """The :func:`preview` of the batches in ``ticks``, with what was ``shown`` of them before."""
+    fresh = preview(ticks, size)
+    batch = Window.partitionBy("batch_no")
+    return (
+        fresh.unionByName(shown.join(fresh, "batch_no", "semi"))
+        .withColumns(
+            {
+                "place": F.row_number().over(batch.orderBy("tick_id")).cast("bigint"),
+                "has_more": F.max("has_more").over(batch) | (F.count("*").over(batch) > size),
+            }
+        )
+        .where(F.col("place") <= size)
+    )
+
+
 def cut_into_files(ticks: DataFrame, file_size: int = TICKS_PER_FILE) -> DataFrame:
     """Give complete ticks a ``file_no`` and ``line_no`` by time; the last file may be short."""
     numbered = number_rows(ticks.where(is_complete()), ["tick_time", "tick_id"], "place")

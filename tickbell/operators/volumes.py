@@ -30,8 +30,7 @@ def usual_volumes(daily_bars: DataFrame, n_bars: int = 20) -> DataFrame:
 def running_volumes(ticks: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each symbol's volume ``before`` each batch and its ``total`` after, opening ticks aside.
 
-    ``earlier`` is this function's result for the batches that went before. Each of its symbols is
-    carried over as a single row without a batch.
+    ``earlier`` is this function's result for the batches that went before.
     """
     carried = earlier.groupBy("symbol").agg(F.max("total").alias("volume"))
     traded = (
@@ -44,17 +43,24 @@ def running_volumes(ticks: DataFrame, earlier: DataFrame) -> DataFrame:
     return (
         traded.unionByName(carried, allowMissingColumns=True)
         .withColumn("total", F.sum("volume").over(so_far))
+        .where("batch_no IS NOT NULL")
         .selectExpr("symbol", "batch_no", "total - volume AS before", "total")
     )
 
 
+def last_volumes(running: DataFrame) -> DataFrame:
+    """Each symbol's last row of :func:`running_volumes`, all of whose numbers only grow."""
+    greatest = (F.max(name).alias(name) for name in ("batch_no", "before", "total"))
+    return running.groupBy("symbol").agg(*greatest)
+
+
 def volume_surges(running: DataFrame, usual: DataFrame, parts: int = 10) -> DataFrame:
     """The batch in which a symbol's total passes one in ``parts`` of its usual daily volume."""
     # Totals are whole numbers, so rounding the limit down keeps the comparison exact.
     limit = f"recent_volume div (recent_days * {parts})"
     return (
         running.join(usual, "symbol")
-        .where(f"batch_no IS NOT NULL AND before <= {limit} AND total > {limit}")
+        .where(f"before <= {limit} AND total > {limit}")
         .selectExpr(
             "symbol",
             "batch_no",

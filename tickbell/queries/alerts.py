@@ -17,6 +17,9 @@ from tickbell.sources.tables import read_table
 
 ALERT_COLUMNS = ["symbol", "rule_id", "batch_no", "email", "op", "field", "threshold", "observed"]
 HELD_OFF_COLUMNS = ["symbol", "rule_id", "batch_no", "email", "delay_ms", "observed"]
+# A stored session carries no date. Exports place it at 2015-02-17 14:30 UTC, the first opening of
+# the market after the newest bars.
+SESSION_START_MS = 1_424_183_400_000
 
 
 def rule_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def alert_replay_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 def fired_alert_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a session's alerts as the bracketed text lines that the line mailer consumes."""
     folder = f"{new_folder(spark, 'export')}/fired"
-    return replay.write_fired_lines(read_session(spark, data_dir), folder, start_ms=0)
+    return replay.write_fired_lines(read_session(spark, data_dir), folder, SESSION_START_MS)
 
 
 def holdoff_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

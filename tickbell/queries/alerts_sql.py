@@ -95,8 +95,8 @@ USING (symbol, rule_id, batch_no)
 
 FIRED_ALERT_LINES = f"""
 SELECT symbol, rule_id, batch_no, '(' || concat_ws(',', rule_id, email, symbol, true, delay_ms,
-    strftime(epoch_ms(2000 * batch_no), '%Y-%m-%dT%H:%M:%S.%gZ'), op, field,
-    {shortest_decimal("threshold")}) || ')' AS line
+    strftime(TIMESTAMP '2015-02-17 14:30:00' + to_seconds(2 * batch_no), '%Y-%m-%dT%H:%M:%S.%gZ'),
+    op, field, {shortest_decimal("threshold")}) || ')' AS line
 FROM ({_SESSION_TESTS}) WHERE fires
 """
 

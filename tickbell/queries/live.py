@@ -7,18 +7,21 @@ queries also resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickbell.operators.feeds import FEEDS, as_events
+from tickbell.operators.feeds import FEEDS, as_events, parse_lines
+from tickbell.operators.rules import registry
 from tickbell.operators.ticks import final_batch
 from tickbell.operators.volumes import usual_volumes
 from tickbell.plans import feeds as publishing
-from tickbell.plans.replay import SESSION_TABLES
-from tickbell.queries.alerts import ALERT_COLUMNS, HELD_OFF_COLUMNS
+from tickbell.plans.replay import SESSION_TABLES, read_session, write_fired_lines
+from tickbell.queries.alerts import ALERT_COLUMNS, HELD_OFF_COLUMNS, SESSION_START_MS
 from tickbell.session import run_together
 from tickbell.sources.scratch import materialize, new_folder
 from tickbell.sources.tables import read_table
+from tickbell.sources.text import watch_lines, write_lines
 from tickbell.streaming import alerts, mailer, market, monitors, portfolios
-from tickbell.streaming.playback import Playback
+from tickbell.streaming.playback import Playback, trickle_feeds
 from tickbell.streaming.triggers import catch_up
 
 
@@ -32,18 +35,40 @@ def live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_alerts_free_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the alert job on a real two-second clock while its folders fill independently.
 
-    A batch is whatever a trigger finds, so the firings differ from run to run.
+    Every batch of ticks lands as a file and stays a batch. Rules and portfolios count from the
+    trigger that happens to find them, so the firings differ a little from run to run.
     """
-    folder, playback, watched = _play_text_feeds(spark, data_dir, recorded=False)
+    folder = new_folder(spark, "live")
+    lines = read_table(spark, data_dir, "feed_lines")
+    watched = [f"{folder}/watched/{feed}" for feed in FEEDS]
     job = alerts.start_feed_alerts(spark, *watched, folder)
     try:
-        playback.trickle(pause_s=1)
+        trickle_feeds(lines, f"{folder}/staged", f"{folder}/watched", pause_s=0.05)
         job.processAllAvailable()
     finally:
         job.stop()
+    # A poll that began just before the last file landed would have reported that nothing is left.
+    catch_up(alerts.start_feed_alerts, spark, *watched, folder)
     return alerts.read_firings(spark, folder).select(*ALERT_COLUMNS, "fired_at")
 
 
+def published_tick_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish stored ticks as files of 1,000 and work off that backlog, one batch per file."""
+    folder = new_folder(spark, "live")
+    ticks, rule_entries, entries = (read_table(spark, data_dir, name) for name in SESSION_TABLES)
+    playback = Playback(spark, folder, cuts=[])
+    registered = (
+        playback.table(name, rows.withColumn("batch_no", F.lit(0).cast("bigint")))
+        for name, rows in (("rules", registry(rule_entries)), ("portfolios", entries))
+    )
+    publishing.publish_tick_files(ticks, f"{folder}/ticks")
+    lines = watch_lines(spark, f"{folder}/ticks").withColumn("feed", F.lit("ticks"))
+    events = parse_lines(lines).unionByName(as_events(None, *registered))
+    playback.run(alerts.start_alerts, events, folder)
+    firings = alerts.read_firings(spark, folder).select(ALERT_COLUMNS)
+    return firings.withColumnRenamed("batch_no", "file_no")
+
+
 def live_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the alert job in mid-session and resume it, without losing or repeating an alert."""
     folder = new_folder(spark, "live")
@@ -100,6 +125,18 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return mailer.read_line_outbox(spark, folder)
 
 
+def fired_file_mails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail the fired-alert files that an earlier session left, restart, and mail a new export."""
+    folder = new_folder(spark, "mail")
+    watched = f"{folder}/fired"
+    leftovers = read_table(spark, data_dir, "firing_lines").where("line IS NOT NULL")
+    write_lines(leftovers, F.col("line"), f"{watched}/earlier", ["folder"])
+    catch_up(mailer.start_file_mailer, spark, watched, folder)
+    write_fired_lines(read_session(spark, data_dir), f"{watched}/exported", SESSION_START_MS)
+    catch_up(mailer.start_file_mailer, spark, watched, folder)
+    return mailer.read_file_outbox(spark, folder).drop("file")
+
+
 def stream_portfolio_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each portfolio as a live instrument that ticks whenever its value changes."""
     folder, playback, (ticks, entries) = _play_tables(spark, data_dir, "ticks", "portfolios")
@@ -184,11 +221,9 @@ def _play_tables(
     return folder, playback, [playback.table(name, rows) for name, rows in zip(names, tables)]
 
 
-def _play_text_feeds(
-    spark: SparkSession, data_dir: str, recorded: bool = True
-) -> tuple[str, Playback, list[str]]:
+def _play_text_feeds(spark: SparkSession, data_dir: str) -> tuple[str, Playback, list[str]]:
     """A fresh job folder, a playback of the raw feeds, and the three folders that it fills."""
     folder = new_folder(spark, "live")
     lines = read_table(spark, data_dir, "feed_lines")
     playback = Playback.spanning(lines, folder)
-    return folder, playback, playback.text_feeds(lines, recorded)
+    return folder, playback, playback.text_feeds(lines)

@@ -1,7 +1,7 @@
 """The final results of :mod:`tickbell.queries.live` in DuckDB SQL, where SQL can state them."""
 
 from tickbell.queries import feeds_sql
-from tickbell.queries.alerts_sql import SESSION_ALERTS
+from tickbell.queries.alerts_sql import FIRED_ALERT_LINES, RULE_REGISTRY, SESSION_ALERTS
 from tickbell.queries.feeds_sql import CLOSING_TICKS, COMPLETE_TICKS, EARLIEST_TICKS
 from tickbell.queries.fields_sql import shortest_decimal
 from tickbell.queries.history_sql import STANDING_BARS
@@ -16,6 +16,16 @@ portfolios AS MATERIALIZED (
 SELECT * FROM ({SESSION_ALERTS})
 """
 
+PUBLISHED_FILE_ALERTS = f"""
+WITH published AS MATERIALIZED ({feeds_sql.PUBLISHED_TICKS}),
+registered AS MATERIALIZED ({RULE_REGISTRY}),
+entered AS MATERIALIZED (FROM portfolios),
+ticks AS (SELECT * EXCLUDE (line_no) RENAME (file_no AS batch_no) FROM published),
+alert_rules AS (SELECT * EXCLUDE (n_entries) REPLACE (0::BIGINT AS batch_no) FROM registered),
+portfolios AS (SELECT * REPLACE (0::BIGINT AS batch_no) FROM entered)
+SELECT * RENAME (batch_no AS file_no) FROM ({SESSION_ALERTS})
+"""
+
 RESTARTED_ALERTS = f"""
 SELECT *, if(batch_no <= (SELECT floor(max(batch_no) / 2) FROM ticks), 1, 2)::BIGINT AS run_no
 FROM ({SESSION_ALERTS})
@@ -47,6 +57,18 @@ FROM (SELECT line_id, string_split(rtrim(ltrim(line, '('), ')'), ',') AS f FROM
 WHERE len(f) >= 9 AND f[2] != ''
 """
 
+FILE_MAILS = f"""
+SELECT run_no, f[2] AS recipient, 'Alert triggered!' AS subject, f[3] || f[7] || f[9] AS body
+FROM (
+    SELECT run_no, string_split(rtrim(ltrim(part, '('), ')'), ',') AS f
+    FROM (
+        SELECT 1::BIGINT AS run_no, line FROM firing_lines
+        UNION ALL SELECT 2, line FROM ({FIRED_ALERT_LINES})
+    ), unnest(regexp_split_to_array(line, '[\\r\\n]')) AS parts(part)
+)
+WHERE len(f) >= 9 AND f[2] != ''
+"""
+
 PORTFOLIO_TICKS = f"""
 SELECT portfolio AS symbol, batch_no, 0::BIGINT AS tick_time, total_value AS price,
     1::BIGINT AS volume

@@ -41,11 +41,15 @@ class ChangeLog:
 
     def rows(self, through: int | None = None) -> DataFrame:
         """The rows of all versions, or of those up to and including ``through``."""
-        parts = self._parts(through)
-        # Parts never change, so the files of the same parts need not be listed again.
-        if self._last_read is None or self._last_read[0] != parts:
-            self._last_read = parts, self._read(parts)
-        return self._last_read[1]
+        return self._read_again(self._parts(through))
+
+    def rows_as_appended(self, version: int) -> DataFrame:
+        """As :meth:`rows` through the last appended ``version``, whose own rows are not folded."""
+        return self._read_again([*self._parts(version - 1), _part_name(version, "changes")])
+
+    def version(self, version: int) -> DataFrame:
+        """The rows that were last appended, as ``version``."""
+        return self._read([_part_name(version, "changes")])
 
     def append(self, rows: DataFrame, version: int) -> bool:
         """Add ``rows`` as ``version`` unless it exists, and tell whether this call did."""
@@ -68,6 +72,12 @@ class ChangeLog:
         last_whole = max((name for name in names if name.endswith("-whole")), default="")
         return [name for name in names if name >= last_whole]
 
+    def _read_again(self, parts: list[str]) -> DataFrame:
+        """Parts never change, so the files of the same parts need not be listed twice."""
+        if self._last_read is None or self._last_read[0] != parts:
+            self._last_read = parts, self._read(parts)
+        return self._last_read[1]
+
     def _read(self, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self._folder}/{part}" for part in parts]
         if not paths:

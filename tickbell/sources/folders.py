@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -52,17 +53,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> bool:
+def publish(
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    path: str,
+    worth_keeping: Callable[[], bool] = lambda: True,
+) -> bool:
     """Write the folder ``path`` once and whole, and tell whether this call did.
 
     The rows are written under a hidden name and renamed when complete. If the path is taken the
     rows were published before and nothing is computed, which makes a repeated trigger harmless.
+    ``worth_keeping`` is asked after the write, and can have the hidden folder dropped instead.
     """
     if exists(spark, path):
         return False
     staging = f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
     writer.save(staging)
-    move(spark, staging, path)
+    if worth_keeping():
+        move(spark, staging, path)
+    else:
+        file_system, location = _locate(spark, staging)
+        file_system.delete(location, True)
     return True
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 BAR_VALUES_SCHEMA = (
     "open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_price DOUBLE, volume BIGINT, "
@@ -37,6 +38,9 @@ SCHEMAS = {
     "feed_lines": "line_id BIGINT, feed STRING, batch_no BIGINT, line STRING",
     "submissions": "submission_id BIGINT, submitted_at TIMESTAMP, kind STRING, line STRING",
     "firing_lines": "line_id BIGINT, folder STRING, line STRING",
+    "service_quotes": (
+        "quote_id BIGINT, symbol STRING, trade_date DATE, offline BOOLEAN, body STRING"
+    ),
 }
 
 
@@ -45,14 +49,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def folder_writer(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A Parquet writer with one folder per value of ``folders_by``.
+def folder_writer(
+    rows: DataFrame, folders_by: Sequence[str] = (), counted: Observation | None = None
+) -> DataFrameWriter:
+    """A Parquet writer with one folder per value of ``folders_by``; ``counted`` gets ``n_rows``.
 
     Rebalancing gives a small folder a single file and still shares a large one among many tasks.
     """
     if folders_by:
-        return rows.hint("rebalance", *folders_by).write.format("parquet").partitionBy(*folders_by)
-    return rows.write.format("parquet")
+        rows = rows.hint("rebalance", *folders_by)
+    if counted:
+        rows = rows.observe(counted, F.expr("count(*) AS n_rows"))
+    writer = rows.write.format("parquet")
+    return writer.partitionBy(*folders_by) if folders_by else writer
 
 
 def store(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:

@@ -43,19 +43,30 @@ def recorded_line() -> Column:
     return F.concat_ws("\t", "batch_no", "line_id", replace_each(F.col("line"), _ESCAPES))
 
 
-def watch_lines(spark: SparkSession, folder: str, recorded: bool = False) -> DataFrame:
-    """Stream the files that appear under ``folder`` as ``line_id``, ``batch_no`` and ``line``.
+def watch_lines(
+    spark: SparkSession,
+    folder: str,
+    recorded: bool = False,
+    archive: str | None = None,
+    names: str | None = None,
+) -> DataFrame:
+    """Stream the files that appear under ``folder``: ``line_id``, ``batch_no``, ``line``, ``file``.
 
     Recorded files hold :func:`recorded_line` lines. For plain files the first two columns are
-    null, and the consumer numbers the lines as they arrive.
+    null. ``names`` is a glob for the files to read. With ``archive``, a folder elsewhere on the same
+    file system, Spark moves consumed files there, so that it need not list them in every trigger.
     """
-    files = spark.readStream.text(folders.make(spark, folder), recursiveFileLookup=True)
+    reader = spark.readStream
+    if archive:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
+    files = reader.text(folders.make(spark, folder), pathGlobFilter=names, recursiveFileLookup=True)
+    file = F.col("_metadata.file_path").alias("file")
     if not recorded:
-        return files.selectExpr(
-            "bigint(NULL) AS line_id", "bigint(NULL) AS batch_no", "value AS line"
-        )
-    return files.select(F.split("value", "\t", 3).alias("parts")).select(
+        unknown = (F.lit(None).cast("bigint").alias(name) for name in ("line_id", "batch_no"))
+        return files.select(*unknown, F.col("value").alias("line"), file)
+    return files.select(F.split("value", "\t", 3).alias("parts"), file).select(
         integer(F.get("parts", 1)).alias("line_id"),
         integer(F.get("parts", 0)).alias("batch_no"),
         replace_each(F.get("parts", 2), _UNESCAPES).alias("line"),
+        "file",
     )

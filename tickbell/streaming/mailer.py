@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbell.operators import notifications
+from tickbell.session import cached
+from tickbell.sources.text import watch_lines
 from tickbell.streaming import triggers
-from tickbell.streaming.copies import append_first_copies
 from tickbell.streaming.triggers import DEFAULT_INTERVAL
 
 _MAIL = ["recipient", "subject", "body"]
@@ -30,25 +32,65 @@ def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_line_mailer(
     firing_lines: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
-) -> list[StreamingQuery]:
-    """Append a mail for each fired-alert text line; unusable lines go to ``folder/quarantine``.
+) -> StreamingQuery:
+    """Append a mail for each fired-alert row; unusable lines go to ``folder/quarantine``.
 
-    A line can be delivered again at any time, so every ``line_id`` is remembered for good.
-    Returns the queries for both outputs.
+    A row can be delivered again at any time, so every ``line_id``, and nothing else, is remembered
+    for good. A null id stops the job: lines without ids are for :func:`start_file_mailer`.
     """
-    mails = notifications.mails_from_lines(firing_lines)
-    outputs = {
-        "outbox": mails.where("usable").select("line_id", *_MAIL),
-        "quarantine": mails.where("NOT usable").select(firing_lines.columns),
-    }
-    return [
-        append_first_copies(
-            rows, ["line_id"], f"{folder}/{name}", f"{folder}/checkpoint/{name}", interval
-        )
-        for name, rows in outputs.items()
-    ]
+    line_id = F.coalesce("line_id", F.raise_error("a fired-alert line has no line_id"))
+    # Each task's copies of a line meet separately first, so that no task gets all of them.
+    first_copies = (
+        firing_lines.withColumns({"line_id": line_id, "lane": F.spark_partition_id()})
+        .dropDuplicates(["line_id", "lane"])
+        .drop("lane")
+        .dropDuplicates(["line_id"])
+    )
+    return _mail_lines(first_copies, ["line_id"], folder, interval)
 
 
 def read_line_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The mails of :func:`start_line_mailer`."""
     return triggers.read_appended(spark, f"{folder}/outbox", f"line_id BIGINT, {_MAIL_SCHEMA}")
+
+
+def start_file_mailer(
+    spark: SparkSession,
+    watched: str,
+    folder: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    archive: str | None = None,
+) -> StreamingQuery:
+    """Append a mail for each line of the ``part-`` files that appear anywhere under ``watched``.
+
+    Each file is consumed once, and then moved to ``archive`` if that is given. Equal lines give
+    separate mails. A mail names its ``file`` and ``run_no``, which counts the starts on ``folder``.
+    """
+    run_no = F.lit(triggers.count_start(spark, f"{folder}/checkpoint")).cast("bigint")
+    lines = watch_lines(spark, watched, archive=archive, names="part-*")
+    lines = lines.select(run_no.alias("run_no"), "file", "line")
+    return _mail_lines(lines, ["run_no", "file"], folder, interval)
+
+
+def read_file_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The mails of :func:`start_file_mailer`."""
+    schema = f"run_no BIGINT, file STRING, {_MAIL_SCHEMA}"
+    return triggers.read_appended(spark, f"{folder}/outbox", schema)
+
+
+def _mail_lines(
+    lines: DataFrame, origin: list[str], folder: str, interval: str | None
+) -> StreamingQuery:
+    """Read each trigger's lines once, for both the outbox and the quarantine."""
+
+    def append(arrived: DataFrame, trigger_no: int) -> None:
+        with cached(notifications.mails_from_lines(arrived)) as mails:
+            outputs = {
+                "quarantine": mails.where("NOT usable").select(lines.columns),
+                "outbox": mails.where("usable").select(*origin, *_MAIL),
+            }
+            for name, rows in outputs.items():
+                if not triggers.append_once(rows, f"{folder}/{name}", trigger_no):
+                    triggers.drain(rows)
+
+    return triggers.for_each_trigger(lines, append, f"{folder}/checkpoint/progress", interval)

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickbell.functions.clock import BATCH_MS, batch_start_ms, event_time
-from tickbell.operators.ticks import is_complete, preview
-from tickbell.operators.volumes import running_volumes, volume_surges
+from tickbell.operators.ticks import extend_preview, is_complete
+from tickbell.operators.volumes import last_volumes, running_volumes, volume_surges
+from tickbell.session import cached
 from tickbell.sources.change_log import ChangeLog, KeyedTable
 from tickbell.streaming import triggers
+from tickbell.streaming.arrivals import Touched, name_bytes
 from tickbell.streaming.triggers import DEFAULT_INTERVAL
 
 SILENT_BATCHES = 5
@@ -37,17 +39,19 @@ _SUMMARY_SCHEMA = f"bucket BIGINT, {_COUNTERS_SCHEMA}"
 def start_tick_preview(
     ticks: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append the first ten ticks of every batch, for operators to see what is coming in."""
+    """Keep the first ten ticks of every batch, even of one that arrives over several triggers."""
+    previews = _previews(ticks.sparkSession, folder)
 
-    def append(arrived: DataFrame, trigger_no: int) -> None:
-        triggers.append_once(preview(arrived), f"{folder}/preview", trigger_no)
+    def upsert(arrived: DataFrame, trigger_no: int) -> None:
+        shown = previews.read(trigger_no - 1).drop("version")
+        previews.upsert(extend_preview(shown, arrived), trigger_no)
 
-    return triggers.for_each_trigger(ticks, append, f"{folder}/checkpoint", interval)
+    return triggers.for_each_trigger(ticks, upsert, f"{folder}/checkpoint", interval)
 
 
 def read_tick_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The previews of all batches so far."""
-    return triggers.read_appended(spark, f"{folder}/preview", _PREVIEW_SCHEMA)
+    return _previews(spark, folder).read().drop("version")
 
 
 def start_silence_warnings(
@@ -89,12 +93,16 @@ def start_volume_surges(
     ticks: DataFrame, usual_volumes: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append one alert when a symbol's session volume passes a tenth of its usual day's."""
-    totals = ChangeLog(ticks.sparkSession, f"{folder}/checkpoint/totals", _TOTAL_SCHEMA)
+    spark = ticks.sparkSession
+    totals = ChangeLog(spark, f"{folder}/checkpoint/totals", _TOTAL_SCHEMA, last_volumes)
 
     def handle(traded: DataFrame, trigger_no: int) -> None:
-        totals.replace(running_volumes(traded, totals.rows(trigger_no - 1)), trigger_no)
-        surges = volume_surges(totals.rows(trigger_no), usual_volumes)
-        triggers.append_once(surges, f"{folder}/surges", trigger_no)
+        with cached(traded.select("symbol").distinct()) as symbols:
+            touched = Touched(symbols, symbols.agg(F.sum(name_bytes("symbol"))).first()[0] or 0)
+            earlier = touched.select_from(totals.rows(trigger_no - 1))
+            totals.append(running_volumes(traded, earlier), trigger_no)
+            surges = volume_surges(totals.version(trigger_no), touched.select_from(usual_volumes))
+            triggers.append_once(surges, f"{folder}/surges", trigger_no)
 
     return triggers.for_each_trigger(ticks, handle, f"{folder}/checkpoint/progress", interval)
 
@@ -136,6 +144,10 @@ def read_hot_symbols(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _previews(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/preview", _PREVIEW_SCHEMA, ["batch_no", "place"])
+
+
 def _summaries(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/summaries", _SUMMARY_SCHEMA, ["bucket"])
 

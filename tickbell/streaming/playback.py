@@ -65,10 +65,9 @@ class Playback:
         self._inputs.append(name)
         return watch_table(self._spark, self._watched(name), rows.schema.toDDL())
 
-    def text_feeds(self, feed_lines: DataFrame, recorded: bool = True) -> list[str]:
-        """Stage raw feed lines and return the tick, rule and portfolio folders they will fill."""
-        line = recorded_line() if recorded else F.col("line")
-        rows = feed_lines.where(F.col("feed").isin(*FEEDS)).withColumn("line", line)
+    def text_feeds(self, feed_lines: DataFrame) -> list[str]:
+        """Stage recorded lines and return the tick, rule and portfolio folders they will fill."""
+        rows = feed_lines.where(F.col("feed").isin(*FEEDS)).withColumn("line", recorded_line())
         self._stage(rows, "feeds", "text", columns=["feed", "line"], folders_by=["feed"])
         names = [f"feeds/feed={feed}" for feed in FEEDS]
         self._inputs.extend(names)
@@ -87,13 +86,6 @@ class Playback:
             for _ in self.waves():
                 catch_up(start, *args, **options)
 
-    def trickle(self, pause_s: float) -> None:
-        """Deliver everything against the clock, one input's wave at a time."""
-        for wave in range(self._n_waves):
-            for name in self._inputs:
-                self._deliver(name, wave)
-                time.sleep(pause_s)
-
     def _stage(
         self,
         rows: DataFrame,
@@ -112,3 +104,21 @@ class Playback:
 
     def _watched(self, name: str) -> str:
         return f"{self._folder}/watched/{name}"
+
+
+def trickle_feeds(feed_lines: DataFrame, staging: str, watched: str, pause_s: float) -> None:
+    """Land each batch of each feed as a plain file under ``watched/<feed>``, ``pause_s`` apart."""
+    spark = feed_lines.sparkSession
+    (
+        feed_lines.where(F.col("feed").isin(*FEEDS))
+        .repartition(shuffle_partitions(feed_lines), "batch_no", "feed")
+        .sortWithinPartitions("batch_no", "feed", "line_id")
+        .select("batch_no", "feed", "line")
+        .write.partitionBy("batch_no", "feed")
+        .text(staging)
+    )
+    for batch in sorted(folders.children(spark, staging), key=lambda name: int(name.split("=")[1])):
+        for feed in folders.children(spark, f"{staging}/{batch}"):
+            target = f"{watched}/{feed.removeprefix('feed=')}/{batch}"
+            folders.move(spark, f"{staging}/{batch}/{feed}", target)
+            time.sleep(pause_s)

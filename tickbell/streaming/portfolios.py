@@ -24,8 +24,10 @@ def start_portfolio_ticks(
     """Append a tick for a portfolio in every batch in which its value changes."""
 
     def handle(step: Step, trigger_no: int) -> None:
-        changes = step.new(portfolios.as_ticks(step.value_steps()))
-        triggers.append_once(changes, f"{folder}/ticks", trigger_no)
+        so_far = "(PARTITION BY portfolio ORDER BY batch_no ROWS UNBOUNDED PRECEDING)"
+        changes = step.touched.select_from(step.changes, "portfolio")
+        values = changes.withColumn("total_value", portfolios.running_value(so_far))
+        triggers.append_once(step.new(portfolios.as_ticks(values)), f"{folder}/ticks", trigger_no)
 
     return for_each_step(events, handle, folder, interval)
 
@@ -42,7 +44,8 @@ def start_priced_holdings(
     holdings = _holdings(events.sparkSession, folder)
 
     def handle(step: Step, trigger_no: int) -> None:
-        marked = portfolios.marked_holdings(step.lots, step.picked)
+        lots, picked = map(step.touched.select_from, (step.lots, step.picked))
+        marked = portfolios.marked_holdings(lots, picked)
         holdings.upsert(step.new(marked, "changed_batch").drop("changed_batch"), trigger_no)
 
     return for_each_step(events, handle, folder, interval)

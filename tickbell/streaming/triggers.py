@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickbell.session import overriding
@@ -22,33 +22,6 @@ _STATE_STORE_SETTINGS = {
 }
 
 
-class TriggerTuning:
-    """Fit a streaming query's private session to the amount of work in each trigger.
-
-    A trigger of a few thousand rows spends its time on scheduling tasks and planning again between
-    stages, so it gets few tasks and a fixed plan. Larger ones keep the session's own settings.
-    """
-
-    SMALL_ROWS = 100_000
-    _WHEN_SMALL = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.codegen.wholeStage": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.shuffle.partitions": "1",
-    }
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._conf = spark.conf
-        self._as_given = {name: self._conf.get(name) for name in self._WHEN_SMALL}
-
-    def expect(self, n_rows: int) -> bool:
-        """Prepare for a trigger whose steps handle at most ``n_rows``; tell if that is small."""
-        small = n_rows <= self.SMALL_ROWS
-        for name, value in (self._WHEN_SMALL if small else self._as_given).items():
-            self._conf.set(name, value)
-        return small
-
-
 def for_each_trigger(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -68,18 +41,22 @@ def for_each_update(
 ) -> StreamingQuery:
     """Hand ``store`` the rows that a stateful stream changed in each trigger.
 
-    ``store`` returns false if it had stored that trigger before a crash. Spark's state advances
-    only as the rows are computed, so they are then computed here.
+    ``store`` returns false if it had stored that trigger before a crash.
     """
 
     def store_or_drain(rows: DataFrame, trigger_no: int) -> None:
         if not store(rows, trigger_no):
-            rows.write.format("noop").mode("append").save()
+            drain(rows)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_or_drain)
     return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
+def drain(rows: DataFrame) -> None:
+    """Compute the rows of a repeated trigger, since Spark's state advances only as they are."""
+    rows.write.format("noop").mode("append").save()
+
+
 def append_to_table(
     stream: DataFrame, table: str, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
@@ -108,9 +85,21 @@ def trigger_folder(folder: str, trigger_no: int) -> str:
 def append_once(
     rows: DataFrame, folder: str, trigger_no: int, folders_by: Sequence[str] = ()
 ) -> bool:
-    """Add a trigger's rows to ``folder``; false if an earlier attempt has done so."""
-    writer = folder_writer(rows, folders_by)
-    return folders.publish(rows.sparkSession, writer, trigger_folder(folder, trigger_no))
+    """Add a trigger's rows to ``folder``; false if an earlier attempt has done so.
+
+    A trigger without rows leaves no folder, so a quiet job gives its readers nothing to list.
+    """
+    counted = Observation()
+    writer = folder_writer(rows, folders_by, counted)
+    path = trigger_folder(folder, trigger_no)
+    return folders.publish(rows.sparkSession, writer, path, lambda: counted.get["n_rows"] > 0)
+
+
+def count_start(spark: SparkSession, checkpoint: str) -> int:
+    """Note that a job has been started on ``checkpoint``, and tell how often it has, from 1."""
+    run_no = len(folders.children(spark, f"{checkpoint}/runs")) + 1
+    folders.make(spark, f"{checkpoint}/runs/{run_no}")
+    return run_no
 
 
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
