@@ -20,11 +20,12 @@ def test_components_of_a_long_path_a_wide_star_and_random_links(spark, rng):
 
 
 def test_crowded_and_small_buckets_choose_their_hubs_alike(spark):
-    crowded = [(1, node, 5 if node in (700, 900) else 1) for node in range(3000)]
-    small = [(2, 30, 1), (2, 10, 1), (2, 20, 1), (3, 1, 1), (3, 2, 4), (4, 8, 1)]
-    members = spark.createDataFrame(crowded + small, "bucket BIGINT, node BIGINT, copies BIGINT")
-    expected = [(1, node, 700) for node in range(3000) if node != 700]
-    assert rows_of(stars(members)) == [*expected, (2, 20, 10), (2, 30, 10), (3, 1, 2)]
+    crowded = [(1, node) for node in range(3000)]
+    small = [(2, 30), (2, 10), (2, 20), (3, 1), (3, -2), (4, 8)]
+    members = spark.createDataFrame(crowded + small, "bucket BIGINT, node BIGINT")
+    expected = [(1, node, 0) for node in range(1, 3000)] + [(2, 20, 10), (2, 30, 10), (3, 1, -2)]
+    with Workspace(spark, "test") as work:
+        assert rows_of(stars(members, work)) == expected
 
 
 def test_a_workspace_removes_its_own_tables(spark):

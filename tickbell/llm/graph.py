@@ -12,28 +12,23 @@ _CROWD_SAMPLE = 0.02
 _EDGES_PER_TASK = 500_000
 
 
-def stars(members: DataFrame) -> DataFrame:
-    """Tie each ``node`` of a ``bucket`` to that bucket's ``hub``: one edge per member, not per pair.
+def stars(members: DataFrame, work: Workspace) -> DataFrame:
+    """Tie each ``node`` of a ``bucket`` to its least one, the ``hub``: one edge per member.
 
-    The hub is the node with the most ``copies``, which is the likeliest original, and then the
-    least. It gets no row itself. Crowded buckets find their hub by partial aggregation and are
-    never brought together; a sample only decides which buckets go that way.
+    The hub gets no row itself. Crowded buckets find their hub by partial aggregation and are never
+    brought together; a sample only decides which buckets go that way.
     """
     n_lanes = LANES_PER_PARTITION * shuffle_partitions(members)
     sampled = members.select("bucket").sample(_CROWD_SAMPLE, seed=0).groupBy("bucket").count()
-    # Fewer than n_lanes buckets can each hold more than a lane's share, which bounds the broadcasts.
-    crowded = sampled.where(F.col("count") * n_lanes > sampled.select(F.sum("count")).scalar())
-    crowd_hubs = (
-        members.join(F.broadcast(crowded), "bucket", "semi")
-        .groupBy("bucket")
-        .agg(F.min_by("node", F.struct(-F.col("copies"), "node")).alias("crowd_hub"))
-    )
-    lane = F.when(F.col("crowd_hub").isNotNull(), F.col("node"))
-    best_first = Window.partitionBy("bucket", lane).orderBy(F.desc("copies"), "node")
-    local_hub = F.first("node").over(best_first.rowsBetween(Window.unboundedPreceding, 0))
+    # Fewer than n_lanes buckets can each exceed a lane's share, which bounds the broadcasts.
+    is_crowded = F.col("count") * n_lanes > sampled.select(F.sum("count")).scalar()
+    crowded = F.broadcast(work.store(sampled.where(is_crowded).repartition(1)))
+    crowds = members.join(crowded, "bucket", "semi")
+    crowd_hubs = crowds.groupBy("bucket").agg(F.min("node").alias("hub"))
     return (
-        members.join(F.broadcast(crowd_hubs), "bucket", "left")
-        .select("bucket", "node", F.coalesce("crowd_hub", local_hub).alias("hub"))
+        members.join(crowded, "bucket", "anti")
+        .withColumn("hub", F.min("node").over(Window.partitionBy("bucket")))
+        .union(members.join(F.broadcast(crowd_hubs), "bucket"))
         .where("node != hub")
     )
 

@@ -1,16 +1,16 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus. No Python workers are used.
 
-Equal lines are folded first. Each distinct line gets a MinHash signature of its character shingles
-under one permutation: the hashes lie on a ring, and a band is the ``BAND_ROWS`` least hashes
-counted from one of ``N_BANDS`` evenly spaced points. Two lines of Jaccard similarity ``j`` agree in
-a band with probability close to ``j ** BAND_ROWS``, for the price of one sort instead of sixty
-hash functions. At 0.8 they share a band 99 times in 100, and at 0.9 all but always. Each member of
+Equal lines are folded first. Each distinct line gets a MinHash signature of its character shingles,
+for which a shingle is hashed once and competes in one of sixty bins. A line too short to fill the
+bins goes through further rounds of hashing (Dahlgaard et al., "Fast Similarity Sketching", 2017).
+Lines of Jaccard similarity ``j`` agree in a band of five bins with probability about ``j ** 5``:
+at 0.8 they share one of the twelve bands 99 times in 100, and at 0.9 all but always. Each member of
 a band's bucket is compared exactly with the bucket's hub, and union-find joins the confirmed links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from tickbell.llm.expressions import WORD, given
 from tickbell.llm.graph import components, stars
 from tickbell.llm.steps import Workspace, stored
+from tickbell.operators.skew import shuffle_partitions
+from tickbell.session import overriding
 
 SHINGLE_CHARS = 8
 SIMILARITY_PERCENT = 80
 N_BANDS = 12
 BAND_ROWS = 5
-_RING = 1 << 32
+# A line is hashed until it has offered about three values per bin.
+_LEAST_VALUES = 3 * N_BANDS * BAND_ROWS
 _CHAR_BYTES = 4
 _PLACE = ("doc_id", "text_hash", "line_no")
 
@@ -45,8 +48,11 @@ def dedup_lines(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
     )
     with Workspace(docs.sparkSession, "lines") as work:
-        distinct = work.store(_distinct_lines(rows, shingle_chars))
-        edges = stars(distinct.select(F.explode("bands").alias("bucket"), "node", "copies"))
+        with overriding(docs.sparkSession, _sketch_settings(docs)):
+            sketches = work.store(_sketches(_distinct_lines(rows), shingle_chars))
+        distinct = sketches.drop("buckets")
+        members = sketches.select(F.explode("buckets").alias("bucket"), "node")
+        edges = stars(members.where("bucket IS NOT NULL"), work)
         pairs = work.store(edges.select("node", "hub").distinct())
         candidates = work.store(_with_lines(distinct.join(_ends(pairs), "node", "semi"), rows))
         roots = components(_confirmed(pairs, candidates, percent, shingle_chars), work)
@@ -56,48 +62,81 @@ def dedup_lines(
     return _rebuilt(rows, kept)
 
 
-def _shingles(line: Column | str, width: int, value: Callable[[Column], Column]) -> Column:
-    """A ``value`` for every shingle. In UTF-32 a shingle is found without scanning up to it."""
-    n_bytes = _CHAR_BYTES * width
+def _sketch_settings(docs: DataFrame) -> dict[str, str]:
+    """A line's bands take about four times its text while they are built, so tasks get less."""
+    return {
+        "spark.sql.shuffle.partitions": str(4 * shuffle_partitions(docs)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+    }
 
-    def cut(wide: Column) -> Column:
-        last = F.greatest(F.length(wide) - n_bytes + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: value(F.substring(wide, start, n_bytes)))
 
-    return given(F.encode(line, "UTF-32"), cut)
+def _has_word(line: Column) -> Column:
+    return (F.ascii(line) > ord(" ")) | line.rlike(WORD)
 
 
-def _distinct_lines(rows: DataFrame, shingle_chars: int) -> DataFrame:
-    """Each distinct line as ``node``, its first place, its number of ``copies`` and its ``bands``."""
+def _shingle_starts(wide: Column, width: int) -> Column:
+    """Where the shingles of a UTF-32 line start. In that form they are found without scanning."""
+    last = F.greatest(F.length(wide) - _CHAR_BYTES * width + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+
+
+def _distinct_lines(rows: DataFrame) -> DataFrame:
+    """Each distinct ``line`` with its ``key``, its first place and its ``rarity`` from 0 to 15."""
     lines = rows.select(
         "doc_id", "text_hash", F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
     )
-    folded = (
-        lines.where(F.col("line").rlike(WORD))
-        .groupBy(F.xxhash64("line").alias("node"), "line")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
+    return (
+        lines.where(_has_word(F.col("line")))
+        .groupBy(F.xxhash64("line").alias("key"))
+        .agg(
+            F.min(F.struct(*_PLACE, "line")).alias("first"),
+            F.expr("greatest(15 - int(log2(count(*))), 0) AS rarity"),
+        )
+        .select("key", "first.*", "rarity")
     )
-    # Shingles take odd values and band origins even ones, so the two never coincide.
-    hashes = _shingles("line", shingle_chars, lambda shingle: F.crc32(shingle).bitwiseOR(1))
-    origins = [F.lit(2 * (_RING // 2 * band // N_BANDS)).cast("long") for band in range(N_BANDS)]
 
-    def band_key(band: int) -> Column:
-        places = (F.pmod(F.col("starts")[band] + row, F.size("ring")) for row in range(BAND_ROWS))
-        return F.xxhash64(*(F.col("ring")[place] for place in places))
 
-    def starts(merged: Column) -> Column:
-        return F.array(*(F.array_position(merged, at) - 1 - band for band, at in enumerate(origins)))
+def _sketches(lines: DataFrame, width: int) -> DataFrame:
+    """Each line's ``node``, its place, and the ``buckets`` of the bands that shingles fell in.
+
+    Nodes begin with how rare their line is, so that a bucket's hub is the likeliest original. The
+    first aggregate runs once per shingle and pays for every key column, so the line's other fields
+    pass through it as the values of a band -1.
+    """
+    wide = F.col("wide")
+    n_shingles = F.greatest(F.length(wide) / _CHAR_BYTES - width + 1, F.lit(1))
+    rounds = F.sequence(F.lit(-1), F.ceil(_LEAST_VALUES / n_shingles) - 1)
+    starts = F.when(F.col("round") >= 0, _shingle_starts(wide, width)).otherwise(F.lit([1]))
+    draw = F.xxhash64(F.substring(wide, F.col("start"), _CHAR_BYTES * width), "round")
+    # A value is its bin, its round and its draw, from the top bits down. Flipping the bin's bits
+    # makes a bin's own values the least, and lets another bin stand in for an empty one.
+    value = f"shiftleft(draw % {BAND_ROWS}, 56) | shiftleft(round, 48) | draw"
+    fields, bins = (*_PLACE, "rarity"), [f"bin_{row}" for row in range(BAND_ROWS)]
+    minima = (
+        f"min(IF(round < 0, {field}, value ^ {row << 56}L)) AS {name}"
+        for row, (name, field) in enumerate(zip_longest(bins, fields, fillvalue=0))
+    )
+
+    def of_band(band: int, column: str) -> Column:
+        return F.max(F.when(F.col("band") == band, F.col(column)))
 
     return (
-        folded.withColumn("ring", F.sort_array(F.array_distinct(hashes)))
-        .withColumn("starts", given(F.sort_array(F.concat("ring", F.array(*origins))), starts))
-        .select(
-            "node",
-            "first.*",
-            "copies",
-            F.array_distinct(F.array(*map(band_key, range(N_BANDS)))).alias("bands"),
+        lines.withColumn("wide", F.encode("line", "UTF-32"))
+        .withColumn("round", F.explode(rounds))
+        .withColumn("start", F.explode(starts))
+        .withColumn("draw", F.shiftrightunsigned(draw, 16))
+        .withColumn("value", F.expr(value))
+        .groupBy("key", F.expr(f"IF(round < 0, -1, draw % {N_BANDS}) AS band"))
+        .agg(*map(F.expr, minima))
+        .withColumn("bucket", F.xxhash64(*bins))
+        .groupBy("key")
+        .agg(
+            F.array(*(of_band(band, "bucket") for band in range(N_BANDS))).alias("buckets"),
+            *(of_band(-1, name).alias(field) for name, field in zip(bins, fields)),
         )
+        .withColumn("node", F.expr("shiftleft(rarity - 8, 60) | shiftrightunsigned(key, 4)"))
+        .selectExpr("node", "doc_id", "text_hash", "int(line_no) AS line_no", "buckets")
     )
 
 
@@ -108,7 +147,8 @@ def _ends(edges: DataFrame) -> DataFrame:
 def _by_document(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     """Join the documents to a table with at most one row for each."""
     facts = facts.withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"})
-    return rows.join(facts, F.expr("doc_id <=> own_id AND text_hash = own_hash"), how)
+    same_document = F.expr("doc_id <=> own_id AND text_hash = own_hash")
+    return rows.join(facts.hint("shuffle_hash"), same_document, how)
 
 
 def _with_lines(nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -124,21 +164,33 @@ def _with_lines(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     return _by_document(rows, wanted, "inner").select("doc_id", "text_hash", fetched).distinct()
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, shingle_chars: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 
-    def shingle_set(line: str) -> Column:
-        return F.array_distinct(_shingles(line, shingle_chars, F.xxhash64))
+    def shingles(line: str) -> Column:
+        def cut(wide: Column) -> Column:
+            return F.transform(
+                _shingle_starts(wide, width),
+                lambda start: F.xxhash64(F.substring(wide, start, _CHAR_BYTES * width)),
+            )
+
+        return given(F.encode(line, "UTF-32"), cut)
 
-    def similar(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        return 100 * shared >= percent * (F.size(sets[0]) - shared + F.size(sets[1]))
+    def similar(size: str, hub_size: str) -> str:
+        return f"100L * ({size} - n_union + {hub_size}) >= {percent}L * n_union"
 
     both = pairs.join(lines.select("node", "line"), "node").join(
         lines.selectExpr("node AS hub", "line AS hub_line"), "hub"
     )
-    sets = F.array(shingle_set("line"), shingle_set("hub_line"))
-    return both.where(given(sets, similar)).select("node", "hub")
+    # Generators keep the optimizer from computing these again for each use.
+    lists = F.struct(shingles("line").alias("own"), shingles("hub_line").alias("other"))
+    return (
+        both.select("node", "hub", F.inline(F.array(lists)))
+        .selectExpr("*", "explode(array(size(array_union(own, other)))) AS n_union")
+        .where(similar("size(own)", "size(other)"))
+        .where(similar("size(array_distinct(own))", "size(array_distinct(other))"))
+        .select("node", "hub")
+    )
 
 
 def _later_members(roots: DataFrame, lines: DataFrame) -> DataFrame:
@@ -160,7 +212,7 @@ def _rebuilt(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """Every document with only its ``kept`` lines and its blank ones."""
 
     def rebuild(lines: Column) -> Column:
-        blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: ~lines[i].rlike(WORD))
+        blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: ~_has_word(lines[i]))
 
         def join(numbers: Column) -> Column:
             return F.struct(

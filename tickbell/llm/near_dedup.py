@@ -30,6 +30,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 LEAST_SHARED_BANDS = 5
 BLOCK_BYTES = 1 << 20
+_LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 
 
 def near_duplicates(
@@ -50,23 +51,19 @@ def near_duplicates(
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         sketches = work.store(_sketches(texts, shingle_words))
         nodes = work.store(_fold_equal_sets(sketches))
-        edges = work.store(stars(nodes.select(F.explode("bands").alias("bucket"), "node", "copies")))
-        members = edges.select("bucket", "node").union(edges.select("bucket", "hub").distinct())
-        in_a_star = edges.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-        candidates = work.store(texts.toDF("node", "text").join(in_a_star, "node", "semi").distinct())
-
+        banded = nodes.select(F.explode("bands").alias("bucket"), "node")
+        edges = work.store(stars(banded, work))
+        tied = edges.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
+        candidates = work.store(texts.toDF("node", "text").join(tied, "node", "semi").distinct())
         pairs = edges.select("node", "hub").distinct()
         roots = components(_confirmed(pairs, candidates, percent, shingle_words), work)
-        unsettled = _neighbourhoods(work.store(with_root(members, roots, "node", "component")), work)
-        unsettled = work.store(unsettled.join(candidates, "node"))
+
+        members = edges.select("bucket", "node").union(edges.select("bucket", "hub").distinct())
+        members = work.store(with_root(members, roots, "node", "component"))
+        unsettled = work.store(_neighbourhoods(members, work).join(candidates, "node"))
         missed = _missed_links(unsettled, work, percent, shingle_words, block_bytes)
         roots = components(roots.union(missed), work)
-
-        labels = with_root(nodes.select("fingerprint", "node"), roots, "node", "component_id")
-        linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        labelled = sketches.where(linkable).join(labels, "fingerprint")
-        alone = sketches.where(~linkable).select("doc_id", "n_shingles", "doc_id")
-        result = stored(labelled.select("doc_id", "n_shingles", "component_id").union(alone), "groups")
+        result = stored(_labelled(sketches, nodes, roots), "groups")
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -97,13 +94,20 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
 
 def _fold_equal_sets(sketches: DataFrame) -> DataFrame:
     return (
-        sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        sketches.where(_LINKABLE)
         .groupBy("fingerprint")
-        .agg(
-            F.min("doc_id").alias("node"),
-            F.count("*").alias("copies"),
-            F.any_value("bands").alias("bands"),
-        )
+        .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"))
+    )
+
+
+def _labelled(sketches: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Every document with the root of the node that it was folded into, or else its own id."""
+    labels = with_root(nodes.select("fingerprint", "node"), roots, "node", "component_id")
+    return (
+        sketches.where(_LINKABLE)
+        .join(labels, "fingerprint")
+        .select("doc_id", "n_shingles", "component_id")
+        .union(sketches.where(f"NOT ({_LINKABLE})").select("doc_id", "n_shingles", "doc_id"))
     )
 
 
@@ -116,7 +120,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) ->
             sets = shingles.shingle_sets(distinct.dictionary, width)
             own, hub = distinct.indices.to_numpy().reshape(2, -1)
             sizes = np.fromiter(map(len, sets), np.int64)
-            shared = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(own, hub)])
+            common = (np.intersect1d(sets[a], sets[b], True) for a, b in zip(own, hub))
+            shared = np.fromiter(map(len, common), np.int64)
             similar = shingles.are_similar(shared, sizes[own], sizes[hub], percent)
             yield batch.select(["node", "hub"]).filter(similar)
 
@@ -128,7 +133,7 @@ def _neighbourhoods(members: DataFrame, work: Workspace) -> DataFrame:
     """``node``, ``component`` and ``neighbourhood`` of the nodes that may have a missed link.
 
     The ends of such a link share ``LEAST_SHARED_BANDS`` buckets that span components. They still
-    meet if each node leaves its largest few, which is where common passages bring strangers together.
+    meet if each node leaves its largest few, where common passages bring strangers together.
     """
     spanning = (
         members.groupBy("bucket")

@@ -56,8 +56,10 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as stored."""
         name = self._next_name()
+        # These tables are mostly hashes, for which a dictionary is built in vain.
+        writer = rows.write.format("parquet").option("parquet.enable.dictionary", "false")
         with overriding(self._spark, _STEP_SETTINGS):
-            self._publisher.publish(rows.write.format("parquet"), name)
+            self._publisher.publish(writer, name)
         return self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
 
     def store_measuring(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
