@@ -47,7 +47,8 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
 def document_table(rows: Iterable[tuple]) -> pa.Table:
     """Documents from ``(doc_id, text)`` or ``(doc_id, text, source)``."""
     full = [(i, text, "en", (*rest, "web")[0], len(text or "")) for i, text, *rest in rows]
-    return pa.Table.from_pylist([dict(zip(DOCUMENT_SCHEMA.names, r)) for r in full], DOCUMENT_SCHEMA)
+    records = [dict(zip(DOCUMENT_SCHEMA.names, row)) for row in full]
+    return pa.Table.from_pylist(records, DOCUMENT_SCHEMA)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -17,11 +17,11 @@ PAGE_SCHEMA = "page_id BIGINT, url STRING, html STRING"
 TEMPLATES = {
     "semantic": """<header><h1>The Site</h1></header><nav>{links}</nav><main><article>
         <header><h1>{title}</h1></header>{body}<div class="ad-slot">{noise}</div>
-        <footer>{noise}</footer></article><section id=comments><article>{chatter}</article></section>
-        </main><aside>{noise}</aside><form><label>Name</label><input></form>""",
-    "anonymous": """<div>Welcome to our site</div><div>{links}</div><div><div><h1>{title}</h1>{body}
-        <p>Please tell your friends about us.</p></div><div>We have been here since 1999.</div></div>
-        <div>Copyright {noise}</div>""",
+        <footer>{noise}</footer></article><section id=comments><article>{chatter}</article>
+        </section></main><aside>{noise}</aside><form><label>Name</label><input></form>""",
+    "anonymous": """<div>Welcome to our site</div><div>{links}</div><div><div><h1>{title}</h1>
+        {body}<p>Please tell your friends about us.</p></div>
+        <div>We have been here since 1999.</div></div><div>Copyright {noise}</div>""",
     "obscure names": """<div class="x1">{links}</div>{banner}<div class="wrap has-sidebar">
         <div class="qa"><h1>{title}</h1><div class="qb">{body}</div><div class="qc">Print this</div>
         </div><div class="qd"><div class="qe">{noise}</div><div class="qe">{noise} too</div></div>

@@ -53,8 +53,8 @@ def test_many_tiles_and_merge_levels_with_ties_and_repeated_rows(spark, rng, exc
     rows = [(i, rng.choices([-1, 0, 1], k=rng.choice([0, 2, 3, 3]))) for i in range(200)]
     rows += [*rows[:20], *((i, [1, 1, 1]) for i in range(200, 300))]
     probes = rows[:200:5]
-    sides = (corpus.with_clashes(vectors(spark, [*side, (None, [9])])) for side in (probes * 2, rows))
-    found = top_k(*sides, 7, exclude_self, side_values=60, fan_in=3)
+    sides = (vectors(spark, [*side, (None, [9])]) for side in (probes * 2, rows))
+    found = top_k(*map(corpus.with_clashes, sides), 7, exclude_self, side_values=60, fan_in=3)
     assert_same_rows(found.collect(), brute_force(probes, rows, 7, exclude_self))
 
 

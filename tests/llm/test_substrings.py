@@ -1,7 +1,7 @@
 """Repeated passages against a count of every window."""
 
-import hashlib
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -35,7 +35,7 @@ def assert_matches(result, rows, width=35):
 def test_stored_and_odd_documents_give_the_digest_of_their_kept_words(spark, larger_dir, tmp_path):
     rows = [*corpus.stored_texts(larger_dir).items(), *enumerate(ODD_TEXTS, 10**6)]
     folder = corpus.folder_with(tmp_path, documents=corpus.document_table(rows))
-    expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in brute_force(rows)]
+    expected = [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in brute_force(rows)]
     assert_same_rows(queries.repeated_passages(spark, folder).drop("spans").collect(), expected)
 
 

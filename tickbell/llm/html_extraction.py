@@ -38,9 +38,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     Rows with null or repeated ids each get their own result, and other columns are ignored.
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
-    hosted = pages.select(
-        "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.xxhash64(host).alias("host")
-    )
+    html = F.coalesce("html", F.lit(""))
+    hosted = pages.select("page_id", "url", html.alias("html"), F.xxhash64(host).alias("host"))
     # At most MAX_SPLIT_HOSTS hosts can each exceed this many pages, which bounds the broadcast.
     lane_pages = max(cohort_pages, math.ceil(pages.count() / MAX_SPLIT_HOSTS))
     lanes = hosted.groupBy("host").agg(F.ceil(F.count("*") / lane_pages).alias("lanes"))

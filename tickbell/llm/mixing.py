@@ -78,7 +78,7 @@ def mix_sources(
     seed: int = 0,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
-    """One row per draw: the document, ``n_tokens``, ``epoch``, ``position``, ``weight``, ``exponent``.
+    """The drawn documents, with ``n_tokens``, ``epoch``, ``position``, ``weight`` and ``exponent``.
 
     ``tokens`` gives a document's size, by default its number of words. Documents are drawn whole,
     if their middle falls within the quota, so each source is off by half a document at most. None
@@ -124,5 +124,6 @@ def _schedule(blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
         .withColumn("epoch", F.expr("explode(sequence(0, int((quota - 1) div tokens)))"))
         .withColumn("turn", F.xxhash64(F.lit(seed), "source", "epoch", "block"))
     )
-    ordered = aggregate_earlier(readings, ["source"], ["epoch", "turn", "block"], "sum", "size", "start")
+    order = ["epoch", "turn", "block"]
+    ordered = aggregate_earlier(readings, ["source"], order, "sum", "size", "start")
     return ordered.where("start < quota").drop("turn", "size", "tokens")

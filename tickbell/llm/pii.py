@@ -134,7 +134,8 @@ def trusted_patterns(graph: DataFrame, seeds: DataFrame | None, work: Workspace)
             .join(patterns, "pattern")
             .select("value", DECAY * F.col("confidence"))
         )
-        scores = work.store(known.union(inferred).groupBy("value").agg(F.max("score").alias("score")))
+        best = known.union(inferred).groupBy("value").agg(F.max("score").alias("score"))
+        scores = work.store(best)
 
 
 def formatted_spans(text: Column) -> Column:
@@ -179,8 +180,8 @@ def _matches(text: Column, pattern: str) -> Column:
     def locate(values: Column) -> Column:
         def between(gaps: Column) -> Column:
             def found(end: Column, i: Column) -> Column:
-                start = end - F.length(values[i])
-                return _record(value=values[i], start=start, end=end, before=gaps[i], after=gaps[i + 1])
+                place = {"start": end - F.length(values[i]), "end": end}
+                return _record(value=values[i], **place, before=gaps[i], after=gaps[i + 1])
 
             steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
             return F.transform(running_sums(steps.cast("array<bigint>")), found)
@@ -203,9 +204,10 @@ def _mentions(text: Column) -> Column:
             patterns=_patterns(found["before"], found["after"]),
         )
 
-    tokens = _matches(text, _IDENTIFIER)
-    long_enough = F.filter(tokens, lambda found: F.length(found["value"]) >= _LEAST_IDENTIFIER_CHARS)
-    return F.transform(long_enough, describe)
+    def is_long_enough(found: Column) -> Column:
+        return F.length(found["value"]) >= _LEAST_IDENTIFIER_CHARS
+
+    return F.transform(F.filter(_matches(text, _IDENTIFIER), is_long_enough), describe)
 
 
 def _prior(value: Column) -> Column:
@@ -225,6 +227,5 @@ def _patterns(before: Column, after: Column) -> Column:
     two_words = F.regexp_substr(left, F.lit(r"\p{L}++\P{L}++\p{L}++\P{L}*+$"))
     next_word = F.regexp_substr(right, F.lit(r"^\P{L}*+\p{L}++"))
     slot = F.lit("{}")
-    return F.array_compact(
-        F.array(F.concat(one_word, slot), F.concat(two_words, slot), F.concat(one_word, slot, next_word))
-    )
+    contexts = [(one_word, slot), (two_words, slot), (one_word, slot, next_word)]
+    return F.array_compact(F.array(*(F.concat(*parts) for parts in contexts)))

@@ -45,7 +45,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's basic counts, whether it is too short or repetitive, and whether it stays."""
+    """Every document's basic counts, whether it is too short or repetitive, and its verdict."""
     docs = read_corpus_table(spark, data_dir, "documents")
     judged = quality.judge_quality(docs, report=_REPORTED_SIGNALS)
     base_failed = quality.TOO_SHORT.rejects(judged) | quality.REPEATED_PHRASES.rejects(judged)

@@ -188,12 +188,12 @@ def _without(shard: pa.Table, words: Words, removed: np.ndarray) -> pa.Table:
     n_removed = sums_between(removed, words.bounds)
     texts, spans = [], []
     for row, (first, last) in enumerate(pairwise(words.bounds.tolist())):
-        edges = []
+        edges, end = [], offsets[row + 1]
         if n_removed[row]:
-            edges = np.flatnonzero(np.diff(removed[first:last], prepend=False, append=False)).tolist()
-        end = offsets[row + 1]
-        cuts = [offsets[row], *(words.starts[first + e] if first + e < last else end for e in edges)]
-        texts.append(b"".join(data[a:b] for a, b in zip(cuts[::2], [*cuts[1::2], end])))
+            edges = np.flatnonzero(np.diff(removed[first:last], prepend=False, append=False))
+        cuts = (words.starts[first + edge] if first + edge < last else end for edge in edges)
+        cuts = [offsets[row], *cuts, end]
+        texts.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
         spans.append(list(zip(edges[::2], edges[1::2])))
     return pa.table(
         {

@@ -53,7 +53,7 @@ class _Wrapper:
         for tree in trees:
             self._merge(template, tree, {})
         self._n_witnesses = self._count_texts(trees)
-        self._varying = self._varying_blocks(trees)
+        self._varying = self._varying_blocks()
         shares: dict[_Slot, list[float]] = defaultdict(list)
         for tree in trees:
             chars: Counter[_Slot] = Counter()
@@ -108,7 +108,7 @@ class _Wrapper:
                     slot.texts[text] += 1
         return n_witnesses
 
-    def _varying_blocks(self, trees: Sequence[Node]) -> set[Node]:
+    def _varying_blocks(self) -> set[Node]:
         """The blocks that are neither constant nor in a slot that holds mostly links."""
 
         def is_template(slot: _Slot) -> bool:
@@ -120,10 +120,9 @@ class _Wrapper:
         template = set(filter(is_template, set(self._slot_of.values())))
         everywhere = max(_CONSTANT_TEXT_PAGES, _CONSTANT_TEXT_SHARE * self._n_witnesses)
         return {
-            block
-            for tree in trees
-            for block in tree.blocks()
-            if (slot := self._slot_of[block]) not in template and slot.texts[block.text] < everywhere
+            node
+            for node, slot in self._slot_of.items()
+            if node.text and slot not in template and slot.texts[node.text] < everywhere
         }
 
     def _weigh(self, node: Node, chars: Counter[_Slot]) -> int:
