@@ -132,7 +132,8 @@ def _volumes_behind(sketched: DataFrame, ticks: DataFrame, share: float) -> Data
     return (
         huge.join(sketched, "symbol")
         .where("double(volume) >= estimate")
-        .groupBy("symbol", "n_ticks", F.expr("IF(double(volume) = estimate, volume, NULL) AS volume"))
+        .withColumn("volume", F.expr("IF(double(volume) = estimate, volume, NULL)"))
+        .groupBy("symbol", "n_ticks", "volume")
         .agg(F.sum("count").alias("count"))
         .withColumn("rank", F.sum("count").over(from_the_top))
         .groupBy("symbol")

@@ -53,8 +53,8 @@ def watch_lines(
     """Stream the files that appear under ``folder``: ``line_id``, ``batch_no``, ``line``, ``file``.
 
     Recorded files hold :func:`recorded_line` lines. For plain files the first two columns are
-    null. ``names`` is a glob for the files to read. With ``archive``, a folder elsewhere on the same
-    file system, Spark moves consumed files there, so that it need not list them in every trigger.
+    null. ``names`` is a glob for the files to read. With ``archive``, a folder elsewhere on the
+    same file system, Spark moves consumed files there and need not list them in every trigger.
     """
     reader = spark.readStream
     if archive:
