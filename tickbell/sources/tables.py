@@ -67,4 +67,6 @@ def folder_writer(
 def store(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new Parquet table and return them as stored."""
     folder_writer(rows, folders_by).save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # Columns that became folders are read back last.
+    return stored.select(rows.columns) if folders_by else stored
