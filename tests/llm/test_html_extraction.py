@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import corpus
-from tests.llm.corpus import prose
+from tests.llm.corpus import edited, prose
 from tests.support import rows_of
 from tickbell.llm import queries
 from tickbell.llm.html_extraction import extract_main_text
@@ -79,6 +79,13 @@ def test_copies_of_an_article_are_not_taken_for_template(rng, name):
     assert extract_articles([page] * 20 + [other]) == [text] * 20 + [other_text]
 
 
+def test_edited_copies_keep_the_blocks_that_they_all_share(rng):
+    shared, long = [prose(rng, 5), prose(rng, 8)], prose(rng, 300)
+    texts = [[*shared, edited(rng, long, 5)] for _ in range(30)]
+    pages = ["<article><h1>{}</h1><p>{}<p>{}".format(*blocks) for blocks in texts]
+    assert extract_articles(pages) == list(map("\n".join, texts))
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

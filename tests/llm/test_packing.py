@@ -46,7 +46,7 @@ def test_stored_documents_pack_to_the_lower_bound(spark, larger_dir):
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts_whatever_the_spacing(spark, rng, vocabulary):
-    parts = [*" \n\t\r.,'s!7é… \u0085 　 \x1f😀", "the", "'ll", "<|endoftext|>"]
+    parts = [*" \n\t\r.,'s!7é…\u00a0\u0085\u2003\u3000\u1680\x1f😀", "the", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(1500)]
     texts = dict(enumerate([*texts, *ODD_TEXTS, prose(rng, 30_000), " a" * 15, " a" * 16]))
     path = tokenizer_file(vocabulary)

@@ -9,8 +9,9 @@ from dataclasses import dataclass, field
 from tickbell.llm.page_tree import HEADLINE, TEXT, Node, parse_page
 
 # A page is evidence for the template only if this share of its text is new, so that copies of one
-# article do not make that article look constant.
-_LEAST_NEW_SHARE = 0.1
+# article do not make that article look constant. A block that starts or ends like an earlier one
+# is taken for an edit of it.
+_LEAST_NEW_SHARE, _BLOCK_END_CHARS = 0.1, 24
 # A slot is template if this share of its texts recur. In a varying slot, or inside <article>, only
 # a text that nearly all of at least five pages carry is.
 _CONSTANT_SLOT_SHARE = 0.95
@@ -97,8 +98,9 @@ class _Wrapper:
         for tree in trees:
             blocks = tree.blocks()
             prose = {block.text: len(block.text) - block.link_chars for block in blocks}
-            new_chars = sum(chars for text, chars in prose.items() if text not in seen)
-            seen.update(prose)
+            ends = {text: (text[:_BLOCK_END_CHARS], text[-_BLOCK_END_CHARS:]) for text in prose}
+            new_chars = sum(chars for text, chars in prose.items() if seen.isdisjoint(ends[text]))
+            seen.update(*ends.values())
             for block in blocks:
                 self._slot_of[block].chars += len(block.text)
                 self._slot_of[block].link_chars += block.link_chars
