@@ -44,9 +44,18 @@ def dedup_lines(
     told apart by a hash. Rows equal in both id and text are one document and get the same result.
     Other columns are carried along, and one with the added name is replaced.
     """
-    rows = docs.drop("n_removed_lines").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
-    )
+    cleaned = _cleaned(docs.drop("n_removed_lines"), percent, shingle_chars)
+    return cleaned.select("row.*", "n_removed_lines")
+
+
+def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """As :func:`dedup_lines`, without the added column and the documents that lose every word."""
+    cleaned = _cleaned(docs, percent, SHINGLE_CHARS)
+    return cleaned.where("keeps_a_line OR n_removed_lines = 0").select("row.*")
+
+
+def _cleaned(docs: DataFrame, percent: int, shingle_chars: int) -> DataFrame:
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     with Workspace(docs.sparkSession, "lines") as work:
         with overriding(docs.sparkSession, _sketch_settings(docs)):
             sketches = work.store(_sketches(_distinct_lines(rows), shingle_chars))
@@ -226,7 +235,7 @@ def _rebuilt(rows: DataFrame, kept: DataFrame) -> DataFrame:
     text = F.when(F.col("row.text").isNotNull(), F.col("new.text"))
     return (
         _by_document(rows, kept, "left")
-        .withColumn("new", given(lines, rebuild))
-        .select(F.col("row").withField("text", text).alias("row"), "new.n_removed_lines")
-        .select("row.*", "n_removed_lines")
+        .withColumn("new", F.explode(F.array(given(lines, rebuild))))
+        .withColumn("row", F.col("row").withField("text", text))
+        .selectExpr("row", "new.n_removed_lines", "kept IS NOT NULL AS keeps_a_line")
     )

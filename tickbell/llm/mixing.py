@@ -89,9 +89,21 @@ def mix_sources(
     table gives no rows. Repeated rows and rows with null ids are documents like any other. The draw
     depends on ``seed`` but not on partitioning. Columns with the added names are replaced.
     """
+    draws = _draws(docs, target, tokens, seed, block_tokens)
+    return draws.withColumn("row", F.col("row").dropFields(*_ADDED)).select("row.*", *_ADDED)
+
+
+def keep_drawn(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 0) -> DataFrame:
+    """The rows that :func:`mix_sources` draws, with just their own columns, all unchanged."""
+    return _draws(docs, target, None, seed, BLOCK_TOKENS).select("row.*")
+
+
+def _draws(
+    docs: DataFrame, target: MixTarget, tokens: Column | None, seed: int, block_tokens: int
+) -> DataFrame:
     size = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
     sized = docs.select(
-        F.struct("*").dropFields(*_ADDED).alias("row"),
+        F.struct("*").alias("row"),
         F.concat_ws(":", F.lit(""), F.col("source").cast("string")).alias("source"),
         F.greatest(size.cast("long"), F.lit(0)).alias("n_tokens"),
     ).withColumn("lot", F.xxhash64(F.lit(seed), "row.doc_id", "n_tokens"))
@@ -113,7 +125,7 @@ def mix_sources(
         .join(schedule, ["source", "block"])
         .where((F.col("n_tokens") > 0) & (middle < F.col("quota")))
         .withColumn("position", middle / F.col("quota"))
-        .select("row.*", *_ADDED)
+        .select("row", *_ADDED)
     )
 
 
