@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbell.llm.expressions import WORD
-from tickbell.llm.line_dedup import dedup_lines
-from tickbell.llm.mixing import MixTarget, mix_sources
+from tickbell.llm.line_dedup import drop_repeated_lines
+from tickbell.llm.mixing import MixTarget, keep_drawn
 from tickbell.llm.near_dedup import drop_near_duplicates
 from tickbell.llm.packing import pack_pieces
 from tickbell.llm.quality import keep_good
@@ -29,8 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of similar lines, and drop the documents that lose all their words."""
-    cleaned = dedup_lines(docs).where(F.col("text").rlike(WORD) | (F.col("n_removed_lines") == 0))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the temperature mix draws."""
-    return mix_sources(docs, MIX).select(docs.columns)
+    return keep_drawn(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
