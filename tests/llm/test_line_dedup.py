@@ -6,7 +6,7 @@ from itertools import combinations
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import rows_of
-from tickbell.llm import queries
+from tickbell.llm import line_dedup, queries
 from tickbell.llm.line_dedup import dedup_lines
 
 
@@ -61,6 +61,15 @@ def test_chains_common_lines_odd_and_very_long_texts(spark, rng):
     assert result_of(documents(spark, texts.items())) == brute_force(texts)
 
 
+def test_links_that_no_hub_sees_are_found_across_tiles(spark, rng, monkeypatch):
+    """The most copied line is the hub of its variants' buckets, and just too far from them."""
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", 10)
+    base = prose(rng, 80)
+    variants = [edited(rng, base, 6) for _ in range(60)]
+    texts = dict(enumerate([*[base] * 8, *variants, *(edited(rng, line, 1) for line in variants)]))
+    assert result_of(documents(spark, texts.items())) == brute_force(texts)
+
+
 def test_recall_is_high_at_the_threshold_and_nothing_below_it_goes(spark, rng):
     pairs = [(t := prose(rng, rng.randint(12, 70)), edited(rng, t, 2)) for _ in range(3000)]
     removed = result_of(documents(spark, enumerate(map("\n".join, pairs))))

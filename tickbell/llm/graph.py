@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbell.llm.steps import Workspace
 from tickbell.operators.skew import LANES_PER_PARTITION, shuffle_partitions
 
+TILE = ["group", "row", "column"]
 _CROWD_SAMPLE = 0.02
 _EDGES_PER_TASK = 500_000
 
@@ -61,7 +62,45 @@ def components(links: DataFrame, work: Workspace) -> DataFrame:
     return edges.select("node", "root")
 
 
+def joined_further(roots: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """A result of :func:`components` after some more ``links``."""
+    links, counts = work.store_measuring(links, found=F.count("*"))
+    return components(roots.union(links), work) if counts["found"] else roots
+
+
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
     """Add ``name``: the root of column ``node`` in a result of :func:`components`, or itself."""
     joined = rows.join(roots.toDF(node, name), node, "left")
     return joined.withColumn(name, F.coalesce(name, node))
+
+
+def in_grids(members: DataFrame, size: Column, block_size: int, work: Workspace) -> DataFrame:
+    """The members of each ``group`` that spans several values of ``component``, with its grid.
+
+    A missing link has an end outside the group's ``largest`` component. So the grid's rows are
+    blocks of those outsiders only, and its columns blocks of all members, each of ``block_size``.
+    """
+    sizes = members.groupBy("group", "component").agg(F.sum(size).alias("size"))
+    grids = sizes.groupBy("group").agg(
+        F.max_by("component", "size").alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / block_size).alias("n_rows"),
+        F.ceil(F.sum("size") / block_size).alias("n_columns"),
+    )
+    return members.join(work.store(grids.where("n_rows > 0")), "group")
+
+
+def tile_sides(placed: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The outsiders of :func:`in_grids` along their row of tiles, and all down their column."""
+    outsiders = placed.where("component != largest").selectExpr(
+        "group",
+        "pmod(xxhash64(node), n_rows) AS row",
+        "explode(sequence(0L, n_columns - 1)) AS column",
+        *columns,
+    )
+    everyone = placed.selectExpr(
+        "group",
+        "explode(sequence(0L, n_rows - 1)) AS row",
+        "pmod(xxhash64(node), n_columns) AS column",
+        *columns,
+    )
+    return outsiders, everyone

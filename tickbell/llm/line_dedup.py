@@ -6,6 +6,8 @@ bins goes through further rounds of hashing (Dahlgaard et al., "Fast Similarity
 Lines of Jaccard similarity ``j`` agree in a band of five bins with probability about ``j ** 5``:
 at 0.8 they share one of the twelve bands 99 times in 100, and at 0.9 all but always. Each member of
 a band's bucket is compared exactly with the bucket's hub, and union-find joins the confirmed links.
+Where a bucket then still spans components, these are compared with each other in bounded tiles, so
+that no two similar lines which share a band end up apart.
 """
 
 from __future__ import annotations
@@ -16,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbell.llm.expressions import WORD, given
-from tickbell.llm.graph import components, stars
+from tickbell.llm.graph import (
+    TILE,
+    components,
+    in_grids,
+    joined_further,
+    stars,
+    tile_sides,
+    with_root,
+)
 from tickbell.llm.steps import Workspace, stored
 from tickbell.operators.skew import shuffle_partitions
 from tickbell.session import overriding
@@ -27,6 +37,8 @@ N_BANDS = 12
 BAND_ROWS = 5
 # A line is hashed until it has offered about three values per bin.
 _LEAST_VALUES = 3 * N_BANDS * BAND_ROWS
+_TILE_LINES = 2_000
+_BITMAP_WORDS = 16
 _CHAR_BYTES = 4
 _PLACE = ("doc_id", "text_hash", "line_no")
 
@@ -54,19 +66,22 @@ def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     return cleaned.where("keeps_a_line OR n_removed_lines = 0").select("row.*")
 
 
-def _cleaned(docs: DataFrame, percent: int, shingle_chars: int) -> DataFrame:
+def _cleaned(docs: DataFrame, percent: int, width: int) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     with Workspace(docs.sparkSession, "lines") as work:
         with overriding(docs.sparkSession, _sketch_settings(docs)):
-            sketches = work.store(_sketches(_distinct_lines(rows), shingle_chars))
+            sketches = work.store(_sketches(_distinct_lines(rows), width))
         distinct = sketches.drop("buckets")
         members = sketches.select(F.explode("buckets").alias("bucket"), "node")
-        edges = stars(members.where("bucket IS NOT NULL"), work)
+        edges = work.store(stars(members.where("bucket IS NOT NULL"), work))
         pairs = work.store(edges.select("node", "hub").distinct())
-        candidates = work.store(_with_lines(distinct.join(_ends(pairs), "node", "semi"), rows))
-        roots = components(_confirmed(pairs, candidates, percent, shingle_chars), work)
+        wanted = distinct.join(_ends(pairs).hint("shuffle_hash"), "node", "semi")
+        candidates = work.store(_with_lines(wanted, rows))
+        roots = components(_confirmed(pairs, candidates, percent, width), work)
+        suspects = work.store(_unsettled_pairs(edges, roots, candidates, percent, width, work))
+        roots = joined_further(roots, _confirmed(suspects, candidates, percent, width), work)
         later = work.store(_later_members(roots, candidates))
-        survivors = distinct.join(later, "node", "anti")
+        survivors = distinct.join(later.hint("shuffle_hash"), "node", "anti")
         kept = stored(_line_numbers_by_document(survivors), "kept-lines")
     return _rebuilt(rows, kept)
 
@@ -77,6 +92,7 @@ def _sketch_settings(docs: DataFrame) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(4 * shuffle_partitions(docs)),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+        "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
     }
 
 
@@ -90,6 +106,16 @@ def _shingle_starts(wide: Column, width: int) -> Column:
     return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
+def _shingle_hashes(line: str, width: int) -> Column:
+    def cut(wide: Column) -> Column:
+        return F.transform(
+            _shingle_starts(wide, width),
+            lambda start: F.xxhash64(F.substring(wide, start, _CHAR_BYTES * width)),
+        )
+
+    return given(F.encode(line, "UTF-32"), cut)
+
+
 def _distinct_lines(rows: DataFrame) -> DataFrame:
     """Each distinct ``line`` with its ``key``, its first place and its ``rarity`` from 0 to 15."""
     lines = rows.select(
@@ -176,15 +202,6 @@ def _with_lines(nodes: DataFrame, rows: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 
-    def shingles(line: str) -> Column:
-        def cut(wide: Column) -> Column:
-            return F.transform(
-                _shingle_starts(wide, width),
-                lambda start: F.xxhash64(F.substring(wide, start, _CHAR_BYTES * width)),
-            )
-
-        return given(F.encode(line, "UTF-32"), cut)
-
     def similar(size: str, hub_size: str) -> str:
         return f"100L * ({size} - n_union + {hub_size}) >= {percent}L * n_union"
 
@@ -192,7 +209,8 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, width: int) ->
         lines.selectExpr("node AS hub", "line AS hub_line"), "hub"
     )
     # Generators keep the optimizer from computing these again for each use.
-    lists = F.struct(shingles("line").alias("own"), shingles("hub_line").alias("other"))
+    own, other = (_shingle_hashes(line, width) for line in ("line", "hub_line"))
+    lists = F.struct(own.alias("own"), other.alias("other"))
     return (
         both.select("node", "hub", F.inline(F.array(lists)))
         .selectExpr("*", "explode(array(size(array_union(own, other)))) AS n_union")
@@ -202,6 +220,37 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, width: int) ->
     )
 
 
+def _unsettled_pairs(
+    edges: DataFrame, roots: DataFrame, lines: DataFrame, percent: int, width: int, work: Workspace
+) -> DataFrame:
+    """The pairs of a bucket's members, from different components, that may yet be similar.
+
+    Each shingle flips one bit of its line's bitmap. Two sets differ in at least as many shingles as
+    their bitmaps do in bits, which rules out nearly all pairs inside the join and never a true one.
+    """
+    members = with_root(edges.selectExpr("bucket AS group", "node"), roots, "node", "component")
+    placed = work.store(in_grids(work.store(members), F.lit(1), _TILE_LINES, work))
+    words = range(_BITMAP_WORDS)
+    flips = (f"bit_xor(IF(word = {word}, shiftleft(1L, int(shingle & 63)), 0))" for word in words)
+    bitmaps = (
+        lines.join(placed.select("node").distinct(), "node", "semi")
+        .withColumn("shingle", F.explode(F.array_distinct(_shingle_hashes("line", width))))
+        .withColumn("word", F.shiftrightunsigned("shingle", 6) % _BITMAP_WORDS)
+        .groupBy("node")
+        .agg(F.count("*").alias("size"), F.array(*map(F.expr, flips)).alias("bits"))
+    )
+    placed = work.store(placed.join(bitmaps, "node"))
+    outsiders, everyone = tile_sides(placed, "struct(node, component, size, bits) AS own")
+    n_apart = " + ".join(f"bit_count(own.bits[{word}] ^ other.bits[{word}])" for word in words)
+    return (
+        outsiders.join(everyone.withColumnRenamed("own", "other"), TILE)
+        .where("own.component != other.component")
+        .where(f"{100 + percent} * ({n_apart}) <= {100 - percent} * (own.size + other.size)")
+        .selectExpr("greatest(own.node, other.node) AS node", "least(own.node, other.node) AS hub")
+        .distinct()
+    )
+
+
 def _later_members(roots: DataFrame, lines: DataFrame) -> DataFrame:
     """The nodes that are not the first line of their component."""
     members = roots.union(roots.select("root", "root").distinct())

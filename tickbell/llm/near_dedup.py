@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbell.llm import shingles
-from tickbell.llm.graph import components, stars, with_root
+from tickbell.llm.graph import (
+    TILE,
+    components,
+    in_grids,
+    joined_further,
+    stars,
+    tile_sides,
+    with_root,
+)
 from tickbell.llm.steps import Workspace, stored, texts_of
 from tickbell.llm.words import slices
 
@@ -62,7 +70,7 @@ def near_duplicates(
         members = work.store(with_root(members, roots, "node", "component"))
         unsettled = work.store(_neighbourhoods(members, work).join(candidates, "node"))
         missed = _missed_links(unsettled, work, percent, shingle_words, block_bytes)
-        roots = components(roots.union(missed), work)
+        roots = joined_further(roots, missed, work)
         result = stored(_labelled(sketches, nodes, roots), "groups")
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -130,7 +138,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) ->
 
 
 def _neighbourhoods(members: DataFrame, work: Workspace) -> DataFrame:
-    """``node``, ``component`` and ``neighbourhood`` of the nodes that may have a missed link.
+    """Each ``node`` that may lack a link, with its ``component`` and neighbourhood ``group``.
 
     The ends of such a link share ``LEAST_SHARED_BANDS`` buckets that span components. They still
     meet if each node leaves its largest few, where common passages bring strangers together.
@@ -150,38 +158,15 @@ def _neighbourhoods(members: DataFrame, work: Workspace) -> DataFrame:
     least = work.store(remaining.groupBy("bucket").agg(F.min("component").alias("least")))
     touching = remaining.join(least, "bucket").select("component", "least").distinct()
     nodes = remaining.select("node", "component").distinct()
-    return with_root(nodes, components(touching, work), "component", "neighbourhood")
+    return with_root(nodes, components(touching, work), "component", "group")
 
 
 def _missed_links(
     unsettled: DataFrame, work: Workspace, percent: int, width: int, block_bytes: int
 ) -> DataFrame:
-    """Links between the components of each neighbourhood, enough to join all that belong together.
-
-    Every link has an end outside the neighbourhood's largest component, so only those nodes probe.
-    """
-    sizes = unsettled.groupBy("neighbourhood", "component").agg(
-        F.sum(F.octet_length("text")).alias("size")
-    )
-    grids = sizes.groupBy("neighbourhood").agg(
-        F.max_by("component", F.struct("size", "component")).alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / block_bytes).alias("n_rows"),
-        F.ceil(F.sum("size") / block_bytes).alias("n_columns"),
-    )
-    placed = unsettled.join(work.store(grids.where("n_rows > 0")), "neighbourhood")
-    content = ("neighbourhood", "component", "text")
-    probes = placed.where("component != largest").selectExpr(
-        *content,
-        "true AS probes",
-        "pmod(xxhash64(node), n_rows) AS row",
-        "explode(sequence(0L, n_columns - 1)) AS column",
-    )
-    indexed = placed.selectExpr(
-        *content,
-        "false AS probes",
-        "explode(sequence(0L, n_rows - 1)) AS row",
-        "pmod(xxhash64(node), n_columns) AS column",
-    )
+    """Links between the components of each ``group``, enough to join all that belong together."""
+    placed = in_grids(unsettled, F.octet_length("text"), block_bytes, work)
+    probes, others = tile_sides(placed, "component", "text")
 
     def settle(tile: pa.Table) -> pa.Table:
         sets = shingles.shingle_sets(tile["text"].combine_chunks(), width)
@@ -189,8 +174,8 @@ def _missed_links(
         links = _joining_links(sets, tile["component"].to_numpy(), probing, percent)
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
-    tiles = probes.union(indexed).groupBy("neighbourhood", "row", "column")
-    return tiles.applyInArrow(settle, "node BIGINT, root BIGINT")
+    tiles = probes.withColumn("probes", F.lit(True)).union(others.select("*", F.lit(False)))
+    return tiles.groupBy(TILE).applyInArrow(settle, "node BIGINT, root BIGINT")
 
 
 def _joining_links(
