@@ -52,6 +52,8 @@ def token_pieces(
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task owns one core, and the tokenizer's own threads would only compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in slices(batches, "text"):
             ids, sizes = encoder.value.encode(batch["text"])
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
