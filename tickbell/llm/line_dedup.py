@@ -39,7 +39,6 @@ BAND_ROWS = 5
 _LEAST_VALUES = 3 * N_BANDS * BAND_ROWS
 _TILE_LINES = 2_000
 _BITMAP_WORDS = 16
-_CHAR_BYTES = 4
 _PLACE = ("doc_id", "text_hash", "line_no")
 
 
@@ -80,19 +79,17 @@ def _cleaned(docs: DataFrame, percent: int, width: int) -> DataFrame:
         roots = components(_confirmed(pairs, candidates, percent, width), work)
         suspects = work.store(_unsettled_pairs(edges, roots, candidates, percent, width, work))
         roots = joined_further(roots, _confirmed(suspects, candidates, percent, width), work)
-        later = work.store(_later_members(roots, candidates))
-        survivors = distinct.join(later.hint("shuffle_hash"), "node", "anti")
-        kept = stored(_line_numbers_by_document(survivors), "kept-lines")
+        later = _later_members(roots, candidates, work)
+        kept = stored(_kept_numbers(distinct, later), "kept-lines")
     return _rebuilt(rows, kept)
 
 
 def _sketch_settings(docs: DataFrame) -> dict[str, str]:
-    """A line's bands take about four times its text while they are built, so tasks get less."""
+    """A line's bands take about five times its text while they are built, so tasks get less."""
     return {
-        "spark.sql.shuffle.partitions": str(4 * shuffle_partitions(docs)),
+        "spark.sql.shuffle.partitions": str(5 * shuffle_partitions(docs)),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
-        "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "17",
     }
 
 
@@ -100,18 +97,16 @@ def _has_word(line: Column) -> Column:
     return (F.ascii(line) > ord(" ")) | line.rlike(WORD)
 
 
-def _shingle_starts(wide: Column, width: int) -> Column:
-    """Where the shingles of a UTF-32 line start. In that form they are found without scanning."""
-    last = F.greatest(F.length(wide) - _CHAR_BYTES * width + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+def _shingle_starts(wide: Column, width: int, char_bytes: int) -> Column:
+    """Where a line's shingles start in a fixed-width encoding, which spares scanning for them."""
+    last = F.greatest(F.length(wide) - char_bytes * width + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(char_bytes))
 
 
 def _shingle_hashes(line: str, width: int) -> Column:
     def cut(wide: Column) -> Column:
-        return F.transform(
-            _shingle_starts(wide, width),
-            lambda start: F.xxhash64(F.substring(wide, start, _CHAR_BYTES * width)),
-        )
+        starts = _shingle_starts(wide, width, 4)
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, 4 * width)))
 
     return given(F.encode(line, "UTF-32"), cut)
 
@@ -137,13 +132,14 @@ def _sketches(lines: DataFrame, width: int) -> DataFrame:
 
     Nodes begin with how rare their line is, so that a bucket's hub is the likeliest original. The
     first aggregate runs once per shingle and pays for every key column, so the line's other fields
-    pass through it as the values of a band -1.
+    pass through it as the values of a band -1. Here, but not in the exact comparison, the rare
+    characters that take two UTF-16 units count as two.
     """
     wide = F.col("wide")
-    n_shingles = F.greatest(F.length(wide) / _CHAR_BYTES - width + 1, F.lit(1))
+    n_shingles = F.greatest(F.length(wide) / 2 - width + 1, F.lit(1))
     rounds = F.sequence(F.lit(-1), F.ceil(_LEAST_VALUES / n_shingles) - 1)
-    starts = F.when(F.col("round") >= 0, _shingle_starts(wide, width)).otherwise(F.lit([1]))
-    draw = F.xxhash64(F.substring(wide, F.col("start"), _CHAR_BYTES * width), "round")
+    starts = F.when(F.col("round") >= 0, _shingle_starts(wide, width, 2)).otherwise(F.lit([1]))
+    draw = F.xxhash64("round", F.substring(wide, F.col("start"), 2 * width))
     # A value is its bin, its round and its draw, from the top bits down. Flipping the bin's bits
     # makes a bin's own values the least, and lets another bin stand in for an empty one.
     value = f"shiftleft(draw % {BAND_ROWS}, 56) | shiftleft(round, 48) | draw"
@@ -157,7 +153,7 @@ def _sketches(lines: DataFrame, width: int) -> DataFrame:
         return F.max(F.when(F.col("band") == band, F.col(column)))
 
     return (
-        lines.withColumn("wide", F.encode("line", "UTF-32"))
+        lines.withColumn("wide", F.encode("line", "UTF-16BE"))
         .withColumn("round", F.explode(rounds))
         .withColumn("start", F.explode(starts))
         .withColumn("draw", F.shiftrightunsigned(draw, 16))
@@ -230,20 +226,27 @@ def _unsettled_pairs(
     """
     members = with_root(edges.selectExpr("bucket AS group", "node"), roots, "node", "component")
     placed = work.store(in_grids(work.store(members), F.lit(1), _TILE_LINES, work))
-    words = range(_BITMAP_WORDS)
-    flips = (f"bit_xor(IF(word = {word}, shiftleft(1L, int(shingle & 63)), 0))" for word in words)
+    words = [f"bits_{word}" for word in range(_BITMAP_WORDS)]
+    # A generator keeps the optimizer from building the set again to test whether it is empty.
+    shingle_set = F.explode(F.array(F.array_distinct(_shingle_hashes("line", width))))
     bitmaps = (
-        lines.join(placed.select("node").distinct(), "node", "semi")
-        .withColumn("shingle", F.explode(F.array_distinct(_shingle_hashes("line", width))))
-        .withColumn("word", F.shiftrightunsigned("shingle", 6) % _BITMAP_WORDS)
+        lines.join(placed.select("node").distinct().hint("shuffle_hash"), "node", "semi")
+        .select("node", shingle_set.alias("shingles"))
+        .selectExpr("node", "explode(shingles) AS shingle")
+        .groupBy("node", F.expr(f"shiftrightunsigned(shingle, 6) % {len(words)} AS word"))
+        .agg(F.expr("count(*) AS size"), F.expr("bit_xor(1L << int(shingle & 63)) AS bits"))
         .groupBy("node")
-        .agg(F.count("*").alias("size"), F.array(*map(F.expr, flips)).alias("bits"))
+        .agg(
+            F.expr("sum(size) AS size"),
+            *(F.expr(f"bit_or(IF(word = {n}, bits, 0)) AS {name}") for n, name in enumerate(words)),
+        )
     )
     placed = work.store(placed.join(bitmaps, "node"))
-    outsiders, everyone = tile_sides(placed, "struct(node, component, size, bits) AS own")
-    n_apart = " + ".join(f"bit_count(own.bits[{word}] ^ other.bits[{word}])" for word in words)
+    outsiders, everyone = tile_sides(placed, "node", "component", "size", *words)
+    n_apart = " + ".join(f"bit_count(own.{name} ^ other.{name})" for name in words)
     return (
-        outsiders.join(everyone.withColumnRenamed("own", "other"), TILE)
+        outsiders.alias("own")
+        .join(everyone.alias("other"), TILE)
         .where("own.component != other.component")
         .where(f"{100 + percent} * ({n_apart}) <= {100 - percent} * (own.size + other.size)")
         .selectExpr("greatest(own.node, other.node) AS node", "least(own.node, other.node) AS hub")
@@ -251,19 +254,23 @@ def _unsettled_pairs(
     )
 
 
-def _later_members(roots: DataFrame, lines: DataFrame) -> DataFrame:
-    """The nodes that are not the first line of their component."""
-    members = roots.union(roots.select("root", "root").distinct())
-    firsts = (
-        members.join(lines, "node")
-        .groupBy("root")
-        .agg(F.min_by("node", F.struct(*_PLACE)).alias("node"))
-    )
-    return members.join(firsts, "node", "anti").select("node")
+def _later_members(roots: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
+    """The places of the lines that are not the first of their component."""
+    members = work.store(with_root(lines.drop("line"), roots, "node", "root"))
+    firsts = members.groupBy("root").agg(F.min_by("node", F.struct(*_PLACE)).alias("node"))
+    return members.join(firsts, "node", "anti").select(*_PLACE)
 
 
-def _line_numbers_by_document(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("kept"))
+def _kept_numbers(distinct: DataFrame, later: DataFrame) -> DataFrame:
+    """For each document that keeps a line, the numbers of those that come first of their kind."""
+    kept = F.array_except(F.collect_list("line_no"), F.collect_list("later_no"))
+    later = later.withColumnRenamed("line_no", "later_no")
+    return (
+        distinct.unionByName(later, allowMissingColumns=True)
+        .groupBy("doc_id", "text_hash")
+        .agg(kept.alias("kept"))
+        .where("size(kept) > 0")
+    )
 
 
 def _rebuilt(rows: DataFrame, kept: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from tickbell.sources.scratch import materialize, new_folder
 _STEP_SETTINGS = {
     # A crowded join key is split over many tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Narrow steps leave many small files, which should not each cost a task.
+    "spark.sql.files.openCostInBytes": "128k",
     # Once a step is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
