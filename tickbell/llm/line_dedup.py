@@ -85,11 +85,11 @@ def _cleaned(docs: DataFrame, percent: int, width: int) -> DataFrame:
 
 
 def _sketch_settings(docs: DataFrame) -> dict[str, str]:
-    """A line's bands take about five times its text while they are built, so tasks get less."""
+    """A line's bands take several times its text while they are built, so tasks get less."""
     return {
-        "spark.sql.shuffle.partitions": str(5 * shuffle_partitions(docs)),
+        "spark.sql.shuffle.partitions": str(3 * shuffle_partitions(docs)),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "17",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
     }
 
 
@@ -198,20 +198,22 @@ def _with_lines(nodes: DataFrame, rows: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 
-    def similar(size: str, hub_size: str) -> str:
-        return f"100L * ({size} - n_union + {hub_size}) >= {percent}L * n_union"
+    def similar(hub_size: str) -> str:
+        return f"100L * (n_own - n_union + {hub_size}) >= {percent}L * n_union"
 
     both = pairs.join(lines.select("node", "line"), "node").join(
         lines.selectExpr("node AS hub", "line AS hub_line"), "hub"
     )
+    # The union keeps its order, so a marker after the first list also tells that one's set size.
+    own = F.concat(_shingle_hashes("line", width), F.array(F.lit(0)))
+    lists = F.struct(own.alias("own"), _shingle_hashes("hub_line", width).alias("other"))
     # Generators keep the optimizer from computing these again for each use.
-    own, other = (_shingle_hashes(line, width) for line in ("line", "hub_line"))
-    lists = F.struct(own.alias("own"), other.alias("other"))
     return (
         both.select("node", "hub", F.inline(F.array(lists)))
-        .selectExpr("*", "explode(array(size(array_union(own, other)))) AS n_union")
-        .where(similar("size(own)", "size(other)"))
-        .where(similar("size(array_distinct(own))", "size(array_distinct(other))"))
+        .selectExpr("*", "explode(array(array_union(own, other))) AS joined")
+        .selectExpr("*", "array_position(joined, 0) - 1 AS n_own", "size(joined) - 1 AS n_union")
+        .where(similar("size(other)"))
+        .where(similar("size(array_distinct(other))"))
         .select("node", "hub")
     )
 
