@@ -2,7 +2,7 @@
 
 from tests.support import lines_in, rows_of
 from tickbell.cli import main
-from tickbell.streaming.mailer import read_outbox
+from tickbell.streaming.mailer import read_file_outbox, read_outbox
 
 # The listings, quotes and addresses are made up.
 ANSWER = """<query><results>
@@ -58,3 +58,13 @@ def test_stored_tables_can_be_replayed_ingested_and_queried(spark, data_dir, tmp
 
     main(["ingest", f"{data_dir}/quote_responses.parquet", "--out", f"{tmp_path}/ingested"])
     assert {line.count(",") for line in lines_in(tmp_path / "ingested" / "bars")} == {7}
+
+
+def test_exported_alerts_are_mailed_line_for_line_and_only_once(spark, data_dir, tmp_path):
+    main(["export-alerts", data_dir, "--start", "2015-03-02T14:30", "--out", f"{tmp_path}/fired"])
+    lines = lines_in(tmp_path / "fired")
+    assert ",2015-03-02T14:30:00.000Z," in lines[0]
+    for _ in range(2):
+        main(["mail-files", f"{tmp_path}/fired", "--out", f"{tmp_path}/mailer", "--once"])
+        mails = read_file_outbox(spark, f"{tmp_path}/mailer")
+        assert rows_of(mails, "run_no", "recipient") == sorted((1, x.split(",")[1]) for x in lines)

@@ -39,8 +39,8 @@ def read_symbol_master(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_responses(responses: DataFrame, folder: str) -> DataFrame:
     """Write the bars of good responses to ``bars`` and the bad responses to ``rejected``.
 
-    Both get a subfolder for each date window that has rows. ``calls`` records what every response
-    was asked for and its status. Returns the bars, typed.
+    Both get a subfolder for each date window that has rows. ``statuses`` records what every call
+    asked for and how it ended. Returns the bars, typed.
     """
     checked = _check_once(responses)
     fetched = quotes.fetched_bars(checked)
@@ -48,7 +48,7 @@ def ingest_responses(responses: DataFrame, folder: str) -> DataFrame:
     writes = [
         lambda: write_lines(fetched, join_fields(BAR_LAYOUT), f"{folder}/bars", WINDOW),
         lambda: rejected.save(f"{folder}/rejected"),
-        lambda: checked.select(*WINDOW, "symbols", "status").write.parquet(f"{folder}/calls"),
+        lambda: checked.select(*WINDOW, "symbols", "status").write.parquet(f"{folder}/statuses"),
     ]
     run_together(responses.sparkSession, writes)
     return fetched
@@ -64,7 +64,7 @@ def backfill(
 
 def owed_requests(spark: SparkSession, ingested: Sequence[str]) -> DataFrame:
     """Requests for what none of the calls in the ``ingested`` folders has answered."""
-    calls = spark.read.schema(_CALL_SCHEMA).parquet(*(f"{folder}/calls" for folder in ingested))
+    calls = spark.read.schema(_CALL_SCHEMA).parquet(*(f"{folder}/statuses" for folder in ingested))
     return with_request_text(plan_refetch(calls))
 
 
