@@ -77,7 +77,8 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The rows whose id :func:`near_duplicates` keeps, with all their columns unchanged."""
-    copies = near_duplicates(docs, percent).where("NOT kept").select("doc_id")
+    # Stored by themselves, few copies are known to be few, and the texts need not be shuffled.
+    copies = stored(near_duplicates(docs, percent).where("NOT kept").select("doc_id"), "copies")
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
 
 
