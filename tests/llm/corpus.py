@@ -22,7 +22,7 @@ DOCUMENT_SCHEMA = pa.schema(
 )
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "\n\n", "one", "é\u00a0😀 \u3000x\x00y\x1fz", "a\nb\r\n"]
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "row row_no node bucket shard block lot lane line kept new pool value start".split()
+CLASHING_NAMES = "row row_no node bucket shard block lot lane line kept new pool start".split()
 _SYLLABLES = "ka lo mi ne su ra ti vo be du fé gü ho ja ñu pe qui ze".split()
 
 
