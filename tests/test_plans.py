@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tests.odd_tables import write_tables
+from tests.support import rows_of, table
+from tickbell.operators import crossings
+from tickbell.operators.ordering import aggregate_earlier
 from tickbell.queries import alerts, feeds, history, live, portfolios, signals
 from tickbell.session import overriding
 
@@ -65,6 +68,31 @@ def test_history_jobs_read_only_their_columns(spark, data_dir, plan_of):
     assert "PushedFilters: [IsNotNull(symbol), IsNotNull(trade_date)]" in plan
 
 
+def test_ticks_are_sorted_only_where_a_batch_summary_leaves_a_rule_undecided(spark, monkeypatch):
+    to_sort = []
+
+    def recording(rows, *args, **kwargs):
+        to_sort.append(rows)
+        return aggregate_earlier(rows, *args, **kwargs)
+
+    monkeypatch.setattr(crossings, "aggregate_earlier", recording)
+    prices = {
+        ("CROSSES", 0): [9.0, 11.0, 9.0, 11.0],
+        ("CROSSES", 1): [8.0, 9.0],
+        ("ABOVE", 0): [11.0, 12.0],
+        ("UNWATCHED", 0): [9.0, 11.0],
+    }
+    trades = [(*slot, price) for slot, series in prices.items() for price in series]
+    ticks = [(n, batch, n, symbol, price, 1) for n, (symbol, batch, price) in enumerate(trades)]
+    watched = enumerate(["CROSSES", "ABOVE"])
+    rules = [(n, 0, n, None, symbol, 0, ">", "P", 10.0) for n, symbol in watched]
+    missed = crossings.missed_crossings(
+        table(spark, "ticks", ticks), table(spark, "alert_rules", rules)
+    )
+    assert rows_of(missed) == [("ABOVE", 1, 1, 1, 0), ("CROSSES", 0, 0, 2, 2)]
+    assert rows_of(to_sort[0], "symbol", "batch_no") == [("CROSSES", 0)] * 4
+
+
 @pytest.mark.parametrize(
     "query",
     [
