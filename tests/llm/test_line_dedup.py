@@ -61,6 +61,17 @@ def test_chains_common_lines_odd_and_very_long_texts(spark, rng):
     assert result_of(documents(spark, texts.items())) == brute_force(texts)
 
 
+def test_repetitive_lines_are_linked_whatever_their_lengths(spark, rng):
+    # The separators and the spam are made up for the test.
+    lines = ["-" * 10, "-" * 80, "-" * 200_000, "buy now " * 3, "buy now " * 30]
+    lines += ["😀" * 9, "😀" * 300]
+    for _ in range(40):
+        phrase, tail = prose(rng, 3) + " ", prose(rng, rng.randint(1, 60))
+        lines += [phrase * 3, phrase * 12, phrase * 100, "=" * 8 + tail, "=" * 500 + tail]
+    texts = dict(enumerate(lines))
+    assert result_of(documents(spark, texts.items())) == brute_force(texts)
+
+
 def test_links_that_no_hub_sees_are_found_across_tiles(spark, rng, monkeypatch):
     """The most copied line is the hub of its variants' buckets, and just too far from them."""
     monkeypatch.setattr(line_dedup, "_TILE_LINES", 10)

@@ -1,8 +1,9 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus. No Python workers are used.
 
 Equal lines are folded first. Each distinct line gets a MinHash signature of its character shingles,
-for which a shingle is hashed once and competes in one of sixty bins. A line too short to fill the
-bins goes through further rounds of hashing (Dahlgaard et al., "Fast Similarity Sketching", 2017).
+for which a shingle is hashed once and competes in one of sixty bins. A line with too few distinct
+shingles to fill the bins goes through further rounds of hashing (Dahlgaard et al., "Fast Similarity
+Sketching", 2017), so equal sets get equal signatures however long their lines are.
 Lines of Jaccard similarity ``j`` agree in a band of five bins with probability about ``j ** 5``:
 at 0.8 they share one of the twelve bands 99 times in 100, and at 0.9 all but always. Each member of
 a band's bucket is compared exactly with the bucket's hub, and union-find joins the confirmed links.
@@ -35,8 +36,10 @@ SHINGLE_CHARS = 8
 SIMILARITY_PERCENT = 80
 N_BANDS = 12
 BAND_ROWS = 5
-# A line is hashed until it has offered about three values per bin.
+# A line is hashed until it has offered about three distinct values per bin.
 _LEAST_VALUES = 3 * N_BANDS * BAND_ROWS
+# The head of a line is taken this much longer than needed, to allow for a few repeats in it.
+_SPARE_SHINGLES = 12
 _TILE_LINES = 2_000
 _BITMAP_WORDS = 16
 _PLACE = ("doc_id", "text_hash", "line_no")
@@ -103,12 +106,45 @@ def _shingle_starts(wide: Column, width: int, char_bytes: int) -> Column:
     return F.sequence(F.lit(1), last, F.lit(char_bytes))
 
 
-def _shingle_hashes(line: str, width: int) -> Column:
+def _encoded_hashes(encoded: Column, width: int, char_bytes: int) -> Column:
     def cut(wide: Column) -> Column:
-        starts = _shingle_starts(wide, width, 4)
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, 4 * width)))
+        starts, n_bytes = _shingle_starts(wide, width, char_bytes), char_bytes * width
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, n_bytes)))
+
+    return given(encoded, cut)
+
+
+def _shingle_hashes(line: str, width: int) -> Column:
+    return _encoded_hashes(F.encode(line, "UTF-32"), width, 4)
+
+
+def _n_rounds(n_shingles: Column) -> Column:
+    return F.ceil(_LEAST_VALUES / n_shingles)
+
+
+def _first_starts(wide: Column, n_starts: Column, width: int) -> Column:
+    """Where each distinct shingle of a UTF-16 line first starts, or null if its repeats are moot.
+
+    They are if the distinct shingles need no more rounds than ``n_starts`` of them would. The head
+    of most lines has enough to prove that, which spares counting the rest.
+    """
+    fewest = _n_rounds(n_starts)
+
+    def need_more(distinct: Column) -> Column:
+        return _n_rounds(F.size(distinct)) > fewest
+
+    def firsts(hashes: Column) -> Column:
+        def start_of(shingle: Column) -> Column:
+            return (2 * F.array_position(hashes, shingle) - 1).cast("int")
+
+        return given(
+            F.array_distinct(hashes),
+            lambda distinct: F.when(need_more(distinct), F.transform(distinct, start_of)),
+        )
 
-    return given(F.encode(line, "UTF-32"), cut)
+    head_chars = F.ceil(_LEAST_VALUES / fewest).cast("int") + _SPARE_SHINGLES + width - 1
+    in_head = F.array_distinct(_encoded_hashes(F.substring(wide, 1, 2 * head_chars), width, 2))
+    return F.when(need_more(in_head), given(_encoded_hashes(wide, width, 2), firsts))
 
 
 def _distinct_lines(rows: DataFrame) -> DataFrame:
@@ -136,9 +172,10 @@ def _sketches(lines: DataFrame, width: int) -> DataFrame:
     characters that take two UTF-16 units count as two.
     """
     wide = F.col("wide")
-    n_shingles = F.greatest(F.length(wide) / 2 - width + 1, F.lit(1))
-    rounds = F.sequence(F.lit(-1), F.ceil(_LEAST_VALUES / n_shingles) - 1)
-    starts = F.when(F.col("round") >= 0, _shingle_starts(wide, width, 2)).otherwise(F.lit([1]))
+    n_starts = F.greatest(F.length(wide) / 2 - width + 1, F.lit(1))
+    rounds = F.sequence(F.lit(-1), _n_rounds(F.coalesce(F.array_size("firsts"), n_starts)) - 1)
+    hashed = F.coalesce("firsts", _shingle_starts(wide, width, 2))
+    starts = F.when(F.col("round") >= 0, hashed).otherwise(F.lit([1]))
     draw = F.xxhash64("round", F.substring(wide, F.col("start"), 2 * width))
     # A value is its bin, its round and its draw, from the top bits down. Flipping the bin's bits
     # makes a bin's own values the least, and lets another bin stand in for an empty one.
@@ -154,6 +191,7 @@ def _sketches(lines: DataFrame, width: int) -> DataFrame:
 
     return (
         lines.withColumn("wide", F.encode("line", "UTF-16BE"))
+        .withColumn("firsts", _first_starts(wide, n_starts, width))
         .withColumn("round", F.explode(rounds))
         .withColumn("start", F.explode(starts))
         .withColumn("draw", F.shiftrightunsigned(draw, 16))
