@@ -86,6 +86,19 @@ def test_edited_copies_keep_the_blocks_that_they_all_share(rng):
     assert extract_articles(pages) == list(map("\n".join, texts))
 
 
+@pytest.mark.parametrize("n_parts", [[2, 3, 40], [40, 2, 3], [300, 2, 500], [40, 50, 60]])
+@pytest.mark.parametrize("lead", ["<p>", '<p class="qn">'])
+def test_long_pages_lose_the_same_template_as_short_ones(rng, n_parts, lead):
+    """Only its place tells the constant paragraph from a lead of the same class."""
+    pages, texts = [], []
+    for n in n_parts:
+        blocks = [prose(rng, 12) for _ in range(2 + 2 * n)]
+        body = "<h1>{}</h1>" + lead + "{}</p>" + "<blockquote>{}</blockquote><p>{}</p>" * n
+        pages.append(f'<div>{body.format(*blocks)}<p class="qn">Tell your friends.</p></div>')
+        texts.append("\n".join(blocks))
+    assert extract_articles(pages) == texts
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

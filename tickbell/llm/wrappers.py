@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
+from math import isqrt
+
+import numpy as np
 
 from tickbell.llm.page_tree import HEADLINE, TEXT, Node, parse_page
 
@@ -19,11 +23,14 @@ _CONSTANT_TEXT_SHARE, _CONSTANT_TEXT_PAGES = 0.8, 5
 # The share of an element's varying text that one child needs to count as the article, and the
 # share that is enough for the child with the headline.
 _DOMINANT_SHARE, _HEADLINED_SHARE = 0.6, 0.25
-# An element with more children than this is a list, whose items are told apart by tag only.
-_MAX_SLOTS = 32
+# This bounds memory only: a score that was forgotten is computed again.
+_CACHED_SCORES = 1 << 18
 _REPEATING = {TEXT, "li", "tr", "section", "blockquote"}
 _LANDMARKS = {"article", "main"}
 
+# A subtree less its texts: the tag, the class names and the numbers of the children's shapes.
+_Shape = tuple[str, frozenset[str], tuple[int, ...]]
+
 
 @dataclass(eq=False)
 class _Slot:
@@ -32,6 +39,7 @@ class _Slot:
     tag: str
     names: frozenset[str]
     in_article: bool = False
+    shape: int = -1
     children: list[_Slot] = field(default_factory=list)
     texts: Counter[str] = field(default_factory=Counter)
     chars: int = 0
@@ -50,9 +58,9 @@ class _Wrapper:
 
     def __init__(self, trees: Sequence[Node]) -> None:
         self._slot_of: dict[Node, _Slot] = {}
-        template = _Slot("body", frozenset())
+        template, matcher = _Slot("body", frozenset()), _Matcher()
         for tree in trees:
-            self._merge(template, tree, {})
+            self._merge(template, tree, matcher)
         self._n_witnesses = self._count_texts(trees)
         self._varying = self._varying_blocks()
         shares: dict[_Slot, list[float]] = defaultdict(list)
@@ -77,19 +85,22 @@ class _Wrapper:
                     return [block, *blocks]
         return blocks
 
-    def _merge(self, slot: _Slot, node: Node, scores: dict) -> None:
+    def _merge(self, slot: _Slot, node: Node, matcher: _Matcher) -> None:
         """Give each node below ``node`` its matching slot, adding slots where there is none."""
         self._slot_of[node] = slot
-        runs = _runs(node.children)
-        matches = _align(slot.children, runs, scores)
+        runs, known = _runs(node.children), [child.shape for child in slot.children]
+        matches = matcher.align(known, list(map(matcher.run_shape, runs))) if runs else []
         at = 0
         for run, match in zip(runs, matches):
             if match is None:
-                match = _Slot(run[0].tag, run[0].names, slot.in_article or slot.tag == "article")
-                slot.children.insert(at, match)
-            at = slot.children.index(match) + 1
+                added = _Slot(run[0].tag, run[0].names, slot.in_article or slot.tag == "article")
+                slot.children.insert(at, added)
+            else:
+                at = match + len(slot.children) - len(known)
             for child in run:
-                self._merge(match, child, scores)
+                self._merge(slot.children[at], child, matcher)
+            at += 1
+        slot.shape = matcher.shape(slot.tag, slot.names, (child.shape for child in slot.children))
 
     def _count_texts(self, trees: Sequence[Node]) -> int:
         """Record the texts of the pages that are not copies of earlier ones, and count those."""
@@ -170,45 +181,77 @@ def _runs(children: list[Node]) -> list[list[Node]]:
             runs[-1].append(child)
         else:
             runs.append([child])
-    if len(runs) <= _MAX_SLOTS:
-        return runs
-    by_tag = defaultdict(list)
-    for child in children:
-        by_tag[child.tag].append(child)
-    return list(by_tag.values())
-
-
-def _match_table(slots: list[_Slot], runs: list[list[Node]], scores: dict) -> list[list[int]]:
-    """Simple tree matching (Yang, 1991): the best order-keeping match of every two prefixes."""
-    table = [[0] * (len(runs) + 1)]
-    for slot in slots:
-        above, row = table[-1], [0]
-        for j, run in enumerate(runs):
-            row.append(max(row[j], above[j + 1], above[j] + _score(slot, run[0], scores)))
-        table.append(row)
-    return table
-
-
-def _score(slot: _Slot, node: Node, scores: dict) -> int:
-    """The number of nodes that two subtrees can match, with a bonus for equal class names."""
-    if slot.tag != node.tag:
-        return 0
-    if (slot, node) not in scores:
-        below = _match_table(slot.children, _runs(node.children), scores)[-1][-1]
-        scores[slot, node] = 1 + below + (slot.names == node.names) * (8 if node.names else 1)
-    return scores[slot, node]
-
-
-def _align(slots: list[_Slot], runs: list[list[Node]], scores: dict) -> list[_Slot | None]:
-    """The slot that each run takes in the best match, if any."""
-    table, matches = _match_table(slots, runs, scores), [None] * len(runs)
-    i, j = len(slots), len(runs)
-    while i and j:
-        if table[i][j] == table[i - 1][j]:
-            i -= 1
-        elif table[i][j] == table[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            matches[j] = slots[i]
-    return matches
+    return runs
+
+
+class _Matcher:
+    """Simple tree matching (Yang, 1991), on shapes: equal subtrees share one number and score."""
+
+    def __init__(self) -> None:
+        self._shapes: list[_Shape] = []
+        self._numbers: dict[_Shape, int] = {}
+        self._of_node: dict[Node, int] = {}
+        self._scores: dict[tuple[int, int], int] = {}
+
+    def shape(self, tag: str, names: frozenset[str], children: Iterable[int]) -> int:
+        """The number of the shape of an element whose children have the given shapes."""
+        shape = (tag, names, tuple(children))
+        if shape not in self._numbers:
+            self._numbers[shape] = len(self._shapes)
+            self._shapes.append(shape)
+        return self._numbers[shape]
+
+    def run_shape(self, run: list[Node]) -> int:
+        """The shape of a run, which is that of its first node."""
+        if (node := run[0]) not in self._of_node:
+            children = [self.run_shape(below) for below in _runs(node.children)]
+            self._of_node[node] = self.shape(node.tag, node.names, children)
+        return self._of_node[node]
+
+    def align(self, slots: Sequence[int], runs: Sequence[int]) -> list[int | None]:
+        """The place of the slot that each run takes in the best order-keeping match, if any.
+
+        Only the top row of each strip of the table is kept, and the strip is filled again on the
+        way back, so that memory grows with the square root of the number of slots.
+        """
+        height = isqrt(len(slots)) + 1
+        tops = list(islice(self._rows(slots, runs), 0, len(slots), height))
+        matches: list[int | None] = [None] * len(runs)
+        i, j = len(slots), len(runs)
+        while i and j:
+            first = (len(tops) - 1) * height
+            table = dict(enumerate(self._rows(slots[first:i], runs, tops.pop()), first))
+            while i > first and j:
+                if table[i][j] == table[i - 1][j]:
+                    i -= 1
+                elif table[i][j] == table[i][j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    matches[j] = i
+        return matches
+
+    def _rows(
+        self, slots: Sequence[int], runs: Sequence[int], top: np.ndarray | None = None
+    ) -> Iterator[np.ndarray]:
+        """For each prefix of ``slots``, its best score against each prefix of ``runs``."""
+        kinds: dict[int, int] = {}
+        kind_of = np.array([kinds.setdefault(run, len(kinds)) for run in runs], np.intp)
+        yield (row := np.zeros(len(runs) + 1, np.int32) if top is None else top)
+        for slot in slots:
+            scores = np.array([self._score(slot, kind) for kind in kinds], np.int32)
+            above, row = row, row.copy()
+            np.maximum.accumulate(np.maximum(above[1:], above[:-1] + scores[kind_of]), out=row[1:])
+            yield row
+
+    def _score(self, slot: int, run: int) -> int:
+        """The number of nodes that two subtrees can match, with a bonus for equal class names."""
+        (slot_tag, slot_names, slots), (tag, names, runs) = self._shapes[slot], self._shapes[run]
+        if slot_tag != tag:
+            return 0
+        below = self._scores.get((slot, run)) if slots and runs else 0
+        if below is None:
+            if len(self._scores) >= _CACHED_SCORES:
+                self._scores.clear()
+            below = self._scores[slot, run] = int(max(row[-1] for row in self._rows(slots, runs)))
+        return 1 + below + (slot_names == names) * (8 if names else 1)
