@@ -11,7 +11,7 @@ from tickbell.functions.fields import BAR_LAYOUT, join_fields
 from tickbell.operators import bars, quotes, symbols
 from tickbell.operators.quotes import WINDOW
 from tickbell.operators.requests import plan_refetch, with_request_text
-from tickbell.session import run_together
+from tickbell.session import overriding, run_together
 from tickbell.sources.change_log import KeyedTable
 from tickbell.sources.quote_service import Fetcher, fetch
 from tickbell.sources.scratch import materialize
@@ -20,6 +20,8 @@ from tickbell.sources.text import read_lines, write_lines
 
 _BAR_SCHEMA = f"symbol STRING, trade_date DATE, {BAR_VALUES_SCHEMA}"
 _CALL_SCHEMA = "start_date DATE, end_date DATE, symbols ARRAY<STRING>, status STRING"
+# Spark would otherwise hand a Python worker thousands of bodies at once.
+_FEW_BODIES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024)}
 
 
 def build_symbol_master(
@@ -36,13 +38,20 @@ def read_symbol_master(spark: SparkSession, folder: str) -> DataFrame:
     return symbols.read_master_lines(read_lines(spark, folder, line_end="\n"))
 
 
+def check_once(responses: DataFrame) -> DataFrame:
+    """Fetch and parse each body a single time, however many outputs are made from it."""
+    with overriding(responses.sparkSession, _FEW_BODIES):
+        checked = quotes.without_good_bodies(quotes.check_responses(responses))
+        return materialize(checked, "responses")
+
+
 def ingest_responses(responses: DataFrame, folder: str) -> DataFrame:
     """Write the bars of good responses to ``bars`` and the bad responses to ``rejected``.
 
     Both get a subfolder for each date window that has rows. ``statuses`` records what every call
     asked for and how it ended. Returns the bars, typed.
     """
-    checked = _check_once(responses)
+    checked = check_once(responses)
     fetched = quotes.fetched_bars(checked)
     rejected = folder_writer(quotes.rejected_responses(checked), WINDOW)
     writes = [
@@ -120,7 +129,7 @@ def refetch_into(
 def _merge(
     history: KeyedTable, responses: DataFrame, set_aside: str, call_order: list[str]
 ) -> DataFrame:
-    checked = _check_once(responses)
+    checked = check_once(responses)
     fetched = quotes.fetched_bars(checked)
     version = history.next_version()
     writes = [
@@ -131,8 +140,3 @@ def _merge(
     history.upsert(bars.history_changes(history.read(), fetched, call_order), version)
     outcome = F.expr(f"IF(version = {version}, outcome, 'kept')")
     return history.read().withColumn("outcome", outcome).drop("version")
-
-
-def _check_once(responses: DataFrame) -> DataFrame:
-    """Fetch and parse each body a single time, however many outputs are made from it."""
-    return materialize(quotes.without_good_bodies(quotes.check_responses(responses)), "responses")
