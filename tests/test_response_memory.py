@@ -1,8 +1,11 @@
 """Large responses pass through Python a few at a time. All bodies are made up for the tests."""
 
+import tracemalloc
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tickbell.functions import quote_xml
 from tickbell.operators import quotes
 from tickbell.plans import history
 
@@ -21,3 +24,17 @@ def test_the_parser_is_handed_a_few_megabytes_at_a_time(spark, tmp_path, monkeyp
     )
     sizes = [int(bar.symbol) for bar in history.ingest_responses(responses, str(tmp_path)).collect()]
     assert len(sizes) == 200 and max(sizes) < 40
+
+
+def test_documents_become_python_objects_one_at_a_time():
+    quote = '<quote Symbol="AAA"><Date>2015-01-02</Date><Open>1.5</Open></quote>'
+    bodies = pa.array([f"<query><results>{quote * 50}</results></query>"] * 500 + [None, "<cut"])
+    tracemalloc.start()
+    try:
+        parsed = quote_xml._read_documents(bodies)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    fields = ["AAA", "2015-01-02", "1.5", "", "", "", "", ""]
+    assert parsed.to_pylist() == [[fields] * 50] * 500 + [None, None]
+    assert peak < bodies.nbytes / 2

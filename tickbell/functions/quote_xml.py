@@ -24,8 +24,10 @@ def quote_fields(body: Column) -> Column:
 
 
 def _read_documents(bodies: pa.Array) -> pa.Array:
-    quotes = [_read_document(body) for body in bodies.to_pylist()]
-    return pa.array(quotes, pa.list_(pa.list_(pa.string())))
+    """Only one document at a time is held as Python objects, which take many times its size."""
+    kind = pa.list_(pa.list_(pa.string()))
+    quotes = [pa.array([_read_document(body.as_py())], kind) for body in bodies]
+    return pa.chunked_array(quotes, kind).combine_chunks()
 
 
 def _read_document(body: str | None) -> list[list[str]] | None:
