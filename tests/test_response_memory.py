@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickbell.functions import quote_xml
 from tickbell.operators import quotes
 from tickbell.plans import history
+from tickbell.sources import quote_service
 
 
 def test_the_parser_is_handed_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
@@ -38,3 +39,12 @@ def test_documents_become_python_objects_one_at_a_time():
     fields = ["AAA", "2015-01-02", "1.5", "", "", "", "", ""]
     assert parsed.to_pylist() == [[fields] * 50] * 500 + [None, None]
     assert peak < bodies.nbytes / 2
+
+
+def test_fetched_bodies_are_handed_on_by_size():
+    columns = [range(70), [None] * 70, [None] * 70, [["AAA"]] * 70]
+    requests = pa.record_batch(columns, ["chunk_no", "start_date", "end_date", "symbols"])
+    blocks = list(quote_service._call_all(lambda row: f"{row['chunk_no']:<400000}", [requests]))
+    answers = [(row["chunk_no"], row["body"].strip()) for each in blocks for row in each.to_pylist()]
+    assert answers == [(n, str(n)) for n in range(70)]
+    assert max(block.nbytes for block in blocks) < 2_000_000

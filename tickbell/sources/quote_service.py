@@ -18,7 +18,7 @@ FAILURE_MARK = "INVALID"
 
 _KEPT_COLUMNS = ["chunk_no", "start_date", "end_date", "symbols"]
 # Bodies are large, so they are handed on a few at a time.
-_CALLS_PER_BLOCK = 64
+_CHARACTERS_PER_BLOCK = 1_000_000
 
 
 def url_fetcher(template: str, timeout_s: float = 30) -> Fetcher:
@@ -46,10 +46,16 @@ def fetch(requests: DataFrame, fetcher: Fetcher, connections: int | None = None)
 
 def _call_all(fetcher: Fetcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, len(batch), _CALLS_PER_BLOCK):
-            block = batch.take(list(range(first, min(first + _CALLS_PER_BLOCK, len(batch)))))
-            bodies = pa.array([_call(fetcher, row) for row in block.to_pylist()], pa.string())
-            yield block.select(_KEPT_COLUMNS).append_column("body", bodies)
+        bodies, size = [], 0
+        for row_no in range(len(batch)):
+            request = {name: batch[name][row_no].as_py() for name in batch.column_names}
+            bodies.append(_call(fetcher, request))
+            size += len(bodies[-1] or "")
+            if size >= _CHARACTERS_PER_BLOCK or row_no == len(batch) - 1:
+                answered = list(range(row_no + 1 - len(bodies), row_no + 1))
+                block = batch.select(_KEPT_COLUMNS).take(answered)
+                yield block.append_column("body", pa.array(bodies, pa.string()))
+                bodies, size = [], 0
 
 
 def _call(fetcher: Fetcher, request: Mapping[str, Any]) -> str:
