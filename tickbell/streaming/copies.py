@@ -1,37 +1,116 @@
-"""Remove copies from a stream."""
+"""Remove copies from a stream.
+
+An entry in the state store costs far more than the few bytes of a key, and nearly every key comes
+only once. So keys are remembered in packs: one entry per slot of event time and lane of hashes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickbell.streaming import triggers
 
+# Both are part of a checkpoint's layout.
+SLOT_MS = 2_000
+LANES = 16
+
+_FRAMES_PER_FOLD = 20
+
 
 def append_first_copies(
-    stream: DataFrame, key: Sequence[str], table: str, checkpoint: str, interval: str | None
+    stream: DataFrame,
+    key: Sequence[str],
+    time: str,
+    table: str,
+    checkpoint: str,
+    interval: str | None,
 ) -> StreamingQuery:
     """Append one row per ``key`` to ``table``, in the trigger in which the key first comes.
 
-    Of the copies in that trigger, the least by the other columns is kept. If the key has a column
-    with a watermark, old keys are forgotten. ``dropDuplicates`` would keep any one of the copies,
-    and would send them all to one task; an aggregate folds them before the shuffle.
+    Of the copies in that trigger, the least by the other columns is kept. ``time`` is a column
+    with a watermark, equal among copies, by which old keys are forgotten. No value may be null.
     """
+    unseen = partial(_unseen_rows, list(key), stream.drop(*key, time).columns)
+    pack = {
+        "slot": F.expr(f"unix_millis({time}) div {SLOT_MS}"),
+        "lane": F.pmod(F.xxhash64(*key), F.lit(LANES)),
+    }
+    # Pandas would read a timestamp by the local clock, and it hands NaN back as null.
+    timed = stream.withColumn("micros", F.unix_micros(time))
+    doubles = [name for name, kind in stream.dtypes if kind == "double"]
     first_copies = (
-        stream.withColumn("trigger_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg(
-            F.min(F.struct(*stream.drop(*key).columns)).alias("first"),
-            F.expr("min(trigger_time) = max(trigger_time) AS is_new"),
+        timed.withColumns(pack)
+        .groupBy(*pack)
+        .applyInPandasWithState(
+            unseen,
+            timed.drop(time).schema,
+            "seen BINARY",
+            "update",
+            GroupStateTimeout.EventTimeTimeout,
         )
-        .where("is_new")
-        .select(*key, "first.*")
+        .withColumns({name: F.coalesce(name, F.lit(np.nan)) for name in doubles})
+        .withColumn(time, F.timestamp_micros("micros"))
+        .drop("micros")
     )
 
     def append(rows: DataFrame, trigger_no: int) -> bool:
         return triggers.append_once(rows, table, trigger_no)
 
     return triggers.for_each_update(first_copies, append, checkpoint, interval)
+
+
+def _unseen_rows(
+    key: list[str],
+    order: list[str],
+    pack: tuple[int, int],
+    frames: Iterator[pd.DataFrame],
+    state: GroupState,
+) -> Iterator[pd.DataFrame]:
+    """The first copies among one pack's new rows. Their keys join those it has seen."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    names, folded = [*key, *order, "micros"], []
+    while chunk := list(islice(frames, _FRAMES_PER_FOLD)):
+        tables = (pa.table({name: each[name] for name in names}) for each in chunk)
+        rows = pa.concat_tables([*folded, *tables]).sort_by([(name, "ascending") for name in order])
+        rows = rows.take(_first_places(rows.select(key)))
+        folded = [rows]
+    seen = rows.select(key)
+    if state.exists:
+        earlier = pa.ipc.open_stream(state.get[0]).read_all()
+        seen = pa.concat_tables([earlier, seen])
+        places = _first_places(seen)
+        seen, rows = seen.take(places), rows.take(places[len(earlier) :] - len(earlier))
+    state.update((_packed(seen),))
+    slot_end = (int(pack[0]) + 1) * SLOT_MS - 1
+    state.setTimeoutTimestamp(max(slot_end, state.getCurrentWatermarkMs()))
+    if len(rows):
+        yield rows.to_pandas(use_threads=False)
+
+
+def _first_places(keys: pa.Table) -> np.ndarray:
+    """Where each distinct row first stands, in order. Adding 0 makes both zeros the same."""
+    columns = [pc.add(each, 0.0) if each.type == pa.float64() else each for each in keys.columns]
+    placed = pa.table([*columns, np.arange(len(keys))], [*keys.column_names, "place"])
+    firsts = placed.group_by(keys.column_names, use_threads=False).aggregate([("place", "min")])
+    return np.sort(firsts["place_min"].to_numpy())
+
+
+def _packed(keys: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, keys.schema, options=options) as writer:
+        writer.write_table(keys)
+    return sink.getvalue().to_pybytes()

@@ -56,12 +56,10 @@ def start_tick_cleaning(
     ahead = F.col("tick_time") >= batch_start_ms() + BATCH_MS
     delay = f"{MAX_LATENESS_MS + BATCH_MS} milliseconds"
     watermarked = fit.where(~ahead).withWatermark("traded_at", delay).union(fit.where(ahead))
-    trade = ["traded_at", *TICK_LAYOUT]
+    clean, checkpoint = f"{folder}/clean", f"{folder}/checkpoint/clean"
     unfit = checked.where("reason IS NOT NULL")
     return [
-        append_first_copies(
-            watermarked, trade, f"{folder}/clean", f"{folder}/checkpoint/clean", interval
-        ),
+        append_first_copies(watermarked, [*TICK_LAYOUT], "traded_at", clean, checkpoint, interval),
         triggers.append_to_table(
             unfit, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine", interval
         ),
