@@ -1,9 +1,20 @@
 """What a live job stores and reads when a trigger brings many ticks."""
 
 from tests.sessions import session_tables
-from tests.support import NAN, assert_same_rows
+from tests.support import NAN, assert_same_rows, rows_of
+from tickbell.operators.feeds import as_events
+from tickbell.plans.replay import SESSION_TABLES
 from tickbell.streaming import market
 from tickbell.streaming.playback import Playback
+from tickbell.streaming.session_state import for_each_step
+
+
+def rising_session(spark, folder):
+    """Two waves of five batches, each with 100 ticks of a symbol that one portfolio holds."""
+    ticks = [(batch, n, "AAA", batch + 1.0, 1) for batch in range(10) for n in range(100)]
+    tables = session_tables(spark, ticks, portfolios=[(0, "_P", [("AAA", 2)])])
+    playback = Playback(spark, folder, cuts=[4])
+    return playback, as_events(*map(playback.table, SESSION_TABLES, tables))
 
 
 def test_tick_cleaning_remembers_many_trades_in_few_entries(spark, tmp_path):
@@ -21,3 +32,12 @@ def test_tick_cleaning_remembers_many_trades_in_few_entries(spark, tmp_path):
     clean = market.read_clean_ticks(spark, str(tmp_path))
     assert_same_rows(clean.collect(), [(n, *tick) for n, tick in enumerate(firsts)])
     assert 0 < cleaning.lastProgress.stateOperators[0].numRowsTotal <= 16
+
+
+def test_a_large_trigger_takes_its_names_from_the_picked_ticks(spark, tmp_path, as_if_large):
+    playback, events = rising_session(spark, str(tmp_path))
+    names = []
+    playback.run(
+        for_each_step, events, lambda step, _: names.append(rows_of(step.touched.names)), tmp_path
+    )
+    assert names[1] == [("AAA",)] * 5 + [("_P",)] * 5

@@ -25,8 +25,7 @@ def start_portfolio_ticks(
 
     def handle(step: Step, trigger_no: int) -> None:
         so_far = "(PARTITION BY portfolio ORDER BY batch_no ROWS UNBOUNDED PRECEDING)"
-        changes = step.touched.select_from(step.changes, "portfolio")
-        values = changes.withColumn("total_value", portfolios.running_value(so_far))
+        values = step.changes.withColumn("total_value", portfolios.running_value(so_far))
         triggers.append_once(step.new(portfolios.as_ticks(values)), f"{folder}/ticks", trigger_no)
 
     return for_each_step(events, handle, folder, interval)
@@ -44,8 +43,7 @@ def start_priced_holdings(
     holdings = _holdings(events.sparkSession, folder)
 
     def handle(step: Step, trigger_no: int) -> None:
-        lots, picked = map(step.touched.select_from, (step.lots, step.picked))
-        marked = portfolios.marked_holdings(lots, picked)
+        marked = portfolios.marked_holdings(step.touched.select_from(step.lots), step.picked)
         holdings.upsert(step.new(marked, "changed_batch").drop("changed_batch"), trigger_no)
 
     return for_each_step(events, handle, folder, interval)
