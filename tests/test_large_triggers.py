@@ -4,7 +4,7 @@ from tests.sessions import session_tables
 from tests.support import NAN, assert_same_rows, rows_of
 from tickbell.operators.feeds import as_events
 from tickbell.plans.replay import SESSION_TABLES
-from tickbell.streaming import market
+from tickbell.streaming import market, portfolios
 from tickbell.streaming.playback import Playback
 from tickbell.streaming.session_state import for_each_step
 
@@ -41,3 +41,12 @@ def test_a_large_trigger_takes_its_names_from_the_picked_ticks(spark, tmp_path,
         for_each_step, events, lambda step, _: names.append(rows_of(step.touched.names)), tmp_path
     )
     assert names[1] == [("AAA",)] * 5 + [("_P",)] * 5
+
+
+def test_priced_holdings_revalue_once_per_large_trigger(spark, tmp_path, as_if_large):
+    playback, events = rising_session(spark, str(tmp_path))
+    playback.run(portfolios.start_priced_holdings, events, str(tmp_path))
+    holdings = portfolios.read_priced_holdings(spark, str(tmp_path))
+    assert rows_of(holdings) == [("_P", "AAA", 2, 0, 10.0, 9, 20.0)]
+    stored = spark.read.parquet(f"{tmp_path}/checkpoint/values", recursiveFileLookup=True)
+    assert rows_of(stored, "batch_no", "move") == [(4, 10), (9, 10)]

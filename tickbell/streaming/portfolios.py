@@ -46,7 +46,7 @@ def start_priced_holdings(
         marked = portfolios.marked_holdings(step.touched.select_from(step.lots), step.picked)
         holdings.upsert(step.new(marked, "changed_batch").drop("changed_batch"), trigger_no)
 
-    return for_each_step(events, handle, folder, interval)
+    return for_each_step(events, handle, folder, interval, values="net")
 
 
 def read_priced_holdings(spark: SparkSession, folder: str) -> DataFrame:
