@@ -50,3 +50,14 @@ def test_priced_holdings_revalue_once_per_large_trigger(spark, tmp_path, as_if_l
     assert rows_of(holdings) == [("_P", "AAA", 2, 0, 10.0, 9, 20.0)]
     stored = spark.read.parquet(f"{tmp_path}/checkpoint/values", recursiveFileLookup=True)
     assert rows_of(stored, "batch_no", "move") == [(4, 10), (9, 10)]
+
+
+def test_a_large_trigger_starts_from_one_earlier_value_per_portfolio(spark, tmp_path, as_if_large):
+    playback, events = rising_session(spark, str(tmp_path))
+    changes = []
+
+    def record(step, _):
+        changes.append(rows_of(step.changes, "batch_no", "move"))
+
+    playback.run(for_each_step, events, record, str(tmp_path))
+    assert changes[1] == [(4, 10), *((batch, 2) for batch in range(5, 10))]
