@@ -23,6 +23,13 @@ _SLOT = ["symbol", "batch_no"]
 # One kind of test on the ticks of one symbol in one batch.
 _SWEEP = [*_SLOT, "field", "op"]
 _THRESHOLD = [*_SWEEP, "level", "rule_id"]
+# The column that has the lowest threshold under each of the four tests.
+_LOWEST = {
+    "price_above": ("P", ">"),
+    "price_below": ("P", "<"),
+    "volume_above": ("V", ">"),
+    "volume_below": ("V", "<"),
+}
 
 
 def missed_crossings(ticks: DataFrame, rules: DataFrame) -> DataFrame:
@@ -132,7 +139,7 @@ def _firings_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
     rises = (
         aggregate_earlier(ticks, _SLOT, order, "max", F.struct(*order, "price", "volume"), "was")
         .where("was IS NOT NULL")
-        .selectExpr("*", "inline(tests)")
+        .transform(_per_test)
         .withColumns({"old": level_of("was.price", "was.volume"), "new": level_of()})
         .where("old < new AND new > lowest")
         .selectExpr(*_SWEEP, "stack(2, old, 1, new, -1) AS (level, change)")
@@ -158,7 +165,7 @@ def _touches_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
     """
     levels = (
         _ticks_with_tests(complete, thresholds)
-        .selectExpr("*", "inline(tests)")
+        .transform(_per_test)
         .withColumn("level", level_of())
         .where("level > lowest")
         .groupBy(*_SWEEP, "level")
@@ -177,10 +184,16 @@ def _touches_inside(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def _ticks_with_tests(complete: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The ticks of the slots that have thresholds, with the lowest under each of the four tests."""
-    wanted = (
-        thresholds.groupBy(*_SWEEP)
-        .agg(F.min("level").alias("lowest"))
-        .groupBy(*_SLOT)
-        .agg(F.expr("collect_list(struct(field, op, lowest)) AS tests"))
+    lowest = (
+        F.expr(f"min(IF(field = '{field}' AND op = '{op}', level, NULL)) AS {name}")
+        for name, (field, op) in _LOWEST.items()
     )
-    return lookup_join(complete, wanted, *_SLOT).where("tests IS NOT NULL")
+    wanted = thresholds.groupBy(*_SLOT).agg(*lowest)
+    return lookup_join(complete, wanted, *_SLOT).where(F.coalesce(*_LOWEST).isNotNull())
+
+
+def _per_test(ticks: DataFrame) -> DataFrame:
+    """Each tick once for every test of its slot, as ``field``, ``op`` and ``lowest``."""
+    tests = ", ".join(f"'{field}', '{op}', {name}" for name, (field, op) in _LOWEST.items())
+    stacked = f"stack({len(_LOWEST)}, {tests}) AS (field, op, lowest)"
+    return ticks.selectExpr("*", stacked).where("lowest IS NOT NULL")
