@@ -1,10 +1,12 @@
 """What the batch operators send through their largest shuffles."""
 
+from datetime import date, timedelta
+
 import pytest
 
 from tests.sessions import rule, session_tables
-from tests.support import rows_of
-from tickbell.operators import crossings
+from tests.support import assert_same_rows, rows_of, table
+from tickbell.operators import crossings, portfolios, risk
 
 
 @pytest.fixture
@@ -31,3 +33,18 @@ def test_ticks_are_sorted_without_a_list_of_tests_each(spark, calls_of):
     missed = crossings.missed_crossings(*session_tables(spark, ticks, rules)[:2])
     assert rows_of(missed, "rule_id", "n_tick_firings") == [(0, 2), (1, 3), (2, 2), (3, 3)]
     assert not [name for name, kind in sorts[0][0].dtypes if kind.startswith("array")]
+
+
+def test_holdings_meet_their_returns_a_quarter_at_a_time(spark, calls_of):
+    joins = calls_of(risk, "fan_out_join")
+    days = [date(2015, 3, 12) + timedelta(n) for n in range(41)]
+    closes = [("AAA", day, {5: 50.0, 30: 75.0}.get(n, 100.0)) for n, day in enumerate(days)]
+    bars = [
+        (n, symbol, day, 1.0, 1.0, 1.0, 1.0, 1, close, day, day)
+        for n, (symbol, day, close) in enumerate([*closes, ("NEW", days[0], 7.0)])
+    ]
+    entries = [(0, 0, "_P", [("AAA", 2), ("NEW", 1)]), (1, 0, "_NEW", [("NEW", 1)])]
+    holdings = portfolios.net_holdings(table(spark, "portfolios", entries))
+    at_risk = risk.value_at_risk(holdings, table(spark, "daily_bars", bars))
+    assert_same_rows(at_risk.collect(), [("_NEW", 7.0, None, None), ("_P", 207.0, 50.0, 75.0)])
+    assert joins[0][1].count() == 4

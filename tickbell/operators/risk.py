@@ -73,7 +73,11 @@ def month_end_values(holdings: DataFrame, daily_bars: DataFrame) -> DataFrame:
 
 
 def value_at_risk(holdings: DataFrame, daily_bars: DataFrame) -> DataFrame:
-    """Each portfolio's loss on the worst twentieth of past days: at its edge, and on average."""
+    """Each portfolio's loss on the worst twentieth of past days: at its edge, and on average.
+
+    Returns travel as one array per holding and quarter. They are unpacked only in the task that
+    adds up that quarter of the portfolio, so no row per holding and day is ever shuffled.
+    """
     closes = adjusted_closes(daily_bars)
     # A symbol's first bar has no return. It stands for the holding itself, under a null date.
     days = closes.select(
@@ -82,27 +86,38 @@ def value_at_risk(holdings: DataFrame, daily_bars: DataFrame) -> DataFrame:
         (F.col("adj_close") / F.lag("adj_close").over(by_date()) - 1).alias("change"),
         F.max_by("adj_close", "trade_date").over(Window.partitionBy("symbol")).alias("price"),
     ).withColumn("trade_date", F.expr("IF(change IS NULL, NULL, trade_date)"))
+    quarters = (
+        days.groupBy("symbol", F.trunc("trade_date", "quarter").alias("quarter"))
+        .agg(F.expr("max(price) AS price"), F.expr("collect_list((trade_date, change)) AS days"))
+        .selectExpr(
+            "symbol",
+            "quarter",
+            "price",
+            "transform(days, day -> tinyint(datediff(day.trade_date, quarter))) AS day_nos",
+            "days.change AS changes",
+        )
+    )
     members = holdings.selectExpr("portfolio", "symbol", "double(shares) AS shares")
-    worst_first = Window.partitionBy("portfolio").orderBy(F.desc_nulls_last("loss"))
-    all_days = worst_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        fan_out_join(members, days, "symbol", "trade_date")
-        .groupBy("portfolio", "trade_date")
-        .agg(
-            F.expr("sum(shares * price) AS worth"),
-            F.expr("0 - sum(shares * price * change) AS loss"),
-        )
-        .withColumns(
-            {
-                "place": F.row_number().over(worst_first),
-                "n_worst": F.ceil(F.count("loss").over(all_days) / 20),
-            }
-        )
+        fan_out_join(members, quarters, "symbol", "quarter")
+        .selectExpr("portfolio", "quarter", "shares * price AS worth", "day_nos", "changes")
+        .repartition("portfolio", "quarter")
+        .selectExpr("*", "posexplode(changes) AS (place, change)")
+        .groupBy("portfolio", "quarter", F.expr("day_nos[place]"))
+        .agg(F.expr("sum(worth) AS worth"), F.expr("0 - sum(worth * change) AS loss"))
+        .groupBy("portfolio", "quarter")
+        .agg(F.expr("max(worth) AS worth"), F.expr("collect_list(loss) AS losses"))
         .groupBy("portfolio")
         .agg(
-            F.expr("max(IF(trade_date IS NULL, worth, NULL)) AS total_value"),
-            F.expr("min(IF(place <= n_worst, loss, NULL)) AS loss_95"),
-            F.expr("avg(IF(place <= n_worst, loss, NULL)) AS tail_loss"),
+            F.expr("max(IF(quarter IS NULL, worth, NULL)) AS total_value"),
+            F.expr("sort_array(flatten(collect_list(losses)), false) AS losses"),
+        )
+        .withColumn("worst", F.expr("slice(losses, 1, int(ceil(size(losses) / 20)))"))
+        .selectExpr(
+            "portfolio",
+            "total_value",
+            "array_min(worst) AS loss_95",
+            "try_divide(aggregate(worst, 0D, (sum, loss) -> sum + loss), size(worst)) AS tail_loss",
         )
     )
 
