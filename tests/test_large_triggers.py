@@ -4,7 +4,7 @@ from tests.sessions import session_tables
 from tests.support import NAN, assert_same_rows, rows_of
 from tickbell.operators.feeds import as_events
 from tickbell.plans.replay import SESSION_TABLES
-from tickbell.streaming import market, portfolios
+from tickbell.streaming import market, portfolios, triggers
 from tickbell.streaming.playback import Playback
 from tickbell.streaming.session_state import for_each_step
 
@@ -61,3 +61,17 @@ def test_a_large_trigger_starts_from_one_earlier_value_per_portfolio(spark, tmp_
 
     playback.run(for_each_step, events, record, str(tmp_path))
     assert changes[1] == [(4, 10), *((batch, 2) for batch in range(5, 10))]
+
+
+def test_a_large_wave_is_read_in_splits_of_bounded_size(spark, tmp_path):
+    numbers = (f"xxhash64(id, {n}) AS c{n}" for n in range(10))
+    playback = Playback(spark, str(tmp_path), cuts=[])
+    stream = playback.table("rows", spark.range(500_000, numPartitions=10).selectExpr(*numbers))
+    sizes = []
+
+    def measure(rows, _):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(count for _, count in tasks.collect())
+
+    playback.run(triggers.for_each_trigger, stream, measure, f"{tmp_path}/checkpoint")
+    assert sum(sizes) == 500_000 and max(sizes) <= 100_000

@@ -13,7 +13,7 @@ from tickbell.operators.skew import shuffle_partitions
 from tickbell.session import overriding
 from tickbell.sources import folders
 from tickbell.sources.text import recorded_line
-from tickbell.streaming.triggers import catch_up, watch_table
+from tickbell.streaming.triggers import READ_SETTINGS, catch_up, watch_table
 
 _ROWS_PER_PARTITION = 250_000
 
@@ -38,7 +38,7 @@ class Playback:
         self._folder = folder
         self._n_waves = len(cuts) + 1
         self._wave = sum(((F.expr(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
-        self._settings = settings or {}
+        self._settings = {**READ_SETTINGS, **(settings or {})}
         self._inputs: list[str] = []
 
     @classmethod

@@ -13,6 +13,13 @@ from tickbell.sources.tables import folder_writer
 
 DEFAULT_INTERVAL = "2 seconds"
 
+# A trigger's rows are cached, and take over ten times the bytes of their Parquet files there. So
+# they are read in small splits. A file source takes these from the session that defined the stream.
+READ_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "64k",
+}
+
 # Keyed state outgrows the heap, so it goes to RocksDB unless the session has chosen a store.
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
