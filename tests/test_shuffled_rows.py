@@ -6,7 +6,8 @@ import pytest
 
 from tests.sessions import rule, session_tables
 from tests.support import assert_same_rows, rows_of, table
-from tickbell.operators import crossings, portfolios, risk
+from tickbell.operators import crossings, portfolios, risk, rule_insight
+from tickbell.operators.alerts import TradingSession
 
 
 @pytest.fixture
@@ -48,3 +49,14 @@ def test_holdings_meet_their_returns_a_quarter_at_a_time(spark, calls_of):
     at_risk = risk.value_at_risk(holdings, table(spark, "daily_bars", bars))
     assert_same_rows(at_risk.collect(), [("_NEW", 7.0, None, None), ("_P", 207.0, 50.0, 75.0)])
     assert joins[0][1].count() == 4
+
+
+def test_only_portfolios_with_an_alert_are_broken_down_by_holding(spark, calls_of):
+    valuations = calls_of(portfolios, "lot_moves")
+    ticks = [(0, 0, "AAA", 10.0, 1), (1, 1, "AAA", 60.0, 1)]
+    rules = [rule(0, "_FIRES"), rule(1, "_QUIET", threshold=500)]
+    entries = [(0, name, [("AAA", 2)]) for name in ("_FIRES", "_QUIET", "_UNWATCHED")]
+    session = TradingSession.of(*session_tables(spark, ticks, rules, entries))
+    assert rows_of(rule_insight.largest_moves(session)) == [("_FIRES", 0, 1, "AAA", 100.0, 100.0)]
+    valued = [rows_of(held, "portfolio") for held, *_ in valuations]
+    assert valued == [[("_FIRES",), ("_QUIET",)], [("_FIRES",)]]
