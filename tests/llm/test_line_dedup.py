@@ -1,13 +1,19 @@
 """Fuzzy line removal against a comparison of all pairs."""
 
+import math
+import struct
 from collections import defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
+
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import rows_of
 from tickbell.llm import line_dedup, queries
 from tickbell.llm.line_dedup import dedup_lines
+from tickbell.llm.steps import Workspace
 
 
 def shingle_set(line):
@@ -39,6 +45,28 @@ def brute_force(texts):
     return rows
 
 
+def hash_of_longs(*numbers):
+    digest = 42
+    for number in numbers:
+        digest = xxh64_intdigest(struct.pack("<q", number), digest)
+    return digest
+
+
+def buckets_of(line):
+    """The buckets that follow from a line's set of shingles, with no draw left out."""
+    wide = line.encode("utf-16-be")
+    shingles = {wide[i : i + 16] for i in range(0, max(len(wide) - 15, 1), 2)}
+    bands = defaultdict(list)
+    for turn in range(math.ceil(180 / len(shingles))):
+        for shingle in shingles:
+            draw = xxh64_intdigest(shingle, hash_of_longs(turn)) >> 16
+            bands[draw % 12].append(draw % 5 << 56 | turn << 48 | draw)
+    return {
+        hash_of_longs(*(min(value ^ row << 56 for value in values) for row in range(5)))
+        for values in bands.values()
+    }
+
+
 def result_of(docs):
     return rows_of(dedup_lines(docs), "doc_id", "n_removed_lines", "text")
 
@@ -72,6 +100,38 @@ def test_repetitive_lines_are_linked_whatever_their_lengths(spark, rng):
     assert result_of(documents(spark, texts.items())) == brute_force(texts)
 
 
+def test_unrelated_lines_are_signed_without_listing_their_shingles(spark, rng, monkeypatch):
+    def refuse(encoded, *_):
+        return F.array(F.raise_error(F.hex(encoded)).cast("long"))
+
+    monkeypatch.setattr(line_dedup, "_encoded_hashes", refuse)
+    texts = dict(enumerate(prose(rng, 900)[:size] for size in [140, 300, 500, 3000] * 10))
+    assert result_of(documents(spark, texts.items())) == [(n, 0, x) for n, x in texts.items()]
+
+
+def test_buckets_follow_from_the_shingle_set_at_every_length(spark, rng):
+    lines = [prose(rng, size)[:size] for size in [*range(1, 700), *range(700, 9000, 200)]]
+    lines += [(prose(rng, size) + " ") * times for size in range(1, 90) for times in (2, 3, 20)]
+    lines += [prose(rng, size).replace(" ", "😀") for size in range(2, 120)]
+    # These separators are made up for the test.
+    lines = sorted({*lines, "-" * 200_000, "=+" * 50_000, "😀" * 30_000})
+    docs = documents(spark, enumerate(lines))
+    rows = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(text) AS row")
+    found = defaultdict(set)
+    with Workspace(spark, "buckets") as work:
+        places, members = line_dedup._sketches(line_dedup._distinct_lines(rows), 8, work)
+        for doc_id, bucket in rows_of(places.join(members, "node"), "doc_id", "bucket"):
+            found[doc_id].add(bucket % 2**64)
+    assert found == dict(enumerate(map(buckets_of, lines)))
+
+
+def test_documents_of_hundreds_of_lines(spark, rng):
+    lines = [prose(rng, 20) for _ in range(200)]
+    again = [*lines[:70], *(rng.choice([x, x + "s", "", prose(rng, 20)]) for x in lines)]
+    texts = {1: "\n".join(lines), 2: "\n".join(again), 3: "\n".join(x + "!" for x in lines)}
+    assert result_of(documents(spark, texts.items())) == brute_force(texts)
+
+
 def test_links_that_no_hub_sees_are_found_across_tiles(spark, rng, monkeypatch):
     """The most copied line is the hub of its variants' buckets, and just too far from them."""
     monkeypatch.setattr(line_dedup, "_TILE_LINES", 10)

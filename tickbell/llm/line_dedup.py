@@ -13,9 +13,7 @@ that no two similar lines which share a band end up apart.
 
 from __future__ import annotations
 
-from itertools import zip_longest
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbell.llm.expressions import WORD, given
@@ -38,11 +36,20 @@ N_BANDS = 12
 BAND_ROWS = 5
 # A line is hashed until it has offered about three distinct values per bin.
 _LEAST_VALUES = 3 * N_BANDS * BAND_ROWS
-# The head of a line is taken this much longer than needed, to allow for a few repeats in it.
-_SPARE_SHINGLES = 12
+# A long line offers only its least values, about ten per bin, as these nearly always fill them all.
+_MOST_VALUES = 10 * N_BANDS * BAND_ROWS
+# Pairs that meet in fewer bands are seldom similar, so their bitmaps are compared first.
+_LIKELY_BANDS = 3
 _TILE_LINES = 2_000
 _BITMAP_WORDS = 16
+_BITMAP = [f"bits_{word}" for word in range(_BITMAP_WORDS)]
+_BUCKETS = [f"bucket_{band}" for band in range(N_BANDS)]
 _PLACE = ("doc_id", "text_hash", "line_no")
+# The tables of links are narrow, and each task spent on a sliver of one compiles the step anew.
+_LINK_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4m",
+    "spark.sql.files.minPartitionNum": "1",
+}
 
 
 def dedup_lines(
@@ -71,18 +78,14 @@ def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
 def _cleaned(docs: DataFrame, percent: int, width: int) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     with Workspace(docs.sparkSession, "lines") as work:
-        with overriding(docs.sparkSession, _sketch_settings(docs)):
-            sketches = work.store(_sketches(_distinct_lines(rows), width))
-        distinct = sketches.drop("buckets")
-        members = sketches.select(F.explode("buckets").alias("bucket"), "node")
-        edges = work.store(stars(members.where("bucket IS NOT NULL"), work))
-        pairs = work.store(edges.select("node", "hub").distinct())
+        distinct, members = _sketches(_distinct_lines(rows), width, work)
+        edges = work.store(stars(members, work))
+        pairs = work.store(edges.groupBy("node", "hub").agg(F.count("*").alias("n_bands")))
         wanted = distinct.join(_ends(pairs).hint("shuffle_hash"), "node", "semi")
         candidates = work.store(_with_lines(wanted, rows))
-        roots = components(_confirmed(pairs, candidates, percent, width), work)
-        suspects = work.store(_unsettled_pairs(edges, roots, candidates, percent, width, work))
-        roots = joined_further(roots, _confirmed(suspects, candidates, percent, width), work)
-        later = _later_members(roots, candidates, work)
+        with overriding(docs.sparkSession, _LINK_SETTINGS):
+            roots = _roots(edges, pairs, candidates, percent, width, work)
+            later = _later_members(roots, candidates, work)
         kept = stored(_kept_numbers(distinct, later), "kept-lines")
     return _rebuilt(rows, kept)
 
@@ -92,7 +95,9 @@ def _sketch_settings(docs: DataFrame) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(3 * shuffle_partitions(docs)),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+        "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+        "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
     }
 
 
@@ -122,29 +127,13 @@ def _n_rounds(n_shingles: Column) -> Column:
     return F.ceil(_LEAST_VALUES / n_shingles)
 
 
-def _first_starts(wide: Column, n_starts: Column, width: int) -> Column:
-    """Where each distinct shingle of a UTF-16 line first starts, or null if its repeats are moot.
-
-    They are if the distinct shingles need no more rounds than ``n_starts`` of them would. The head
-    of most lines has enough to prove that, which spares counting the rest.
-    """
-    fewest = _n_rounds(n_starts)
-
-    def need_more(distinct: Column) -> Column:
-        return _n_rounds(F.size(distinct)) > fewest
-
-    def firsts(hashes: Column) -> Column:
-        def start_of(shingle: Column) -> Column:
-            return (2 * F.array_position(hashes, shingle) - 1).cast("int")
+def _each_round(n_shingles: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), _n_rounds(n_shingles) - 1))
 
-        return given(
-            F.array_distinct(hashes),
-            lambda distinct: F.when(need_more(distinct), F.transform(distinct, start_of)),
-        )
 
-    head_chars = F.ceil(_LEAST_VALUES / fewest).cast("int") + _SPARE_SHINGLES + width - 1
-    in_head = F.array_distinct(_encoded_hashes(F.substring(wide, 1, 2 * head_chars), width, 2))
-    return F.when(need_more(in_head), given(_encoded_hashes(wide, width, 2), firsts))
+def _n_starts(wide: Column, width: int) -> Column:
+    """How many shingles a UTF-16 line has, repeats included."""
+    return F.greatest(F.length(wide) / 2 - width + 1, F.lit(1))
 
 
 def _distinct_lines(rows: DataFrame) -> DataFrame:
@@ -160,57 +149,117 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
             F.expr("greatest(15 - int(log2(count(*))), 0) AS rarity"),
         )
         .select("key", "first.*", "rarity")
+        # Always true. It keeps the count from being pruned, so that all readers share one shuffle.
+        .where("rarity >= 0")
     )
 
 
-def _sketches(lines: DataFrame, width: int) -> DataFrame:
-    """Each line's ``node``, its place, and the ``buckets`` of the bands that shingles fell in.
+def _sketches(lines: DataFrame, width: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each line's ``node`` with its place, and with the ``bucket`` of each band it has shingles in.
+
+    Here, but not in the exact comparison, the rare characters that take two UTF-16 units count as
+    two.
+    """
+    with overriding(lines.sparkSession, _sketch_settings(lines)):
+        signed = work.store(_signed_by_length(lines, width))
+    unproven = signed.where("wide IS NOT NULL").selectExpr("node AS key", "wide")
+    signed_anew = work.store(_signed_by_set(unproven, width).select("key", *_BUCKETS))
+    sketches = signed.where("wide IS NULL").select("node", *_BUCKETS).union(signed_anew)
+    members = sketches.select(F.explode(F.array(*_BUCKETS)).alias("bucket"), "node")
+    return signed.select("node", *_PLACE), members.where("bucket IS NOT NULL")
+
+
+def _signed_by_length(lines: DataFrame, width: int) -> DataFrame:
+    """Each line's ``node``, its place, and its buckets from the draws that its length calls for.
 
     Nodes begin with how rare their line is, so that a bucket's hub is the likeliest original. The
-    first aggregate runs once per shingle and pays for every key column, so the line's other fields
-    pass through it as the values of a band -1. Here, but not in the exact comparison, the rare
-    characters that take two UTF-16 units count as two.
+    buckets are final if every bin is filled, or if no draw was held back and the distinct shingles
+    need no more rounds. Most signatures prove that by themselves, which spares counting them. Any
+    other line keeps its UTF-16 text as ``wide``, to be signed anew.
     """
-    wide = F.col("wide")
-    n_starts = F.greatest(F.length(wide) / 2 - width + 1, F.lit(1))
-    rounds = F.sequence(F.lit(-1), _n_rounds(F.coalesce(F.array_size("firsts"), n_starts)) - 1)
-    hashed = F.coalesce("firsts", _shingle_starts(wide, width, 2))
-    starts = F.when(F.col("round") >= 0, hashed).otherwise(F.lit([1]))
-    draw = F.xxhash64("round", F.substring(wide, F.col("start"), 2 * width))
-    # A value is its bin, its round and its draw, from the top bits down. Flipping the bin's bits
-    # makes a bin's own values the least, and lets another bin stand in for an empty one.
-    value = f"shiftleft(draw % {BAND_ROWS}, 56) | shiftleft(round, 48) | draw"
-    fields, bins = (*_PLACE, "rarity"), [f"bin_{row}" for row in range(BAND_ROWS)]
-    minima = (
-        f"min(IF(round < 0, {field}, value ^ {row << 56}L)) AS {name}"
-        for row, (name, field) in enumerate(zip_longest(bins, fields, fillvalue=0))
+    wide, n_proven = F.encode("line", "UTF-16BE"), F.col("n_proven")
+    n_starts = _n_starts(wide, width)
+
+    def need_more(n_shingles: Column) -> Column:
+        return _n_rounds(n_shingles) > _n_rounds(n_starts)
+
+    n_distinct = F.size(F.array_distinct(_encoded_hashes(wide, width, 2)))
+    may_lack_draws = (F.octet_length("line") > _MOST_VALUES) | (n_proven < _LEAST_VALUES)
+    lacks_draws = (n_starts > _MOST_VALUES) | (need_more(n_proven) & need_more(n_distinct))
+    signatures = _signatures(_least_draws(lines.select("key", wide.alias("wide")), width))
+    # A long line of very few distinct shingles may have had all its draws held back.
+    filled = F.coalesce("filled", F.lit(False))
+    return lines.join(signatures.hint("merge"), "key", "left").select(
+        F.expr("shiftleft(bigint(rarity - 8), 60) | shiftrightunsigned(key, 4) AS node"),
+        *_PLACE,
+        *_BUCKETS,
+        F.when(~filled & may_lack_draws, F.when(lacks_draws, wide)).alias("wide"),
+    )
+
+
+def _least_draws(lines: DataFrame, width: int) -> DataFrame:
+    """The draws that should fill the bins of UTF-16 lines in which few shingles repeat."""
+    n_starts = _n_starts(F.col("wide"), width)
+    limited = lines.withColumn("limit", F.ceil((_MOST_VALUES << 48) / n_starts))
+    shingles = _with_shingles(limited.withColumn("round", _each_round(n_starts)), width)
+    # Any higher limit would do. A nondeterministic one keeps the optimizer from hashing twice.
+    limit = F.greatest("limit", F.spark_partition_id()).alias("limit")
+    return shingles.select("key", "round", _draw(), limit).where("draw < limit")
+
+
+def _signed_by_set(lines: DataFrame, width: int) -> DataFrame:
+    """The signatures of UTF-16 lines, from all the draws that their distinct shingles call for."""
+    shingles = _with_shingles(lines.repartition(shuffle_partitions(lines), "key"), width)
+    return _signatures(
+        shingles.select("key", "shingle")
+        .distinct()
+        .withColumn("n_distinct", F.count("*").over(Window.partitionBy("key")))
+        .withColumn("round", _each_round(F.col("n_distinct")))
+        .select("key", "round", _draw())
     )
 
-    def of_band(band: int, column: str) -> Column:
-        return F.max(F.when(F.col("band") == band, F.col(column)))
 
+def _with_shingles(lines: DataFrame, width: int) -> DataFrame:
+    """A row for each ``shingle`` of the UTF-16 text ``wide``."""
+    starts = lines.withColumn("start", F.explode(_shingle_starts(F.col("wide"), width, 2)))
+    return starts.withColumn("shingle", F.substring("wide", F.col("start"), 2 * width))
+
+
+def _draw() -> Column:
+    """48 random bits for a ``shingle`` in a ``round``."""
+    return F.shiftrightunsigned(F.xxhash64("round", "shingle"), 16).alias("draw")
+
+
+def _signatures(draws: DataFrame) -> DataFrame:
+    """Each ``key`` with its buckets, whether all its bins are ``filled``, and ``n_proven``.
+
+    In the first round a shingle sets one of its band's 64 bits. Equal shingles set the same one, so
+    a line has at least as many distinct shingles as the ``n_proven`` bits that are set.
+    """
+    # A value is its bin, its round and its draw, from the top bits down. Flipping the bin's bits
+    # makes a bin's own values the least, and lets another bin stand in for an empty one.
+    value = f"shiftleft(draw % {BAND_ROWS}, 56) | shiftleft(round, 48) | draw"
+    minima = [F.expr(f"min(value ^ {row << 56}L)") for row in range(BAND_ROWS)]
+    buckets = (f"max(IF(band = {n}, bucket, NULL)) AS {name}" for n, name in enumerate(_BUCKETS))
     return (
-        lines.withColumn("wide", F.encode("line", "UTF-16BE"))
-        .withColumn("firsts", _first_starts(wide, n_starts, width))
-        .withColumn("round", F.explode(rounds))
-        .withColumn("start", F.explode(starts))
-        .withColumn("draw", F.shiftrightunsigned(draw, 16))
-        .withColumn("value", F.expr(value))
-        .groupBy("key", F.expr(f"IF(round < 0, -1, draw % {N_BANDS}) AS band"))
-        .agg(*map(F.expr, minima))
-        .withColumn("bucket", F.xxhash64(*bins))
+        draws.withColumn("value", F.expr(value))
+        .groupBy("key", F.expr(f"draw % {N_BANDS} AS band"))
+        .agg(
+            F.xxhash64(*minima).alias("bucket"),
+            (F.greatest(*minima) < 1 << 56).alias("filled"),
+            F.expr("bit_or(IF(round = 0, 1L << int(draw >> 42), 0)) AS bits"),
+        )
         .groupBy("key")
         .agg(
-            F.array(*(of_band(band, "bucket") for band in range(N_BANDS))).alias("buckets"),
-            *(of_band(-1, name).alias(field) for name, field in zip(bins, fields)),
+            *map(F.expr, buckets),
+            F.expr(f"count_if(filled) = {N_BANDS} AS filled"),
+            F.expr("sum(bit_count(bits)) AS n_proven"),
         )
-        .withColumn("node", F.expr("shiftleft(rarity - 8, 60) | shiftrightunsigned(key, 4)"))
-        .selectExpr("node", "doc_id", "text_hash", "int(line_no) AS line_no", "buckets")
     )
 
 
-def _ends(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array(*edges.columns)).alias("node")).distinct()
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
 
 
 def _by_document(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
@@ -233,6 +282,24 @@ def _with_lines(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     return _by_document(rows, wanted, "inner").select("doc_id", "text_hash", fetched).distinct()
 
 
+def _roots(
+    edges: DataFrame, pairs: DataFrame, lines: DataFrame, percent: int, width: int, work: Workspace
+) -> DataFrame:
+    """The components that similar lines of a bucket form, through its hub or past it."""
+    doubtful = pairs.where(F.col("n_bands") < _LIKELY_BANDS)
+    bitmaps = work.store(_bitmaps(_ends(doubtful), lines, width))
+    likely = pairs.where(F.col("n_bands") >= _LIKELY_BANDS).select("node", "hub")
+    compared = work.store(likely.union(_screened(doubtful, bitmaps, percent)))
+    roots = components(_confirmed(compared, lines, percent, width), work)
+
+    members = with_root(edges.selectExpr("bucket AS group", "node"), roots, "node", "component")
+    placed = work.store(in_grids(work.store(members), F.lit(1), _TILE_LINES, work))
+    missing = placed.select("node").distinct().join(bitmaps, "node", "anti")
+    placed = work.store(placed.join(bitmaps.union(_bitmaps(missing, lines, width)), "node"))
+    suspects = work.store(_unsettled_pairs(placed, percent))
+    return joined_further(roots, _confirmed(suspects, lines, percent, width), work)
+
+
 def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 
@@ -256,39 +323,50 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, width: int) ->
     )
 
 
-def _unsettled_pairs(
-    edges: DataFrame, roots: DataFrame, lines: DataFrame, percent: int, width: int, work: Workspace
-) -> DataFrame:
-    """The pairs of a bucket's members, from different components, that may yet be similar.
-
-    Each shingle flips one bit of its line's bitmap. Two sets differ in at least as many shingles as
-    their bitmaps do in bits, which rules out nearly all pairs inside the join and never a true one.
-    """
-    members = with_root(edges.selectExpr("bucket AS group", "node"), roots, "node", "component")
-    placed = work.store(in_grids(work.store(members), F.lit(1), _TILE_LINES, work))
-    words = [f"bits_{word}" for word in range(_BITMAP_WORDS)]
+def _bitmaps(nodes: DataFrame, lines: DataFrame, width: int) -> DataFrame:
+    """The ``size`` of each node's set, and a bitmap in which each of its shingles flips a bit."""
     # A generator keeps the optimizer from building the set again to test whether it is empty.
     shingle_set = F.explode(F.array(F.array_distinct(_shingle_hashes("line", width))))
-    bitmaps = (
-        lines.join(placed.select("node").distinct().hint("shuffle_hash"), "node", "semi")
+    words = (f"bit_or(IF(word = {n}, bits, 0)) AS {name}" for n, name in enumerate(_BITMAP))
+    return (
+        lines.join(nodes.hint("shuffle_hash"), "node", "semi")
         .select("node", shingle_set.alias("shingles"))
         .selectExpr("node", "explode(shingles) AS shingle")
-        .groupBy("node", F.expr(f"shiftrightunsigned(shingle, 6) % {len(words)} AS word"))
+        .groupBy("node", F.expr(f"shiftrightunsigned(shingle, 6) % {_BITMAP_WORDS} AS word"))
         .agg(F.expr("count(*) AS size"), F.expr("bit_xor(1L << int(shingle & 63)) AS bits"))
         .groupBy("node")
-        .agg(
-            F.expr("sum(size) AS size"),
-            *(F.expr(f"bit_or(IF(word = {n}, bits, 0)) AS {name}") for n, name in enumerate(words)),
-        )
+        .agg(F.expr("sum(size) AS size"), *map(F.expr, words))
     )
-    placed = work.store(placed.join(bitmaps, "node"))
-    outsiders, everyone = tile_sides(placed, "node", "component", "size", *words)
-    n_apart = " + ".join(f"bit_count(own.{name} ^ other.{name})" for name in words)
+
+
+def _may_be_similar(percent: int) -> str:
+    """SQL that tests the bitmaps ``own`` and ``other``.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits, which rules out nearly
+    all dissimilar pairs and never a similar one.
+    """
+    n_apart = " + ".join(f"bit_count(own.{name} ^ other.{name})" for name in _BITMAP)
+    return f"{100 + percent} * ({n_apart}) <= {100 - percent} * (own.size + other.size)"
+
+
+def _screened(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their bitmaps do not rule out."""
+    return (
+        pairs.join(bitmaps.alias("own"), "node")
+        .join(bitmaps.withColumnRenamed("node", "hub").alias("other"), "hub")
+        .where(_may_be_similar(percent))
+        .select("node", "hub")
+    )
+
+
+def _unsettled_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a bucket's members, from different components, that may yet be similar."""
+    outsiders, everyone = tile_sides(placed, "node", "component", "size", *_BITMAP)
     return (
         outsiders.alias("own")
         .join(everyone.alias("other"), TILE)
         .where("own.component != other.component")
-        .where(f"{100 + percent} * ({n_apart}) <= {100 - percent} * (own.size + other.size)")
+        .where(_may_be_similar(percent))
         .selectExpr("greatest(own.node, other.node) AS node", "least(own.node, other.node) AS hub")
         .distinct()
     )
@@ -302,14 +380,22 @@ def _later_members(roots: DataFrame, lines: DataFrame, work: Workspace) -> DataF
 
 
 def _kept_numbers(distinct: DataFrame, later: DataFrame) -> DataFrame:
-    """For each document that keeps a line, the numbers of those that come first of their kind."""
-    kept = F.array_except(F.collect_list("line_no"), F.collect_list("later_no"))
-    later = later.withColumnRenamed("line_no", "later_no")
+    """For each document that keeps a line, the numbers of those that come first of their kind.
+
+    They are gathered as bits, 64 to a word, which costs far less than growing a list line by line.
+    """
+    places = distinct.selectExpr(*_PLACE, "false AS later").union(later.selectExpr(*_PLACE, "true"))
+    bit = "1L << (line_no & 63)"
+    numbers = "filter(sequence(base, last), n -> bit_get(bits, n & 63) = 1)"
     return (
-        distinct.unionByName(later, allowMissingColumns=True)
+        places.groupBy("doc_id", "text_hash", F.expr("line_no & ~63 AS base"))
+        .agg(
+            F.expr(f"bit_or({bit}) & ~bit_or(IF(later, {bit}, 0)) AS bits"),
+            F.max("line_no").alias("last"),
+        )
+        .where("bits != 0")
         .groupBy("doc_id", "text_hash")
-        .agg(kept.alias("kept"))
-        .where("size(kept) > 0")
+        .agg(F.expr(f"flatten(collect_list({numbers})) AS kept"))
     )
 
 
