@@ -125,6 +125,20 @@ def test_buckets_follow_from_the_shingle_set_at_every_length(spark, rng):
     assert found == dict(enumerate(map(buckets_of, lines)))
 
 
+def test_only_documents_with_a_line_to_compare_are_shuffled_to_fetch_it(spark, rng, monkeypatch):
+    n_shuffled, join = [], line_dedup._by_document
+
+    def counting(rows, facts, how):
+        n_shuffled.append(rows.count())
+        return join(rows, facts, how)
+
+    monkeypatch.setattr(line_dedup, "_by_document", counting)
+    texts = [f"{prose(rng, 60)}\n{prose(rng, 60)}" for _ in range(100)]
+    texts = dict(enumerate([*texts, *(text + "!" for text in texts[:5])]))
+    assert result_of(documents(spark, texts.items())) == brute_force(texts)
+    assert n_shuffled == [10, len(texts)]
+
+
 def test_documents_of_hundreds_of_lines(spark, rng):
     lines = [prose(rng, 20) for _ in range(200)]
     again = [*lines[:70], *(rng.choice([x, x + "s", "", prose(rng, 20)]) for x in lines)]

@@ -13,7 +13,7 @@ that no two similar lines which share a band end up apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbell.llm.expressions import WORD, given
@@ -45,10 +45,18 @@ _BITMAP_WORDS = 16
 _BITMAP = [f"bits_{word}" for word in range(_BITMAP_WORDS)]
 _BUCKETS = [f"bucket_{band}" for band in range(N_BANDS)]
 _PLACE = ("doc_id", "text_hash", "line_no")
+# The documents to fetch lines from are marked in 2 ** 19 words at most, however many there are.
+_MARK_WORD_BITS = 19
+# Aggregates over shingles have many small groups, and these keep them in Spark's faster hash map.
+_SHINGLE_SETTINGS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+}
 # The tables of links are narrow, and each task spent on a sliver of one compiles the step anew.
 _LINK_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4m",
     "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -82,7 +90,7 @@ def _cleaned(docs: DataFrame, percent: int, width: int) -> DataFrame:
         edges = work.store(stars(members, work))
         pairs = work.store(edges.groupBy("node", "hub").agg(F.count("*").alias("n_bands")))
         wanted = distinct.join(_ends(pairs).hint("shuffle_hash"), "node", "semi")
-        candidates = work.store(_with_lines(wanted, rows))
+        candidates = work.store(_with_lines(work.store(wanted), rows))
         with overriding(docs.sparkSession, _LINK_SETTINGS):
             roots = _roots(edges, pairs, candidates, percent, width, work)
             later = _later_members(roots, candidates, work)
@@ -95,9 +103,7 @@ def _sketch_settings(docs: DataFrame) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(3 * shuffle_partitions(docs)),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
-        "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
-        "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
+        **_SHINGLE_SETTINGS,
     }
 
 
@@ -123,6 +129,11 @@ def _shingle_hashes(line: str, width: int) -> Column:
     return _encoded_hashes(F.encode(line, "UTF-32"), width, 4)
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a generator, which keeps the optimizer from computing it again for each use."""
+    return F.explode(F.array(value))
+
+
 def _n_rounds(n_shingles: Column) -> Column:
     return F.ceil(_LEAST_VALUES / n_shingles)
 
@@ -163,7 +174,8 @@ def _sketches(lines: DataFrame, width: int, work: Workspace) -> tuple[DataFrame,
     with overriding(lines.sparkSession, _sketch_settings(lines)):
         signed = work.store(_signed_by_length(lines, width))
     unproven = signed.where("wide IS NOT NULL").selectExpr("node AS key", "wide")
-    signed_anew = work.store(_signed_by_set(unproven, width).select("key", *_BUCKETS))
+    with overriding(lines.sparkSession, _SHINGLE_SETTINGS):
+        signed_anew = work.store(_signed_by_set(unproven, width).select("key", *_BUCKETS))
     sketches = signed.where("wide IS NULL").select("node", *_BUCKETS).union(signed_anew)
     members = sketches.select(F.explode(F.array(*_BUCKETS)).alias("bucket"), "node")
     return signed.select("node", *_PLACE), members.where("bucket IS NOT NULL")
@@ -184,7 +196,8 @@ def _signed_by_length(lines: DataFrame, width: int) -> DataFrame:
         return _n_rounds(n_shingles) > _n_rounds(n_starts)
 
     n_distinct = F.size(F.array_distinct(_encoded_hashes(wide, width, 2)))
-    may_lack_draws = (F.octet_length("line") > _MOST_VALUES) | (n_proven < _LEAST_VALUES)
+    most_starts = F.greatest(F.octet_length("line") - width + 1, F.lit(1))
+    may_lack_draws = (most_starts > _MOST_VALUES) | (_n_rounds(n_proven) > _n_rounds(most_starts))
     lacks_draws = (n_starts > _MOST_VALUES) | (need_more(n_proven) & need_more(n_distinct))
     signatures = _signatures(_least_draws(lines.select("key", wide.alias("wide")), width))
     # A long line of very few distinct shingles may have had all its draws held back.
@@ -209,20 +222,27 @@ def _least_draws(lines: DataFrame, width: int) -> DataFrame:
 
 def _signed_by_set(lines: DataFrame, width: int) -> DataFrame:
     """The signatures of UTF-16 lines, from all the draws that their distinct shingles call for."""
-    shingles = _with_shingles(lines.repartition(shuffle_partitions(lines), "key"), width)
-    return _signatures(
-        shingles.select("key", "shingle")
-        .distinct()
-        .withColumn("n_distinct", F.count("*").over(Window.partitionBy("key")))
-        .withColumn("round", _each_round(F.col("n_distinct")))
-        .select("key", "round", _draw())
+    lines = lines.repartition(shuffle_partitions(lines), "key")
+    firsts = (
+        _with_shingles(lines, width)
+        .groupBy("key", F.xxhash64("shingle"))
+        .agg(F.min("start").alias("start"))
+        .groupBy("key")
+        .agg(F.collect_list("start").alias("starts"))
     )
+    listed = lines.join(firsts.hint("shuffle_hash"), "key")
+    rounds = listed.withColumn("round", _each_round(F.size("starts")))
+    return _signatures(_shingles_at(rounds, F.col("starts"), width).select("key", "round", _draw()))
 
 
 def _with_shingles(lines: DataFrame, width: int) -> DataFrame:
     """A row for each ``shingle`` of the UTF-16 text ``wide``."""
-    starts = lines.withColumn("start", F.explode(_shingle_starts(F.col("wide"), width, 2)))
-    return starts.withColumn("shingle", F.substring("wide", F.col("start"), 2 * width))
+    return _shingles_at(lines, _shingle_starts(F.col("wide"), width, 2), width)
+
+
+def _shingles_at(lines: DataFrame, starts: Column, width: int) -> DataFrame:
+    each = lines.withColumn("start", F.explode(starts))
+    return each.withColumn("shingle", F.substring("wide", F.col("start"), 2 * width))
 
 
 def _draw() -> Column:
@@ -269,17 +289,28 @@ def _by_document(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return rows.join(facts.hint("shuffle_hash"), same_document, how)
 
 
+def _marked(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The documents in which ``nodes`` come first and a few others, found without a shuffle."""
+    word, bit = F.shiftrightunsigned("text_hash", 64 - _MARK_WORD_BITS), "1L << int(text_hash & 63)"
+    marks = nodes.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS marks"))
+    is_marked = (word == F.col("word")) & F.expr(f"(marks & {bit}) != 0")
+    return rows.join(F.broadcast(marks), is_marked, "semi")
+
+
 def _with_lines(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """Fetch the ``line`` of each node from the document in which it comes first."""
-    wanted = nodes.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("node", "line_no")).alias("wanted")
+    wanted = (
+        nodes.repartition("doc_id", "text_hash")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     )
 
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
     fetched = F.inline(given(F.split("row.text", "\n"), pick))
-    return _by_document(rows, wanted, "inner").select("doc_id", "text_hash", fetched).distinct()
+    holders = _by_document(_marked(rows, nodes), wanted, "inner")
+    return holders.select("doc_id", "text_hash", fetched).distinct()
 
 
 def _roots(
@@ -287,7 +318,8 @@ def _roots(
 ) -> DataFrame:
     """The components that similar lines of a bucket form, through its hub or past it."""
     doubtful = pairs.where(F.col("n_bands") < _LIKELY_BANDS)
-    bitmaps = work.store(_bitmaps(_ends(doubtful), lines, width))
+    with overriding(lines.sparkSession, _SHINGLE_SETTINGS):
+        bitmaps = work.store(_bitmaps(_ends(doubtful), lines, width))
     likely = pairs.where(F.col("n_bands") >= _LIKELY_BANDS).select("node", "hub")
     compared = work.store(likely.union(_screened(doubtful, bitmaps, percent)))
     roots = components(_confirmed(compared, lines, percent, width), work)
@@ -295,7 +327,8 @@ def _roots(
     members = with_root(edges.selectExpr("bucket AS group", "node"), roots, "node", "component")
     placed = work.store(in_grids(work.store(members), F.lit(1), _TILE_LINES, work))
     missing = placed.select("node").distinct().join(bitmaps, "node", "anti")
-    placed = work.store(placed.join(bitmaps.union(_bitmaps(missing, lines, width)), "node"))
+    with overriding(lines.sparkSession, _SHINGLE_SETTINGS):
+        placed = work.store(placed.join(bitmaps.union(_bitmaps(missing, lines, width)), "node"))
     suspects = work.store(_unsettled_pairs(placed, percent))
     return joined_further(roots, _confirmed(suspects, lines, percent, width), work)
 
@@ -309,13 +342,12 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, width: int) ->
     both = pairs.join(lines.select("node", "line"), "node").join(
         lines.selectExpr("node AS hub", "line AS hub_line"), "hub"
     )
+    own, other = _shingle_hashes("line", width), _shingle_hashes("hub_line", width)
+    lists = F.struct(own.alias("own"), other.alias("other"))
     # The union keeps its order, so a marker after the first list also tells that one's set size.
-    own = F.concat(_shingle_hashes("line", width), F.array(F.lit(0)))
-    lists = F.struct(own.alias("own"), _shingle_hashes("hub_line", width).alias("other"))
-    # Generators keep the optimizer from computing these again for each use.
     return (
         both.select("node", "hub", F.inline(F.array(lists)))
-        .selectExpr("*", "explode(array(array_union(own, other))) AS joined")
+        .withColumn("joined", _once(F.expr("array_union(concat(own, array(0L)), other)")))
         .selectExpr("*", "array_position(joined, 0) - 1 AS n_own", "size(joined) - 1 AS n_union")
         .where(similar("size(other)"))
         .where(similar("size(array_distinct(other))"))
@@ -325,12 +357,11 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int, width: int) ->
 
 def _bitmaps(nodes: DataFrame, lines: DataFrame, width: int) -> DataFrame:
     """The ``size`` of each node's set, and a bitmap in which each of its shingles flips a bit."""
-    # A generator keeps the optimizer from building the set again to test whether it is empty.
-    shingle_set = F.explode(F.array(F.array_distinct(_shingle_hashes("line", width))))
     words = (f"bit_or(IF(word = {n}, bits, 0)) AS {name}" for n, name in enumerate(_BITMAP))
     return (
         lines.join(nodes.hint("shuffle_hash"), "node", "semi")
-        .select("node", shingle_set.alias("shingles"))
+        .select("node", _once(_shingle_hashes("line", width)).alias("hashes"))
+        .select("node", _once(F.array_distinct("hashes")).alias("shingles"))
         .selectExpr("node", "explode(shingles) AS shingle")
         .groupBy("node", F.expr(f"shiftrightunsigned(shingle, 6) % {_BITMAP_WORDS} AS word"))
         .agg(F.expr("count(*) AS size"), F.expr("bit_xor(1L << int(shingle & 63)) AS bits"))
@@ -388,7 +419,8 @@ def _kept_numbers(distinct: DataFrame, later: DataFrame) -> DataFrame:
     bit = "1L << (line_no & 63)"
     numbers = "filter(sequence(base, last), n -> bit_get(bits, n & 63) = 1)"
     return (
-        places.groupBy("doc_id", "text_hash", F.expr("line_no & ~63 AS base"))
+        places.repartition("doc_id", "text_hash")
+        .groupBy("doc_id", "text_hash", F.expr("line_no & ~63 AS base"))
         .agg(
             F.expr(f"bit_or({bit}) & ~bit_or(IF(later, {bit}, 0)) AS bits"),
             F.max("line_no").alias("last"),
@@ -411,13 +443,15 @@ def _rebuilt(rows: DataFrame, kept: DataFrame) -> DataFrame:
                 (F.size(lines) - F.size(numbers)).cast("long").alias("n_removed_lines"),
             )
 
-        return given(F.sort_array(F.concat(F.coalesce("kept", F.array()), blank)), join)
+        whole = F.struct("row.text", F.lit(0).cast("long").alias("n_removed_lines"))
+        rest = given(F.sort_array(F.concat(F.coalesce("kept", F.array()), blank)), join)
+        return F.when(F.size("kept") == F.size(lines), whole).otherwise(rest)
 
     lines = F.split(F.coalesce("row.text", F.lit("")), "\n")
     text = F.when(F.col("row.text").isNotNull(), F.col("new.text"))
     return (
         _by_document(rows, kept, "left")
-        .withColumn("new", F.explode(F.array(given(lines, rebuild))))
+        .withColumn("new", _once(given(lines, rebuild)))
         .withColumn("row", F.col("row").withField("text", text))
         .selectExpr("row", "new.n_removed_lines", "kept IS NOT NULL AS keeps_a_line")
     )
